@@ -1,0 +1,28 @@
+"""Python values as Spark SQL literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+from numbers import Integral
+
+
+def literal(value: str | float | date | None) -> str:
+    """The SQL spelling of a value. Floats keep every bit; times have no zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, Integral):
+        return str(value)
+    return f"double('{float(value)!r}')"
+
+
+def is_among(expression: str, values: Iterable[str | float | date]) -> str:
+    """An IN test that is false, not a syntax error, without values."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
