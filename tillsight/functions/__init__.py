@@ -1 +1 @@
-"""Business formulas, each written once as a Spark SQL expression."""
+"""Business formulas, each written once as a column expression."""

@@ -1,6 +1,9 @@
 """Splitting and typing the cells of hand-exported CSV lines, inside the JVM."""
 
-from tillsight.functions.literals import is_among, literal
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Spellings of a missing value that databases, spreadsheets and dataframe tools write.
 MISSING_SPELLINGS = (
@@ -28,46 +31,46 @@ MISSING_SPELLINGS = (
 # The quantifiers are possessive, so a long or broken line costs linear time and no stack.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:(?:{_FIELD}),)++\z"
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,300}+(?:\.[0-9]*+)?+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
 
 
-def split_cells(line: str) -> str:
+def split_cells(line: Column) -> Column:
     """The unquoted cells of a CSV line, or null if a quoted cell doesn't end at its closing quote.
 
     Spark's CSV reader repairs such lines silently, which is why it isn't used here.
     """
-    closed = f"concat({line}, ',')"
-    cells = f"regexp_extract_all({closed}, {literal(f'({_FIELD}),')}, 1)"
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {closed} RLIKE {literal(_RECORD)}
-        THEN transform({cells}, cell -> IF(startswith(cell, '"'), {unquoted}, cell))
-    END"""
+    closed = F.concat(line, F.lit(","))
+    cells = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(_RECORD), cells)
+
+
+def _unquote(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: Column) -> Column:
     """Whether the cell, without surrounding spaces, is empty or spells a missing value."""
-    return is_among(f"trim({cell})", MISSING_SPELLINGS)
+    return F.trim(cell).isin(*MISSING_SPELLINGS)
 
 
-def as_text(cell: str) -> str:
+def as_text(cell: Column) -> Column:
     """The cell as written, or null if it is missing."""
-    return f"IF({is_missing(cell)}, NULL, {cell})"
+    return F.when(~is_missing(cell), cell)
 
 
-def as_number(cell: str) -> str:
+def as_number(cell: Column) -> Column:
     """The cell as a double, or null unless it is a finite decimal number.
 
-    Only a long cell or one with an exponent can overflow, so only those are converted twice.
+    Plain numbers cannot overflow, so only the rare other ones are converted twice.
     """
-    value = f"try_cast({cell} AS DOUBLE)"
-    plain = f"octet_length({cell}) < 300 AND NOT contains({cell}, 'E') AND NOT contains({cell}, 'e')"
-    finite = f"(({plain}) OR abs({value}) < double('inf'))"
-    return f"IF({cell} RLIKE {literal(_NUMBER)} AND {finite}, {value}, NULL)"
+    value = cell.try_cast("double")
+    finite = cell.rlike(_NUMBER) & (F.abs(value) < float("inf"))
+    return F.when(cell.rlike(_PLAIN_NUMBER) | finite, value)
 
 
-def as_date(cell: str) -> str:
+def as_date(cell: Column) -> Column:
     """The cell as a date, or null unless it is a real yyyy-MM-dd date."""
-    return f"IF({cell} RLIKE {literal(_DATE)}, try_cast({cell} AS DATE), NULL)"
+    return F.when(cell.rlike(_DATE), cell.try_cast("date"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from tillsight.functions.literals import is_among, literal
-from tillsight.functions.money import growth, ratio, whole_growth
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import first_match, named
+from tillsight.functions.money import growth, whole_growth, whole_quotient
 
 # The tills' spellings of the net-sales flag, the regular price type and the named discount types.
 NET_SALE = "Yes"
@@ -17,72 +20,106 @@ LOYALTY_CUSTOMER = "FarePoint"
 STAFF_CUSTOMER = "Staff"
 ANONYMOUS_CUSTOMER = "NA"
 
-# A null card id meets neither condition.
-IDENTIFIED = "clt_id <> ''"
-ANONYMOUS = "clt_id = ''"
-
 BUCKETS = ("full_price", "senior_day", "fare_point", "other_discount", "sale_price")
 
-GROWTH_RATIOS = {
-    "last3_months_growth_ratio": growth("last3_months_spend", "prior3_months_spend"),
-    "last6_months_growth_ratio": growth("last6_months_spend", "prior6_months_spend"),
-    "last3_months_visits_growth_ratio": whole_growth("last3_months_visits", "prior3_months_visits"),
-}
 
+def is_identified() -> Column:
+    """Whether the row has a card id. A null id is neither identified nor anonymous."""
+    return F.col("clt_id") != ""
+
+
+def is_anonymous() -> Column:
+    """Whether the shopper showed no card."""
+    return F.col("clt_id") == ""
 
-def clean_text(column: str, ignore_case: bool = False) -> str:
+
+def clean_text(name: str, ignore_case: bool = False) -> Column:
     """Text as it is compared: without the trailing spaces that fixed-width fields leave."""
-    return f"lower(rtrim({column}))" if ignore_case else f"rtrim({column})"
+    return F.lower(F.rtrim(name)) if ignore_case else F.rtrim(name)
 
 
-def is_net(flag: str, ignore_case: bool = False) -> str:
+def is_net(flag: str, ignore_case: bool = False) -> Column:
     """Whether a raw flag column marks its row as net sales."""
-    return f"({clean_text(flag, ignore_case)} = {clean_text(literal(NET_SALE), ignore_case)})"
+    return clean_text(flag, ignore_case) == (NET_SALE.lower() if ignore_case else NET_SALE)
 
 
-def price_buckets(ignore_case: bool = False) -> dict[str, str]:
-    """For each bucket, its condition on the cleaned ``discount_type`` and ``price_type``.
+def price_bucket(ignore_case: bool = False) -> Column:
+    """A line's place in ``BUCKETS``, from its cleaned ``discount_type`` and ``price_type``.
 
-    A line whose deciding type is null falls in no bucket, so the five need not add up to the total.
+    It is null if the deciding type is, so the five buckets need not add up to the total.
     """
-    regular, none, loyalty, senior = (
-        name.lower() if ignore_case else name
-        for name in (REGULAR_PRICE, NO_DISCOUNT, LOYALTY_DISCOUNT, SENIOR_DISCOUNT)
+    regular, undiscounted, loyalty, senior = (
+        spelling.lower() if ignore_case else spelling
+        for spelling in (REGULAR_PRICE, NO_DISCOUNT, LOYALTY_DISCOUNT, SENIOR_DISCOUNT)
     )
-    return {
-        "full_price": f"(discount_type = {literal(none)} AND price_type = {literal(regular)})",
-        "senior_day": f"(discount_type = {literal(senior)})",
-        "fare_point": f"(discount_type = {literal(loyalty)})",
-        "other_discount": f"(NOT {is_among('discount_type', [none, loyalty, senior])})",
-        "sale_price": f"(discount_type = {literal(none)} AND price_type <> {literal(regular)})",
+    discount, price = F.col("discount_type"), F.col("price_type")
+    rules = {
+        "fare_point": discount == loyalty,
+        "senior_day": discount == senior,
+        "other_discount": discount != undiscounted,
+        "full_price": discount.isNotNull() & (price == regular),
+        "sale_price": discount.isNotNull() & price.isNotNull(),
     }
+    return first_match({BUCKETS.index(bucket): rule for bucket, rule in rules.items()})
+
+
+def cents_where(condition: Column) -> Column:
+    """The sum of ``ttl_cents`` with other rows adding 0: null only if all rows are in and unknown."""
+    return F.sum(F.when(condition, F.col("ttl_cents")).otherwise(0))
 
 
-def store_standing(spend: str) -> str:
+def bucket_cents() -> dict[str, Column]:
+    """The sum of the lines in each price bucket, by column name."""
+    place = F.col("bucket")
+    return {f"{bucket}_cents": cents_where(place == n) for n, bucket in enumerate(BUCKETS)}
+
+
+def store_standing() -> Column:
     """A struct whose minimum over a customer's store and level groups is their main one.
 
-    The largest spend leads and unknown spend comes last. Ties go to the smallest ``store_name``,
-    then the smallest ``disc_level``; both can be read from the struct.
+    The largest ``ttl_cents`` leads and unknown spend comes last. Ties go to the smallest
+    ``store_name``, then the smallest ``disc_level``; both can be read from the struct.
     """
-    return f"struct({spend} IS NULL AS unknown, -({spend}) AS shortfall, store_name, disc_level)"
+    order = {"unknown": F.isnull("ttl_cents"), "shortfall": F.negative("ttl_cents")}
+    return F.struct(*named(order), "store_name", "disc_level")
 
 
-def customer_type(disc_level: str) -> str:
+def customer_type(disc_level: str) -> Column:
     """Level 0 is a loyalty member. Any other level, even a missing one, is staff."""
-    return f"IF({disc_level} = 0, {literal(LOYALTY_CUSTOMER)}, {literal(STAFF_CUSTOMER)})"
+    kinds = {ANONYMOUS_CUSTOMER: is_anonymous(), LOYALTY_CUSTOMER: F.col(disc_level) == 0}
+    return first_match(kinds).otherwise(STAFF_CUSTOMER)
+
+
+def spend(amount: str) -> Column:
+    """The column ``<amount>_cents`` as floating-point dollars."""
+    return F.col(f"{amount}_cents") / 100
+
+
+def growth_ratios() -> dict[str, Column]:
+    """The three growth KPIs, from the cents and visits of the periods."""
+    return {
+        "last3_months_growth_ratio": growth(spend("last3_months"), spend("prior3_months")),
+        "last6_months_growth_ratio": growth(spend("last6_months"), spend("prior6_months")),
+        "last3_months_visits_growth_ratio": whole_growth(
+            "last3_months_visits", "prior3_months_visits"
+        ),
+    }
 
 
-def behaviour_kpis(run_date: str) -> dict[str, str]:
-    """Recency, regularity, basket and growth KPIs, from a customer's summed rollup columns."""
-    tenure = "bigint(datediff(last_visit, first_visit))"
+def behaviour_kpis(run_date: Column) -> dict[str, Column]:
+    """Main store, recency, regularity, basket and growth, from a customer's summed rollup."""
+    tenure = F.datediff("last_visit", "first_visit").cast("bigint")
+    visits, ttl_spend = F.col("ttl_visits"), spend("ttl")
     return {
-        "ttl_spend": "double(ttl_spend)",
-        "ttl_visit": "ttl_visits",
-        "days_since_last_visit": f"bigint(datediff({run_date}, last_visit))",
-        "days_since_first_purchase": f"bigint(datediff({run_date}, first_visit))",
+        "main_store": F.col("main.store_name"),
+        "clt_type": customer_type("main.disc_level"),
+        "ttl_spend": ttl_spend,
+        "ttl_visit": visits,
+        "days_since_last_visit": F.datediff(run_date, "last_visit").cast("bigint"),
+        "days_since_first_purchase": F.datediff(run_date, "first_visit").cast("bigint"),
         "customer_tenure_days": tenure,
-        "avg_days_between_visits": f"{tenure} DIV nullif(ttl_visits - 1, 0)",
-        "avg_spend_per_visit": ratio("ttl_spend", "ttl_visits"),
-        "basket_diversity": "distinct_items",
-        **GROWTH_RATIOS,
+        "avg_days_between_visits": whole_quotient(tenure, visits - 1),
+        "avg_spend_per_visit": F.try_divide(ttl_spend, visits),
+        "basket_diversity": F.col("distinct_items"),
+        **growth_ratios(),
     }

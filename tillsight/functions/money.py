@@ -1,41 +1,54 @@
 """Money and ratios.
 
-Sales lines are added up as whole cents. That is as exact as decimal arithmetic and nearly twice as
-fast, because Spark keeps a sum wider than 18 digits as a byte array. A sum holds up to 9.2e16
-dollars; beyond that Spark's ANSI mode fails the job.
+Sales are added up as whole cents. That is as exact as decimal arithmetic and much faster, because
+Spark keeps a sum wider than 18 digits as a byte array. A sum holds up to 9.2e16 dollars; beyond
+that Spark's ANSI mode fails the job.
 """
 
+from __future__ import annotations
 
-def cents(amount: str) -> str:
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import ColumnOrName, column
+
+
+def to_cents(dollars: ColumnOrName) -> Column:
     """A two-place decimal amount as whole cents."""
-    return f"bigint({amount} * 100)"
+    return (column(dollars) * 100).cast("bigint")
 
 
-def dollars(amount_in_cents: str) -> str:
-    """Whole cents as decimal(28,2) dollars."""
-    return f"CAST(({amount_in_cents}) * 0.01 AS DECIMAL(28, 2))"
+def to_dollars(cents: ColumnOrName) -> Column:
+    """Whole cents as exact dollars."""
+    return (column(cents) * Decimal("0.01")).cast("decimal(28,2)")
 
 
-def total(amount: str, where: str | None = None) -> str:
+def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """A sum in which nulls count as 0 and no rows give 0."""
-    return f"coalesce(sum({amount if where is None else f'IF({where}, {amount}, 0)'}), 0)"
+    return F.coalesce(F.sum(amount if where is None else F.when(where, column(amount))), F.lit(0))
 
 
-def ratio(part: str, whole: str) -> str:
-    """A floating-point quotient, null if ``whole`` is 0."""
-    return f"try_divide(double({part}), double({whole}))"
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``, null if that is 0."""
+    return F.try_divide(part, whole) * 100
 
 
-def percent(part: str, whole: str) -> str:
-    """``part`` as a percentage of ``whole``, null if that is 0."""
-    return f"({ratio(part, whole)} * 100)"
+def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """Division of counts without the remainder, null if the divisor is 0."""
+    return F.call_function("div", dividend, F.nullif(divisor, F.lit(0)))
 
 
-def growth(last: str, prior: str) -> str:
+def growth(last: ColumnOrName, prior: ColumnOrName) -> Column:
     """Relative change from ``prior`` to ``last``. From nothing, any change counts as 1."""
-    return f"IF({prior} = 0, double({last} <> 0), {ratio(last, prior)} - 1)"
+    return _growth(last, prior, F.try_divide(last, prior))
 
 
-def whole_growth(last: str, prior: str) -> str:
+def whole_growth(last: ColumnOrName, prior: ColumnOrName) -> Column:
     """Growth of a count in whole multiples: any decline is -1, less than doubling is 0."""
-    return f"IF({prior} = 0, bigint({last} <> 0), {last} DIV {prior} - 1)"
+    return _growth(last, prior, whole_quotient(last, prior))
+
+
+def _growth(last: ColumnOrName, prior: ColumnOrName, quotient: Column) -> Column:
+    return F.when(column(prior) == 0, (column(last) != 0).cast("int")).otherwise(quotient - 1)

@@ -1,11 +1,14 @@
-"""The four KPI periods, counted back in calendar months from the run time."""
+"""Dates and times, and the four KPI periods counted back from the run time."""
 
 from __future__ import annotations
 
 import calendar
 from datetime import date, datetime, time
 
-from tillsight.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import ColumnOrName
 
 # Each period's start and end, in months before the run time. The two latest have no end.
 PERIOD_MONTHS = {"last3": (3, None), "prior3": (6, 3), "last6": (6, None), "prior6": (12, 6)}
@@ -13,31 +16,37 @@ VISIT_PERIODS = ("last3", "prior3")
 
 
 def periods_before(
-    run_date: str, day: str = "calendar_date", at_midnight: bool = False
-) -> dict[str, str]:
-    """For each period, the condition that ``day`` lies in it. ``run_date`` is a SQL expression.
+    run_date: ColumnOrName, day: str = "calendar_date", at_midnight: bool = False
+) -> dict[str, Column]:
+    """For each period, the condition that ``day`` lies in it.
 
     A sale is dated at the start of its day. The boundary day therefore belongs to the older
     period, unless the run time is midnight too.
     """
-
-    def since(months: int) -> str:
-        return f"({day} {'>=' if at_midnight else '>'} add_months({run_date}, -{months}))"
-
+    sold = F.col(day)
+    since = {}
+    for months in {start for start, _ in PERIOD_MONTHS.values()}:
+        boundary = F.add_months(run_date, -months)
+        since[months] = sold >= boundary if at_midnight else sold > boundary
     return {
-        name: since(start) if end is None else f"({since(start)} AND NOT {since(end)})"
+        name: since[start] if end is None else since[start] & ~since[end]
         for name, (start, end) in PERIOD_MONTHS.items()
     }
 
 
-def periods_at(run_time: datetime) -> dict[str, str]:
+def periods_at(run_time: datetime) -> dict[str, Column]:
     """For each period of one run time, the condition that ``calendar_date`` lies in it."""
-    return periods_before(literal(run_time.date()), at_midnight=run_time.time() == time.min)
+    return periods_before(F.lit(run_time.date()), at_midnight=run_time.time() == time.min)
+
+
+def wall_time(moment: datetime | str) -> Column:
+    """A time without a zone. ``F.lit`` would read it in the zone of the machine."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def month_number(day: str) -> str:
+def month_number(day: ColumnOrName) -> Column:
     """A running number of the day's month, so that a difference counts calendar months."""
-    return f"(year({day}) * 12 + month({day}))"
+    return F.year(day) * 12 + F.month(day)
 
 
 def month_end(day: date, months_later: int = 0) -> date:

@@ -2,79 +2,84 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions.cells import is_missing
-from tillsight.functions.literals import literal
-from tillsight.operators.relational import as_rows
+from tillsight.functions.columns import named
+from tillsight.functions.geometry import moments
+from tillsight.operators.ranking import exact_percentiles
 from tillsight.sources.tables import small_table
 
-_HAS_ID = f"NOT {is_missing('clt_id')}"
 
+def has_id() -> Column:
+    """The condition that ``clt_id`` is neither null, blank nor a spelling of a missing value."""
+    return ~is_missing(F.col("clt_id"))
 
-def is_complete(features: Sequence[str]) -> str:
+
+def is_complete(features: Sequence[str]) -> Column:
     """The condition that no feature is missing. One-visit customers lack the gap between visits."""
-    return " AND ".join(f"{feature} IS NOT NULL" for feature in features)
+    return reduce(operator.and_, map(F.isnotnull, features))
 
 
 def usable(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """The records that can be segmented: those with an id and every feature."""
-    return records.where(f"{_HAS_ID} AND {is_complete(features)}")
+    return records.where(has_id() & is_complete(features))
 
 
 def funnel(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row that counts the records before and after each of ``usable``'s two filters."""
-    return records.selectExpr(
-        "count(*) AS loaded_rows",
-        f"count_if({_HAS_ID}) AS rows_with_id",
-        f"count_if({_HAS_ID} AND {is_complete(features)}) AS usable_rows",
-    ).selectExpr("*", "rows_with_id - usable_rows AS removed_for_features")
-
-
-def mean_of(feature: str) -> str:
-    """The mean; for a constant feature exactly its value, free of rounding noise."""
-    return f"IF(min({feature}) = max({feature}), double(min({feature})), avg({feature}))"
+    identified = has_id()
+    counts = records.agg(
+        F.count("*").alias("loaded_rows"),
+        F.count_if(identified).alias("rows_with_id"),
+        F.count_if(identified & is_complete(features)).alias("usable_rows"),
+    )
+    return counts.withColumn("removed_for_features", F.col("rows_with_id") - F.col("usable_rows"))
 
 
-def std_of(feature: str) -> str:
-    """The population standard deviation; for a constant feature exactly 0."""
-    return f"IF(min({feature}) = max({feature}), 0D, stddev_pop({feature}))"
+def clip(rows: DataFrame, features: Sequence[str], low_percent: int, high_percent: int) -> DataFrame:
+    """Pull each feature of complete rows inside two of its exact percentiles; reads them twice."""
+    bounds = exact_percentiles(rows, features, [low_percent, high_percent])
+    return rows.withColumns(
+        {
+            feature: F.least(F.greatest(feature, F.lit(low)), F.lit(high)).cast("double")
+            for feature, (low, high) in bounds.items()
+        }
+    )
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each ordered pair of features, in one pass; null if one is constant."""
-    covariance = {pair: f"covariance_{n}" for n, pair in enumerate(combinations(sorted(features), 2))}
-    moments = rows.selectExpr(
-        *(f"{std_of(feature)} AS std_{feature}" for feature in features),
-        *(f"covar_pop({a}, {b}) AS {name}" for (a, b), name in covariance.items()),
-    )
-    pairs = moments.selectExpr(
-        as_rows(
-            {
-                "feature_a": literal(a),
-                "feature_b": literal(b),
-                "covariance": covariance.get((min(a, b), max(a, b)), f"std_{a} * std_{b}"),
-                "spread": f"std_{a} * std_{b}",
-            }
-            for a, b in product(features, repeat=2)
-        )
-    )
-    clamped = "greatest(-1D, least(1D, covariance / spread))"
-    return pairs.selectExpr(
-        "feature_a", "feature_b", f"IF(spread > 0, {clamped}, NULL) AS correlation"
+    pairs = list(combinations_with_replacement(features, 2))
+    covariances = F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances")
+    [found] = rows.agg(*moments(features), covariances).collect()
+    std = dict(zip(features, found.stds))
+    covariance = dict(zip(map(frozenset, pairs), found.covariances))
+
+    def coefficient(a: str, b: str) -> float | None:
+        if not (std[a] and std[b]):
+            return None
+        return 1.0 if a == b else max(-1.0, min(1.0, covariance[frozenset((a, b))] / std[a] / std[b]))
+
+    return small_table(
+        rows.sparkSession,
+        [(a, b, coefficient(a, b)) for a, b in product(features, repeat=2)],
+        "feature_a string, feature_b string, correlation double",
     )
 
 
 def scaled_variances(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The population variance of each ``z_`` column, largest first: 1, or 0 for a constant."""
-    variances = scaled.selectExpr(*(f"var_pop(z_{feature}) AS {feature}" for feature in features))
-    return variances.selectExpr(
-        as_rows({"feature": literal(feature), "variance": feature} for feature in features)
-    ).orderBy(["variance", "feature"], ascending=[False, True])
+    variances = scaled.agg(*named({feature: F.var_pop(f"z_{feature}") for feature in features}))
+    listed = variances.unpivot([], list(features), "feature", "variance")
+    return listed.orderBy(F.desc("variance"), "feature")
 
 
 @dataclass(frozen=True)
@@ -88,12 +93,7 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
         """Fit on complete rows, in one pass."""
-        fitted = rows.selectExpr(
-            "count(*)",
-            f"array({', '.join(map(mean_of, features))})",
-            f"array({', '.join(map(std_of, features))})",
-        )
-        [(row_count, means, stds)] = fitted.collect()
+        [(row_count, means, stds)] = rows.agg(*moments(features)).collect()
         return cls(row_count, dict(zip(features, means)), dict(zip(features, stds)))
 
     @classmethod
@@ -125,10 +125,6 @@ class Scaler:
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add a column ``z_<feature>`` for each feature."""
-        return rows.selectExpr(
-            "*",
-            *(
-                f"(double({f}) - {literal(self.means[f])}) / {literal(self.scale(f))} AS z_{f}"
-                for f in self.features
-            ),
+        return rows.withColumns(
+            {f"z_{f}": (F.col(f) - self.means[f]) / self.scale(f) for f in self.features}
         )

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillsight.functions.columns import named
+from tillsight.functions.geometry import moments, squared_distance, z_columns, z_names
 from tillsight.operators import kmeans_tasks as tasks
-from tillsight.operators.features import mean_of, std_of
-from tillsight.operators.kmeans import cached_points
-from tillsight.operators.relational import aggregate, join_null_safe, union_all
+from tillsight.operators.kmeans import cached_points, search_of
+from tillsight.operators.relational import join_null_safe, union_all
 from tillsight.settings import SegmentSettings
 from tillsight.sources.folders import materialize
 from tillsight.sources.tables import small_table
 
 # The largest group that one task may fit alone, and how many larger ones share their passes.
-MAX_SMALL_GROUP_ROWS = 20_000
+MAX_SMALL_GROUP_ROWS = 50_000
 LARGE_GROUPS_AT_ONCE = 128
 
 _CENTRES_SCHEMA = "group_key string, centres array<array<double>>"
@@ -35,56 +37,52 @@ def label_per_group(
     fewer than k distinct rows gets as many segments as it has. ``rows`` is read several times.
     """
     features = settings.features
-    keyed = rows.selectExpr("*", f"string({group}) AS group_key")
-    scalers = materialize(
-        aggregate(
-            keyed,
-            ["group_key"],
-            "count(*) AS group_rows",
-            f"array({', '.join(map(mean_of, features))}) AS means",
-            f"array({', '.join(map(std_of, features))}) AS stds",
-        )
-    )
+    keyed = rows.withColumn("group_key", F.col(group).cast("string"))
+    scalers = materialize(keyed.groupBy("group_key").agg(*moments(features)))
+    is_small = F.col("row_count") <= max_small_rows
+    small = _fit_small(_standardize(keyed, scalers.where(is_small), features), settings)
+    centres = union_all([small, *_fit_large(keyed, scalers.where(~is_small), settings)])
+    models = materialize(join_null_safe(scalers, centres, ["group_key"], "inner"))
 
-    def standardized(some_scalers: DataFrame) -> DataFrame:
-        return join_null_safe(keyed, some_scalers, ["group_key"], "inner").selectExpr(
-            "*",
-            *(
-                f"IF(stds[{n}] = 0, 0D, ({feature} - means[{n}]) / stds[{n}]) AS z_{feature}"
-                for n, feature in enumerate(features)
-            ),
-        )
+    def choice(centre: Column, place: Column) -> Column:
+        distance = squared_distance(z_columns(features), [centre[n] for n in range(len(features))])
+        return F.struct(*named({"distance": distance, "place": place}))
 
-    def large_fits() -> Iterator[DataFrame]:
-        large = scalers.where(f"group_rows > {max_small_rows:d}").toLocalIterator()
-        while wave := list(islice(large, LARGE_GROUPS_AT_ONCE)):
-            scaled = standardized(small_table(rows.sparkSession, wave, scalers.schema.toDDL()))
-            yield _fit_large(scaled, {row.group_key: row.group_rows for row in wave}, settings)
+    cluster_id = F.array_min(F.transform("centres", choice))["place"]
+    return _standardize(keyed, models, features).select(*rows.columns, cluster_id.alias("cluster_id"))
 
-    small = _fit_small(standardized(scalers.where(f"group_rows <= {max_small_rows:d}")), settings)
-    centres = union_all([small, *large_fits()])
-    models = materialize(join_null_safe(scalers, centres, ["group_key"], "inner"))
-    distance = " + ".join(f"pow(z_{name} - centre[{n}], 2)" for n, name in enumerate(features))
-    nearest = f"array_min(transform(centres, (centre, id) -> struct({distance} AS distance, id)))"
-    return standardized(models).selectExpr(*rows.columns, f"{nearest}.id AS cluster_id")
+
+def _standardize(keyed: DataFrame, scalers: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows of the groups in ``scalers``, each with its group's columns and its ``z_`` columns."""
+    scaled = {
+        f"z_{feature}": F.coalesce(
+            F.try_divide(F.col(feature) - F.get("means", n), F.get("stds", n)), F.lit(0.0)
+        )
+        for n, feature in enumerate(features)
+    }
+    return join_null_safe(keyed, scalers, ["group_key"], "inner").withColumns(scaled)
 
 
 def _fit_small(scaled: DataFrame, settings: SegmentSettings) -> DataFrame:
-    fit = tasks.small_group_fitter(
-        settings.k, settings.seed, settings.restarts, settings.max_iterations
-    )
+    fit = tasks.small_group_fitter(settings.k, settings.seed, search_of(settings))
     # Fitting costs far more per byte than adaptive execution assumes when it merges partitions.
     partitions = int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        scaled.select("group_key", *(f"z_{feature}" for feature in settings.features))
+        scaled.select("group_key", *z_names(settings.features))
         .repartition(partitions, "group_key")
         .groupBy("group_key")
         .applyInArrow(fit, _CENTRES_SCHEMA)
     )
 
 
-def _fit_large(scaled: DataFrame, sizes: dict[str | None, int], settings: SegmentSettings) -> DataFrame:
-    with cached_points(scaled, settings.features, sum(sizes.values()), "group_key") as points:
-        fits = points.fit(settings, [settings.k], [settings.seed], list(sizes))
-    rows = [(key.group, fit.centres.tolist()) for key, fit in fits.items()]
-    return small_table(scaled.sparkSession, rows, _CENTRES_SCHEMA)
+def _fit_large(keyed: DataFrame, scalers: DataFrame, settings: SegmentSettings) -> Iterator[DataFrame]:
+    spark, features = keyed.sparkSession, settings.features
+    pending = scalers.toLocalIterator()
+    while wave := list(islice(pending, LARGE_GROUPS_AT_ONCE)):
+        scaled = _standardize(keyed, small_table(spark, wave, scalers.schema.toDDL()), features)
+        row_count = sum(group.row_count for group in wave)
+        with cached_points(scaled, features, row_count, "group_key") as points:
+            groups = [group.group_key for group in wave]
+            fits = points.fit(settings, [settings.k], [settings.seed], groups)
+        centres = [(key.group, fit.centres.tolist()) for key, fit in fits.items()]
+        yield small_table(spark, centres, _CENTRES_SCHEMA)

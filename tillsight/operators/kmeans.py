@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.functions.geometry import z_names
 from tillsight.operators import kmeans_tasks as tasks
-from tillsight.operators.relational import aggregate, cached, top_per_group
+from tillsight.operators.relational import cached, top_per_group
 from tillsight.settings import SegmentSettings
 
 cloudpickle.register_pickle_by_value(tasks)
@@ -52,6 +53,11 @@ class Fit(NamedTuple):
     iterations: int
 
 
+def search_of(settings: SegmentSettings) -> tasks.Search:
+    """The part of the settings that tasks need."""
+    return tasks.Search(settings.restarts, settings.max_iterations, settings.tolerance)
+
+
 class Points:
     """Distinct standardised points with their numbers of copies, cached in numpy-ready blocks."""
 
@@ -62,7 +68,7 @@ class Points:
         self._tally_schema = StructType.fromDDL(
             ", ".join(["model bigint", "place bigint", *(f"{name} double" for name in totals)])
         )
-        self._summed = F.expr(f"array({', '.join(f'sum({name})' for name in totals)})")
+        self._summed = F.array(*map(F.sum, totals))
 
     def fit(
         self,
@@ -79,14 +85,13 @@ class Points:
         candidates = self._draw(draws, max(CANDIDATES_PER_DRAW, 2 * max(ks)))
         starts, spares = {}, {}
         for draw, totals in self._tally(candidates).items():
-            cells = totals[totals[:, 0] > 0]
-            weights, means = cells[:, 0], cells[:, 2:] / cells[:, :1]
+            cells = totals[totals[:, tasks.WEIGHT] > 0]
+            weights = cells[:, tasks.WEIGHT]
+            means = cells[:, tasks.SUMS] / weights[:, None]
             for k in ks:
                 key = draw._replace(k=k)
                 spares[key] = candidates[draw]
-                starts[key] = tasks.best_centres(
-                    means, weights, k, draw.seed, settings.restarts, settings.max_iterations
-                )
+                starts[key] = tasks.best_centres(means, weights, k, draw.seed, search_of(settings))
         return self.iterate(starts, settings, spares)
 
     def iterate(
@@ -95,18 +100,15 @@ class Points:
         settings: SegmentSettings,
         spares: Mapping[FitKey, np.ndarray] | None = None,
     ) -> dict[FitKey, Fit]:
-        """Lloyd iterations from given centres; one Spark job serves all fits that still move.
-
-        A centre without points stays where it is, unless the fit has ``spares`` to move it to.
-        """
+        """Lloyd iterations from given centres; one Spark job serves all fits that still move."""
         moving, fits = dict(starts), {}
         for iteration in range(1, settings.max_iterations + 1):
             for key, totals in self._tally(moving).items():
                 centres = moving.pop(key)
-                means = tasks.moved_centres(centres, totals, spares[key] if spares else None)
-                fits[key] = Fit(centres, float(totals[:, 1].sum()), means, iteration)
-                refilled = bool(spares) and not totals[:, 0].all()
-                if refilled or np.square(means - centres).sum() > settings.tolerance:
+                spare = spares[key] if spares else None
+                means, settled = tasks.lloyd_step(centres, totals, settings.tolerance, spare)
+                fits[key] = Fit(centres, float(totals[:, tasks.COST].sum()), means, iteration)
+                if not settled:
                     moving[key] = means
             if not moving:
                 break
@@ -121,7 +123,7 @@ class Points:
                 partial(tasks.draw_candidates, _by_group(candidates), seeds, count),
                 "model bigint, ticket double, point binary",
             )
-            winners = top_per_group(tickets, ["model"], "ticket", count, "place").collect()
+            winners = top_per_group(tickets, ["model"], ["ticket"], count, "place").collect()
             drawn = defaultdict(list)
             for row in sorted(winners, key=lambda row: row.place):
                 drawn[keys[row.model]].append(np.frombuffer(row.point))
@@ -148,7 +150,7 @@ def _by_group(models: Mapping[FitKey, np.ndarray]) -> tasks.Models:
 
 @contextmanager
 def cached_points(
-    scaled: DataFrame, features: Sequence[str], row_count: int, group: str = "NULL"
+    scaled: DataFrame, features: Sequence[str], row_count: int, group: str | None = None
 ) -> Iterator[Points]:
     """The points of ``row_count`` rows that hold each feature and its ``z_`` column.
 
@@ -156,23 +158,19 @@ def cached_points(
     values, whatever their group, and the same hash drives the draws; so neither a large group nor
     the layout of the input has any effect.
     """
-    z_columns = [f"z_{feature}" for feature in features]
     cores = scaled.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
-    distinct = aggregate(
-        scaled,
-        [f"string({group}) AS group_key", *features],
-        "double(count(*)) AS weight",
-        *(f"min({column}) AS {column}" for column in z_columns),
-    )
-    fingerprint = f"xxhash64({', '.join(f'double({feature})' for feature in features)})"
+    keys = {
+        "group_key": (F.col(group) if group else F.lit(None)).cast("string"),
+        "fingerprint": F.xxhash64(*(F.col(feature).cast("double") for feature in features)),
+    }
     blocks = (
-        distinct.selectExpr("group_key", f"{fingerprint} AS fingerprint", "weight", *z_columns)
+        scaled.withColumns(keys)
+        .groupBy(*keys, *z_names(features))
+        .agg(F.count("*").cast("double").alias("weight"))
         .repartition(partitions, "fingerprint")
-        .sortWithinPartitions("group_key", "fingerprint")
-        .mapInArrow(
-            tasks.pack_blocks, "group_key string, fingerprints binary, weights binary, points binary"
-        )
+        .sortWithinPartitions(*keys)
+        .mapInArrow(tasks.pack_blocks, tasks.BLOCK_SCHEMA)
     )
     with cached(blocks):
         yield Points(blocks, len(features))

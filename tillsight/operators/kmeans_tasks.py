@@ -5,7 +5,8 @@ Spark ships this module with the tasks, so executors need only numpy and pyarrow
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,21 @@ Batches = Iterator[pa.RecordBatch]
 # For each group, its models as pairs of model number and centres.
 Models = Mapping[str | None, Sequence[tuple[int, np.ndarray]]]
 
+BLOCK_SCHEMA = "group_key string, fingerprints binary, weights binary, points binary"
+
+# The columns of ``cluster_totals``.
+WEIGHT, COST, SUMS = 0, 1, slice(2, None)
+
 # Scores are computed this many at a time, so that they stay in the processor's cache.
-_SCORES_AT_ONCE = 2**16
+_SCORES_AT_ONCE = 2**14
+
+
+class Search(NamedTuple):
+    """How hard ``best_centres`` tries."""
+
+    restarts: int
+    max_iterations: int
+    tolerance: float
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,25 +44,34 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     step = max(1, _SCORES_AT_ONCE // len(distinct))
     chunks = (points[start : start + step] for start in range(0, len(points), step))
     labels = places[np.concatenate([(part @ distinct.T - half_norms).argmax(1) for part in chunks])]
-    offsets = points - centres[labels]
+    offsets = points - centres.take(labels, axis=0)
     return labels, np.einsum("ij,ij->i", offsets, offsets)
 
 
 def cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per centre: the weight, the cost and the coordinate sums of its points."""
     labels, distances = nearest(points, centres)
-    columns = [weights, weights * distances, *(weights * points.T)]
+    columns = [weights, *(weights * values for values in (distances, *points.T))]
     return np.column_stack([np.bincount(labels, column, len(centres)) for column in columns])
 
 
-def moved_centres(centres: np.ndarray, totals: np.ndarray, spares: np.ndarray | None) -> np.ndarray:
-    """Each centre at the mean of its points. An empty one takes the farthest spare point, or stays."""
-    weights = totals[:, :1]
-    moved = np.divide(totals[:, 2:], weights, out=centres.copy(), where=weights > 0)
+def lloyd_step(
+    centres: np.ndarray, totals: np.ndarray, tolerance: float, spares: np.ndarray | None
+) -> tuple[np.ndarray, bool]:
+    """Each centre at the mean of its points, and whether the moves were small enough to stop.
+
+    Without ``spares`` this is the textbook step: a centre without points stays. With them the fit
+    is a search, which moves an empty centre to the farthest spare point and, so that it doesn't
+    stop early on tight clusters, scales the tolerance down with their spread.
+    """
+    weights = totals[:, [WEIGHT]]
+    moved = np.divide(totals[:, SUMS], weights, out=centres.copy(), where=weights > 0)
     if spares is not None:
         for empty in np.flatnonzero(weights == 0):
             moved[empty] = spares[nearest(spares, moved)[1].argmax()]
-    return moved
+        spread = np.clip(totals[:, COST].sum() / weights.sum(), 1e-12, 1.0)
+        tolerance *= spread if weights.all() else 0.0
+    return moved, bool(np.square(moved - centres).sum() <= tolerance)
 
 
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, rng) -> np.ndarray:
@@ -67,27 +90,26 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, rng) -> np.nd
 
 
 def best_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int, max_iterations: int
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, search: Search
 ) -> np.ndarray:
     """The cheapest of several k-means fits to a few distinct points; at most one centre each."""
     rng = np.random.default_rng([seed % 2**64, k])
     fits = []
-    for _ in range(restarts):
-        moved = _spread_seeds(points, weights, min(k, len(points)), rng)
-        for _ in range(max_iterations):
-            centres = moved
+    for _ in range(search.restarts):
+        centres = _spread_seeds(points, weights, min(k, len(points)), rng)
+        for _ in range(search.max_iterations):
             totals = cluster_totals(points, weights, centres)
-            moved = moved_centres(centres, totals, points)
-            if np.array_equal(moved, centres):
+            centres, settled = lloyd_step(centres, totals, search.tolerance, points)
+            if settled:
                 break
-        fits.append((totals[:, 1].sum(), centres))
+        fits.append((totals[:, COST].sum(), centres))
     return min(fits, key=lambda fit: fit[0])[1]
 
 
 def pack_blocks(batches: Batches) -> Batches:
-    """Turn rows of (group_key, fingerprint, weight, coordinates...) into one row per block."""
+    """Turn rows of (group_key, fingerprint, coordinates..., weight) into one row per block."""
     for batch in batches:
-        fingerprints, weights, *coordinates = (column.to_numpy() for column in batch.columns[1:])
+        fingerprints, *coordinates, weights = (column.to_numpy() for column in batch.columns[1:])
         points = np.column_stack(coordinates)
         groups = batch.column(0).dictionary_encode(null_encoding="encode")
         codes = groups.indices.to_numpy()
@@ -154,13 +176,13 @@ def tally_blocks(models: Models, batches: Batches) -> Batches:
         )
 
 
-def small_group_fitter(k: int, seed: int, restarts: int, max_iterations: int):
+def small_group_fitter(k: int, seed: int, search: Search) -> Callable[[pa.Table], pa.Table]:
     """A function that fits one small group, from rows of (group_key, coordinates...)."""
 
     def fit(rows):
         coordinates = np.column_stack([column.to_numpy() for column in rows.columns[1:]])
         points, copies = np.unique(coordinates, axis=0, return_counts=True)
-        centres = best_centres(points, copies.astype(float), k, seed, restarts, max_iterations)
+        centres = best_centres(points, copies.astype(float), k, seed, search)
         return pa.table({"group_key": rows.column(0)[:1], "centres": [centres.tolist()]})
 
     return fit

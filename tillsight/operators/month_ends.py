@@ -5,85 +5,89 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillsight.functions.kpis import IDENTIFIED, behaviour_kpis, customer_type, store_standing
-from tillsight.functions.literals import literal
-from tillsight.functions.periods import PERIOD_MONTHS, VISIT_PERIODS, periods_before
+from tillsight.functions.columns import named, sums
+from tillsight.functions.kpis import behaviour_kpis, is_identified, store_standing
+from tillsight.functions.money import total
+from tillsight.functions.periods import VISIT_PERIODS, periods_before
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import aggregate, sums, union_all
-from tillsight.operators.rollup import COUNTS, GROUP, VISIT_SPAN, period_cents
-from tillsight.sources.schemas import FEATURES
+from tillsight.operators.relational import union_all
+from tillsight.operators.rollup import (
+    COUNTS,
+    GROUP,
+    PERIOD_AMOUNTS,
+    cent_sums,
+    period_cents,
+    visit_span,
+)
+from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 
+SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]
+SNAPSHOT_SCHEMA = ", ".join(f"{name} {SUMMARY_TYPES[name]}" for name in SNAPSHOT_FIELDS)
 
-def daily_ledger(net: NetSales) -> DataFrame:
+
+def _daily_ledger(net: NetSales) -> DataFrame:
     """Facts per identified group and day from which any date's KPIs follow by adding up.
 
     Distinct counts are made additive. An item is booked on the day it was first bought. A visit
     carries the ``previous_date`` on which its ``trx_key`` was seen, and counts in a period only if
     that date lies outside it.
     """
-    same_visit = f"PARTITION BY {', '.join(GROUP)}, trx_key ORDER BY calendar_date"
+    # Repeated headers are merged by now, so a visit has at most a row per day and store.
+    same_visit = Window.partitionBy(*GROUP, "trx_key").orderBy("calendar_date")
     visits = (
         net.receipts()
-        .where(IDENTIFIED)
-        .selectExpr(
-            *GROUP,
-            "calendar_date",
-            f"lag(calendar_date) OVER ({same_visit}) AS previous_date",
-            "1L AS visits",
-            "ttl_cents",
-        )
+        .where(is_identified())
+        .withColumns({"previous_date": F.lag("calendar_date").over(same_visit), "visits": F.lit(1)})
     )
-    items = aggregate(
-        net.lines().where(IDENTIFIED),
-        [*GROUP, "item_detail_id"],
-        "min(calendar_date) AS calendar_date",
-        "1L AS new_items",
+    items = (
+        net.weighted_lines()
+        .where(is_identified())
+        .groupBy(*GROUP, "item_detail_id")
+        .agg(F.min("calendar_date").alias("calendar_date"), F.lit(1).alias("new_items"))
     )
-    ledger = aggregate(
-        union_all([visits, items]),
-        [*GROUP, "calendar_date", "previous_date"],
-        *sums(["visits", "ttl_cents", "new_items"]),
+    ledger = (
+        union_all([visits, items])
+        .groupBy(*GROUP, "calendar_date", "previous_date")
+        .agg(*sums(["visits", "ttl_cents", "new_items"]))
     )
     # By now a customer's rows are bounded by days and stores. With them in one place, the copies
     # made for each run date are folded again without ever being shuffled.
     return ledger.repartition("clt_id")
 
 
-def features_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Main store, type and the nine features per customer, as of noon on each run date."""
+def features_on(net: NetSales, run_dates: Sequence[date]) -> DataFrame:
+    """Main store, type and the nine features per customer, as of noon on each run date.
+
+    The sales are read and shuffled once, however many dates there are.
+    """
     periods = periods_before("run_date")
     counted = periods_before("run_date", "previous_date")
-    dated = ledger.selectExpr("*", f"explode(array({', '.join(map(literal, run_dates))})) AS run_date")
-    groups = aggregate(
-        dated.where("calendar_date <= run_date"),
-        ["run_date", *GROUP],
-        "min(calendar_date) AS first_visit",
-        "max(calendar_date) AS last_visit",
-        "sum(new_items) AS distinct_items",
-        "sum(ttl_cents) AS ttl_cents",
-        *period_cents(periods),
-        "sum(IF(previous_date IS NULL, visits, 0)) AS ttl_visits",
-        *(
-            f"sum(IF({periods[p]} AND {counted[p]} IS NOT TRUE, visits, 0)) AS {p}_months_visits"
-            for p in VISIT_PERIODS
-        ),
+    first_time = F.isnull("previous_date")
+    visits = {"ttl_visits": total("visits", first_time)} | {
+        f"{p}_months_visits": total("visits", periods[p] & (first_time | ~counted[p]))
+        for p in VISIT_PERIODS
+    }
+    groups = (
+        _daily_ledger(net)
+        .withColumn("run_date", F.explode(F.lit(sorted(set(run_dates)))))
+        .where(F.col("calendar_date") <= F.col("run_date"))
+        .groupBy("run_date", *GROUP)
+        .agg(
+            *visit_span("calendar_date", "calendar_date"),
+            *cent_sums(["ttl"]),
+            *period_cents(periods),
+            *named(visits),
+            F.sum("new_items").alias("distinct_items"),
+        )
     )
-    amounts = ["ttl", *(f"{period}_months" for period in PERIOD_MONTHS)]
-    customers = aggregate(
-        groups,
-        ["run_date", "clt_id"],
-        f"min({store_standing('ttl_cents')}) AS main",
-        *VISIT_SPAN,
+    customers = groups.groupBy("run_date", "clt_id").agg(
+        F.min(store_standing()).alias("main"),
+        *visit_span(),
+        *cent_sums(["ttl", *PERIOD_AMOUNTS]),
         *sums(COUNTS),
-        *(f"sum({amount}_cents) / 100 AS {amount}_spend" for amount in amounts),
-    )
-    kpis = behaviour_kpis("run_date")
-    return customers.selectExpr(
-        "run_date",
-        "clt_id",
-        "main.store_name AS main_store",
-        f"{customer_type('main.disc_level')} AS clt_type",
-        *(f"{kpis[feature]} AS {feature}" for feature in FEATURES),
     )
+    kpis = customers.withColumns(behaviour_kpis(F.col("run_date")))
+    return kpis.select("run_date", *SNAPSHOT_FIELDS)

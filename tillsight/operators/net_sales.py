@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.functions.kpis import clean_text, is_net, price_buckets
-from tillsight.functions.literals import is_among, literal
-from tillsight.functions.money import cents
-from tillsight.operators.relational import aggregate
+from tillsight.functions.columns import named
+from tillsight.functions.kpis import bucket_cents, clean_text, is_net, price_bucket
+from tillsight.functions.money import to_cents
 from tillsight.settings import KpiSettings
-from tillsight.sources.tables import Sales, SalesSources
-
-RECEIPT_KEY = ["trx_key", "trx_date_id"]
+from tillsight.sources.loads import Load
+from tillsight.sources.schemas import RECEIPT_KEY
+from tillsight.sources.tables import SalesTables, SourcesOrFolder
 
 NET_LINE_TYPES = {
     "trx_key": "bigint",
@@ -32,127 +32,147 @@ NET_LINE_TYPES = {
     "price_type": "string",
 }
 NET_LINE_COLUMNS = list(NET_LINE_TYPES)
+NET_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in NET_LINE_TYPES.items())
+
+# With more days than this the scans go unfiltered, and only the calendar join picks the dates.
+MAX_FILTERED_DAYS = 10_000
 
 
-def in_date_range(settings: KpiSettings) -> str:
+def in_date_range(settings: KpiSettings) -> Column:
     """The condition that ``calendar_date`` lies in the settings' date range."""
-    first, last = literal(settings.start_date), literal(settings.end_date)
-    return f"(calendar_date BETWEEN {first} AND {last})"
+    return F.col("calendar_date").between(settings.start_date, settings.end_date)
 
 
-def _days(sources: SalesSources, settings: KpiSettings) -> DataFrame:
-    days = sources.calendar.where(in_date_range(settings))
-    return days.withColumnRenamed("fiscal_calendar_id", "trx_date_id")
+def is_excluded_item(settings: KpiSettings) -> Column:
+    """The condition that the line's item is no good."""
+    return F.col("item_detail_id").isin(list(settings.excluded_items))
 
 
-def _day_ids(days: DataFrame) -> tuple[int, ...]:
-    """The ids of calendar rows, of which there is one per day of the date range."""
-    return tuple(sorted(row.trx_date_id for row in days.select("trx_date_id").collect()))
+def _on_days(days: DataFrame) -> Column:
+    """A filter on ``trx_date_id`` that lets the sales of these calendar rows through."""
+    ids = sorted(row.trx_date_id for row in days.select("trx_date_id").take(MAX_FILTERED_DAYS + 1))
+    if len(ids) > MAX_FILTERED_DAYS:
+        return F.lit(True)
+    if ids and ids[-1] - ids[0] < 2 * len(ids):
+        return F.col("trx_date_id").between(ids[0], ids[-1])
+    return F.col("trx_date_id").isin(ids)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NetSales:
-    """The net sales of some sources, per line or per receipt.
+    """The net sales of the sales tables, per line or per receipt.
 
     All joins are inner joins, so a line without a match drops out and a repeated header or
     hierarchy row multiplies it. The master tables are joined one by one, straight from their scans:
     Spark then knows each one's size, broadcasts it if it is small, and shuffles otherwise.
 
-    The date range is turned into ``day_ids`` beforehand. As a filter on both sales tables it
+    ``on_days`` states the date range in terms of day ids. As a filter on both sales tables it
     reaches their scans, which skip the partitions and row groups of other days.
     """
 
-    sources: SalesSources
+    tables: SalesTables
     settings: KpiSettings
-    day_ids: tuple[int, ...]
+    on_days: Column
+
+    @classmethod
+    def of(cls, tables: SalesTables, settings: KpiSettings) -> NetSales:
+        """The net sales of given tables. Reads the calendar, and nothing else yet."""
+        return cls(tables, settings, _on_days(tables.calendar.where(in_date_range(settings))))
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, sales: Sales, settings: KpiSettings = KpiSettings()
-    ) -> NetSales:
-        """The net sales of a folder or of given sources. Reads the calendar, and nothing else yet."""
-        sources = SalesSources.open(spark, sales)
-        return cls(sources, settings, _day_ids(_days(sources, settings)))
+    def read(cls, spark: SparkSession, sources: SourcesOrFolder, settings: KpiSettings) -> NetSales:
+        """The net sales of stored tables."""
+        return cls.of(SalesTables.read(spark, sources), settings)
 
     def using(self, **tables: DataFrame) -> NetSales:
         """The same rules over other ``detail`` or ``header`` rows."""
-        return replace(self, sources=replace(self.sources, **tables))
+        return replace(self, tables=replace(self.tables, **tables))
 
     def on_days_of(self, rows: DataFrame) -> NetSales:
         """Only the days that occur in ``rows``, so that a small load doesn't scan all history."""
         present = rows.select("trx_date_id").distinct()
-        return replace(self, day_ids=_day_ids(self.days.join(present, "trx_date_id", "left_semi")))
+        return replace(self, on_days=_on_days(self.days.join(present, "trx_date_id", "left_semi")))
+
+    def of_lines(self, lines: DataFrame) -> NetSales:
+        """The net sales among a batch of lines."""
+        return self.using(detail=lines).on_days_of(lines)
+
+    def added_by(self, load: Load) -> list[NetSales]:
+        """What a load adds: its lines under all headers so far, and older lines under its headers."""
+        detail, header = self.tables.detail, self.tables.header
+        lines, headers = load.rows(detail), load.rows(header)
+        new_lines = self.using(detail=lines, header=load.rows_so_far(header))
+        if load.start is None:
+            return [new_lines]
+        new_headers = self.using(detail=load.earlier_rows(detail), header=headers)
+        return [new_lines.on_days_of(lines), new_headers.on_days_of(headers)]
 
     @cached_property
     def days(self) -> DataFrame:
-        """The calendar rows of the date range, by ``trx_date_id``."""
-        return _days(self.sources, self.settings)
+        """The calendar rows of the date range."""
+        return self.tables.calendar.where(in_date_range(self.settings))
 
     @cached_property
     def goods(self) -> DataFrame:
         """Net lines of goods with their hierarchy, not yet matched to a header."""
-        net = is_net("is_net_sales_r", self.settings.ignore_case)
-        excluded = is_among("item_detail_id", self.settings.excluded_items)
-        lines = self.sources.detail.where(f"{self._on_days} AND {net} AND NOT {excluded}")
+        ignore_case = self.settings.ignore_case
+        wanted = is_net("is_net_sales_r", ignore_case) & ~is_excluded_item(self.settings)
         return (
-            lines.selectExpr(
-                *RECEIPT_KEY,
-                "item_detail_id",
-                "ttl_dollars",
-                f"{cents('ttl_dollars')} AS ttl_cents",
-                *self._cleaned("discount_type", "price_type"),
-                "loaded_at AS line_loaded_at",
-            )
-            .join(self.sources.item, "item_detail_id")
-            .join(self.sources.subdepartment, "subdepartment_id")
-            .join(self.sources.department, "department_id")
+            self.tables.detail.where(self.on_days & wanted)
+            .withColumns(self._cleaned("discount_type", "price_type"))
+            .withColumns({"ttl_cents": to_cents("ttl_dollars"), "bucket": price_bucket(ignore_case)})
+            .join(self.tables.item, "item_detail_id")
+            .join(self.tables.subdepartment, "subdepartment_id")
+            .join(self.tables.department, "department_id")
         )
 
     @cached_property
     def headers(self) -> DataFrame:
         """Net headers, not yet matched to their day and store."""
-        net = is_net("is_net_sales_h", self.settings.ignore_case)
-        return self.sources.header.where(f"{self._on_days} AND {net}").selectExpr(
-            *RECEIPT_KEY,
-            *self._cleaned("clt_id"),
-            "disc_level",
-            "store_id",
-            "loaded_at AS header_loaded_at",
-        )
+        wanted = self.on_days & is_net("is_net_sales_h", self.settings.ignore_case)
+        headers = self.tables.header.where(wanted).withColumns(self._cleaned("clt_id"))
+        return headers.withColumnRenamed("loaded_at", "header_loaded_at")
+
+    @cached_property
+    def distinct_headers(self) -> DataFrame:
+        """Net headers with their number of ``copies``, so a flood of repeats joins as one row."""
+        same = self.headers.groupBy(*RECEIPT_KEY, "clt_id", "disc_level", "store_id")
+        return same.agg(F.count("*").alias("copies"))
 
     def with_day_and_store(self, matched: DataFrame) -> DataFrame:
         """Add the calendar columns and ``store_name``; after the big shuffle, to keep it narrow."""
-        stores = self.sources.store.selectExpr("store_id", *self._cleaned("store_name"))
+        stores = self.tables.store.withColumns(self._cleaned("store_name"))
         return matched.join(self.days, "trx_date_id").join(stores, "store_id")
 
     def lines(self) -> DataFrame:
         """One row per net line. Adaptive execution splits the join if a receipt is oversized."""
         return self.with_day_and_store(self.goods.join(self.headers, RECEIPT_KEY))
 
-    def receipts(self, split_by: Sequence[str] = ()) -> DataFrame:
-        """One row per net header with net lines: ``line_count``, ``ttl_cents`` and bucket cents.
+    def weighted_lines(self, customers: DataFrame | None = None) -> DataFrame:
+        """Net lines for adding up: a repeated header multiplies ``ttl_cents``, not the rows.
+
+        ``customers`` keeps only their lines and lends them its columns. It is joined to the
+        headers, which are far fewer than the lines.
+        """
+        headers = self.distinct_headers
+        if customers is not None:
+            headers = headers.join(customers, "clt_id")
+        return self._weighted(self.goods.join(headers, RECEIPT_KEY), ["ttl_cents"])
+
+    def receipts(self) -> DataFrame:
+        """One row per distinct net header with net lines: ``ttl_cents`` and each bucket's cents.
 
         Lines are summed in the scanning tasks, so only receipts are shuffled, however many lines
-        one of them has. ``split_by`` names line attributes that divide a receipt further.
+        one of them has.
         """
-        totals = aggregate(
-            self.goods,
-            [*RECEIPT_KEY, *split_by],
-            "count(*) AS line_count",
-            "sum(ttl_cents) AS ttl_cents",
-            *(
-                f"sum(IF({condition}, ttl_cents, 0)) AS {bucket}_cents"
-                for bucket, condition in price_buckets(self.settings.ignore_case).items()
-            ),
-        )
-        return self.with_day_and_store(totals.join(self.headers, RECEIPT_KEY))
+        amounts = {"ttl_cents": F.sum("ttl_cents"), **bucket_cents()}
+        totals = self.goods.groupBy(*RECEIPT_KEY).agg(*named(amounts))
+        return self._weighted(totals.join(self.distinct_headers, RECEIPT_KEY), list(amounts))
 
-    @property
-    def _on_days(self) -> str:
-        ids = self.day_ids
-        if ids and ids[-1] - ids[0] < len(ids):
-            return f"(trx_date_id BETWEEN {ids[0]} AND {ids[-1]})"
-        return is_among("trx_date_id", ids)
+    def _weighted(self, matched: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        copies = F.col("copies")
+        weighted = matched.withColumns({amount: F.col(amount) * copies for amount in amounts})
+        return self.with_day_and_store(weighted)
 
-    def _cleaned(self, *columns: str) -> list[str]:
-        return [f"{clean_text(name, self.settings.ignore_case)} AS {name}" for name in columns]
+    def _cleaned(self, *names: str) -> dict[str, Column]:
+        return {name: clean_text(name, self.settings.ignore_case) for name in names}

@@ -4,58 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillsight.functions.literals import literal
-from tillsight.operators.relational import aggregate, as_rows, named, sums
+from tillsight.functions.columns import sums
 from tillsight.sources.folders import materialize
 
 
-def distribution(frame: DataFrame, columns: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """The cumulative distribution of each column: one row per ``measure`` (its name) and ``value``.
+def distribution(
+    frame: DataFrame, measures: Sequence[str], weights: Mapping[str, Column]
+) -> DataFrame:
+    """The cumulative distribution of columns: one row per ``measure`` (its name) and ``value``.
 
-    ``weights`` names expressions to add up, such as ``{"customers": "1"}``. For each, ``<name>`` is
-    the sum at the value, ``<name>_through`` the sum at or below it and ``<name>_total`` over all.
+    ``weights`` names what to add up, such as 1 for each customer. For each, ``<name>`` is the sum
+    at the value, ``<name>_through`` the sum at or below it and ``<name>_total`` the sum over all.
 
     Equal values are merged first, so ties cause no skew. The rest is cut into value ranges; each
     range is accumulated by one task and shifted by the sums of the ranges before it.
     """
-    values = frame.selectExpr(
-        as_rows({"measure": literal(column), "value": column} for column in columns),
-        *named(weights),
-    )
-    steps = aggregate(values, ["measure", "value"], *sums(weights))
+    values = frame.withColumns(weights).unpivot(list(weights), list(measures), "measure", "value")
+    steps = values.groupBy("measure", "value").agg(*sums(weights))
     # Range bounds are sampled. Storing the rows makes both readers below see the same ranges.
     steps = materialize(
-        steps.repartitionByRange("measure", "value").selectExpr("*", "spark_partition_id() AS part")
-    )
-    offsets = aggregate(steps, ["measure", "part"], *sums(weights)).selectExpr(
-        "measure",
-        "part",
-        *(f"sum({w}) OVER (PARTITION BY measure ORDER BY part) - {w} AS {w}_before" for w in weights),
-        *(f"sum({w}) OVER (PARTITION BY measure) AS {w}_total" for w in weights),
-    )
-    within = "PARTITION BY measure, part ORDER BY value ROWS UNBOUNDED PRECEDING"
-    return steps.join(offsets, ["measure", "part"]).selectExpr(
-        "measure",
-        "value",
-        *weights,
-        *(f"{w}_before + sum({w}) OVER ({within}) AS {w}_through" for w in weights),
-        *(f"{w}_total" for w in weights),
+        steps.repartitionByRange("measure", "value").withColumn("part", F.spark_partition_id())
     )
+    all_parts = Window.partitionBy("measure")
+    own_part = Window.partitionBy("measure", "part").orderBy("value")
+    offsets, through = {}, {}
+    for name in weights:
+        offsets[f"{name}_before"] = F.sum(name).over(all_parts.orderBy("part")) - F.col(name)
+        offsets[f"{name}_total"] = F.sum(name).over(all_parts)
+        through[f"{name}_through"] = F.col(f"{name}_before") + F.sum(name).over(own_part)
+    parts = steps.groupBy("measure", "part").agg(*sums(weights)).withColumns(offsets).drop(*weights)
+    accumulated = steps.join(parts, ["measure", "part"]).withColumns(through)
+    return accumulated.drop("part", *(f"{name}_before" for name in weights))
 
 
 def exact_percentiles(
-    frame: DataFrame, columns: Sequence[str], percents: Sequence[int]
+    frame: DataFrame, measures: Sequence[str], percents: Sequence[int]
 ) -> dict[str, list]:
     """Per column, the values at positions ceil(n * percent / 100), counting from 1 upwards.
 
     The columns must hold no nulls. Without rows every value is None.
     """
-    found = aggregate(
-        distribution(frame, columns, {"n": "1"}),
-        ["measure"],
-        *(f"min(IF(100 * n_through >= {percent:d} * n_total, value, NULL))" for percent in percents),
+    reached, rows, value = F.col("n_through") * 100, F.col("n_total"), F.col("value")
+    found = (
+        distribution(frame, measures, {"n": F.lit(1)})
+        .groupBy("measure")
+        .agg(*(F.min(F.when(reached >= rows * percent, value)) for percent in percents))
     )
     values = {measure: percentiles for measure, *percentiles in found.collect()}
-    return {column: values.get(column, [None] * len(percents)) for column in columns}
+    return {measure: values.get(measure, [None] * len(percents)) for measure in measures}

@@ -1,38 +1,19 @@
-"""Small relational helpers that take SQL expressions."""
+"""Small relational helpers."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this rank, Spark cuts each group down inside the map tasks, before the shuffle.
-_MAP_SIDE_RANK_LIMIT = 1000
-_RANK_SALTS = 256
-
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
-def sums(columns: Iterable[str]) -> list[str]:
-    """The sum of each column, under its own name."""
-    return [f"sum({column}) AS {column}" for column in columns]
+from tillsight.functions.columns import ColumnOrName
 
-
-def as_rows(records: Iterable[Mapping[str, str]]) -> str:
-    """A generator that turns each input row into one row per record of named expressions."""
-    structs = ", ".join(f"struct({', '.join(named(record))})" for record in records)
-    return f"inline(array({structs}))"
-
-
-def aggregate(frame: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
-    """Group by columns or aliased expressions. Spark pre-aggregates in every map task."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+# Up to this rank, Spark cuts each group down inside the map tasks, before the shuffle.
+_MAP_SIDE_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_RANK_SALTS = 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,13 +24,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The keys come from ``left``."""
     others = {key: f"other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in others.items())
-    joined = left.join(right.withColumnsRenamed(others), F.expr(condition), how)
-    return joined.drop(*others.values())
+    condition = [F.equal_null(key, other) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
 def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
     """Each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
 
@@ -57,13 +37,13 @@ def top_per_group(
     is large, are brought together.
     """
 
-    def leaders(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
-        return rows.withColumn(rank, F.expr(place)).where(f"{rank} <= {limit:d}")
+    def leaders(rows: DataFrame, *salt: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
-    if limit > _MAP_SIDE_RANK_LIMIT:
-        frame = leaders(frame, [*keys, f"pmod(xxhash64({', '.join(frame.columns)}), {_RANK_SALTS})"])
-    return leaders(frame, keys)
+    if limit > int(frame.sparkSession.conf.get(_MAP_SIDE_RANK_LIMIT)):
+        frame = leaders(frame, F.pmod(F.xxhash64(*frame.columns), _RANK_SALTS))
+    return leaders(frame)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The customer-store rollup: visits, spend, periods, items and buckets per customer, level and store.
+"""The rollup: visits, spend, periods, items and price buckets per customer, level and store.
 
 One aggregation with four distinct counts would make Spark copy every line five times. Here a
 distinct count is a grouping of its own instead: visits come from receipts, items from narrow
@@ -10,21 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from tillsight.functions.kpis import BUCKETS, IDENTIFIED, customer_type, store_standing
-from tillsight.functions.money import dollars
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import named, sums
+from tillsight.functions.kpis import (
+    BUCKETS,
+    cents_where,
+    customer_type,
+    is_identified,
+    store_standing,
+)
+from tillsight.functions.money import to_dollars
 from tillsight.functions.periods import PERIOD_MONTHS, VISIT_PERIODS, periods_at
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import aggregate, sums, union_all
+from tillsight.operators.relational import union_all
 
 GROUP = ["clt_id", "disc_level", "store_name"]
-AMOUNTS = ["ttl", *(f"{period}_months" for period in PERIOD_MONTHS), *BUCKETS]
-COUNTS = ["ttl_visits", *(f"{period}_months_visits" for period in VISIT_PERIODS), "distinct_items"]
-VISIT_SPAN = ["min(first_visit) AS first_visit", "max(last_visit) AS last_visit"]
 
-# What makes a visit or an item count once: its group, the count it adds to, and its own id.
-MEMBER_KEY = [*GROUP, "counter", "member"]
+PERIOD_AMOUNTS = [f"{period}_months" for period in PERIOD_MONTHS]
+PERIOD_VISITS = [f"{period}_months_visits" for period in VISIT_PERIODS]
+AMOUNTS = ["ttl", *PERIOD_AMOUNTS, *BUCKETS]
+COUNTS = ["ttl_visits", *PERIOD_VISITS, "distinct_items"]
 
 ROLLUP_COLUMNS = [
     *GROUP,
@@ -32,12 +39,8 @@ ROLLUP_COLUMNS = [
     "last_visit",
     "ttl_visits",
     "ttl_spend",
-    "last3_months_spend",
-    "prior3_months_spend",
-    "last6_months_spend",
-    "prior6_months_spend",
-    "last3_months_visits",
-    "prior3_months_visits",
+    *(f"{amount}_spend" for amount in PERIOD_AMOUNTS),
+    *PERIOD_VISITS,
     "distinct_items",
     "full_price_spend",
     "fare_point_spend",
@@ -47,104 +50,105 @@ ROLLUP_COLUMNS = [
 ]
 
 
-def period_cents(periods: Mapping[str, str]) -> list[str]:
+def cent_sums(amounts: Sequence[str]) -> list[Column]:
+    """The sum of each ``<amount>_cents`` column."""
+    return sums(f"{amount}_cents" for amount in amounts)
+
+
+def exact_spends(amounts: Sequence[str]) -> dict[str, Column]:
+    """Each ``<amount>_cents`` column as decimal dollars, by the name ``<amount>_spend``."""
+    return {f"{amount}_spend": to_dollars(f"{amount}_cents") for amount in amounts}
+
+
+def visit_span(first: str = "first_visit", last: str = "last_visit") -> list[Column]:
+    """The earliest and the latest date, as ``first_visit`` and ``last_visit``."""
+    return [F.min(first).alias("first_visit"), F.max(last).alias("last_visit")]
+
+
+def period_cents(periods: Mapping[str, Column]) -> list[Column]:
     """The sum of ``ttl_cents`` in each period; rows outside it add 0."""
-    return [f"sum(IF({test}, ttl_cents, 0)) AS {name}_months_cents" for name, test in periods.items()]
+    return named({f"{name}_months_cents": cents_where(inside) for name, inside in periods.items()})
 
 
-def period_presence(periods: Mapping[str, str]) -> list[str]:
+def period_presence(periods: Mapping[str, Column]) -> list[Column]:
     """For the rows of one visit: 1 for each visit period that it falls in, else 0."""
-    return [f"max(bigint({periods[name]})) AS {name}_months_visits" for name in VISIT_PERIODS]
+    return named({f"{p}_months_visits": F.max(periods[p].cast("int")) for p in VISIT_PERIODS})
 
 
-def _receipt_measures(periods: Mapping[str, str]) -> list[str]:
+def _receipt_measures(periods: Mapping[str, Column]) -> list[Column]:
     return [
-        "min(calendar_date) AS first_visit",
-        "max(calendar_date) AS last_visit",
-        *sums(f"{amount}_cents" for amount in ["ttl", *BUCKETS]),
+        *visit_span("calendar_date", "calendar_date"),
+        *cent_sums(["ttl", *BUCKETS]),
         *period_cents(periods),
     ]
 
 
 def add_up(partial_rows: DataFrame) -> DataFrame:
-    """Fold partial rollup rows, with amounts in cents, into one row per group."""
-    amounts = [f"{amount}_cents" for amount in AMOUNTS]
-    return aggregate(partial_rows, GROUP, *VISIT_SPAN, *sums([*amounts, *COUNTS]))
-
-
-def in_dollars(rollup_in_cents: DataFrame) -> DataFrame:
-    """The rollup's published columns."""
-    spends = {f"{amount}_spend": dollars(f"{amount}_cents") for amount in AMOUNTS}
-    return rollup_in_cents.selectExpr(*(f"{spends.get(c, c)} AS {c}" for c in ROLLUP_COLUMNS))
+    """Fold partial rollup rows into one row per group."""
+    return partial_rows.groupBy(*GROUP).agg(*visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS))
 
 
 def rollup(net: NetSales, with_items: bool = True) -> DataFrame:
-    """One row per card id, discount level and store name. Empty and null ids are groups too.
+    """One row per card id, discount level and store name, in cents. Empty and null ids count too.
 
     Only ``distinct_items`` needs a shuffle of single lines. Without items it is left null.
     """
     periods = periods_at(net.settings.run_time)
-    visits = aggregate(
-        net.receipts(),
-        [*GROUP, "trx_key"],
-        "1L AS ttl_visits",
-        *period_presence(periods),
-        *_receipt_measures(periods),
+    visits = (
+        net.receipts()
+        .groupBy(*GROUP, "trx_key")
+        .agg(F.lit(1).alias("ttl_visits"), *period_presence(periods), *_receipt_measures(periods))
     )
     if not with_items:
-        return in_dollars(add_up(visits.selectExpr("*", "bigint(NULL) AS distinct_items")))
-    items = aggregate(net.lines(), [*GROUP, "item_detail_id"], "1L AS distinct_items")
-    return in_dollars(add_up(union_all([visits, items])))
+        return add_up(visits.withColumn("distinct_items", F.lit(None).cast("int")))
+    pairs = net.weighted_lines().select(*GROUP, "item_detail_id").distinct()
+    return add_up(union_all([visits, pairs.withColumn("distinct_items", F.lit(1))]))
 
 
-def increments(parts: Sequence[NetSales]) -> DataFrame:
-    """What newly arrived sales add to a rollup that is being kept up to date.
+def in_dollars(rollup_rows: DataFrame) -> DataFrame:
+    """The rollup's published columns."""
+    return rollup_rows.withColumns(exact_spends(AMOUNTS)).select(*ROLLUP_COLUMNS)
 
-    Amounts come as one row per group, with a null ``counter``. Visits and items come as one row per
-    ``MEMBER_KEY``, so that those seen before can be dropped ahead of ``count_increments``.
-    """
+
+def increments(parts: Sequence[NetSales]) -> tuple[DataFrame, DataFrame]:
+    """What new sales bring to a running rollup: amounts per group, and visits and items to count."""
     periods = periods_at(parts[0].settings.run_time)
     receipts = union_all(part.receipts() for part in parts)
-    counters = ", ".join(f"IF({periods[p]}, '{p}_months_visits', NULL)" for p in VISIT_PERIODS)
-    visits = receipts.selectExpr(
-        *GROUP, f"explode(array('ttl_visits', {counters})) AS counter", "trx_key AS member"
+    counters = [F.lit("ttl_visits"), *(F.when(periods[p], f"{p}_months_visits") for p in VISIT_PERIODS)]
+    visits = receipts.select(
+        *GROUP, F.explode(F.array(*counters)).alias("counter"), F.col("trx_key").alias("member")
     )
-    items = union_all(part.lines() for part in parts).selectExpr(
-        *GROUP, "'distinct_items' AS counter", "item_detail_id AS member"
+    items = union_all(part.weighted_lines() for part in parts).select(
+        *GROUP, *named({"counter": F.lit("distinct_items"), "member": "item_detail_id"})
     )
-    members = visits.where("counter IS NOT NULL").unionByName(items).distinct()
-    return union_all([aggregate(receipts, GROUP, *_receipt_measures(periods)), members])
+    amounts = receipts.groupBy(*GROUP).agg(*_receipt_measures(periods))
+    return amounts, visits.where(F.isnotnull("counter")).unionByName(items)
 
 
-def count_increments(unseen: DataFrame) -> DataFrame:
-    """The rollup, in cents, of increments in which no member comes twice."""
-    return add_up(unseen.selectExpr("*", *(f"bigint(counter <=> '{c}') AS {c}" for c in COUNTS)))
+def group_spend(net: NetSales) -> DataFrame:
+    """``ttl_cents`` and ``last_visit`` of the identified groups, which need no distinct count."""
+    receipts = net.receipts().where(is_identified())
+    return add_up_spend(receipts.withColumnRenamed("calendar_date", "last_visit"))
 
 
-def group_spend(net: NetSales) -> DataFrame:
-    """Only ``ttl_cents`` and ``last_visit`` of the identified groups, which need no distinct count."""
-    return aggregate(
-        net.receipts().where(IDENTIFIED),
-        GROUP,
-        "sum(ttl_cents) AS ttl_cents",
-        "max(calendar_date) AS last_visit",
-    )
+def add_up_spend(partial_rows: DataFrame) -> DataFrame:
+    """Fold partial ``group_spend`` rows into one row per group."""
+    last_visit = F.max("last_visit").alias("last_visit")
+    return partial_rows.groupBy(*GROUP).agg(*cent_sums(["ttl"]), last_visit)
 
 
 def main_stores(groups: DataFrame) -> DataFrame:
     """From ``group_spend`` rows: each customer's main store, level, type, spend and last visit."""
-    customers = aggregate(
-        groups,
-        ["clt_id"],
-        f"min({store_standing('ttl_cents')}) AS main",
-        f"{dollars('sum(ttl_cents)')} AS ttl_spend",
-        "max(last_visit) AS last_visit",
+    customers = groups.groupBy("clt_id").agg(
+        F.min(store_standing()).alias("main"),
+        to_dollars(F.sum("ttl_cents")).alias("ttl_spend"),
+        F.max("last_visit").alias("last_visit"),
     )
-    return customers.selectExpr(
+    return customers.select(
         "clt_id",
-        "main.store_name AS main_store",
-        "main.disc_level AS disc_level",
-        f"{customer_type('main.disc_level')} AS clt_type",
+        F.col("main.store_name").alias("main_store"),
+        "main.disc_level",
+        customer_type("main.disc_level").alias("clt_type"),
         "ttl_spend",
         "last_visit",
     )

@@ -6,9 +6,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.functions.literals import literal
+from tillsight.functions.geometry import squared_distance, z_columns
 from tillsight.operators.features import Scaler
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import small_table
@@ -40,21 +41,6 @@ def finite_centres(centres: Centres) -> Centres:
     }
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float]) -> str:
-    """The squared Euclidean distance from a row's ``z_`` columns to a fixed point."""
-    return " + ".join(f"pow(z_{f} - {literal(value)}, 2)" for f, value in zip(features, point))
-
-
-def nearest_centre(features: Sequence[str], centres: Centres) -> str:
-    """A struct of the ``distance`` to the nearest centre and its ``id``; ties go to the lowest id."""
-    choices = [
-        f"struct({squared_distance(features, point)} AS distance, bigint({cluster_id}) AS id)"
-        for cluster_id, point in finite_centres(centres).items()
-    ]
-    nothing = "struct(double(NULL) AS distance, bigint(NULL) AS id)"
-    return f"array_min(array({', '.join(choices)}))" if choices else nothing
-
-
 @dataclass(frozen=True)
 class SegmentModel:
     """Labels rows with a plain expression: no join, shuffle or Python, in batches and streams."""
@@ -85,14 +71,25 @@ class SegmentModel:
         """The columns that a row needs for a label."""
         return self.scaler.features
 
+    def nearest(self) -> Column:
+        """From the ``z_`` columns: the least ``distance`` and its centre's ``id``, the lowest of ties."""
+        point = z_columns(self.features)
+        choices = [
+            F.struct(squared_distance(point, centre), F.lit(cluster_id))
+            for cluster_id, centre in finite_centres(self.centres).items()
+        ]
+        best = F.array_min(F.array(*choices)) if choices else F.lit(None)
+        return best.cast("struct<distance: double, id: bigint>")
+
     def label(self, rows: DataFrame, id_type: str = "bigint") -> DataFrame:
         """Add the ``z_`` columns, ``cluster_id`` and ``squared_distance``; null if a feature is."""
-        scaled = self.scaler.standardize(rows)
-        nearest = scaled.selectExpr("*", f"{nearest_centre(self.features, self.centres)} AS nearest")
-        return nearest.selectExpr(
-            "* EXCEPT (nearest)",
-            f"CAST(IF(nearest.distance IS NULL, NULL, nearest.id) AS {id_type}) AS cluster_id",
-            "nearest.distance AS squared_distance",
+        distance = F.col("nearest.distance")
+        cluster_id = F.when(distance.isNotNull(), F.col("nearest.id").cast(id_type))
+        return (
+            self.scaler.standardize(rows)
+            .withColumn("nearest", self.nearest())
+            .withColumns({"cluster_id": cluster_id, "squared_distance": distance})
+            .drop("nearest")
         )
 
     def centroids(self, spark: SparkSession) -> DataFrame:

@@ -5,56 +5,48 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
-
-from tillsight.functions.literals import literal
-from tillsight.operators.relational import aggregate, as_rows
-from tillsight.operators.segment_model import squared_distance
-
-
-def profile(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per cluster: its size, its cost, each feature's mean in original units, and its spend."""
-    return aggregate(
-        labelled,
-        ["cluster_id"],
-        "count(*) AS customers",
-        "sum(squared_distance) AS inertia",
-        *(f"avg({feature}) AS mean_{feature}" for feature in features),
-        "sum(ttl_spend) AS sum_ttl_spend",
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillsight.functions.columns import as_rows, named
+from tillsight.functions.geometry import moments, squared_distance, z_columns, z_names
+
+
+def profile(labelled: DataFrame, features: Sequence[str], *extra: Column) -> DataFrame:
+    """Per cluster: its size, any ``extra`` measures, each feature's mean, and its total spend."""
+    return labelled.groupBy("cluster_id").agg(
+        F.count("*").alias("customers"),
+        *extra,
+        *named({f"mean_{feature}": F.avg(feature) for feature in features}),
+        F.sum("ttl_spend").alias("sum_ttl_spend"),
     )
 
 
 def scatter(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The points of a plot of the first two features, with equal points counted."""
-    return aggregate(labelled, [*features[:2], "cluster_id"], "count(*) AS customers")
+    return labelled.groupBy(*features[:2], "cluster_id").agg(F.count("*").alias("customers"))
 
 
 def feature_ranges(centroids: DataFrame) -> DataFrame:
     """From rows of ``feature`` and ``centre``: how far the centres lie apart in each feature."""
-    return aggregate(
-        centroids,
-        ["feature"],
-        "min(centre) AS min_centre",
-        "max(centre) AS max_centre",
-        "max(centre) - min(centre) AS feature_range",
-    )
+    low, high = F.min("centre"), F.max("centre")
+    measures = {"min_centre": low, "max_centre": high, "feature_range": high - low}
+    return centroids.groupBy("feature").agg(*named(measures))
 
 
 def separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, free of units: the range of the cluster means and the variance between them."""
-    clusters = aggregate(
-        labelled, ["cluster_id"], "count(*) AS n", *(f"avg(z_{f}) AS {f}" for f in features)
+    means = {feature: F.avg(f"z_{feature}") for feature in features}
+    clusters = labelled.groupBy("cluster_id").agg(F.count("*").alias("size"), *named(means))
+    overall = clusters.agg(
+        *named({f"range_{f}": F.max(f) - F.min(f) for f in features}),
+        *named({f"share_{f}": F.sum(F.pow(f, 2) * F.col("size")) / F.sum("size") for f in features}),
     )
-    overall = clusters.selectExpr(
-        *(f"max({f}) - min({f}) AS range_{f}" for f in features),
-        *(f"sum(n * {f} * {f}) / sum(n) AS share_{f}" for f in features),
+    listed = as_rows(
+        {"feature": F.lit(f), "range_in_std": f"range_{f}", "explained_share": f"share_{f}"}
+        for f in features
     )
-    return overall.selectExpr(
-        as_rows(
-            {"feature": literal(f), "range_in_std": f"range_{f}", "explained_share": f"share_{f}"}
-            for f in features
-        )
-    ).orderBy(["explained_share", "feature"], ascending=[False, True])
+    return overall.select(listed).orderBy(F.desc("explained_share"), "feature")
 
 
 def silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -63,74 +55,55 @@ def silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     A row's mean squared distance to a cluster is its squared distance to the cluster's mean plus
     the cluster's variance. That makes the result exact in two passes, without comparing rows.
     """
-    clusters = aggregate(
-        labelled,
-        ["cluster_id"],
-        "count(*)",
-        f"array({', '.join(f'avg(z_{feature})' for feature in features)})",
-        " + ".join(f"var_pop(z_{feature})" for feature in features),
-    ).collect()
-    distances, own, others = [], ["double(NULL)"], ["double(NULL)"]
-    for n, (cluster_id, size, mean, variance) in enumerate(clusters):
-        inside = f"cluster_id <=> {literal(cluster_id)}"
-        distances.append(f"{squared_distance(features, mean)} + {literal(variance)} AS to_{n}")
-        others.append(f"IF({inside}, NULL, to_{n})")
+    clusters = labelled.groupBy("cluster_id").agg(*moments(z_names(features))).collect()
+    point, unknown = z_columns(features), F.lit(None).cast("double")
+    own, others = [unknown], [unknown]
+    for cluster_id, size, means, stds in clusters:
+        inside = F.col("cluster_id").eqNullSafe(cluster_id)
+        distance = squared_distance(point, means) + sum(std * std for std in stds)
+        others.append(F.when(~inside, distance))
         if size > 1:
-            own.append(f"IF({inside}, to_{n} * {literal(size / (size - 1))}, NULL)")
-    scored = (
-        labelled.selectExpr("cluster_id", *distances)
-        .selectExpr(
-            "cluster_id",
-            f"coalesce({', '.join(own)}) AS a",
-            f"array_min(array({', '.join(others)})) AS b",
+            own.append(F.when(inside, distance * (size / (size - 1))))
+    a, b = F.col("a"), F.col("b")
+    return (
+        labelled.withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*others))})
+        .withColumn("silhouette", F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("silhouette").alias("mean_silhouette"),
+            F.count_if(F.col("silhouette") < 0).alias("misfit_rows"),
         )
-        .selectExpr("cluster_id", "coalesce(try_divide(b - a, greatest(a, b)), 0D) AS silhouette")
-    )
-    return aggregate(
-        scored,
-        ["cluster_id"],
-        "count(*) AS customers",
-        "avg(silhouette) AS mean_silhouette",
-        "count_if(silhouette < 0) AS misfit_rows",
     )
 
 
-def agreement(rows: DataFrame, labelings: Mapping[int, str]) -> DataFrame:
-    """How well each two labelings ``a`` < ``b`` of the same rows agree, whatever their numbering.
+def agreement(rows: DataFrame, labelings: Mapping[int, Column]) -> DataFrame:
+    """How well each two labelings ``a`` and ``b`` of the same rows agree, whatever their numbering.
 
     ``adjusted_rand_index`` is 1 for equal partitions and about 0 for unrelated ones.
     ``kept_together_share`` is the share of rows that go with the majority of their ``a`` cluster.
-    Both come from contingency counts, taken in one pass.
+    Both come from contingency counts, taken in one pass; no two rows are ever compared.
     """
-    patterns = aggregate(
-        rows,
-        [f"array({', '.join(labelings.values())}) AS labels"],
-        "count(*) AS n",
-    )
-    crossed = patterns.selectExpr(
-        "n",
-        as_rows(
-            {"a": literal(a), "b": literal(b), "in_a": f"labels[{i}]", "in_b": f"labels[{j}]"}
-            for (i, a), (j, b) in combinations(enumerate(labelings), 2)
-        ),
-    )
-    cells = aggregate(crossed, ["a", "b", "in_a", "in_b"], "sum(n) AS n").selectExpr(
-        "*",
-        "sum(n) OVER (PARTITION BY a, b, in_a) AS size_a",
-        "sum(n) OVER (PARTITION BY a, b, in_b) AS size_b",
-        "row_number() OVER (PARTITION BY a, b, in_a ORDER BY n DESC) = 1 AS majority",
+    patterns = rows.groupBy(F.array(*labelings.values()).alias("labels")).count()
+    crossings = as_rows(
+        {"a": F.lit(a), "b": F.lit(b), "in_a": F.get("labels", i), "in_b": F.get("labels", j)}
+        for (i, a), (j, b) in combinations(enumerate(labelings), 2)
     )
-    pairs = aggregate(
-        cells,
-        ["a", "b"],
-        "sum(n) AS customers",
-        "sum(IF(majority, n, 0)) / sum(n) AS kept_together_share",
-        "sum(n * (n - 1D)) AS in_both",
-        "sum(n * (size_a - 1D)) AS within_a",
-        "sum(n * (size_b - 1D)) AS within_b",
+    n = F.col("n")
+    of_a, of_b = Window.partitionBy("a", "b", "in_a"), Window.partitionBy("a", "b", "in_b")
+    cells = (
+        patterns.select("count", crossings)
+        .groupBy("a", "b", "in_a", "in_b")
+        .agg(F.sum("count").alias("n"))
+        .withColumns({"size_a": F.sum(n).over(of_a), "size_b": F.sum(n).over(of_b)})
+        .withColumn("majority", F.row_number().over(of_a.orderBy(n.desc())) == 1)
     )
-    by_chance = "try_divide(within_a * within_b, customers * (customers - 1D))"
-    index = f"try_divide(in_both - {by_chance}, (within_a + within_b) / 2 - {by_chance})"
-    return pairs.selectExpr(
-        "a", "b", "customers", f"coalesce({index}, 1D) AS adjusted_rand_index", "kept_together_share"
+    customers = F.sum(n)
+    in_both, in_a, in_b = (F.sum(n * (F.col(size) - 1.0)) for size in ("n", "size_a", "size_b"))
+    by_chance = F.try_divide(in_a * in_b, customers * (customers - 1.0))
+    index = F.try_divide(in_both - by_chance, (in_a + in_b) / 2 - by_chance)
+    return cells.groupBy("a", "b").agg(
+        customers.alias("customers"),
+        F.coalesce(index, F.lit(1.0)).alias("adjusted_rand_index"),
+        (F.sum(F.when(F.col("majority"), n)) / customers).alias("kept_together_share"),
     )

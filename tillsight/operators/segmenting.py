@@ -28,12 +28,19 @@ def _numbered(centres: np.ndarray, features: Sequence[str]) -> Centres:
 
 
 def fit_models(
-    rows: DataFrame, settings: SegmentSettings, ks: Sequence[int], seeds: Sequence[int]
+    rows: DataFrame,
+    settings: SegmentSettings,
+    ks: Sequence[int],
+    seeds: Sequence[int],
+    min_rows: int | None = None,
 ) -> dict[tuple[int, int], Fitted]:
-    """Standardise ``rows`` and fit a model for each (k, seed), all in the same passes."""
-    scaler = Scaler.fit(rows, settings.features)
-    if scaler.row_count < max(ks):
-        raise ValueError(f"{max(ks)} segments need as many rows, but there are {scaler.row_count}")
+    """Standardise ``rows`` and fit a model for each (k, seed), all in the same passes.
+
+    Fewer rows than ``min_rows``, by default the largest k, are an error.
+    """
+    scaler, needed = Scaler.fit(rows, settings.features), min_rows or max(ks)
+    if scaler.row_count < needed:
+        raise ValueError(f"{needed} segments need as many rows, but there are {scaler.row_count}")
     with cached_points(scaler.standardize(rows), scaler.features, scaler.row_count) as points:
         fits = points.fit(settings, ks, seeds)
     return {
@@ -58,9 +65,11 @@ def fit_segments(rows: DataFrame, settings: SegmentSettings) -> SegmentModel:
     return require_segments(fitted.model, settings.k)
 
 
-def sweep(rows: DataFrame, settings: SegmentSettings, ks: Sequence[int]) -> dict[int, Fitted]:
+def sweep(
+    rows: DataFrame, settings: SegmentSettings, ks: Sequence[int], min_rows: int | None = None
+) -> dict[int, Fitted]:
     """The fit for each k. Each is the one that ``fit_segments`` finds for that k."""
-    fits = fit_models(rows, settings, ks, [settings.seed])
+    fits = fit_models(rows, settings, ks, [settings.seed], min_rows)
     return {k: fits[k, settings.seed] for k in ks}
 
 

@@ -7,66 +7,65 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import sums
 from tillsight.functions.kpis import (
-    ANONYMOUS,
-    ANONYMOUS_CUSTOMER,
     BUCKETS,
-    IDENTIFIED,
     behaviour_kpis,
-    customer_type,
+    is_anonymous,
+    is_identified,
+    spend,
     store_standing,
 )
-from tillsight.functions.literals import literal
 from tillsight.functions.money import percent
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import aggregate, sums
-from tillsight.operators.rollup import AMOUNTS, COUNTS, VISIT_SPAN, rollup
-from tillsight.sources.schemas import SUMMARY_TYPES
+from tillsight.operators.rollup import AMOUNTS, COUNTS, cent_sums, rollup, visit_span
+from tillsight.sources.schemas import SUMMARY_FIELDS
 
-# What identifies a summary row for good. A customer's main store can change, so it is no part of it.
+# What identifies a summary row for good. A customer's main store can change, so it is left out.
 SUMMARY_KEY = ["clt_id", "anonymous_store"]
 
 
-def with_summary_key(rows: DataFrame, store: str = "store_name") -> DataFrame:
-    """Add ``anonymous_store``: the store for rows without a card, null for customers."""
-    return rows.withColumn("anonymous_store", F.expr(f"IF({ANONYMOUS}, {store}, NULL)"))
+def with_summary_key(groups: DataFrame) -> DataFrame:
+    """Add ``anonymous_store``, null for customers. A null card id belongs to nobody and drops out."""
+    store = F.when(is_anonymous(), F.col("store_name"))
+    return groups.where(F.isnotnull("clt_id")).withColumn("anonymous_store", store)
 
 
 def summarize(rollup_rows: DataFrame, run_time: datetime) -> DataFrame:
-    """The KPI summary of a rollup. Rows with a null card id belong to nobody and drop out.
+    """The summary fields of a rollup, beside its ``SUMMARY_KEY`` and its sums in cents.
 
     One aggregation finds the main store and the totals, for customers and anonymous shoppers alike.
     Visits and items are sums of the rollup's distinct counts, so an item that a customer bought at
     two stores counts twice.
     """
-    totals = aggregate(
-        with_summary_key(rollup_rows.where("clt_id IS NOT NULL")),
-        SUMMARY_KEY,
-        f"min({store_standing('ttl_spend')}) AS main",
-        *VISIT_SPAN,
-        *sums([*(f"{amount}_spend" for amount in AMOUNTS), *COUNTS]),
+    totals = (
+        with_summary_key(rollup_rows)
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.min(store_standing()).alias("main"), *visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS))
     )
-    kind = f"IF({ANONYMOUS}, {literal(ANONYMOUS_CUSTOMER)}, {customer_type('main.disc_level')})"
-    derived = {
-        "main_store": "main.store_name",
-        "clt_type": kind,
-        **{f"{bucket}_spend_pct": percent(f"{bucket}_spend", "ttl_spend") for bucket in BUCKETS},
-        **behaviour_kpis(literal(run_time.date())),
-    }
-    return totals.selectExpr(
-        *(f"CAST({derived.get(name, name)} AS {to}) AS {name}" for name, to in SUMMARY_TYPES.items())
+    return totals.withColumns(
+        {
+            **{f"{amount}_spend": spend(amount) for amount in AMOUNTS},
+            **{f"{bucket}_spend_pct": percent(f"{bucket}_cents", "ttl_cents") for bucket in BUCKETS},
+            **behaviour_kpis(F.lit(run_time.date())),
+        }
     )
 
 
-def kpi_summary(net: NetSales, with_items: bool = True) -> DataFrame:
-    """The KPI summary of net sales. Without items it lacks ``basket_diversity`` and is far cheaper."""
-    summary = summarize(rollup(net, with_items), net.settings.run_time)
-    return summary if with_items else summary.drop("basket_diversity")
+def kpi_summary(net: NetSales) -> DataFrame:
+    """The 32 columns of the KPI summary."""
+    return summarize(rollup(net), net.settings.run_time).select(*SUMMARY_FIELDS)
 
 
-def customer_kpis(net: NetSales, with_items: bool = True) -> DataFrame:
+def customer_kpis(net: NetSales) -> DataFrame:
     """The summary's rows of identified customers. Catalyst moves the filter to the header scan."""
-    return kpi_summary(net, with_items).where(IDENTIFIED)
+    return kpi_summary(net).where(is_identified())
+
+
+def receipt_kpis(net: NetSales) -> DataFrame:
+    """All that ``summarize`` gives but basket diversity, which spares the shuffles of single lines."""
+    summary = summarize(rollup(net, with_items=False), net.settings.run_time)
+    return summary.drop("basket_diversity", "distinct_items")
 
 
 def by_falling_spend(summary: DataFrame) -> DataFrame:

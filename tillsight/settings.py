@@ -36,6 +36,9 @@ class SegmentSettings:
 
     The elbow curve runs from 1 to ``max_k``. A fit starts from the best of ``restarts`` seedings
     and ends when the centres' squared moves add up to at most ``tolerance``.
+
+    Jobs that label without fitting use the model that an earlier job stored in ``model_dir``.
+    Without one they use the start_centres table, on the scale of the exported customers.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -45,6 +48,7 @@ class SegmentSettings:
     restarts: int = 10
     max_iterations: int = 300
     tolerance: float = 1e-4
+    model_dir: str | None = None
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.features if name not in NUMBER_FIELDS]
@@ -54,3 +58,8 @@ class SegmentSettings:
             raise ValueError("features must name at least one column, and each only once")
         if min(self.k, self.max_k, self.restarts, self.max_iterations) < 1:
             raise ValueError("k, max_k, restarts and max_iterations must be at least 1")
+
+    @property
+    def elbow_ks(self) -> range:
+        """The numbers of segments that the elbow curve covers."""
+        return range(1, self.max_k + 1)

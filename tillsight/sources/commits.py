@@ -12,6 +12,7 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.operators.relational import join_null_safe, top_per_group
 from tillsight.sources.folders import list_names, mark
@@ -33,7 +34,8 @@ class AppendTable:
         self._outputs = outputs
         self._name = name
         self._schema = schema
-        self._markers = outputs.path(f"{name}/_commits")
+        self.path = outputs.path(name)
+        self._markers = f"{self.path}/_commits"
         markers = (name.split("-", 2) for name in list_names(outputs.spark, self._markers))
         self._commits = [Commit(int(n), kind, unquote(label)) for n, kind, label in markers]
 
@@ -54,11 +56,20 @@ class AppendTable:
         """The rows of one finished write."""
         return self._scan([self._commits[self.labels.index(label)]]).drop("commit")
 
+    def written_before(self, label: str) -> DataFrame | None:
+        """The rows of the writes before a finished one; None if it is the first."""
+        earlier = self._commits[: self.labels.index(label)]
+        return self._scan(earlier).drop("commit") if earlier else None
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream. It sees files, not markers, so run it only after a finished write."""
+        return self._outputs.spark.readStream.schema(self._schema).parquet(f"{self.path}/commit=*")
+
     def _commit(self, label: str, kind: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         if label in self.labels:
             return
         commit = Commit(len(self._commits) + 1, kind, label)
-        self._outputs.store(self._folder(commit), rows, partition_by)
+        self._outputs.write(self._folder(commit), rows, partition_by)
         marker = f"{commit.number:09d}-{kind}-{quote(label, safe='')}"
         mark(self._outputs.spark, f"{self._markers}/{marker}")
         self._commits.append(commit)
@@ -68,10 +79,9 @@ class AppendTable:
         return f"{self._name}/commit={commit.number}"
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        root = self._outputs.path(self._name)
         if not commits:
-            raise FileNotFoundError(f"nothing has been written to {root} yet")
-        reader = self._outputs.spark.read.option("basePath", root)
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        reader = self._outputs.spark.read.option("basePath", self.path)
         folders = [self._outputs.path(self._folder(commit)) for commit in commits]
         return reader.load(folders, "parquet", self._schema)
 
@@ -94,8 +104,9 @@ class KeyedTable(AppendTable):
         return self._current(self._scan(self._live()))
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` on columns fixed by the key."""
-        return self._current(join_null_safe(self._scan(self._live()), wanted, on, "left_semi"))
+        """The current rows that agree with a row of ``wanted`` on some of the key columns."""
+        versions = self._scan(self._live())
+        return self._current(join_null_safe(versions, wanted.select(*on), on, "left_semi"))
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless ``label`` has been written before."""
@@ -119,5 +130,5 @@ class KeyedTable(AppendTable):
 
     def _current(self, versions: DataFrame) -> DataFrame:
         if len(self._live()) > 1:
-            versions = top_per_group(versions, self._keys, "`commit` DESC", 1, "age").drop("age")
+            versions = top_per_group(versions, self._keys, [F.desc("commit")], 1, "age").drop("age")
         return versions.drop("commit")

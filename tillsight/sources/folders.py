@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FINISHED = "_FINISHED"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object, so that any URI that Spark can write works."""
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, not a folder."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     files, location = _locate(spark, folder)
@@ -35,6 +43,16 @@ def mark(spark: SparkSession, path: str) -> None:
     files.create(location, True).close()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a folder is complete. Overwriting the folder takes the record back."""
+    mark(spark, f"{folder}/{_FINISHED}")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder was completed and has not been overwritten since."""
+    return exists(spark, f"{folder}/{_FINISHED}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
@@ -53,7 +71,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, which is removed when the application ends.
+    """Compute ``frame`` once into a new scratch table, which is removed when the application ends.
 
     Unlike a cache it survives lost executors and needs no release, and its size is known when
     Spark plans the joins that read it.

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions.cells import as_date, as_number, as_text, split_cells
+from tillsight.functions.columns import as_rows
 from tillsight.sources.folders import materialize
 from tillsight.sources.schemas import DATE_FIELDS, NUMBER_FIELDS, SUMMARY_FIELDS, TEXT_FIELDS
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import Sources, SourcesOrFolder, read_table
 
-# What jobs take as their export input: the folder of the kpi_export table, or its lines.
-Export = str | DataFrame
+# How a header line starts: in this library's spelling, and in that of a database export.
+_HEADER = "clt_id,"
+_DATABASE_HEADER = "CltID,"
 
 _KINDS = {
     "texts": (TEXT_FIELDS, as_text),
@@ -21,35 +24,41 @@ _KINDS = {
 }
 
 
-def export_lines(spark: SparkSession, export: Export) -> DataFrame:
-    """The lines (``line_id``, ``file_name``, ``line_text``) that a job's ``export`` stands for."""
-    return export if isinstance(export, DataFrame) else read_table(spark, export, "kpi_export")
-
+def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line_text`` of the kpi_export table, or of raw CSV files."""
+    files = Sources.of(sources).export_files
+    if files is None:
+        return read_table(spark, sources, "kpi_export")
+    lines = spark.read.text(files).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+    )
+    # Storing the lines pins their ids.
+    return materialize(lines.where(~F.col("line_text").startswith(_DATABASE_HEADER)))
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, folder or glob. They are stored once, which pins their line ids.
 
-    Fields are taken by position, so a header in the source database's spelling is passed over too.
-    """
-    lines = spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_name AS file_name",
-        "value AS line_text",
-    )
-    return materialize(lines.where("NOT startswith(line_text, 'CltID,')"))
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread an input too small to occupy the cluster; parsing costs far more than moving it."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or not 1 < lines.rdd.getNumPartitions() <= cores:
+        return lines
+    return lines.repartition(cores, "line_id")
 
 
-def _evaluate(lines: DataFrame, *expressions: str) -> DataFrame:
-    """Add ``well_formed`` and expressions over ``cells`` to each line but headers and blank ones.
+def _evaluate(lines: DataFrame, **results: Column) -> DataFrame:
+    """Add ``well_formed`` and results over ``cells`` to each line but headers and blank ones.
 
     The results pass through a one-row generator. Catalyst pushes no filter through that, and would
     otherwise split the line again for every column that a later filter tests.
     """
-    results = ", ".join([f"size(cells) <=> {len(SUMMARY_FIELDS)} AS well_formed", *expressions])
+    text = F.col("line_text")
+    well_formed = F.size("cells").eqNullSafe(len(SUMMARY_FIELDS))
     return (
-        lines.where("trim(line_text) <> '' AND NOT startswith(line_text, 'clt_id,')")
-        .selectExpr("*", f"{split_cells('line_text')} AS cells")
-        .selectExpr(*lines.columns, f"inline(array(struct({results})))")
+        _on_all_cores(lines)
+        .where((F.trim(text) != "") & ~text.startswith(_HEADER))
+        .withColumn("cells", split_cells(text))
+        .select(*lines.columns, as_rows([{"well_formed": well_formed, **results}]))
     )
 
 
@@ -58,24 +67,22 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> D
 
     Missing and unreadable cells are null. All numbers are doubles.
     """
-    arrays, values = [], {}
+    arrays, values = {}, dict.fromkeys(fields)
     for kind, (members, convert) in _KINDS.items():
-        wanted = [name for name in fields if name in members]
-        if wanted:
-            cells = ", ".join(f"get(cells, {SUMMARY_FIELDS.index(name)})" for name in wanted)
-            arrays.append(f"transform(array({cells}), cell -> {convert('cell')}) AS {kind}")
-            values |= {name: f"{kind}[{place}] AS {name}" for place, name in enumerate(wanted)}
-    records = _evaluate(lines, *arrays).where("well_formed")
-    return records.selectExpr("line_id", *(values[name] for name in fields))
+        if wanted := [name for name in values if name in members]:
+            cells = F.array(*(F.get("cells", SUMMARY_FIELDS.index(name)) for name in wanted))
+            arrays[kind] = F.transform(cells, convert)
+            values |= {name: F.get(kind, place).alias(name) for place, name in enumerate(wanted)}
+    return _evaluate(lines, **arrays).where("well_formed").select("line_id", *values.values())
 
 
 def record_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the well-formed lines: its ``position`` from 0 and the raw ``cell``."""
-    records = _evaluate(lines, "cells AS raw").where("well_formed")
-    return records.selectExpr("posexplode(raw) AS (position, cell)")
+    records = _evaluate(lines, raw=F.col("cells")).where("well_formed")
+    return records.select(F.posexplode("raw").alias("position", "cell"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no record although they should, each with its ``reason``."""
-    reason = "IF(cells IS NULL, 'broken_quotes', 'wrong_field_count') AS reason"
-    return _evaluate(lines, reason).where("NOT well_formed").drop("well_formed")
+    reason = F.when(F.isnull("cells"), "broken_quotes").otherwise("wrong_field_count")
+    return _evaluate(lines, reason=reason).where(~F.col("well_formed")).drop("well_formed")

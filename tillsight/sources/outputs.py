@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.folders import new_folder
+from tillsight.sources.folders import list_names, mark, new_folder
 
 log = logging.getLogger(__name__)
 
 CONCURRENT_WRITES = 4
 
 
+def digest(*settings: object) -> str:
+    """A short name for a combination of settings."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
+    """Run independent writes together, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            write.result()
+
+
 class Outputs:
     """Named Parquet tables under ``root``; without one, under a new path in the shared folder.
 
@@ -25,27 +39,36 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "run")).rstrip("/")
-        log.info("tables are kept in %s", self.root)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.root}/{name}"
 
+    def pinned_to(self, name: str, *settings: object) -> Outputs:
+        """These outputs, unless the growing table ``name`` was begun here under other settings."""
+        folder, wanted = self.path(f"_settings/{name}"), digest(*settings)
+        found = list_names(self.spark, folder)
+        if not found:
+            mark(self.spark, f"{folder}/{wanted}")
+        elif found != [wanted]:
+            raise ValueError(f"{self.path(name)} was begun with other settings; use a new folder")
+        return self
+
     def read(self, name: str) -> DataFrame:
         """A table that was stored earlier."""
         return self.spark.read.parquet(self.path(name))
 
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a table in place of an earlier or half-written one."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), "overwrite", list(partition_by) or None)
+        log.info("wrote %s", self.path(name))
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write independent tables side by side."""
+        side_by_side(self.spark, (partial(self.write, name, rows) for name, rows in tables.items()))
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table in place of an earlier or half-written one, and return the stored rows."""
-        rows.write.parquet(self.path(name), "overwrite", list(partition_by) or None)
+        """Write a table and return its stored rows."""
+        self.write(name, rows, partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
-    def store_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store independent tables side by side, so that small ones don't leave the cluster idle."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.store), name, rows)
-                for name, rows in tables.items()
-            ]
-            for write in writes:
-                write.result()

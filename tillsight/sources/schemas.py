@@ -13,7 +13,7 @@ FEATURES = (
     "last3_months_visits_growth_ratio",
 )
 
-TABLES = {
+SALES_TABLES = {
     "sales_detail": (
         "trx_key bigint, trx_date_id bigint, item_detail_id bigint, ttl_dollars decimal(18,2), "
         "discount_type string, price_type string, is_net_sales_r string, loaded_at timestamp_ntz"
@@ -22,6 +22,8 @@ TABLES = {
         "trx_key bigint, trx_date_id bigint, clt_id string, disc_level int, store_id bigint, "
         "is_net_sales_h string, loaded_at timestamp_ntz"
     ),
+}
+MASTER_TABLES = {
     "fiscal_calendar": (
         "fiscal_calendar_id bigint, calendar_date date, fiscal_year int, fiscal_period int"
     ),
@@ -29,9 +31,15 @@ TABLES = {
     "item_detail": "item_detail_id bigint, subdepartment_id bigint, item_name string",
     "subdepartment": "subdepartment_id bigint, department_id bigint, subdepartment_name string",
     "department": "department_id bigint, department_name string",
+}
+SEGMENTATION_TABLES = {
     "kpi_export": "line_id bigint, file_name string, line_text string",
     "start_centres": ", ".join(["cluster_id bigint", *(f"{name} double" for name in FEATURES)]),
 }
+TABLES = SALES_TABLES | MASTER_TABLES | SEGMENTATION_TABLES
+
+# What names a receipt. A trx_key alone can come again on another day.
+RECEIPT_KEY = ["trx_key", "trx_date_id"]
 
 # The columns of the KPI summary, in the order of its CSV files.
 SUMMARY_TYPES = {

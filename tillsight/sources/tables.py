@@ -2,34 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.sources.schemas import TABLES
+from tillsight.sources.folders import is_file
+from tillsight.sources.schemas import MASTER_TABLES, SALES_TABLES, SEGMENTATION_TABLES, TABLES
 
-# A backlog is worked off in micro-batches of at most this size.
-MAX_BATCH_BYTES = 64 * 2**30
+
+@dataclass(frozen=True)
+class Sources:
+    """Where the input tables lie. Wherever a job takes this, one folder with all of them will do.
+
+    A place is a folder that holds ``<table>.parquet`` or, with ``in_catalog``, a database such as
+    ``warehouse.sales``. The master and segmentation tables lie with the sales unless they are given
+    a place of their own. ``export_files`` names raw CSV files to read in place of the kpi_export
+    table. A stream works off its backlog in batches of at most ``max_batch_bytes``.
+    """
+
+    sales: str
+    master: str | None = None
+    segmentation: str | None = None
+    export_files: str | None = None
+    in_catalog: bool = False
+    max_batch_bytes: int = 64 * 2**30
+
+    @classmethod
+    def of(cls, sources: SourcesOrFolder) -> Sources:
+        """The sources that a job's argument stands for."""
+        return sources if isinstance(sources, cls) else cls(str(sources))
+
+    def locate(self, table: str) -> str:
+        """The table's path, or its full name in the catalog."""
+        place = self.sales
+        if table in MASTER_TABLES:
+            place = self.master or place
+        elif table in SEGMENTATION_TABLES:
+            place = self.segmentation or place
+        return f"{place}.{table}" if self.in_catalog else f"{place.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The file or folder ``<folder>/<name>.parquet``, by its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+SourcesOrFolder = Sources | str
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The same table as a stream of its files, in the order in which they arrived."""
-    # The braces make the path a glob, which the file source accepts for a single file too.
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .parquet(f"{folder}/{{{name}.parquet}}")
-    )
+def read_table(spark: SparkSession, sources: SourcesOrFolder, table: str) -> DataFrame:
+    """An input table, by its declared schema."""
+    sources = Sources.of(sources)
+    if sources.in_catalog:
+        return spark.table(sources.locate(table)).to(StructType.fromDDL(TABLES[table]))
+    return spark.read.schema(TABLES[table]).parquet(sources.locate(table))
+
+
+def stream_table(spark: SparkSession, sources: SourcesOrFolder, table: str) -> DataFrame:
+    """An input table as a stream of its files, in the order in which they arrived."""
+    sources = Sources.of(sources)
+    location = sources.locate(table)
+    reader = spark.readStream.option("maxBytesPerTrigger", sources.max_batch_bytes)
+    if sources.in_catalog:
+        return reader.table(location).to(StructType.fromDDL(TABLES[table]))
+    if is_file(spark, location):
+        # The file source takes a single file only in the form of a glob.
+        location = location.removesuffix("parquet") + "{parquet}"
+    return reader.schema(TABLES[table]).parquet(location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -40,8 +77,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 @dataclass(frozen=True)
-class SalesSources:
-    """The two sales tables and the five master tables. ``origin`` says where they were read."""
+class SalesTables:
+    """The two sales tables and the five master tables."""
 
     detail: DataFrame
     header: DataFrame
@@ -50,46 +87,17 @@ class SalesSources:
     item: DataFrame
     subdepartment: DataFrame
     department: DataFrame
-    origin: str = ""
 
     @classmethod
-    def from_folders(
-        cls, spark: SparkSession, sales_dir: str, master_dir: str | None = None
-    ) -> SalesSources:
-        """Parquet tables. The master tables lie beside the sales unless ``master_dir`` is given."""
-        return cls._read(
-            lambda folder, name: read_table(spark, folder, name), sales_dir, master_dir or sales_dir
-        )
-
-    @classmethod
-    def from_catalog(
-        cls, spark: SparkSession, sales_db: str, master_db: str | None = None
-    ) -> SalesSources:
-        """Tables of any catalog that the session knows, such as ``warehouse.sales``."""
-        return cls._read(
-            lambda db, name: spark.table(f"{db}.{name}").to(StructType.fromDDL(TABLES[name])),
-            sales_db,
-            master_db or sales_db,
-        )
-
-    @classmethod
-    def open(cls, spark: SparkSession, sales: Sales) -> SalesSources:
-        """The sources that a job's ``sales`` argument stands for."""
-        return sales if isinstance(sales, cls) else cls.from_folders(spark, sales)
-
-    @classmethod
-    def _read(cls, read: Callable[[str, str], DataFrame], sales: str, master: str) -> SalesSources:
+    def read(cls, spark: SparkSession, sources: SourcesOrFolder) -> SalesTables:
+        """All seven, with the calendar's id under the name that the sales tables use for it."""
+        calendar = read_table(spark, sources, "fiscal_calendar")
         return cls(
-            detail=read(sales, "sales_detail"),
-            header=read(sales, "sales_header"),
-            calendar=read(master, "fiscal_calendar"),
-            store=read(master, "store_master"),
-            item=read(master, "item_detail"),
-            subdepartment=read(master, "subdepartment"),
-            department=read(master, "department"),
-            origin=f"sales in {sales}, master tables in {master}",
+            detail=read_table(spark, sources, "sales_detail"),
+            header=read_table(spark, sources, "sales_header"),
+            calendar=calendar.withColumnRenamed("fiscal_calendar_id", "trx_date_id"),
+            store=read_table(spark, sources, "store_master"),
+            item=read_table(spark, sources, "item_detail"),
+            subdepartment=read_table(spark, sources, "subdepartment"),
+            department=read_table(spark, sources, "department"),
         )
-
-
-# What jobs take as their sales input: one folder that holds all seven tables, or the sources.
-Sales = str | SalesSources

@@ -1,5 +1,27 @@
 """Structured Streaming jobs.
 
-Each call works through what has arrived since the last call with the same ``output_dir`` and then
-stops, so a scheduler decides how fresh the tables are.
+Each call works through the files that have arrived since the last call with the same
+``output_dir`` and then stops, so a scheduler decides how fresh the tables are.
+
+Sales are joined inside ``foreachBatch`` and what must be remembered is kept in Parquet tables, not
+in a stream-stream join's state. A batch join can prune the other side to the batch's days, split an
+oversized receipt and spill to disk, and no row is ever dropped for coming late.
 """
+
+from tillsight.streaming.kpis import (
+    stream_customer_main_store,
+    stream_customer_store_rollup,
+    stream_store_daily_sales,
+)
+from tillsight.streaming.matching import stream_net_sales_lines, stream_unmatched_lines
+from tillsight.streaming.segments import stream_centre_update, stream_segment_scoring
+
+__all__ = [
+    "stream_centre_update",
+    "stream_customer_main_store",
+    "stream_customer_store_rollup",
+    "stream_net_sales_lines",
+    "stream_segment_scoring",
+    "stream_store_daily_sales",
+    "stream_unmatched_lines",
+]
