@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,11 +15,6 @@ def z_names(features: Sequence[str]) -> list[str]:
     return [f"z_{feature}" for feature in features]
 
 
-def z_columns(features: Sequence[str]) -> list[Column]:
-    """The features' standardised columns."""
-    return [F.col(name) for name in z_names(features)]
-
-
 def moments(features: Sequence[str]) -> list[Column]:
     """``row_count`` and the arrays ``means`` and ``stds`` (population standard deviations).
 
@@ -38,7 +33,25 @@ def moments(features: Sequence[str]) -> list[Column]:
     ]
 
 
-def squared_distance(point: Sequence[Column], centre: Sequence[Column | float]) -> Column:
-    """The squared Euclidean distance between two lists of coordinates."""
-    two = F.lit(2.0)
-    return reduce(operator.add, (F.pow(a - b, two) for a, b in zip(point, centre, strict=True)))
+def centres_literal(centres: Iterable[Sequence[float]]) -> Column:
+    """Fixed centres as an array of coordinate arrays."""
+    return F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+
+
+def squared_distances(features: Sequence[str], centres: Column) -> Column:
+    """The squared Euclidean distance from the row's ``z_`` columns to each of an array of centres.
+
+    This is a loop on purpose. Written out centre by centre, the generated method gets too long for
+    the JVM to compile and runs ten times slower.
+    """
+
+    def distance(centre: Column) -> Column:
+        gaps = (F.col(name) - F.get(centre, place) for place, name in enumerate(z_names(features)))
+        return reduce(operator.add, (F.pow(gap, 2) for gap in gaps))
+
+    return F.transform(centres, distance)
+
+
+def place_of_least(values: str) -> Column:
+    """Where an array column's smallest value first stands, counting from 0; null if all are null."""
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

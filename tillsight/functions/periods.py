@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -15,28 +16,29 @@ PERIOD_MONTHS = {"last3": (3, None), "prior3": (6, 3), "last6": (6, None), "prio
 VISIT_PERIODS = ("last3", "prior3")
 
 
-def periods_before(
-    run_date: ColumnOrName, day: str = "calendar_date", at_midnight: bool = False
-) -> dict[str, Column]:
-    """For each period, the condition that ``day`` lies in it.
+def period_boundaries(run_time: datetime) -> dict[str, Column]:
+    """The first day of sales that lies within 3, 6 and 12 months of the run time, as ``since_<n>``.
 
-    A sale is dated at the start of its day. The boundary day therefore belongs to the older
-    period, unless the run time is midnight too.
+    A month back keeps the day number, or takes that month's last day. A sale is dated at the start
+    of its day, so that day itself belongs to the older period unless the run time is midnight too.
     """
-    sold = F.col(day)
-    since = {}
-    for months in {start for start, _ in PERIOD_MONTHS.values()}:
-        boundary = F.add_months(run_date, -months)
-        since[months] = sold >= boundary if at_midnight else sold > boundary
+    run_date, skipped = F.lit(run_time.date()), int(run_time.time() != time.min)
+    months = sorted({start for start, _ in PERIOD_MONTHS.values()})
+    return {f"since_{n}": F.date_add(F.add_months(run_date, -n), skipped) for n in months}
+
+
+def periods_within(boundaries: Mapping[str, Column], day: str = "calendar_date") -> dict[str, Column]:
+    """For each period, the condition that ``day`` lies in it."""
+    reached = {name: F.col(day) >= first_day for name, first_day in boundaries.items()}
     return {
-        name: since[start] if end is None else since[start] & ~since[end]
+        name: reached[f"since_{start}"] & ~reached[f"since_{end}"] if end else reached[f"since_{start}"]
         for name, (start, end) in PERIOD_MONTHS.items()
     }
 
 
 def periods_at(run_time: datetime) -> dict[str, Column]:
     """For each period of one run time, the condition that ``calendar_date`` lies in it."""
-    return periods_before(F.lit(run_time.date()), at_midnight=run_time.time() == time.min)
+    return periods_within(period_boundaries(run_time))
 
 
 def wall_time(moment: datetime | str) -> Column:

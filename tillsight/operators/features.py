@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations_with_replacement, product
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +55,22 @@ def clip(rows: DataFrame, features: Sequence[str], low_percent: int, high_percen
     )
 
 
-def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of each ordered pair of features, in one pass; null if one is constant."""
-    pairs = list(combinations_with_replacement(features, 2))
-    covariances = F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances")
-    [found] = rows.agg(*moments(features), covariances).collect()
-    std = dict(zip(features, found.stds))
-    covariance = dict(zip(map(frozenset, pairs), found.covariances))
+def correlations(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Pearson's coefficient of each ordered pair of features; null if one of them is constant.
+
+    It is the mean product of the two features once the rows' own ``scaler`` has standardised them.
+    """
+    features = scaler.features
+    z = {feature: F.col(f"z_{feature}") for feature in features}
+    pairs = list(combinations(features, 2))
+    products = F.posexplode(F.array(*(z[a] * z[b] for a, b in pairs)).cast("array<double>"))
+    found = scaler.standardize(rows).select(products).groupBy("pos").avg("col").collect()
+    means = {frozenset(pairs[place]): mean for place, mean in found}
 
     def coefficient(a: str, b: str) -> float | None:
-        if not (std[a] and std[b]):
+        if not (scaler.stds[a] and scaler.stds[b]):
             return None
-        return 1.0 if a == b else max(-1.0, min(1.0, covariance[frozenset((a, b))] / std[a] / std[b]))
+        return 1.0 if a == b else max(-1.0, min(1.0, means[frozenset((a, b))]))
 
     return small_table(
         rows.sparkSession,

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import named
-from tillsight.functions.geometry import moments, squared_distance, z_columns, z_names
+from tillsight.functions.geometry import moments, place_of_least, squared_distances, z_names
 from tillsight.operators import kmeans_tasks as tasks
 from tillsight.operators.kmeans import cached_points, search_of
 from tillsight.operators.relational import join_null_safe, union_all
@@ -43,13 +42,11 @@ def label_per_group(
     small = _fit_small(_standardize(keyed, scalers.where(is_small), features), settings)
     centres = union_all([small, *_fit_large(keyed, scalers.where(~is_small), settings)])
     models = materialize(join_null_safe(scalers, centres, ["group_key"], "inner"))
-
-    def choice(centre: Column, place: Column) -> Column:
-        distance = squared_distance(z_columns(features), [centre[n] for n in range(len(features))])
-        return F.struct(*named({"distance": distance, "place": place}))
-
-    cluster_id = F.array_min(F.transform("centres", choice))["place"]
-    return _standardize(keyed, models, features).select(*rows.columns, cluster_id.alias("cluster_id"))
+    return (
+        _standardize(keyed, models, features)
+        .withColumn("distances", squared_distances(features, F.col("centres")))
+        .select(*rows.columns, place_of_least("distances").alias("cluster_id"))
+    )
 
 
 def _standardize(keyed: DataFrame, scalers: DataFrame, features: Sequence[str]) -> DataFrame:

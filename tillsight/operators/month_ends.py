@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import named, sums
+from tillsight.functions.columns import as_rows, named, sums
 from tillsight.functions.kpis import behaviour_kpis, is_identified, store_standing
 from tillsight.functions.money import total
-from tillsight.functions.periods import VISIT_PERIODS, periods_before
+from tillsight.functions.periods import VISIT_PERIODS, period_boundaries, periods_within
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.relational import union_all
 from tillsight.operators.rollup import (
@@ -27,6 +27,8 @@ from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]
 SNAPSHOT_SCHEMA = ", ".join(f"{name} {SUMMARY_TYPES[name]}" for name in SNAPSHOT_FIELDS)
 
+_NOON = time(12)
+
 
 def _daily_ledger(net: NetSales) -> DataFrame:
     """Facts per identified group and day from which any date's KPIs follow by adding up.
@@ -63,8 +65,12 @@ def features_on(net: NetSales, run_dates: Sequence[date]) -> DataFrame:
 
     The sales are read and shuffled once, however many dates there are.
     """
-    periods = periods_before("run_date")
-    counted = periods_before("run_date", "previous_date")
+    runs = [
+        {"run_date": F.lit(day), **period_boundaries(datetime.combine(day, _NOON))}
+        for day in sorted(set(run_dates))
+    ]
+    boundaries = {name: F.col(name) for name in runs[0]}
+    periods, counted = periods_within(boundaries), periods_within(boundaries, "previous_date")
     first_time = F.isnull("previous_date")
     visits = {"ttl_visits": total("visits", first_time)} | {
         f"{p}_months_visits": total("visits", periods[p] & (first_time | ~counted[p]))
@@ -72,7 +78,7 @@ def features_on(net: NetSales, run_dates: Sequence[date]) -> DataFrame:
     }
     groups = (
         _daily_ledger(net)
-        .withColumn("run_date", F.explode(F.lit(sorted(set(run_dates)))))
+        .select("*", as_rows(runs))
         .where(F.col("calendar_date") <= F.col("run_date"))
         .groupBy("run_date", *GROUP)
         .agg(

@@ -97,15 +97,22 @@ class NetSales:
         """The net sales among a batch of lines."""
         return self.using(detail=lines).on_days_of(lines)
 
+    def completed_by(
+        self, lines: DataFrame, headers: DataFrame, old_lines: DataFrame, old_headers: DataFrame
+    ) -> list[NetSales]:
+        """What new rows add: the new lines under all headers, and old lines under the new headers."""
+        return [
+            self.using(detail=lines, header=headers.unionByName(old_headers)).on_days_of(lines),
+            self.using(detail=old_lines, header=headers).on_days_of(headers),
+        ]
+
     def added_by(self, load: Load) -> list[NetSales]:
-        """What a load adds: its lines under all headers so far, and older lines under its headers."""
+        """The net sales that a load adds to those of the loads before it."""
         detail, header = self.tables.detail, self.tables.header
         lines, headers = load.rows(detail), load.rows(header)
-        new_lines = self.using(detail=lines, header=load.rows_so_far(header))
         if load.start is None:
-            return [new_lines]
-        new_headers = self.using(detail=load.earlier_rows(detail), header=headers)
-        return [new_lines.on_days_of(lines), new_headers.on_days_of(headers)]
+            return [self.using(detail=lines, header=headers)]
+        return self.completed_by(lines, headers, load.earlier_rows(detail), load.earlier_rows(header))
 
     @cached_property
     def days(self) -> DataFrame:
@@ -137,7 +144,8 @@ class NetSales:
     def distinct_headers(self) -> DataFrame:
         """Net headers with their number of ``copies``, so a flood of repeats joins as one row."""
         same = self.headers.groupBy(*RECEIPT_KEY, "clt_id", "disc_level", "store_id")
-        return same.agg(F.count("*").alias("copies"))
+        # The filter keeps the count in plans that don't use it, so that all share one shuffle.
+        return same.agg(F.count("*").alias("copies")).where(F.col("copies") > 0)
 
     def with_day_and_store(self, matched: DataFrame) -> DataFrame:
         """Add the calendar columns and ``store_name``; after the big shuffle, to keep it narrow."""

@@ -54,3 +54,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def measured(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` at once, so that Spark plans the block's joins from its true size."""
+    with cached(frame):
+        frame.count()
+        yield frame

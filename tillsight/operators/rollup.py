@@ -101,8 +101,8 @@ def rollup(net: NetSales, with_items: bool = True) -> DataFrame:
     )
     if not with_items:
         return add_up(visits.withColumn("distinct_items", F.lit(None).cast("int")))
-    pairs = net.weighted_lines().select(*GROUP, "item_detail_id").distinct()
-    return add_up(union_all([visits, pairs.withColumn("distinct_items", F.lit(1))]))
+    items = F.count_distinct("item_detail_id").alias("distinct_items")
+    return add_up(union_all([visits, net.weighted_lines().groupBy(*GROUP).agg(items)]))
 
 
 def in_dollars(rollup_rows: DataFrame) -> DataFrame:
@@ -114,12 +114,12 @@ def increments(parts: Sequence[NetSales]) -> tuple[DataFrame, DataFrame]:
     """What new sales bring to a running rollup: amounts per group, and visits and items to count."""
     periods = periods_at(parts[0].settings.run_time)
     receipts = union_all(part.receipts() for part in parts)
-    counters = [F.lit("ttl_visits"), *(F.when(periods[p], f"{p}_months_visits") for p in VISIT_PERIODS)]
-    visits = receipts.select(
-        *GROUP, F.explode(F.array(*counters)).alias("counter"), F.col("trx_key").alias("member")
-    )
+    counter = {name: F.lit(place) for place, name in enumerate(COUNTS)}
+    in_periods = (F.when(periods[p], counter[f"{p}_months_visits"]) for p in VISIT_PERIODS)
+    counters = F.explode(F.array(counter["ttl_visits"], *in_periods))
+    visits = receipts.select(*GROUP, *named({"counter": counters, "member": "trx_key"}))
     items = union_all(part.weighted_lines() for part in parts).select(
-        *GROUP, *named({"counter": F.lit("distinct_items"), "member": "item_detail_id"})
+        *GROUP, *named({"counter": counter["distinct_items"], "member": "item_detail_id"})
     )
     amounts = receipts.groupBy(*GROUP).agg(*_receipt_measures(periods))
     return amounts, visits.where(F.isnotnull("counter")).unionByName(items)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.relational import join_null_safe, union_all
+from tillsight.operators.relational import join_null_safe, measured, union_all
 from tillsight.operators.rollup import COUNTS, GROUP, add_up
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.outputs import Outputs
@@ -40,24 +40,34 @@ class RunningTotals:
     ) -> DataFrame:
         """Take in one load exactly once, and return the keys that it touches.
 
-        ``amounts`` has one row per key. ``members`` has the keys, the name of the ``counter`` and
-        the ``member``. ``within`` is a filter that all members pass; it narrows the journal scan.
+        ``amounts`` has one row per key. ``members`` has the keys, a ``counter`` by its place among
+        the counters, and the ``member``. ``within`` is a filter that all members pass; it narrows
+        the journal scan.
 
         The journal is written first and the totals are derived from it, so a run that stops between
         the two is completed by the next one.
         """
-        counter = F.col("counter")
-        unseen = members.distinct()
-        if self._journal.labels:
-            seen = self._journal.read() if within is None else self._journal.read().where(within)
-            unseen = join_null_safe(unseen, seen, members.columns, "left_anti")
-        self._journal.append(label, union_all([amounts, unseen]))
-
-        entries = self._journal.written_by(label)
-        ones = {name: counter.eqNullSafe(name).cast("int") for name in self._counters}
+        if not self._journal.labels:
+            self._journal.append(label, union_all([amounts, members.distinct()]))
+        elif label not in self._journal.labels:
+            with measured(members.distinct()) as candidates:
+                self._journal.append(label, union_all([amounts, self._unseen(candidates, within)]))
+
+        entries, counter = self._journal.written_by(label), F.col("counter")
+        ones = {name: counter.eqNullSafe(n).cast("int") for n, name in enumerate(self._counters)}
         self.totals.merge(label, self._fold(entries.withColumns(ones)), self._fold)
         return entries.where(counter.isNull()).select(*self._keys)
 
+    def _unseen(self, candidates: DataFrame, within: Column | None) -> DataFrame:
+        """The candidates that the journal lacks.
+
+        An anti-join alone would always shuffle the journal. The semi-join before it lets Spark
+        stream the journal past the candidates when they are few.
+        """
+        journal = self._journal.read() if within is None else self._journal.read().where(within)
+        seen = join_null_safe(journal.select(*candidates.columns), candidates, candidates.columns, "left_semi")
+        return join_null_safe(candidates, seen, candidates.columns, "left_anti")
+
 
 def running_rollup(outputs: Outputs, name: str) -> RunningTotals:
     """The customer-store rollup, in cents, as running totals that take ``rollup.increments``."""

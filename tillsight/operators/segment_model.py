@@ -6,10 +6,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.geometry import squared_distance, z_columns
+from tillsight.functions.geometry import centres_literal, place_of_least, squared_distances
 from tillsight.operators.features import Scaler
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import small_table
@@ -71,26 +71,20 @@ class SegmentModel:
         """The columns that a row needs for a label."""
         return self.scaler.features
 
-    def nearest(self) -> Column:
-        """From the ``z_`` columns: the least ``distance`` and its centre's ``id``, the lowest of ties."""
-        point = z_columns(self.features)
-        choices = [
-            F.struct(squared_distance(point, centre), F.lit(cluster_id))
-            for cluster_id, centre in finite_centres(self.centres).items()
-        ]
-        best = F.array_min(F.array(*choices)) if choices else F.lit(None)
-        return best.cast("struct<distance: double, id: bigint>")
-
     def label(self, rows: DataFrame, id_type: str = "bigint") -> DataFrame:
-        """Add the ``z_`` columns, ``cluster_id`` and ``squared_distance``; null if a feature is."""
-        distance = F.col("nearest.distance")
-        cluster_id = F.when(distance.isNotNull(), F.col("nearest.id").cast(id_type))
-        return (
-            self.scaler.standardize(rows)
-            .withColumn("nearest", self.nearest())
-            .withColumns({"cluster_id": cluster_id, "squared_distance": distance})
-            .drop("nearest")
-        )
+        """Add the ``z_`` columns, and the ``cluster_id`` and ``squared_distance`` of ``assign``."""
+        return self.assign(self.scaler.standardize(rows), id_type)
+
+    def assign(self, scaled: DataFrame, id_type: str = "bigint") -> DataFrame:
+        """Give standardised rows their nearest centre, the lowest id of ties; null if a feature is."""
+        centres = dict(sorted(finite_centres(self.centres).items()))
+        ids = F.lit(list(centres)).cast(f"array<{id_type}>")
+        nearest = {
+            "cluster_id": F.get(ids, place_of_least("distances")),
+            "squared_distance": F.array_min("distances"),
+        }
+        distances = squared_distances(self.features, centres_literal(centres.values()))
+        return scaled.withColumn("distances", distances).withColumns(nearest).drop("distances")
 
     def centroids(self, spark: SparkSession) -> DataFrame:
         """One row per cluster and feature: the coordinate standardised and in original units."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import as_rows, named
-from tillsight.functions.geometry import moments, squared_distance, z_columns, z_names
+from tillsight.functions.geometry import centres_literal, moments, squared_distances, z_names
 
 
 def profile(labelled: DataFrame, features: Sequence[str], *extra: Column) -> DataFrame:
@@ -56,17 +56,19 @@ def silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     the cluster's variance. That makes the result exact in two passes, without comparing rows.
     """
     clusters = labelled.groupBy("cluster_id").agg(*moments(z_names(features))).collect()
-    point, unknown = z_columns(features), F.lit(None).cast("double")
+    to_means = squared_distances(features, centres_literal(cluster.means for cluster in clusters))
+    unknown = F.lit(None).cast("double")
     own, others = [unknown], [unknown]
-    for cluster_id, size, means, stds in clusters:
+    for place, (cluster_id, size, _, stds) in enumerate(clusters):
         inside = F.col("cluster_id").eqNullSafe(cluster_id)
-        distance = squared_distance(point, means) + sum(std * std for std in stds)
-        others.append(F.when(~inside, distance))
+        to_rows = F.get("to_means", place) + sum(std * std for std in stds)
+        others.append(F.when(~inside, to_rows))
         if size > 1:
-            own.append(F.when(inside, distance * (size / (size - 1))))
+            own.append(F.when(inside, to_rows * (size / (size - 1))))
     a, b = F.col("a"), F.col("b")
     return (
-        labelled.withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*others))})
+        labelled.withColumn("to_means", to_means)
+        .withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*others))})
         .withColumn("silhouette", F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
         .groupBy("cluster_id")
         .agg(
@@ -77,8 +79,8 @@ def silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def agreement(rows: DataFrame, labelings: Mapping[int, Column]) -> DataFrame:
-    """How well each two labelings ``a`` and ``b`` of the same rows agree, whatever their numbering.
+def agreement(rows: DataFrame, labelings: Mapping[int, str]) -> DataFrame:
+    """How well each two label columns ``a`` and ``b`` agree, whatever their numbering.
 
     ``adjusted_rand_index`` is 1 for equal partitions and about 0 for unrelated ones.
     ``kept_together_share`` is the share of rows that go with the majority of their ``a`` cluster.

@@ -42,7 +42,8 @@ def feature_correlation(
     spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings = SegmentSettings()
 ) -> DataFrame:
     """The features' correlation matrix, one row per ordered pair, to spot redundant features."""
-    return correlations(exported_customers(spark, sources, segments.features), segments.features)
+    rows = materialize(exported_customers(spark, sources, segments.features))
+    return correlations(rows, Scaler.fit(rows, segments.features))
 
 
 def feature_scaler_params(

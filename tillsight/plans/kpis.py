@@ -5,26 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.kpis import is_anonymous
 from tillsight.functions.periods import month_ends_through
-from tillsight.operators.month_ends import SNAPSHOT_FIELDS, SNAPSHOT_SCHEMA, features_on
+from tillsight.operators.month_ends import SNAPSHOT_SCHEMA, features_on
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.rollup import group_spend, in_dollars, main_stores, rollup
 from tillsight.operators.summary import by_falling_spend, customer_kpis, kpi_summary
 from tillsight.settings import KpiSettings
 from tillsight.sources.csv_files import read_summary_csv, replace_csv
-from tillsight.sources.folders import is_finished, mark_finished, materialize
-from tillsight.sources.outputs import Outputs, side_by_side
+from tillsight.sources.outputs import Outputs
+from tillsight.sources.snapshots import SnapshotTable
 from tillsight.sources.tables import SourcesOrFolder
 
 # The summary has one partition for identified and one for anonymous shoppers.
 SUMMARY_TABLE = "customer_kpi_summary"
-SNAPSHOT_TABLE = "month_end_kpis"
 
 
 def net_sales_lines(
@@ -130,19 +128,8 @@ def month_end_kpi_backfill(
     The snapshot table has a partition per ``run_date``. Finished ones are kept unless they are
     named in ``redo``; all the others come from one pass over the sales.
     """
-    outputs = Outputs(spark, output_dir)
+    table = SnapshotTable(Outputs(spark, output_dir), "month_end_kpis", SNAPSHOT_SCHEMA)
     run_dates = month_ends_through(kpi.end_date, months)
-    parts = {day: f"{SNAPSHOT_TABLE}/run_date={day}" for day in run_dates}
-
-    def publish(day: date, snapshots: DataFrame) -> None:
-        outputs.write(parts[day], snapshots.where(F.col("run_date") == day).drop("run_date"))
-        mark_finished(spark, outputs.path(parts[day]))
-
-    kept = {day for day, part in parts.items() if is_finished(spark, outputs.path(part))}
-    if pending := [day for day in run_dates if day in redo or day not in kept]:
-        snapshots = materialize(features_on(NetSales.read(spark, sources, kpi), pending))
-        side_by_side(spark, (partial(publish, day, snapshots) for day in pending))
-
-    reader = spark.read.schema(f"{SNAPSHOT_SCHEMA}, run_date date")
-    reader = reader.option("basePath", outputs.path(SNAPSHOT_TABLE))
-    return reader.parquet(*map(outputs.path, parts.values())).select("run_date", *SNAPSHOT_FIELDS)
+    if pending := [day for day in run_dates if day in redo or not table.has(day)]:
+        table.replace(pending, features_on(NetSales.read(spark, sources, kpi), pending))
+    return table.read(run_dates)

@@ -70,7 +70,7 @@ def segment_customers(
     outputs.write_all(
         {
             "clustering_funnel": funnel(records, features),
-            "feature_correlation": correlations(rows, features),
+            "feature_correlation": correlations(rows, model.scaler),
             "feature_variance": scaled_variances(labelled, features),
             "elbow_curve": _curve(spark, fits, segments),
             "cluster_profile": stats.profile(labelled, features),
@@ -237,8 +237,11 @@ def segment_stability(
     rows = materialize(exported_customers(spark, sources, segments.features))
     seeds = range(segments.seed, segments.seed + refits)
     fits = {seed: fit for (_, seed), fit in fit_models(rows, segments, [segments.k], seeds).items()}
-    scaled = fits[segments.seed].model.scaler.standardize(rows)
-    pairs = stats.agreement(scaled, {seed: fits[seed].model.nearest()["id"] for seed in seeds})
+    labelled = fits[segments.seed].model.scaler.standardize(rows)
+    labelings = {seed: f"label_{place}" for place, seed in enumerate(seeds)}
+    for seed, name in labelings.items():
+        labelled = fits[seed].model.assign(labelled).withColumnRenamed("cluster_id", name)
+    pairs = stats.agreement(labelled, labelings)
     costs = F.lit([fits[seed].inertia for seed in seeds])
     inertias = {f"inertia_{side}": F.get(costs, F.col(side) - segments.seed) for side in "ab"}
     return pairs.withColumns(inertias).withColumnsRenamed({"a": "seed_a", "b": "seed_b"})

@@ -24,11 +24,7 @@ _KINDS = {
 }
 
 
-def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line_text`` of the kpi_export table, or of raw CSV files."""
-    files = Sources.of(sources).export_files
-    if files is None:
-        return read_table(spark, sources, "kpi_export")
+def _raw_file_lines(spark: SparkSession, files: str) -> DataFrame:
     lines = spark.read.text(files).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_name",
@@ -38,12 +34,25 @@ def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
     return materialize(lines.where(~F.col("line_text").startswith(_DATABASE_HEADER)))
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread an input too small to occupy the cluster; parsing costs far more than moving it."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or not 1 < lines.rdd.getNumPartitions() <= cores:
-        return lines
-    return lines.repartition(cores, "line_id")
+def _on_all_cores(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Spread the lines of a table too small to occupy the cluster; parsing costs more than moving."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 1 < table.rdd.getNumPartitions() <= cores else lines
+
+
+def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line_text`` of the kpi_export table, or of raw CSV files."""
+    files = Sources.of(sources).export_files
+    lines = _raw_file_lines(spark, files) if files else read_table(spark, sources, "kpi_export")
+    return _on_all_cores(lines, lines)
+
+
+def stream_export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
+    """The kpi_export table as a stream. Raw files have no line ids that hold from batch to batch."""
+    if Sources.of(sources).export_files:
+        raise ValueError("only the kpi_export table can be streamed, not raw export files")
+    lines = stream_table(spark, sources, "kpi_export")
+    return _on_all_cores(lines, read_table(spark, sources, "kpi_export"))
 
 
 def _evaluate(lines: DataFrame, **results: Column) -> DataFrame:
@@ -55,8 +64,7 @@ def _evaluate(lines: DataFrame, **results: Column) -> DataFrame:
     text = F.col("line_text")
     well_formed = F.size("cells").eqNullSafe(len(SUMMARY_FIELDS))
     return (
-        _on_all_cores(lines)
-        .where((F.trim(text) != "") & ~text.startswith(_HEADER))
+        lines.where((F.trim(text) != "") & ~text.startswith(_HEADER))
         .withColumn("cells", split_cells(text))
         .select(*lines.columns, as_rows([{"well_formed": well_formed, **results}]))
     )

@@ -28,11 +28,8 @@ class Load:
 
     def rows(self, table: DataFrame) -> DataFrame:
         """The rows that this load brings."""
-        rows = self.rows_so_far(table)
-        return rows.where(F.col("loaded_at") >= wall_time(self.start)) if self.start else rows
-
-    def rows_so_far(self, table: DataFrame) -> DataFrame:
-        """The rows of this and all earlier loads."""
+        if self.start:
+            table = table.where(F.col("loaded_at") >= wall_time(self.start))
         return table.where(F.col("loaded_at") < wall_time(self.end)) if self.end else table
 
     def earlier_rows(self, table: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +22,6 @@ def digest(*settings: object) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
 
-def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
-    """Run independent writes together, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        for write in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            write.result()
-
-
 class Outputs:
     """Named Parquet tables under ``root``; without one, under a new path in the shared folder.
 
@@ -65,8 +57,14 @@ class Outputs:
         log.info("wrote %s", self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write independent tables side by side."""
-        side_by_side(self.spark, (partial(self.write, name, rows) for name, rows in tables.items()))
+        """Write independent tables side by side, so that small ones don't leave the cluster idle."""
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
+                for name, rows in tables.items()
+            ]
+            for write in writes:
+                write.result()
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return its stored rows."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import as_rows, named
-from tillsight.functions.kpis import is_identified
 from tillsight.functions.money import to_cents, to_dollars, total
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.relational import union_all
@@ -26,6 +25,7 @@ from tillsight.sources.tables import SourcesOrFolder, stream_table
 from tillsight.streaming.batches import drain
 
 _STORE_DAY = ["store_name", "calendar_date"]
+_DAY_COUNTS = ["visits", "customers"]
 
 
 def stream_customer_store_rollup(
@@ -78,12 +78,8 @@ def _day_increments(receipts: DataFrame, late_lines: DataFrame) -> tuple[DataFra
     """The amounts per store and day, and the visits and customers to count."""
     late = {"late_lines": F.lit(1), "late_cents": to_cents("ttl_dollars")}
     amounts = [receipts.select(*_STORE_DAY, "ttl_cents"), late_lines.select(*_STORE_DAY, *named(late))]
-    members = as_rows(
-        [
-            {"counter": F.lit("visits"), "member": F.col("trx_key").cast("string")},
-            {"counter": F.lit("customers"), "member": F.when(is_identified(), F.col("clt_id"))},
-        ]
-    )
+    ids = {"visits": F.col("trx_key").cast("string"), "customers": F.nullif("clt_id", F.lit(""))}
+    members = as_rows({"counter": F.lit(n), "member": ids[name]} for n, name in enumerate(_DAY_COUNTS))
     counted = receipts.select(*_STORE_DAY, members).where(F.isnotnull("member"))
     return _add_up_days(union_all(amounts)), counted
 
@@ -101,7 +97,7 @@ def stream_store_daily_sales(
     that, so the figures don't depend on when the job runs.
     """
     outputs = Outputs(spark, output_dir).pinned_to("store_daily_sales", kpi, open_days)
-    days = RunningTotals(outputs, "store_daily_sales", _STORE_DAY, ["visits", "customers"], _add_up_days)
+    days = RunningTotals(outputs, "store_daily_sales", _STORE_DAY, _DAY_COUNTS, _add_up_days)
     side_output = AppendTable(outputs, "late_sales_lines")
     net = NetSales.read(spark, sources, kpi)
     oldest_open_day = F.date_sub(F.col("loaded_at").cast("date"), open_days)

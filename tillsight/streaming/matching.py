@@ -12,7 +12,7 @@ from tillsight.operators.relational import union_all
 from tillsight.settings import KpiSettings
 from tillsight.sources.commits import AppendTable
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.schemas import RECEIPT_KEY
+from tillsight.sources.schemas import RECEIPT_KEY, SALES_TABLES
 from tillsight.sources.tables import SourcesOrFolder, stream_table
 from tillsight.streaming.batches import drain
 
@@ -21,19 +21,15 @@ MAX_WAIT = timedelta(hours=72)
 _FLAGGED_COLUMNS = [*RECEIPT_KEY, "item_detail_id", "ttl_dollars", "loaded_at"]
 
 
-def _arrivals(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """Both streams as one, told apart by ``is_line``, so that they share batches and a checkpoint."""
-    lines = stream_table(spark, sources, "sales_detail").withColumn("is_line", F.lit(True))
-    headers = stream_table(spark, sources, "sales_header").withColumn("is_line", F.lit(False))
-    return union_all([lines, headers]).withColumn("loaded_on", F.col("loaded_at").cast("date"))
+def _with_file(table: DataFrame) -> DataFrame:
+    return table.withColumn("file", F.col("_metadata.file_path"))
 
 
-def _within_reach(stored: DataFrame, partners: DataFrame, max_wait: timedelta) -> DataFrame:
-    """The stored arrivals that were loaded around the time of the partners; the scan skips the rest."""
-    margin = max_wait.days + 1
-    first = partners.select(F.date_sub(F.min("loaded_on"), margin)).scalar()
-    last = partners.select(F.date_add(F.max("loaded_on"), margin)).scalar()
-    return stored.where(F.col("loaded_on").between(first, last))
+def _arrivals(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
+    """Both streams as one, told apart by ``is_line``, so that they share batches and a checkpoint."""
+    lines, headers = (_with_file(stream_table(spark, sources, table)) for table in SALES_TABLES)
+    is_line = F.lit(True)
+    return union_all([lines.withColumn("is_line", is_line), headers.withColumn("is_line", ~is_line)])
 
 
 def _in_time(max_wait: timedelta) -> Column:
@@ -44,6 +40,20 @@ def _interval(span: timedelta) -> Column:
     return F.make_dt_interval(days=F.lit(span.days), secs=F.lit(span.seconds))
 
 
+def _completed_by(batch: DataFrame, net: NetSales, seen_files: DataFrame | None) -> list[NetSales]:
+    """A batch's lines under all headers seen so far, and the lines seen earlier under its headers."""
+    detail, header = net.tables.detail, net.tables.header
+    lines = batch.where(F.col("is_line")).select(*detail.columns)
+    headers = batch.where(~F.col("is_line")).select(*header.columns)
+    if seen_files is None:
+        return [net.using(detail=lines, header=headers)]
+    old_lines, old_headers = (
+        _with_file(table).join(seen_files, "file", "left_semi").drop("file")
+        for table in (detail, header)
+    )
+    return net.completed_by(lines, headers, old_lines, old_headers)
+
+
 def stream_net_sales_lines(
     spark: SparkSession,
     sources: SourcesOrFolder,
@@ -54,31 +64,21 @@ def stream_net_sales_lines(
     """Append a net sales line as soon as both its line and its header are there, at ``ready_at``.
 
     Pairs loaded more than ``max_wait`` apart are left out. Each pair is emitted by the batch that
-    brings its second half.
+    brings its second half. Only the names of the files seen so far are remembered; first halves are
+    looked up in the sales tables themselves, on the days that the batch touches.
     """
     outputs = Outputs(spark, output_dir).pinned_to("streamed_net_lines", kpi, max_wait)
-    arrived = AppendTable(outputs, "streamed_net_lines_arrivals")
+    files = AppendTable(outputs, "streamed_net_lines_files")
     matched = AppendTable(outputs, "streamed_net_lines")
-    net, is_line = NetSales.read(spark, sources, kpi), F.col("is_line")
 
-    def pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        sales = net.using(
-            detail=lines.where(is_line).select(*net.tables.detail.columns),
-            header=headers.where(~is_line).select(*net.tables.header.columns),
-        )
+    def take(batch: DataFrame, label: str) -> None:
+        files.append(label, batch.select("file").distinct())
+        parts = _completed_by(batch, NetSales.read(spark, sources, kpi), files.written_before(label))
+        lines = union_all(part.lines() for part in parts).where(_in_time(max_wait))
         ready_at = F.greatest("loaded_at", "header_loaded_at").alias("ready_at")
-        return sales.lines().where(_in_time(max_wait)).select(*NET_LINE_COLUMNS, ready_at)
+        matched.append(label, lines.select(*NET_LINE_COLUMNS, ready_at))
 
-    def take(batch: DataFrame, label: str) -> None:
-        arrived.append(label, batch)
-        new, old = arrived.written_by(label), arrived.written_before(label)
-        found = [pairs(new, new)]
-        if old is not None:
-            held = _within_reach(old, new, max_wait)
-            found = [pairs(new, new.unionByName(held)), pairs(held, new)]
-        matched.append(label, union_all(found))
-
-    drain(_arrivals(spark, sources).where(net.on_days), matched, take)
+    drain(_arrivals(spark, sources), matched, take)
     return matched.read()
 
 
@@ -104,8 +104,8 @@ def stream_unmatched_lines(
         return (F.col("loaded_at") + _interval(max_wait) < horizon).eqNullSafe(True)
 
     def take(batch: DataFrame, label: str) -> None:
-        arrived = batch.where(~F.col("is_line")).select(*RECEIPT_KEY, "loaded_at", "loaded_on")
-        headers.append(label, arrived)
+        arrived = batch.where(~F.col("is_line")).select(*RECEIPT_KEY, "loaded_at")
+        headers.append(label, arrived.withColumn("loaded_on", F.col("loaded_at").cast("date")))
         lines = batch.where("is_line").drop("is_line")
         if waiting.labels:
             previous = waiting.labels[-1]
@@ -115,9 +115,10 @@ def stream_unmatched_lines(
             lines = lines.unionByName(carried)
         waiting.append(label, _without_header(lines, headers, max_wait))
 
-    drain(_arrivals(spark, sources).select(*_FLAGGED_COLUMNS, "is_line", "loaded_on"), waiting, take)
+    arrivals = _arrivals(spark, sources).select(*_FLAGGED_COLUMNS, "is_line")
+    drain(arrivals, waiting, take)
     latest = waiting.labels[-1]
-    unmatched, is_overdue = waiting.written_by(latest).drop("loaded_on"), overdue(headers.read())
+    unmatched, is_overdue = waiting.written_by(latest), overdue(headers.read())
     quarantine.append(latest, unmatched.where(is_overdue))
     return quarantine.read().unionByName(unmatched.where(~is_overdue))
 
@@ -125,7 +126,9 @@ def stream_unmatched_lines(
 def _without_header(lines: DataFrame, headers: AppendTable, max_wait: timedelta) -> DataFrame:
     candidates = headers.read()
     if len(headers.labels) > 1:
-        candidates = _within_reach(candidates, lines, max_wait)
+        # Parquet skips row groups by a date, but not by a time without a zone.
+        oldest = lines.select((F.min("loaded_at") - _interval(max_wait)).cast("date")).scalar()
+        candidates = candidates.where(F.col("loaded_on") >= oldest)
     names = {name: f"header_{name}" for name in candidates.columns}
     same_receipt = [F.col(key) == F.col(names[key]) for key in RECEIPT_KEY]
     renamed = candidates.withColumnsRenamed(names)
