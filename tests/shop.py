@@ -60,9 +60,9 @@ class Shop:
     def __init__(self):
         days = [FIRST_DAY + timedelta(n) for n in range(520)]
         self.rows = {table: [] for table in TABLES} | {
-            "fiscal_calendar": [(n, day, day.year, n // 28 % 13 or None) for n, day in enumerate(days)],
-            "store_master": [(1, "North"), (2, "South"), (3, "North  "), (4, 'É, "Ouest"'), (5, "north")],
-            "item_detail": [(n, n % 3, None) for n in (*range(1, 11), 10, 29084, 6417)] + [(11, 3, None)],
+            "fiscal_calendar": [(n, d, d.year, n // 28 % 13 or None) for n, d in enumerate(days)],
+            "store_master": [*enumerate(["North", "South", "North  ", 'É, "Ouest"', "north"], 1)],
+            "item_detail": [*((n, n % 3) for n in (*range(1, 11), 10, 29084, 6417)), (11, 3)],
             "subdepartment": [(0, 1, None), (1, 1, None), (2, 2, None), (3, 99, None)],
             "department": [(1, "Food"), (2, None)],
             "start_centres": [(n, *[(n - 2) / 2 * (-1) ** d for d in range(9)]) for n in range(5)],
@@ -76,7 +76,15 @@ class Shop:
         self.rows["sales_header"].append(row)
 
     def line(
-        self, key, day, amount, item=1, discount="No Discount", price="REG", net="Yes", loaded_at=None
+        self,
+        key,
+        day,
+        amount,
+        item=1,
+        discount="No Discount",
+        price="REG",
+        net="Yes",
+        loaded_at=None,
     ):
         day = date.fromisoformat(str(day))
         loaded_at = loaded_at or datetime.combine(day, time(12))
@@ -107,17 +115,20 @@ def _add_messy_sales(shop: Shop, pick: random.Random) -> None:
     edges = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-04-01", "2024-04-02", "2024-05-31"]
     edges += ["2024-08-30", "2024-08-31", "2024-10-01", "2024-10-02", "2024-11-02", "2024-11-30"]
     edges += ["2025-01-01", "2025-01-02", "2025-03-08", "2025-03-15", "2025-03-31", "2025-04-01"]
-    days = [*map(date.fromisoformat, edges), *(FIRST_DAY + timedelta(n) for n in range(-20, 540, 23))]
+    days = [date.fromisoformat(edge) for edge in edges]
+    days += [FIRST_DAY + timedelta(n) for n in range(-20, 540, 23)]
     delays = [timedelta(0)] * 6 + [timedelta(hours=hours) for hours in (72, 72.001, 191, 192, 2400)]
     flags = ["Yes"] * 12 + ["Yes ", "YES", "No"]
-    discounts = ["No Discount"] * 4 + ["No Discount ", "Fare Point", "FARE POINT", "Seniors Discount"]
+    discounts = ["No Discount"] * 4
+    discounts += ["No Discount ", "Fare Point", "FARE POINT", "Seniors Discount"]
     for _ in range(700):
         key, day, clt_id = pick.randrange(150), pick.choice(days), pick.choice(ids)
         midnight = datetime.combine(day, time.min)
         for _ in range(pick.choice([0, 1, 1, 1, 1, 1, 2])):
             header = (pick.choice([0, 0, 0, 1, None]), pick.choice([1, 1, 1, 2, 3, 4, 5, 6]))
             for _ in range(pick.choice([1, 1, 1, 3])):
-                shop.header(key, day, clt_id, *header, pick.choice(flags), midnight + pick.choice(delays))
+                net, loaded_at = pick.choice(flags), midnight + pick.choice(delays)
+                shop.header(key, day, clt_id, *header, net, loaded_at)
         for _ in range(pick.choice([0, 1, 1, 2, 5])):
             shop.line(
                 key,
@@ -136,12 +147,14 @@ def _add_messy_sales(shop: Shop, pick: random.Random) -> None:
 def _add_messy_export(shop: Shop, pick: random.Random) -> None:
     # Deliberately corrupted cells and lines, made up for the tests.
     bad_cells = ["", "NULL", " n/a ", "#DIV/0!", "inf", "$3", "2025-02-30"]
-    bad_lines = ["", "  ", "(3 rows affected)", export_line()[:-9], export_line() + ",1", '"C1"x' + ",1" * 31]
+    bad_lines = ["", "  ", "(3 rows affected)"]
+    bad_lines += [export_line()[:-9], export_line() + ",1", '"C1"x' + ",1" * 31]
     for number in range(4):
         lines = [",".join(SUMMARY_FIELDS), *bad_lines]
         for _ in range(70):
             kind = pick.randrange(4)
-            cells = {name: round(pick.gauss(9 * (n % 4 == kind), 2), 3) for n, name in enumerate(FEATURES)}
+            means = {name: 9 * (n % 4 == kind) for n, name in enumerate(FEATURES)}
+            cells = {name: round(pick.gauss(mean, 2), 3) for name, mean in means.items()}
             cells["last6_months_growth_ratio"] = 0.1
             cells["ttl_spend"] = round(pick.paretovariate(1.2), 2)
             cells["clt_id"] = pick.choice([f"C{pick.randrange(200)}", f" C,{pick.randrange(9)}"])
@@ -154,7 +167,7 @@ def _add_messy_export(shop: Shop, pick: random.Random) -> None:
 
 
 def messy_shop(seed: int = 1) -> Shop:
-    """A shop with every kind of dirt, a card with a third of the receipts, and a constant feature."""
+    """Every kind of dirt, a card with a third of the receipts, and a constant feature."""
     shop, pick = Shop(), random.Random(seed)
     _add_messy_sales(shop, pick)
     _add_messy_export(shop, pick)

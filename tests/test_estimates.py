@@ -27,7 +27,11 @@ def crowded(tmp_path_factory):
 @pytest.mark.parametrize(
     "job, sql, estimates",
     [
-        (plans.approx_store_monthly_reach, EXACT_STORE_MONTHLY_REACH, ["customers", "visits", "distinct_items"]),
+        (
+            plans.approx_store_monthly_reach,
+            EXACT_STORE_MONTHLY_REACH,
+            ["customers", "visits", "distinct_items"],
+        ),
         (plans.approx_period_reach, EXACT_PERIOD_REACH, ["customers"]),
     ],
     ids=["by store and month", "by department and period"],
@@ -38,7 +42,8 @@ def test_reach_is_within_five_percent(spark, request, tables, job, sql, estimate
     assert_same_rows(found.drop_columns(estimates), exact.drop_columns(estimates))
     order = [(key, "ascending") for key in found.column_names[:2]]
     for name in estimates:
-        np.testing.assert_allclose(found.sort_by(order)[name], exact.sort_by(order)[name], rtol=0.05)
+        estimated, counted = (table.sort_by(order)[name] for table in (found, exact))
+        np.testing.assert_allclose(estimated, counted, rtol=0.05)
 
 
 @pytest.mark.parametrize("tables", ["messy", "crowded"])
@@ -55,7 +60,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, tables):
 
 
 def test_the_scatter_sample_is_fair_weighted_and_repeatable(spark, sample):
-    everyone = pd.merge(*(run_sql(sql, sample).to_pandas() for sql in (ASSIGN_TO_CENTROIDS, USABLE_RECORDS)))
+    labels = run_sql(ASSIGN_TO_CENTROIDS, sample).to_pandas()
+    everyone = pd.merge(labels, run_sql(USABLE_RECORDS, sample).to_pandas())
     drawn = plans.segment_scatter_sample(spark, sample, per_segment=200).toPandas()
     assert drawn.line_id.is_unique and len(drawn.merge(everyone)) == len(drawn) < len(everyone)
     for cluster_id, members in everyone.groupby("cluster_id"):

@@ -49,7 +49,8 @@ def test_very_long_cells_are_read_whole(spark):
 
 def test_numbers(spark):
     good = {".5": 0.5, "12.": 12.0, " -3 ": -3.0, "+1.2E+03": 1200.0, "007": 7.0, "1e-400": 0.0}
-    bad = ["", ".", "1e", "1d", "0x1p3", "inf", "Infinity", "NaN", "1e999", "9" * 400, "$8", "1 2", "\t1", "1\n"]
+    bad = ["", ".", "1e", "1d", "0x1p3", "$8", "1 2", "\t1", "1\n"]
+    bad += ["inf", "Infinity", "NaN", "1e999", "9" * 400]
     assert apply(spark, as_number, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
@@ -79,7 +80,8 @@ def test_malformed_lines_go_to_the_quarantine(spark, tmp_path, out):
 
 @pytest.mark.parametrize("first_name", ["clt_id", "CltID"])
 def test_raw_files_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, first_name):
-    lines = [",".join([first_name, *SUMMARY_FIELDS[1:]]), export_line(clt_id="É"), export_line(clt_id="")]
+    header = ",".join([first_name, *SUMMARY_FIELDS[1:]])
+    lines = [header, export_line(clt_id="É"), export_line(clt_id="")]
     Path(tmp_path, "my kpis.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     sources = Sources(str(tmp_path), export_files=f"{tmp_path}/*.csv")
     assert plans.clustering_funnel(spark, sources).collect() == [(2, 1, 1, 0)]

@@ -52,8 +52,11 @@ def test_partitioned_tables_in_two_catalog_databases(spark, messy):
 def test_the_command_line_passes_settings_and_saves_the_result(spark, messy, out):
     options = "--start-date 2024-06-01 --run-time 2025-03-01T08:00 --excluded-items 1 2 --top 2"
     cli.main(["top_customers_per_store", messy, *options.split(), "--save", out])
-    settings = KpiSettings(date(2024, 6, 1), run_time=datetime(2025, 3, 1, 8), excluded_items=(1, 2))
-    assert_same_rows(spark.read.parquet(out), plans.top_customers_per_store(spark, messy, settings, 2))
+    settings = KpiSettings(
+        start_date=date(2024, 6, 1), run_time=datetime(2025, 3, 1, 8), excluded_items=(1, 2)
+    )
+    expected = plans.top_customers_per_store(spark, messy, settings, top=2)
+    assert_same_rows(spark.read.parquet(out), expected)
 
 
 def test_the_command_line_shows_rounded_figures(spark, messy, capsys):

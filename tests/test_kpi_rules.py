@@ -16,7 +16,8 @@ def folder(tmp_path_factory):
         shop.sale("boundaries", 10**n, day)
     for amount, day in [(1, "2024-02-28"), (10, "2024-02-29"), (100, "2024-03-01")]:
         shop.sale("leap", amount, day)
-    for amount, day in [(1, "2023-12-31"), (10, "2024-01-01"), (100, "2025-03-31"), (1000, "2025-04-01")]:
+    ends = {1: "2023-12-31", 10: "2024-01-01", 100: "2025-03-31", 1000: "2025-04-01"}
+    for amount, day in ends.items():
         shop.sale("range", amount, day)
     for day in ["2024-11-01", "2024-11-02", "2025-02-02"]:
         shop.sale("slowing", 10, day)
@@ -26,8 +27,16 @@ def folder(tmp_path_factory):
     shop.sale("refunded", 10)
     shop.sale("unknown", None)
 
-    kinds = [("No Discount ", "REG "), ("No Discount", "reg"), ("Fare Point", None), ("Seniors Discount", "REG")]
-    for n, (discount, price) in enumerate([*kinds, ("", "REG"), (None, "REG"), ("No Discount", None)]):
+    kinds = [
+        ("No Discount ", "REG "),
+        ("No Discount", "reg"),
+        ("Fare Point", None),
+        ("Seniors Discount", "REG"),
+        ("", "REG"),
+        (None, "REG"),
+        ("No Discount", None),
+    ]
+    for n, (discount, price) in enumerate(kinds):
         shop.sale("buckets", 2**n, discount=discount, price=price)
 
     for amount, store, level in [(6, 1, 0), (6, 1, 1), (7, 2, None)]:
@@ -71,7 +80,8 @@ def test_a_boundary_day_belongs_to_the_older_period(kpis):
 
 
 def test_a_run_at_midnight_includes_the_boundary_day(spark, folder):
-    kpis = by_id(plans.customer_kpi_summary(spark, folder, KpiSettings(run_time=datetime(2025, 4, 1))))
+    settings = KpiSettings(run_time=datetime(2025, 4, 1))
+    kpis = by_id(plans.customer_kpi_summary(spark, folder, settings))
     assert period_spends(kpis["boundaries"]) == [110_000, 1_100, 111_100, 11]
 
 
@@ -86,7 +96,8 @@ def test_dates_items_and_run_time_are_independent_settings(spark, folder):
 
 def test_the_date_range_includes_both_ends(kpis):
     row = kpis["range"]
-    assert (row.ttl_spend, row.first_visit, row.last_visit) == (110, date(2024, 1, 1), date(2025, 3, 31))
+    assert row.ttl_spend == 110
+    assert (row.first_visit, row.last_visit) == (date(2024, 1, 1), date(2025, 3, 31))
     assert (row.days_since_first_purchase, row.days_since_last_visit) == (456, 1)
     assert row.customer_tenure_days == 455
 
@@ -101,7 +112,9 @@ def test_one_visit_has_no_gap(kpis):
     assert kpis["once"].avg_days_between_visits is None
 
 
-@pytest.mark.parametrize("clt_id, ratio", [("once", 1), ("lapsed", 0), ("refunded", -2), ("unknown", None)])
+@pytest.mark.parametrize(
+    "clt_id, ratio", [("once", 1), ("lapsed", 0), ("refunded", -2), ("unknown", None)]
+)
 def test_growth_from_nothing_or_from_returns(kpis, clt_id, ratio):
     assert kpis[clt_id].last3_months_growth_ratio == ratio
 

@@ -28,7 +28,7 @@ ON_SAMPLE = [
     "stream_net_sales_lines",
 ]
 
-# The jobs with fixed rows, subtotals, a fitted scale or partitioned tables to get wrong on no input.
+# The jobs whose fixed rows, subtotals, fitted scale or partitioned tables need care without input.
 ON_EMPTY = [
     "clustering_funnel",
     "customer_kpi_csv_handoff",

@@ -13,9 +13,9 @@ from tests.shop import Shop
 from tillsight import KpiSettings, plans
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
-from tillsight.operators.relational import top_per_group
 from tillsight.operators.summary import kpi_summary
 from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY
+from tillsight.relational import top_per_group
 from tillsight.sources.folders import materialize, shared_folder
 
 
@@ -37,7 +37,8 @@ def plan_of(frame) -> str:
 
 def test_the_summary_forces_no_broadcast_and_copies_no_lines(cluster, messy):
     summary = kpi_summary(NetSales.read(cluster, messy, KpiSettings()))
-    assert not re.search("Broadcast|Cartesian|Expand|Window|Python|SinglePartition", plan_of(summary))
+    unwanted = "Broadcast|Cartesian|Expand|Window|Python|SinglePartition"
+    assert not re.search(unwanted, plan_of(summary))
     assert_same_rows(summary, run_sql(CUSTOMER_KPI_SUMMARY, messy))
 
 
@@ -65,7 +66,8 @@ def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     assert "SinglePartition" not in plan_of(steps)
     through = {value: place for place, value in enumerate(values, start=1)}
     assert dict(steps.select("value", "n_through").collect()) == through
-    assert exact_percentiles(rows, ["x"], [1, 50, 100]) == {"x": [values[29], values[1499], values[-1]]}
+    found = exact_percentiles(rows, ["x"], [1, 50, 100])
+    assert found == {"x": [values[29], values[1499], values[-1]]}
 
 
 @pytest.mark.parametrize("limit", [3, 1500])

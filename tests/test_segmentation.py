@@ -21,7 +21,6 @@ from tillsight.plans.features_sql import CLUSTERING_INPUT, COMPLETE, USABLE_RECO
 from tillsight.plans.kpis_sql import IDENTIFIED_CUSTOMER_KPIS
 from tillsight.sources.csv_files import DIALECT
 from tillsight.sources.schemas import FEATURES
-from tillsight.sources.tables import small_table
 
 STAMP = datetime(2025, 4, 2, 8, 5, 9)
 SALES_CUSTOMERS = f"SELECT * FROM ({IDENTIFIED_CUSTOMER_KPIS}) WHERE {COMPLETE}"
@@ -90,14 +89,16 @@ def test_profile_and_scatter_describe_the_labelled_rows(customers, reports):
 
 
 def test_centres_give_the_labels_and_convert_back_to_original_units(customers, reports):
-    table = pd.read_parquet(reports / "cluster_centroids").pivot(index="cluster_id", columns="feature")
+    stored = pd.read_parquet(reports / "cluster_centroids")
+    table = stored.pivot(index="cluster_id", columns="feature")
     centres, original = table.centre_z[list(FEATURES)], table.centre[list(FEATURES)]
     nearest = brute_force.distances(standardize(customers), centres.to_numpy()).argmin(1)
     assert list(nearest) == list(customers.cluster_id)
     values = customers[list(FEATURES)]
     np.testing.assert_allclose(original, centres * values.std(ddof=0) + values.mean(), atol=1e-9)
     ranges = pd.read_parquet(reports / "feature_range_across_clusters").set_index("feature")
-    np.testing.assert_allclose(ranges.feature_range[list(FEATURES)], original.max() - original.min())
+    spread = original.max() - original.min()
+    np.testing.assert_allclose(ranges.feature_range[list(FEATURES)], spread)
 
 
 def test_the_stored_model_reproduces_the_labels(spark, sample, customers, reports):
@@ -116,7 +117,8 @@ def test_a_fit_does_not_depend_on_how_rows_are_spread(spark, messy):
 
 
 def test_other_features_and_k(spark, messy, out):
-    settings = SegmentSettings(features=("basket_diversity", "ttl_visit", "avg_spend_per_visit"), k=3, max_k=2)
+    features = ("basket_diversity", "ttl_visit", "avg_spend_per_visit")
+    settings = SegmentSettings(features, k=3, max_k=2)
     rows = plans.segment_customers(spark, messy, settings, out).toPandas()
     assert_good_clustering(standardize(rows, settings.features), rows.cluster_id, 3)
 
@@ -188,7 +190,7 @@ def test_stores_too_large_for_one_task_are_fitted_as_well(spark, messy):
 
 
 def test_clipping_uses_exact_percentiles(spark, sample):
-    found = plans.clipped_feature_segments(spark, sample).toPandas().set_index("clt_id").sort_index()
+    found = plans.clipped_feature_segments(spark, sample).toPandas().sort_values("clt_id")
     rows = run_sql(SALES_CUSTOMERS, sample).to_pandas().set_index("clt_id").sort_index()
     values = rows[list(FEATURES)].to_numpy(float)
     low, high = (np.sort(values, 0)[-(-len(values) * percent // 100) - 1] for percent in (1, 99))

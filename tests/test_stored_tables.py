@@ -10,7 +10,7 @@ from tests.shop import Shop
 from tests.stops import stopped_after_writing
 from tillsight import KpiSettings, plans
 from tillsight.operators.history import SegmentHistory
-from tillsight.plans import incremental_sql, kpis_sql
+from tillsight.plans import incremental_sql
 from tillsight.plans.incremental import QUARTERLY_LOADS
 from tillsight.sources.commits import KeyedTable
 from tillsight.sources.loads import Load, loads_cut_at
@@ -39,8 +39,10 @@ def test_the_halves_of_the_summary_are_refreshed_on_their_own(spark, messy, out)
 
 
 def test_awkward_ids_survive_the_csv_hand_off(spark, messy, tmp_path, out):
-    ids = ["", "NULL", "NA", "007", "  lead", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "#x", "é中"]
-    ids += ["two\nlines", "cr\rlf\r\nend", "\n", "\r", "tab\t", "\0", "﻿x", "clt_id", "x" * 100_000]
+    # Card ids made up to trip a CSV writer or reader.
+    ids = ["", "NULL", "NA", "007", "  lead", "#x", "é中", "clt_id", "x" * 100_000]
+    ids += ["a,b", '"', '""', 'say "hi"', "back\\", '\\"']
+    ids += ["two\nlines", "cr\rlf\r\nend", "\n", "\r", "tab\t", "\0", "\N{BYTE ORDER MARK}x"]
     shop = Shop()
     for n, clt_id in enumerate(ids):
         shop.sale(clt_id, n / 100 or None, store=4)
@@ -57,7 +59,8 @@ def test_a_backfill_touches_only_unfinished_and_named_months(spark, tmp_path, ou
     before, after = Shop(), Shop()
     before.sale("A", 1, "2025-01-05")
     after.sale("A", 2, "2025-02-05")
-    plans.month_end_kpi_backfill(spark, before.write(tmp_path / "before"), output_dir=out, months=3)
+    folder = before.write(tmp_path / "before")
+    plans.month_end_kpi_backfill(spark, folder, output_dir=out, months=3, months_per_pass=2)
     Path(out, "month_end_kpis/run_date=2025-03-31/_FINISHED").unlink()
     rows = plans.month_end_kpi_backfill(
         spark, after.write(tmp_path / "after"), output_dir=out, months=3, redo=[date(2025, 1, 31)]
@@ -98,7 +101,8 @@ def test_net_lines_continue_with_the_first_unfinished_load(spark, messy, out):
     expected = incremental_sql.NET_SALES_INCREMENTAL_LOAD
     with stopped_after_writing("net_sales_lines/commit=2"):
         run()
-    assert_same_rows(run(loads=QUARTERLY_LOADS[:1]), run_sql(f"{expected} WHERE load_no = 1", messy))
+    first_load = run_sql(f"{expected} WHERE load_no = 1", messy)
+    assert_same_rows(run(loads=QUARTERLY_LOADS[:1]), first_load)
     assert_same_rows(run(), run_sql(expected, messy))
 
     files = data_files(out)
@@ -126,7 +130,8 @@ def test_a_stopped_kpi_merge_is_completed_without_counting_twice(spark, messy, o
 
 
 def test_a_history_grows_month_by_month(spark, out):
-    jan, feb, mar, apr = months = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 30)]
+    months = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 30)]
+    jan, feb, mar, apr = months
     paths = {"loyal": [1, 1, 1, 1], "restless": [1, 2, 2, 1], "away": [3, None, 3, None]}
     rows = [(month, name, n) for name, path in paths.items() for month, n in zip(months, path)]
     labels = small_table(spark, rows, "run_date date, clt_id string, cluster_id bigint")

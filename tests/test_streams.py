@@ -1,6 +1,7 @@
 """Streams give the same final tables wherever batches are cut and whenever they are stopped."""
 
 import random
+from collections.abc import Container
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +16,14 @@ from tillsight import Sources, streaming
 from tillsight.plans.features_sql import CLUSTERING_INPUT
 from tillsight.sources.commits import AppendTable
 from tillsight.sources.outputs import Outputs
+from tillsight.sources.schemas import SALES_TABLES
 from tillsight.streaming import kpis_sql, matching_sql, segments_sql
 
 
 class Feed:
     """The messy shop, with some of its tables delivered in three files each."""
 
-    def __init__(self, folder: Path, tables: list[str], in_order: bool):
+    def __init__(self, folder: Path, tables: Container[str], in_order: bool):
         self.folder, self._streamed = folder, {}
         # The smallest batch is one file per stream.
         self.sources = Sources(str(folder), max_batch_bytes=1)
@@ -61,10 +63,13 @@ def test_lines_in_any_order_with_a_stop(spark, tmp_path, out, name, table):
 
 @pytest.mark.parametrize(
     "name, table",
-    [("stream_net_sales_lines", "streamed_net_lines"), ("stream_unmatched_lines", "unmatched_lines_waiting")],
+    [
+        ("stream_net_sales_lines", "streamed_net_lines"),
+        ("stream_unmatched_lines", "unmatched_lines_waiting"),
+    ],
 )
 def test_a_backlog_of_lines_and_headers_in_any_order_with_a_stop(spark, tmp_path, out, name, table):
-    feed, job = Feed(tmp_path, ["sales_detail", "sales_header"], in_order=False), getattr(streaming, name)
+    feed, job = Feed(tmp_path, SALES_TABLES, in_order=False), getattr(streaming, name)
     feed.deliver(0, 1, 2)
     with stopped_after_writing(f"{table}/commit=2"):
         job(spark, feed.sources, output_dir=out)
@@ -74,7 +79,7 @@ def test_a_backlog_of_lines_and_headers_in_any_order_with_a_stop(spark, tmp_path
 
 @pytest.mark.parametrize("name", ["stream_net_sales_lines", "stream_unmatched_lines"])
 def test_matching_is_right_after_every_delivery(spark, tmp_path, out, name):
-    feed, job = Feed(tmp_path, ["sales_detail", "sales_header"], in_order=True), getattr(streaming, name)
+    feed, job = Feed(tmp_path, SALES_TABLES, in_order=True), getattr(streaming, name)
     assert job(spark, feed.sources, output_dir=out).isEmpty()
     for part in range(3):
         feed.deliver(part)
@@ -104,7 +109,8 @@ def test_late_lines_go_to_the_side_output(spark, tmp_path, out):
     shop = Shop()
     shop.sale("A", 1, "2025-03-01", loaded_at=pd.Timestamp("2025-03-08 23:59:59"))
     shop.sale("B", 2, "2025-03-01", loaded_at=pd.Timestamp("2025-03-09"))
-    [day] = streaming.stream_store_daily_sales(spark, shop.write(tmp_path), output_dir=out).collect()
+    folder = shop.write(tmp_path)
+    [day] = streaming.stream_store_daily_sales(spark, folder, output_dir=out).collect()
     assert (day.ttl_spend, day.customers, day.late_lines, day.late_spend) == (1, 1, 1, 2)
     late = AppendTable(Outputs(spark, out), "late_sales_lines").read()
     assert late.select("clt_id", "ttl_dollars").collect() == [("B", 2)]

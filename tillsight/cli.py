@@ -95,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif isinstance(default := parameter.default, int | float):
                 flag = "--" + parameter.name.replace("_", "-")
                 options.add_argument(flag, type=type(default), help=f"default: {default}")
-        options.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
+        options.add_argument("--save", help="new Parquet folder for the result; else it is shown")
     return parser
 
 

@@ -53,5 +53,5 @@ def squared_distances(features: Sequence[str], centres: Column) -> Column:
 
 
 def place_of_least(values: str) -> Column:
-    """Where an array column's smallest value first stands, counting from 0; null if all are null."""
+    """Where an array's smallest value first stands, counting from 0; null if all are null."""
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")

@@ -64,7 +64,7 @@ def price_bucket(ignore_case: bool = False) -> Column:
 
 
 def cents_where(condition: Column) -> Column:
-    """The sum of ``ttl_cents`` with other rows adding 0: null only if all rows are in and unknown."""
+    """The sum of ``ttl_cents``, other rows adding 0. Null only if all rows are in and unknown."""
     return F.sum(F.when(condition, F.col("ttl_cents")).otherwise(0))
 
 

@@ -27,11 +27,13 @@ def period_boundaries(run_time: datetime) -> dict[str, Column]:
     return {f"since_{n}": F.date_add(F.add_months(run_date, -n), skipped) for n in months}
 
 
-def periods_within(boundaries: Mapping[str, Column], day: str = "calendar_date") -> dict[str, Column]:
+def periods_within(
+    boundaries: Mapping[str, Column], day: str = "calendar_date"
+) -> dict[str, Column]:
     """For each period, the condition that ``day`` lies in it."""
     reached = {name: F.col(day) >= first_day for name, first_day in boundaries.items()}
     return {
-        name: reached[f"since_{start}"] & ~reached[f"since_{end}"] if end else reached[f"since_{start}"]
+        name: reached[f"since_{start}"] & (~reached[f"since_{end}"] if end else True)
         for name, (start, end) in PERIOD_MONTHS.items()
     }
 

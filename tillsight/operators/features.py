@@ -44,7 +44,9 @@ def funnel(records: DataFrame, features: Sequence[str]) -> DataFrame:
     return counts.withColumn("removed_for_features", F.col("rows_with_id") - F.col("usable_rows"))
 
 
-def clip(rows: DataFrame, features: Sequence[str], low_percent: int, high_percent: int) -> DataFrame:
+def clip(
+    rows: DataFrame, features: Sequence[str], low_percent: int, high_percent: int
+) -> DataFrame:
     """Pull each feature of complete rows inside two of its exact percentiles; reads them twice."""
     bounds = exact_percentiles(rows, features, [low_percent, high_percent])
     return rows.withColumns(
@@ -114,7 +116,7 @@ class Scaler:
         """One row per feature."""
         return small_table(
             spark,
-            [(f, self.row_count, self.means[f], self.stds[f], self.scale(f)) for f in self.features],
+            [(f, self.row_count, self.means[f], self.stds[f], self.scale(f)) for f in self.means],
             "feature string, row_count bigint, mean double, std double, scale double",
         )
 

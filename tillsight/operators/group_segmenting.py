@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.geometry import moments, place_of_least, squared_distances, z_names
 from tillsight.operators import kmeans_tasks as tasks
 from tillsight.operators.kmeans import cached_points, search_of
-from tillsight.operators.relational import join_null_safe, union_all
+from tillsight.relational import join_null_safe, union_all
 from tillsight.settings import SegmentSettings
 from tillsight.sources.folders import materialize
 from tillsight.sources.tables import small_table
@@ -50,7 +50,7 @@ def label_per_group(
 
 
 def _standardize(keyed: DataFrame, scalers: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows of the groups in ``scalers``, each with its group's columns and its ``z_`` columns."""
+    """The rows of the groups in ``scalers``, with their group's columns and the ``z_`` columns."""
     scaled = {
         f"z_{feature}": F.coalesce(
             F.try_divide(F.col(feature) - F.get("means", n), F.get("stds", n)), F.lit(0.0)
@@ -72,7 +72,9 @@ def _fit_small(scaled: DataFrame, settings: SegmentSettings) -> DataFrame:
     )
 
 
-def _fit_large(keyed: DataFrame, scalers: DataFrame, settings: SegmentSettings) -> Iterator[DataFrame]:
+def _fit_large(
+    keyed: DataFrame, scalers: DataFrame, settings: SegmentSettings
+) -> Iterator[DataFrame]:
     spark, features = keyed.sparkSession, settings.features
     pending = scalers.toLocalIterator()
     while wave := list(islice(pending, LARGE_GROUPS_AT_ONCE)):

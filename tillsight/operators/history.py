@@ -53,7 +53,7 @@ class SegmentHistory:
             self._table.upsert(month.isoformat(), changes)
 
     def read(self) -> DataFrame:
-        """The history. ``valid_to`` is the first month end outside the stay, null while it lasts."""
+        """The stays. ``valid_to`` is the first month end outside a stay, null while it lasts."""
         stays = self._table.read()
         until = F.coalesce("valid_to", F.lit(month_end(self.months[-1], 1)))
         return stays.withColumn("month_ends", month_number(until) - month_number("valid_from"))
@@ -65,7 +65,7 @@ class SegmentHistory:
         if self.months:
             lasting = self._table.read().where(F.isnull("valid_to")).drop("valid_to")
             spans = spans.unionByName(lasting.withColumn("run_date", F.lit(self.months[-1])))
-        # A customer has one row per month at most. Within a stay, month and row number rise in step.
+        # A customer has one row per month at most. In a stay, month and row number rise in step.
         in_segment = Window.partitionBy("clt_id", "cluster_id").orderBy("run_date")
         return (
             spans.withColumn("stay", month_number("run_date") - F.row_number().over(in_segment))

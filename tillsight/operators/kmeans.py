@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.geometry import z_names
 from tillsight.operators import kmeans_tasks as tasks
-from tillsight.operators.relational import cached, top_per_group
+from tillsight.relational import cached, top_per_group
 from tillsight.settings import SegmentSettings
 
 cloudpickle.register_pickle_by_value(tasks)
@@ -35,6 +35,9 @@ CANDIDATES_PER_DRAW = 384
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 1_000_000
 
+# Up to this many per-task sums are fetched as they are; more are first added up in a shuffle.
+MAX_FETCHED_SUMS = 2_000
+
 
 class FitKey(NamedTuple):
     """Names one of the fits that share the passes. Ungrouped points have the group None."""
@@ -45,7 +48,7 @@ class FitKey(NamedTuple):
 
 
 class Fit(NamedTuple):
-    """A fit's last iteration: the ``centres`` it used, their exact cost, and the ``means`` found."""
+    """A fit's last iteration: the ``centres`` it used, their exact cost and the ``means`` found."""
 
     centres: np.ndarray
     inertia: float
@@ -61,14 +64,15 @@ def search_of(settings: SegmentSettings) -> tasks.Search:
 class Points:
     """Distinct standardised points with their numbers of copies, cached in numpy-ready blocks."""
 
-    def __init__(self, blocks: DataFrame, dimensions: int):
+    def __init__(self, blocks: DataFrame, partitions: int, dimensions: int):
         self._blocks = blocks
+        self._partitions = partitions
         self._dimensions = dimensions
         totals = [f"total_{n}" for n in range(dimensions + 2)]
         self._tally_schema = StructType.fromDDL(
             ", ".join(["model bigint", "place bigint", *(f"{name} double" for name in totals)])
         )
-        self._summed = F.array(*map(F.sum, totals))
+        self._sums = [F.sum(name) for name in totals]
 
     def fit(
         self,
@@ -131,13 +135,15 @@ class Points:
         return candidates
 
     def _tally(self, models: Mapping[FitKey, np.ndarray]) -> dict[FitKey, np.ndarray]:
-        """Each model's weight, cost and coordinate sums per centre, over all points of its group."""
+        """Each model's weight, cost and coordinate sums per centre, over its group's points."""
         partials = self._blocks.mapInArrow(
             partial(tasks.tally_blocks, _by_group(models)), self._tally_schema
         )
         totals = [np.zeros((len(centres), self._dimensions + 2)) for centres in models.values()]
-        for model, place, values in partials.groupBy("model", "place").agg(self._summed).collect():
-            totals[model][place] = values
+        if self._partitions * sum(map(len, totals)) > MAX_FETCHED_SUMS:
+            partials = partials.groupBy("model", "place").agg(*self._sums)
+        for model, place, *values in partials.collect():
+            totals[model][place] += values
         return dict(zip(models, totals))
 
 
@@ -159,7 +165,8 @@ def cached_points(
     the layout of the input has any effect.
     """
     cores = scaled.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
+    busy_cores = min(cores, row_count // MIN_TASK_ROWS)
+    partitions = max(1, busy_cores, math.ceil(row_count / MAX_TASK_ROWS))
     keys = {
         "group_key": (F.col(group) if group else F.lit(None)).cast("string"),
         "fingerprint": F.xxhash64(*(F.col(feature).cast("double") for feature in features)),
@@ -173,4 +180,4 @@ def cached_points(
         .mapInArrow(tasks.pack_blocks, tasks.BLOCK_SCHEMA)
     )
     with cached(blocks):
-        yield Points(blocks, len(features))
+        yield Points(blocks, partitions, len(features))

@@ -134,7 +134,7 @@ def _unpack(batches: Batches, models: Models) -> Iterator[tuple]:
 
 
 def _exponential_draws(fingerprints: np.ndarray, seed: int) -> np.ndarray:
-    """A random number per point that depends on the point and seed alone (multiply-shift hashing)."""
+    """A random number per point, from the point and the seed alone (multiply-shift hashing)."""
     factor, shift = np.random.default_rng(seed % 2**64).integers(2**64, size=2, dtype=np.uint64)
     bits = (fingerprints * (factor | np.uint64(1)) + shift) >> np.uint64(12)
     return -np.log((bits + 0.5) / 2**52)
@@ -154,7 +154,7 @@ def draw_candidates(models: Models, seeds: Sequence[int], count: int, batches: B
             {
                 "model": np.full(len(best), model, np.int64),
                 "ticket": tickets[best],
-                "point": pa.array([point.tobytes() for point in points[open_to[best]]], pa.binary()),
+                "point": pa.array(map(np.ndarray.tobytes, points[open_to[best]]), pa.binary()),
             }
         )
 

@@ -13,7 +13,6 @@ from tillsight.functions.kpis import behaviour_kpis, is_identified, store_standi
 from tillsight.functions.money import total
 from tillsight.functions.periods import VISIT_PERIODS, period_boundaries, periods_within
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import union_all
 from tillsight.operators.rollup import (
     COUNTS,
     GROUP,
@@ -22,6 +21,7 @@ from tillsight.operators.rollup import (
     period_cents,
     visit_span,
 )
+from tillsight.relational import union_all
 from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 
 SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]

@@ -100,7 +100,7 @@ class NetSales:
     def completed_by(
         self, lines: DataFrame, headers: DataFrame, old_lines: DataFrame, old_headers: DataFrame
     ) -> list[NetSales]:
-        """What new rows add: the new lines under all headers, and old lines under the new headers."""
+        """What new rows add: new lines under all headers, and old lines under new headers."""
         return [
             self.using(detail=lines, header=headers.unionByName(old_headers)).on_days_of(lines),
             self.using(detail=old_lines, header=headers).on_days_of(headers),
@@ -112,7 +112,8 @@ class NetSales:
         lines, headers = load.rows(detail), load.rows(header)
         if load.start is None:
             return [self.using(detail=lines, header=headers)]
-        return self.completed_by(lines, headers, load.earlier_rows(detail), load.earlier_rows(header))
+        old_lines, old_headers = load.earlier_rows(detail), load.earlier_rows(header)
+        return self.completed_by(lines, headers, old_lines, old_headers)
 
     @cached_property
     def days(self) -> DataFrame:
@@ -120,15 +121,22 @@ class NetSales:
         return self.tables.calendar.where(in_date_range(self.settings))
 
     @cached_property
-    def goods(self) -> DataFrame:
-        """Net lines of goods with their hierarchy, not yet matched to a header."""
+    def scanned_goods(self) -> DataFrame:
+        """Net lines of goods with ``ttl_cents`` and price ``bucket``, as they were scanned."""
         ignore_case = self.settings.ignore_case
         wanted = is_net("is_net_sales_r", ignore_case) & ~is_excluded_item(self.settings)
         return (
             self.tables.detail.where(self.on_days & wanted)
             .withColumns(self._cleaned("discount_type", "price_type"))
-            .withColumns({"ttl_cents": to_cents("ttl_dollars"), "bucket": price_bucket(ignore_case)})
-            .join(self.tables.item, "item_detail_id")
+            .withColumn("ttl_cents", to_cents("ttl_dollars"))
+            .withColumn("bucket", price_bucket(ignore_case))
+        )
+
+    @cached_property
+    def goods(self) -> DataFrame:
+        """Those lines with their hierarchy, not yet matched to a header."""
+        return (
+            self.scanned_goods.join(self.tables.item, "item_detail_id")
             .join(self.tables.subdepartment, "subdepartment_id")
             .join(self.tables.department, "department_id")
         )

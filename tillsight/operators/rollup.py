@@ -24,7 +24,7 @@ from tillsight.functions.kpis import (
 from tillsight.functions.money import to_dollars
 from tillsight.functions.periods import PERIOD_MONTHS, VISIT_PERIODS, periods_at
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import union_all
+from tillsight.relational import union_all
 
 GROUP = ["clt_id", "disc_level", "store_name"]
 
@@ -111,7 +111,7 @@ def in_dollars(rollup_rows: DataFrame) -> DataFrame:
 
 
 def increments(parts: Sequence[NetSales]) -> tuple[DataFrame, DataFrame]:
-    """What new sales bring to a running rollup: amounts per group, and visits and items to count."""
+    """What new sales bring to a running rollup: amounts per group, visits and items to count."""
     periods = periods_at(parts[0].settings.run_time)
     receipts = union_all(part.receipts() for part in parts)
     counter = {name: F.lit(place) for place, name in enumerate(COUNTS)}

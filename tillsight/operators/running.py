@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.relational import join_null_safe, measured, union_all
 from tillsight.operators.rollup import COUNTS, GROUP, add_up
+from tillsight.relational import join_null_safe, measured, union_all
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.outputs import Outputs
 
@@ -65,7 +65,7 @@ class RunningTotals:
         stream the journal past the candidates when they are few.
         """
         journal = self._journal.read() if within is None else self._journal.read().where(within)
-        seen = join_null_safe(journal.select(*candidates.columns), candidates, candidates.columns, "left_semi")
+        seen = join_null_safe(journal, candidates, candidates.columns, "left_semi")
         return join_null_safe(candidates, seen, candidates.columns, "left_anti")
 
 

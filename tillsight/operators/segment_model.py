@@ -76,7 +76,7 @@ class SegmentModel:
         return self.assign(self.scaler.standardize(rows), id_type)
 
     def assign(self, scaled: DataFrame, id_type: str = "bigint") -> DataFrame:
-        """Give standardised rows their nearest centre, the lowest id of ties; null if a feature is."""
+        """Give complete standardised rows their nearest centre; ties go to the lowest id."""
         centres = dict(sorted(finite_centres(self.centres).items()))
         ids = F.lit(list(centres)).cast(f"array<{id_type}>")
         nearest = {

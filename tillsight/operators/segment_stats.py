@@ -38,9 +38,10 @@ def separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, free of units: the range of the cluster means and the variance between them."""
     means = {feature: F.avg(f"z_{feature}") for feature in features}
     clusters = labelled.groupBy("cluster_id").agg(F.count("*").alias("size"), *named(means))
+    size = F.col("size")
     overall = clusters.agg(
         *named({f"range_{f}": F.max(f) - F.min(f) for f in features}),
-        *named({f"share_{f}": F.sum(F.pow(f, 2) * F.col("size")) / F.sum("size") for f in features}),
+        *named({f"share_{f}": F.sum(F.pow(f, 2) * size) / F.sum(size) for f in features}),
     )
     listed = as_rows(
         {"feature": F.lit(f), "range_in_std": f"range_{f}", "explained_share": f"share_{f}"}

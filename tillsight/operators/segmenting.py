@@ -74,7 +74,7 @@ def sweep(
 
 
 def elbow_of(curve: Mapping[int, float]) -> int:
-    """The inner k whose cost lies farthest below the line between the curve's ends; the smaller wins."""
+    """The smallest inner k whose cost lies farthest below the line between the curve's ends."""
     if len(curve) < 3:
         raise ValueError("an elbow needs a curve of at least three points")
     first, *inner, last = sorted(curve)

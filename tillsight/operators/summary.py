@@ -26,7 +26,7 @@ SUMMARY_KEY = ["clt_id", "anonymous_store"]
 
 
 def with_summary_key(groups: DataFrame) -> DataFrame:
-    """Add ``anonymous_store``, null for customers. A null card id belongs to nobody and drops out."""
+    """Add ``anonymous_store``, null for customers. Rows with a null card id drop out."""
     store = F.when(is_anonymous(), F.col("store_name"))
     return groups.where(F.isnotnull("clt_id")).withColumn("anonymous_store", store)
 
@@ -41,12 +41,14 @@ def summarize(rollup_rows: DataFrame, run_time: datetime) -> DataFrame:
     totals = (
         with_summary_key(rollup_rows)
         .groupBy(*SUMMARY_KEY)
-        .agg(F.min(store_standing()).alias("main"), *visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS))
+        .agg(
+            F.min(store_standing()).alias("main"), *visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS)
+        )
     )
     return totals.withColumns(
         {
             **{f"{amount}_spend": spend(amount) for amount in AMOUNTS},
-            **{f"{bucket}_spend_pct": percent(f"{bucket}_cents", "ttl_cents") for bucket in BUCKETS},
+            **{f"{name}_spend_pct": percent(f"{name}_cents", "ttl_cents") for name in BUCKETS},
             **behaviour_kpis(F.lit(run_time.date())),
         }
     )
@@ -63,7 +65,7 @@ def customer_kpis(net: NetSales) -> DataFrame:
 
 
 def receipt_kpis(net: NetSales) -> DataFrame:
-    """All that ``summarize`` gives but basket diversity, which spares the shuffles of single lines."""
+    """All that ``summarize`` gives but basket diversity, so that no single line is shuffled."""
     summary = summarize(rollup(net, with_items=False), net.settings.run_time)
     return summary.drop("basket_diversity", "distinct_items")
 

@@ -8,7 +8,9 @@ the two.
 """
 
 from tillsight.plans.audits import (
+    repeat_inflation_audit,
     sales_line_exclusion_audit,
+    shared_card_audit,
     source_key_audit,
     spend_reconciliation,
 )
@@ -22,6 +24,7 @@ from tillsight.plans.customers import (
     customer_visit_gaps,
     first_visit_cohort_retention,
     main_store_switches,
+    overdue_customers,
     top_customers_per_store,
 )
 from tillsight.plans.export import (
@@ -58,6 +61,7 @@ from tillsight.plans.kpis import (
 )
 from tillsight.plans.sales_scoring import (
     score_sales_customers,
+    segment_backtest,
     segment_history_merge,
     segment_migration,
     segment_top_items,
@@ -140,10 +144,13 @@ __all__ = [
     "month_end_kpi_backfill",
     "net_sales_incremental_load",
     "net_sales_lines",
+    "overdue_customers",
     "per_store_segments",
+    "repeat_inflation_audit",
     "sales_line_exclusion_audit",
     "sales_to_segments",
     "score_sales_customers",
+    "segment_backtest",
     "segment_customers",
     "segment_exemplars",
     "segment_history_merge",
@@ -155,6 +162,7 @@ __all__ = [
     "segment_stability",
     "segment_store_mix",
     "segment_top_items",
+    "shared_card_audit",
     "source_key_audit",
     "spend_reconciliation",
     "standardized_features",

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import as_rows, first_match, named
 from tillsight.functions.kpis import BUCKETS, is_anonymous, is_identified, is_net
-from tillsight.functions.money import to_cents, to_dollars, total
+from tillsight.functions.money import percent, to_cents, to_dollars, total
 from tillsight.operators.net_sales import NetSales, in_date_range, is_excluded_item
-from tillsight.operators.relational import union_all
+from tillsight.relational import union_all
 from tillsight.settings import KpiSettings
+from tillsight.sources.folders import materialize
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import RECEIPT_KEY
 from tillsight.sources.tables import SalesTables, SourcesOrFolder
@@ -27,17 +28,19 @@ def _with_reason(tables: SalesTables, kpi: KpiSettings) -> DataFrame:
     receipts = (
         tables.header.join(tables.store.withColumn("known_store", found), "store_id", "left")
         .join(tables.calendar, "trx_date_id", "left")
-        .withColumns({"net": is_net("is_net_sales_h", kpi.ignore_case), "in_range": in_date_range(kpi)})
+        .withColumn("net", is_net("is_net_sales_h", kpi.ignore_case))
+        .withColumn("in_range", in_date_range(kpi))
         .groupBy(*RECEIPT_KEY, "in_range")
         .agg(
             F.bool_or("net").alias("header_net"),
             F.bool_or(F.col("net") & F.isnotnull("known_store")).alias("store_known"),
         )
     )
-    linked_subdepartments = tables.subdepartment.join(tables.department, "department_id", "left_semi")
-    linked_items = tables.item.join(linked_subdepartments, "subdepartment_id", "left_semi")
+    linked_groups = tables.subdepartment.join(tables.department, "department_id", "left_semi")
+    linked_items = tables.item.join(linked_groups, "subdepartment_id", "left_semi")
     items = (
-        union_all([tables.item.withColumn("linked", ~found), linked_items.withColumn("linked", found)])
+        tables.item.withColumn("linked", ~found)
+        .unionByName(linked_items.withColumn("linked", found))
         .groupBy("item_detail_id")
         .agg(F.bool_or("linked").alias("linked"))
     )
@@ -128,7 +131,7 @@ def _receipt_findings(tables: SalesTables) -> list[DataFrame]:
 
 
 def source_key_audit(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """Check the sales and master tables for repeated keys, which inflate spend, and dangling ones."""
+    """Check the source tables for repeated keys, which inflate spend, and for dangling ones."""
     tables = SalesTables.read(spark, sources)
     item, subdepartment, department = tables.item, tables.subdepartment, tables.department
     return union_all(
@@ -141,7 +144,9 @@ def source_key_audit(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame
             _dangling("detail_without_item", tables.detail, item, "item_detail_id"),
             _dangling("header_without_store", tables.header, tables.store, "store_id"),
             _dangling("item_without_subdepartment", item, subdepartment, "subdepartment_id"),
-            _dangling("subdepartment_without_department", subdepartment, department, "department_id"),
+            _dangling(
+                "subdepartment_without_department", subdepartment, department, "department_id"
+            ),
         ]
     )
 
@@ -149,7 +154,7 @@ def source_key_audit(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame
 def spend_reconciliation(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
-    """Tie each store's net sales to the KPI summary: spend lost to null ids, and in no price bucket."""
+    """Tie each store's net sales to the summary, showing spend lost to null ids or in no bucket."""
     net = total("ttl_cents")
     bucketed = sum(total(f"{bucket}_cents") for bucket in BUCKETS)
     splits = {
@@ -162,3 +167,69 @@ def spend_reconciliation(
     }
     stores = NetSales.read(spark, sources, kpi).receipts().groupBy("store_name")
     return stores.agg(*named({name: to_dollars(cents) for name, cents in splits.items()}))
+
+
+def repeat_inflation_audit(
+    spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
+) -> DataFrame:
+    """Show month by month how much repeated headers and hierarchy rows overstate net sales.
+
+    ``counted_spend`` is what the KPI job adds up. It is ``scanned_spend``, in which each of its
+    lines counts once, plus the excess from the hierarchy, plus that from the headers on top.
+    """
+    net = NetSales.read(spark, sources, kpi)
+    tables = net.tables
+    groups = tables.subdepartment.join(tables.department, "department_id")
+    hierarchy = tables.item.join(groups, "subdepartment_id")
+    items = materialize(_rows_per_key(hierarchy, ["item_detail_id"], "paths"))
+    cents = F.col("ttl_cents")
+    receipts = (
+        net.scanned_goods.join(items, "item_detail_id")
+        .groupBy(*RECEIPT_KEY)
+        .agg(F.sum(cents).alias("once"), F.sum(cents * F.col("paths")).alias("per_path"))
+    )
+    headers = net.headers.join(tables.store, "store_id", "left_semi")
+    counted = total(F.col("per_path") * F.col("headers"))
+    figures = {
+        "scanned_spend": total("once"),
+        "hierarchy_excess": total("per_path") - total("once"),
+        "header_excess": counted - total("per_path"),
+        "counted_spend": counted,
+    }
+    return (
+        receipts.join(_rows_per_key(headers, RECEIPT_KEY, "headers"), RECEIPT_KEY)
+        .join(net.days, "trx_date_id")
+        .groupBy(F.trunc("calendar_date", "month").alias("sales_month"))
+        .agg(
+            *named({name: to_dollars(amount) for name, amount in figures.items()}),
+            percent(counted - total("once"), total("once")).alias("inflation_pct"),
+        )
+    )
+
+
+def shared_card_audit(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    kpi: KpiSettings = KpiSettings(),
+    max_daily_visits: int = 2,
+) -> DataFrame:
+    """Find cards used more often in a day than one household would, such as a till's spare card.
+
+    They pass for one enormous customer and can take a segment for themselves.
+    """
+    visits = F.col("visits")
+    return (
+        NetSales.read(spark, sources, kpi)
+        .receipts()
+        .where(is_identified())
+        .groupBy("clt_id", "calendar_date")
+        .agg(F.count_distinct("trx_key").alias("visits"), total("ttl_cents").alias("cents"))
+        .groupBy("clt_id")
+        .agg(
+            F.count("*").alias("shopping_days"),
+            F.count_if(visits > max_daily_visits).alias("crowded_days"),
+            F.max(visits).alias("most_daily_visits"),
+            to_dollars(F.sum("cents")).alias("ttl_spend"),
+        )
+        .where(F.col("crowded_days") > 0)
+    )

@@ -1,6 +1,6 @@
 """The audits in DuckDB SQL, for the default settings."""
 
-from tillsight.plans.kpis_sql import NET_SALES_LINES, money
+from tillsight.plans.kpis_sql import NET_SALES_LINES, money, percent
 
 _HEADER = "FROM sales_header h WHERE h.trx_key = d.trx_key AND h.trx_date_id = d.trx_date_id"
 _NET_HEADER = f"{_HEADER} AND rtrim(is_net_sales_h, ' ') = 'Yes'"
@@ -56,8 +56,12 @@ SOURCE_KEY_AUDIT = "UNION ALL".join(
         _unmatched("detail_without_date", "sales_detail", _DAYS, "trx_date_id"),
         _unmatched("detail_without_item", "sales_detail", "item_detail", "item_detail_id"),
         _unmatched("header_without_store", "sales_header", "store_master", "store_id"),
-        _unmatched("item_without_subdepartment", "item_detail", "subdepartment", "subdepartment_id"),
-        _unmatched("subdepartment_without_department", "subdepartment", "department", "department_id"),
+        _unmatched(
+            "item_without_subdepartment", "item_detail", "subdepartment", "subdepartment_id"
+        ),
+        _unmatched(
+            "subdepartment_without_department", "subdepartment", "department", "department_id"
+        ),
     ]
 )
 
@@ -69,8 +73,47 @@ SELECT store_name, {money()} AS net_spend,
        {money(where="NOT untyped")} AS bucketed_spend,
        {money(where="untyped")} AS unbucketed_spend
 FROM (
-    SELECT *, discount_type IS NULL OR (discount_type = 'No Discount' AND price_type IS NULL) AS untyped
+    SELECT *,
+           discount_type IS NULL OR discount_type = 'No Discount' AND price_type IS NULL AS untyped
     FROM ({NET_SALES_LINES})
 )
 GROUP BY store_name
 """
+
+REPEAT_INFLATION_AUDIT = f"""
+WITH lines AS MATERIALIZED (
+    SELECT *, date_trunc('month', calendar_date)::DATE AS sales_month FROM ({NET_SALES_LINES})
+),
+scans AS (
+    SELECT sales_month, ttl_dollars, (
+        SELECT count(*) FROM item_detail i
+        JOIN subdepartment USING (subdepartment_id) JOIN department USING (department_id)
+        WHERE i.item_detail_id = d.item_detail_id
+    ) AS paths
+    FROM sales_detail d
+    JOIN fiscal_calendar ON fiscal_calendar_id = trx_date_id
+    JOIN (SELECT DISTINCT trx_key, calendar_date, item_detail_id, sales_month FROM lines)
+    USING (trx_key, calendar_date, item_detail_id)
+    WHERE rtrim(is_net_sales_r, ' ') = 'Yes'
+)
+SELECT sales_month, {money()} AS scanned_spend,
+       {money("ttl_dollars * (paths - 1)")} AS hierarchy_excess,
+       (counted_spend - scanned_spend - hierarchy_excess)::DECIMAL(28, 2) AS header_excess,
+       counted_spend, {percent("counted_spend - scanned_spend", "scanned_spend")} AS inflation_pct
+FROM scans
+JOIN (SELECT sales_month, {money()} AS counted_spend FROM lines GROUP BY 1) USING (sales_month)
+GROUP BY sales_month, counted_spend
+"""
+
+SHARED_CARD_AUDIT = f"""
+SELECT clt_id, count(*) AS shopping_days, count(*) FILTER (visits > 2) AS crowded_days,
+       max(visits) AS most_daily_visits, {money("spend")} AS ttl_spend
+FROM (
+    SELECT clt_id, count(DISTINCT trx_key) AS visits, sum(ttl_dollars) AS spend
+    FROM ({NET_SALES_LINES})
+    WHERE clt_id <> ''
+    GROUP BY clt_id, calendar_date
+)
+GROUP BY clt_id
+HAVING crowded_days > 0
+"""

@@ -11,9 +11,9 @@ from tillsight.functions.money import growth, percent, to_dollars, total, whole_
 from tillsight.functions.periods import month_number, periods_at
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
-from tillsight.operators.relational import top_per_group
 from tillsight.operators.rollup import GROUP, cent_sums
 from tillsight.operators.summary import receipt_kpis
+from tillsight.relational import top_per_group
 from tillsight.settings import KpiSettings
 from tillsight.sources.folders import materialize
 from tillsight.sources.tables import SourcesOrFolder
@@ -70,7 +70,10 @@ def customer_true_distincts(
         .select(*GROUP, "item_detail_id")
         .distinct()
         .groupBy("clt_id")
-        .agg(F.count("*").alias("summed_items"), F.count_distinct("item_detail_id").alias("true_items"))
+        .agg(
+            F.count("*").alias("summed_items"),
+            F.count_distinct("item_detail_id").alias("true_items"),
+        )
     )
     return visits.join(items, "clt_id").select(
         "clt_id",
@@ -178,6 +181,30 @@ def customer_visit_gaps(
     )
 
 
+def overdue_customers(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    kpi: KpiSettings = KpiSettings(),
+    min_visits: int = 4,
+    min_missed_visits: int = 3,
+) -> DataFrame:
+    """List regulars who have stayed away for several of their usual gaps, for winning them back.
+
+    ``missed_spend`` is what the missed visits would have brought at their usual spend. The usual
+    gap counts as a day at least.
+    """
+    usual_gap = F.greatest("avg_days_between_visits", F.lit(1))
+    missed = F.col("missed_visits")
+    facts = ["main_store", "ttl_visit", "days_since_last_visit", "avg_days_between_visits"]
+    return (
+        _spenders(spark, sources, kpi)
+        .withColumn("missed_visits", whole_quotient("days_since_last_visit", usual_gap))
+        .withColumn("missed_spend", missed * F.col("avg_spend_per_visit"))
+        .where((F.col("ttl_visit") >= min_visits) & (missed >= min_missed_visits))
+        .select("clt_id", *facts, "missed_visits", "missed_spend")
+    )
+
+
 def customer_trailing_growth(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
@@ -235,8 +262,10 @@ def main_store_switches(
     periods = periods_at(kpi.run_time)
     halves = {"prior": ~F.col("recent"), "last": F.col("recent")}
     standing = store_standing()
-    stores = {f"{half}_store": F.min(F.when(inside, standing))["store_name"] for half, inside in halves.items()}
-    spends = {f"{half}6_months_spend": total("ttl_cents", inside) for half, inside in halves.items()}
+    stores, spends = {}, {}
+    for half, inside in halves.items():
+        stores[f"{half}_store"] = F.min(F.when(inside, standing))["store_name"]
+        spends[f"{half}6_months_spend"] = total("ttl_cents", inside)
     return (
         _receipts(spark, sources, kpi)
         .where(periods["prior6"] | periods["last6"])

@@ -38,7 +38,8 @@ GROUP BY clt_id
 
 TOP_CUSTOMERS_PER_STORE = f"""
 SELECT main_store,
-       row_number() OVER (PARTITION BY main_store ORDER BY ttl_spend DESC, clt_id)::INT AS store_rank,
+       row_number() OVER (PARTITION BY main_store ORDER BY ttl_spend DESC, clt_id)::INT
+           AS store_rank,
        clt_id, clt_type, ttl_spend, ttl_visit, days_since_last_visit
 FROM {_SPENDERS}
 QUALIFY store_rank <= 10
@@ -70,12 +71,21 @@ SELECT clt_id, count(*) AS shopping_days, min(gap)::INT AS min_gap, max(gap)::IN
        avg(gap) AS mean_gap, median(gap) AS median_gap, stddev_pop(gap) AS std_gap
 FROM (
     SELECT clt_id,
-           calendar_date - lag(calendar_date) OVER (PARTITION BY clt_id ORDER BY calendar_date) AS gap
+           calendar_date - lag(calendar_date) OVER (PARTITION BY clt_id ORDER BY calendar_date)
+               AS gap
     FROM (SELECT DISTINCT clt_id, calendar_date FROM {_LINES})
 )
 GROUP BY clt_id
 """
 
+OVERDUE_CUSTOMERS = f"""
+SELECT clt_id, main_store, ttl_visit, days_since_last_visit, avg_days_between_visits,
+       days_since_last_visit // greatest(avg_days_between_visits, 1) AS missed_visits,
+       missed_visits * avg_spend_per_visit AS missed_spend
+FROM {_SPENDERS}
+WHERE ttl_visit >= 4 AND missed_visits >= 3
+"""
+
 CUSTOMER_TRAILING_GROWTH = f"""
 WITH daily AS MATERIALIZED (
     SELECT clt_id, calendar_date, {money()} AS spend FROM {_LINES} GROUP BY clt_id, calendar_date
@@ -89,14 +99,16 @@ FROM (
     SELECT a.clt_id, a.calendar_date, a.spend AS day_spend, b.spend,
            b.calendar_date > a.calendar_date - INTERVAL 3 MONTH AS recent
     FROM daily a JOIN daily b ON a.clt_id = b.clt_id
-    WHERE b.calendar_date <= a.calendar_date AND b.calendar_date > a.calendar_date - INTERVAL 6 MONTH
+    WHERE b.calendar_date <= a.calendar_date
+      AND b.calendar_date > a.calendar_date - INTERVAL 6 MONTH
 )
 GROUP BY clt_id, calendar_date, day_spend
 """
 
 FIRST_VISIT_COHORT_RETENTION = f"""
 WITH cohorts AS (
-    SELECT *, date_trunc('month', min(calendar_date) OVER (PARTITION BY clt_id))::DATE AS cohort_month
+    SELECT *,
+           date_trunc('month', min(calendar_date) OVER (PARTITION BY clt_id))::DATE AS cohort_month
     FROM {_LINES}
 ),
 sizes AS (SELECT cohort_month, count(DISTINCT clt_id) AS cohort_size FROM cohorts GROUP BY 1)

@@ -96,7 +96,8 @@ def kpi_export_rule_violations(spark: SparkSession, sources: SourcesOrFolder) ->
     """List exported records that contradict the KPI definitions or share their customer id."""
     names = F.array(*(F.when(broken, rule) for rule, broken in _broken_rules().items()))
     records = parse_records(export_lines(spark, sources), _RULE_FIELDS)
-    checked = materialize(records.select("line_id", "clt_id", F.array_compact(names).alias("rules")))
+    rules = F.array_compact(names).alias("rules")
+    checked = materialize(records.select("line_id", "clt_id", rules))
     contradictions = checked.select("line_id", F.explode("rules").alias("rule_name"), "clt_id")
 
     # Stored, the ids have a known size, and Spark can split the join of an id with many records.

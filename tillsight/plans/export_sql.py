@@ -56,7 +56,8 @@ KPI_EXPORT_RULE_VIOLATIONS = f"""
 SELECT line_id, rule.name AS rule_name, clt_id
 FROM (
     SELECT line_id, clt_id, unnest([
-        {{name: 'half_year_sum', gap: last6_months_spend - (last3_months_spend + prior3_months_spend)}},
+        {{name: 'half_year_sum',
+          gap: last6_months_spend - (last3_months_spend + prior3_months_spend)}},
         {{name: 'tenure', gap: customer_tenure_days - (last_visit - first_visit)}},
         {{name: 'spend_per_visit',
           gap: if(ttl_visit > 0, avg_spend_per_visit - ttl_spend / nullif(ttl_visit, 0), NULL)}},

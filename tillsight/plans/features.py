@@ -57,7 +57,9 @@ def feature_scaler_params(
     return Outputs(spark, output_dir).store(SCALER_TABLE, scaler.to_table(spark))
 
 
-def _standardized(spark: SparkSession, sources: SourcesOrFolder, features: Sequence[str]) -> DataFrame:
+def _standardized(
+    spark: SparkSession, sources: SourcesOrFolder, features: Sequence[str]
+) -> DataFrame:
     rows = materialize(exported_customers(spark, sources, features))
     return Scaler.fit(rows, features).standardize(rows)
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.headers import header_versions, latest_headers
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NET_LINE_SCHEMA, NetSales
-from tillsight.operators.relational import join_null_safe, union_all
 from tillsight.operators.rollup import increments
 from tillsight.operators.running import running_rollup
 from tillsight.operators.summary import SUMMARY_KEY, summarize, with_summary_key
+from tillsight.relational import join_null_safe, union_all
 from tillsight.settings import KpiSettings
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.loads import Load, loads_cut_at, unfinished
@@ -58,7 +58,7 @@ def net_sales_incremental_load(
     A line joins the table with the later of its own load and its header's, which is its
     ``load_no``. Stored rows are never rewritten.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("net_sales_lines", kpi)
+    outputs = Outputs(spark, output_dir).pinned_to("net_sales_lines", kpi.selection)
     table = AppendTable(outputs, "net_sales_lines", f"{NET_LINE_SCHEMA}, load_no int")
     net = NetSales.read(spark, sources, kpi)
     for load in unfinished(loads, table.labels):
@@ -86,7 +86,8 @@ def customer_kpi_incremental_merge(
     net = NetSales.read(spark, sources, kpi)
     for load in unfinished(loads, summary.labels):
         touched = with_summary_key(groups.add(load.label, *increments(net.added_by(load))))
-        stale = join_null_safe(with_summary_key(groups.totals.read()), touched, SUMMARY_KEY, "left_semi")
+        current = with_summary_key(groups.totals.read())
+        stale = join_null_safe(current, touched, SUMMARY_KEY, "left_semi")
         rows = summarize(stale, kpi.run_time).select(*SUMMARY_FIELDS, "anonymous_store")
         summary.upsert(load.label, _with_load_numbers(rows, summary, load))
 
@@ -104,5 +105,6 @@ def _with_load_numbers(rows: DataFrame, summary: KeyedTable, load: Load) -> Data
     first = last = F.lit(load.number)
     if summary.labels:
         stored = summary.read().select(*SUMMARY_KEY, "first_load")
-        rows, first = join_null_safe(rows, stored, SUMMARY_KEY, "left"), F.coalesce("first_load", last)
+        rows = join_null_safe(rows, stored, SUMMARY_KEY, "left")
+        first = F.coalesce("first_load", last)
     return rows.withColumns({"first_load": first, "last_load": last})

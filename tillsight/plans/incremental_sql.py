@@ -23,7 +23,8 @@ FROM ({NET_LINES_WITH_LOAD_TIMES})
 """
 
 CUSTOMER_KPI_INCREMENTAL_MERGE = f"""
-SELECT s.*, CASE WHEN all_new THEN 'inserted' WHEN any_new THEN 'updated' ELSE 'kept' END AS merge_action
+SELECT s.*,
+       CASE WHEN all_new THEN 'inserted' WHEN any_new THEN 'updated' ELSE 'kept' END AS merge_action
 FROM ({CUSTOMER_KPI_SUMMARY}) s
 JOIN (
     SELECT clt_id, if(clt_id = '', store_name, '') AS store,

@@ -16,7 +16,9 @@ from tillsight.sources.kpi_export import export_lines, parse_records
 from tillsight.sources.tables import SourcesOrFolder, read_table
 
 
-def usable_records(lines: DataFrame, features: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+def usable_records(
+    lines: DataFrame, features: Sequence[str], also: Sequence[str] = ()
+) -> DataFrame:
     """``line_id``, ``clt_id``, the features and ``also`` of the lines that can be segmented."""
     return usable(parse_records(lines, ["clt_id", *features, *also]), features)
 
@@ -36,13 +38,17 @@ def sales_customers(
     return customers.where(is_complete(features)).select("clt_id", *features)
 
 
-def hand_set_model(sources: SourcesOrFolder, rows: DataFrame, features: Sequence[str]) -> SegmentModel:
+def hand_set_model(
+    sources: SourcesOrFolder, rows: DataFrame, features: Sequence[str]
+) -> SegmentModel:
     """The centres of the start_centres table, on the scale of ``rows``."""
     centres = read_centres(read_table(rows.sparkSession, sources, "start_centres"), features)
     return SegmentModel(Scaler.fit(rows, features), centres)
 
 
-def given_model(spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings) -> SegmentModel:
+def given_model(
+    spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings
+) -> SegmentModel:
     """The model stored in the settings' ``model_dir``, or else the hand-set one for the export."""
     if segments.model_dir:
         return SegmentModel.load(spark, segments.model_dir)
@@ -51,9 +57,12 @@ def given_model(spark: SparkSession, sources: SourcesOrFolder, segments: Segment
 
 
 def labelled_export(
-    spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings, also: Sequence[str] = ()
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    segments: SegmentSettings,
+    also: Sequence[str] = (),
 ) -> tuple[DataFrame, SegmentModel]:
-    """The export's usable records, parsed once and labelled by the ``given_model``, and that model."""
+    """The export's usable records, parsed once and labelled, and the ``given_model`` used."""
     stored = SegmentModel.load(spark, segments.model_dir) if segments.model_dir else None
     features = stored.features if stored else segments.features
     rows = materialize(exported_customers(spark, sources, features, also))

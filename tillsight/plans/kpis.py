@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SUMMARY_TABLE = "customer_kpi_summary"
 def net_sales_lines(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
-    """The sales lines that count: net lines of goods in the date range, with header and hierarchy."""
+    """The sales lines that count: net lines of goods in the date range, with header and item."""
     return NetSales.read(spark, sources, kpi).lines().select(*NET_LINE_COLUMNS)
 
 
@@ -38,7 +39,7 @@ def customer_store_rollup(
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store visits, spend, periods, items and price buckets per card id, discount level and store."""
+    """Store visits, spend, periods, items and price buckets per card id, level and store."""
     groups = in_dollars(rollup(NetSales.read(spark, sources, kpi)))
     return Outputs(spark, output_dir).store("customer_store_rollup", groups)
 
@@ -49,7 +50,7 @@ def customer_main_store(
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store where each customer spends most, and the type that their discount level there implies."""
+    """Store where each customer spends most, and the type that their level there implies."""
     customers = main_stores(group_spend(NetSales.read(spark, sources, kpi)))
     wanted = customers.select("clt_id", "main_store", "disc_level", "clt_type")
     return Outputs(spark, output_dir).store("customer_main_store", wanted)
@@ -61,7 +62,7 @@ def customer_kpi_summary(
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store 32 KPIs per customer, and per store for anonymous shoppers; return them by falling spend.
+    """Store 32 KPIs per customer, and per store for anonymous shoppers; return them by spend.
 
     The table replaces whatever an earlier or stopped run left of it.
     """
@@ -74,7 +75,7 @@ def customer_kpi_summary(
 def customer_kpi_summary_ignoring_case(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
-    """The KPI summary as a case-insensitive database computes it; ids and stores come lower-cased."""
+    """The KPI summary as a case-insensitive database computes it, ids and stores lower-cased."""
     return kpi_summary(NetSales.read(spark, sources, replace(kpi, ignore_case=True)))
 
 
@@ -122,14 +123,20 @@ def month_end_kpi_backfill(
     output_dir: str | None = None,
     months: int = 12,
     redo: Sequence[date] = (),
+    months_per_pass: int = 12,
 ) -> DataFrame:
     """Store every customer's features as they stood at each of the latest month ends.
 
     The snapshot table has a partition per ``run_date``. Finished ones are kept unless they are
-    named in ``redo``; all the others come from one pass over the sales.
+    named in ``redo``. Each pass reads the sales once and finishes ``months_per_pass`` of the
+    others, so a smaller number costs more but loses less to a stop.
     """
-    table = SnapshotTable(Outputs(spark, output_dir), "month_end_kpis", SNAPSHOT_SCHEMA)
+    outputs = Outputs(spark, output_dir).pinned_to("month_end_kpis", kpi.rules)
+    table = SnapshotTable(outputs, "month_end_kpis", SNAPSHOT_SCHEMA)
     run_dates = month_ends_through(kpi.end_date, months)
-    if pending := [day for day in run_dates if day in redo or not table.has(day)]:
-        table.replace(pending, features_on(NetSales.read(spark, sources, kpi), pending))
+    if unknown := sorted(set(redo) - set(run_dates)):
+        raise ValueError(f"{unknown[0]} is not among the latest {months} month ends")
+    pending = [day for day in run_dates if day in redo or not table.has(day)]
+    for days in batched(pending, months_per_pass):
+        table.replace(days, features_on(NetSales.read(spark, sources, kpi), days))
     return table.read(run_dates)

@@ -117,7 +117,9 @@ GROUP BY run_date, clt_id, if(clt_id = '', store_name, NULL)
 
 
 _RUN_DATE = "SELECT DATE '2025-04-01' AS run_date"
-_MONTH_ENDS = "SELECT last_day(DATE '2024-04-01' + to_months(n::INT)) AS run_date FROM range(12) t(n)"
+_MONTH_ENDS = """
+SELECT last_day(DATE '2024-04-01' + to_months(n::INT)) AS run_date FROM range(12) months(n)
+"""
 
 NET_SALES_LINES = _net_lines()
 NET_LINES_WITH_LOAD_TIMES = _net_lines(extra=", d.loaded_at AS line_at, h.loaded_at AS header_at")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.kpis import is_identified
 from tillsight.functions.money import percent, to_dollars, total
 from tillsight.functions.periods import month_ends_through
 from tillsight.operators.history import SegmentHistory
 from tillsight.operators.month_ends import features_on
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.relational import top_per_group
 from tillsight.operators.segment_model import SegmentModel
 from tillsight.operators.summary import customer_kpis
 from tillsight.plans.inputs import given_model
+from tillsight.relational import top_per_group
 from tillsight.settings import KpiSettings, SegmentSettings
 from tillsight.sources.folders import materialize
 from tillsight.sources.outputs import Outputs
@@ -67,6 +71,42 @@ def segment_migration(
     )
 
 
+def segment_backtest(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    kpi: KpiSettings = KpiSettings(),
+    segments: SegmentSettings = SegmentSettings(),
+    months: int = 3,
+) -> DataFrame:
+    """Label customers as they stood some months ago, and show what each segment did afterwards.
+
+    Segments worth acting on differ in how many come back and in what they go on to spend. The
+    labels use no sale after the earlier month end. Customers who lacked a feature come under null.
+    """
+    earlier, *_, later = month_ends_through(kpi.end_date, months + 1)
+    net = NetSales.read(spark, sources, kpi)
+    afterwards = (
+        NetSales.of(net.tables, replace(kpi, start_date=earlier + timedelta(1), end_date=later))
+        .receipts()
+        .where(is_identified())
+        .groupBy("clt_id")
+        .agg(total("ttl_cents").alias("later_cents"))
+    )
+    customers, returned = F.count("*"), F.count("later_cents")
+    return (
+        given_model(spark, sources, segments)
+        .label(features_on(net, [earlier]))
+        .join(afterwards, "clt_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            customers.alias("customers"),
+            percent(returned, customers).alias("returned_pct"),
+            to_dollars(total("later_cents")).alias("later_spend"),
+            (total("later_cents") / 100 / customers).alias("later_spend_per_customer"),
+        )
+    )
+
+
 def segment_history_merge(
     spark: SparkSession,
     sources: SourcesOrFolder,
@@ -79,7 +119,7 @@ def segment_history_merge(
 
     Months that the history already holds are skipped, so a monthly run computes one month.
     """
-    history = SegmentHistory(Outputs(spark, output_dir))
+    history = SegmentHistory(Outputs(spark, output_dir).pinned_to("segment_history", kpi.rules))
     if pending := history.pending(month_ends_through(kpi.end_date, months)):
         snapshots = features_on(NetSales.read(spark, sources, kpi), pending)
         history.merge(given_model(spark, sources, segments).label(snapshots), pending)
@@ -93,7 +133,7 @@ def segment_top_items(
     segments: SegmentSettings = SegmentSettings(),
     top: int = 20,
 ) -> DataFrame:
-    """Each segment's best-selling items. ``lift`` compares their share with that in all segments."""
+    """Each segment's best-selling items. ``lift`` is their share over that in all segments."""
     net = NetSales.read(spark, sources, kpi)
     labelled = given_model(spark, sources, segments).label(customer_kpis(net))
     labels = materialize(labelled.select("clt_id", "cluster_id")).where(F.isnotnull("cluster_id"))
@@ -107,7 +147,8 @@ def segment_top_items(
         cents.over(Window.partitionBy("item_detail_id")), items.select(cents).scalar()
     )
     shares = items.withColumn("overall_share", overall_share)
-    best = top_per_group(shares, ["cluster_id"], [F.desc("cents"), "item_detail_id"], top, "item_rank")
+    order = [F.desc("cents"), "item_detail_id"]
+    best = top_per_group(shares, ["cluster_id"], order, top, "item_rank")
     clusters = items.groupBy("cluster_id").agg(cents.alias("cluster_cents"))
     return best.join(clusters, "cluster_id").select(
         "cluster_id",

@@ -27,6 +27,15 @@ FROM (
 )
 """
 
+SEGMENT_BACKTEST = f"""
+SELECT cluster_id, count(DISTINCT clt_id) AS customers,
+       100 * count(DISTINCT clt_id) FILTER (trx_key IS NOT NULL) / customers AS returned_pct,
+       {money()} AS later_spend, later_spend::DOUBLE / customers AS later_spend_per_customer
+FROM (FROM ({_MONTHLY_LABELS}) WHERE run_date = DATE '2024-12-31')
+LEFT JOIN (FROM ({NET_SALES_LINES}) WHERE calendar_date > DATE '2024-12-31') USING (clt_id)
+GROUP BY cluster_id
+"""
+
 SEGMENT_HISTORY_MERGE = f"""
 WITH changes AS (
     SELECT clt_id, run_date, cluster_id,
@@ -48,7 +57,8 @@ SELECT cluster_id,
            AS item_rank,
        item_detail_id, item_spend, buyers,
        {percent("item_spend", "sum(item_spend) OVER (PARTITION BY cluster_id)")} / nullif(
-           {percent("sum(item_spend) OVER (PARTITION BY item_detail_id)", "sum(item_spend) OVER ()")},
+           100 * sum(item_spend) OVER (PARTITION BY item_detail_id)::DOUBLE
+               / nullif(sum(item_spend) OVER (), 0),
            0
        ) AS lift
 FROM (

@@ -9,9 +9,9 @@ from tillsight.functions.columns import named, sums
 from tillsight.functions.kpis import BUCKETS
 from tillsight.functions.money import percent, total
 from tillsight.operators import segment_stats as stats
-from tillsight.operators.relational import top_per_group
 from tillsight.plans.export import HALF_A_CENT
 from tillsight.plans.inputs import labelled_export
+from tillsight.relational import top_per_group
 from tillsight.settings import SegmentSettings
 from tillsight.sources.tables import SourcesOrFolder, small_table
 
@@ -27,7 +27,7 @@ def assign_to_centroids(
 def lloyd_step_profile(
     spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings = SegmentSettings()
 ) -> DataFrame:
-    """One k-means step from the given centres: each one's size, cost and new place in original units."""
+    """One k-means step from the given centres: each one's size, cost and new feature means."""
     labelled, model = labelled_export(spark, sources, segments, also=["ttl_spend"])
     profile = stats.profile(labelled, model.features, F.sum("squared_distance").alias("inertia"))
     centres = small_table(spark, zip(model.centres), "cluster_id bigint")
@@ -62,7 +62,7 @@ def segment_price_mix(
 ) -> DataFrame:
     """How much each segment and customer type relies on discounts, as shares of its total spend."""
     buckets = [f"{bucket}_spend" for bucket in BUCKETS]
-    labelled, _ = labelled_export(spark, sources, segments, also=["clt_type", "ttl_spend", *buckets])
+    labelled, _ = labelled_export(spark, sources, segments, ["clt_type", "ttl_spend", *buckets])
     spend = F.sum("ttl_spend")
     divisor = F.when(F.abs(spend) > HALF_A_CENT, spend)
     return labelled.groupBy("cluster_id", "clt_type").agg(
@@ -89,7 +89,7 @@ def segment_exemplars(
 def segment_silhouette(
     spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings = SegmentSettings()
 ) -> DataFrame:
-    """Measure how well each segment is separated from the others, exactly and over all customers."""
+    """Measure how well each segment is separated from the others, exactly, over all customers."""
     labelled, model = labelled_export(spark, sources, segments)
     return stats.silhouettes(labelled, model.features)
 
@@ -108,7 +108,7 @@ def segment_scatter_sample(
     segments: SegmentSettings = SegmentSettings(),
     per_segment: int = 500,
 ) -> DataFrame:
-    """Draw equally many customers from each segment for a plot, so that small segments stay visible.
+    """Draw equally many customers from each segment for a plot, so that small ones stay visible.
 
     ``weight`` is the number of customers that a point stands for. The draw orders rows by a seeded
     hash of their line id, so it is repeatable whatever the partitioning.

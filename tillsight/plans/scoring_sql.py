@@ -56,7 +56,8 @@ FROM (
 """
 
 _BUCKET_SHARES = ", ".join(
-    f"100 * coalesce(sum({bucket}_spend), 0) / if(abs(sum(ttl_spend)) > 0.005, sum(ttl_spend), NULL)"
+    f"100 * coalesce(sum({bucket}_spend), 0)"
+    " / if(abs(sum(ttl_spend)) > 0.005, sum(ttl_spend), NULL)"
     f" AS {bucket}_spend_pct"
     for bucket in BUCKETS
 )

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import segment_stats as stats
-from tillsight.operators.features import Scaler, clip, correlations, funnel, scaled_variances, usable
+from tillsight.operators.features import (
+    Scaler,
+    clip,
+    correlations,
+    funnel,
+    scaled_variances,
+    usable,
+)
 from tillsight.operators.group_segmenting import label_per_group
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.segment_model import SegmentModel
@@ -39,7 +46,8 @@ SEGMENTS_CSV = "customer_segments"
 
 
 def _curve(spark: SparkSession, fits: Mapping[int, Fitted], segments: SegmentSettings) -> DataFrame:
-    return small_table(spark, [(k, fits[k].inertia) for k in segments.elbow_ks], "k int, inertia double")
+    points = [(k, fits[k].inertia) for k in segments.elbow_ks]
+    return small_table(spark, points, "k int, inertia double")
 
 
 def _fit_export(
@@ -196,7 +204,8 @@ def auto_k_segments(
     model = fits[chosen].model
     tables = {"elbow_curve": _curve(spark, fits, segments), **model.tables(spark)}
     Outputs(spark, output_dir).write_all(tables)
-    return model.label(rows, "int").select("line_id", "clt_id", F.lit(chosen).alias("k"), "cluster_id")
+    labelled = model.label(rows, "int").withColumn("k", F.lit(chosen))
+    return labelled.select("line_id", "clt_id", "k", "cluster_id")
 
 
 def per_store_segments(

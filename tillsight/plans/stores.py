@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import named, sums
@@ -30,7 +30,7 @@ SKETCH_BITS = 14
 DAILY_REACH_TABLE = "department_daily_reach"
 
 
-def _cent_totals(amounts: list[str]) -> list:
+def _cent_totals(amounts: list[str]) -> list[Column]:
     return named({f"{amount}_cents": total(f"{amount}_cents") for amount in amounts})
 
 
@@ -117,6 +117,7 @@ def store_department_growth(
 ) -> DataFrame:
     """Period spend, visits and the three growth ratios per store and department."""
     shelf, periods = ["store_name", "department_id"], periods_at(kpi.run_time)
+    spends, ratios = exact_spends(PERIOD_AMOUNTS), growth_ratios()
     return (
         NetSales.read(spark, sources, kpi)
         .weighted_lines()
@@ -124,7 +125,8 @@ def store_department_growth(
         .agg(*period_cents(periods), *period_presence(periods))
         .groupBy(*shelf)
         .agg(*_cent_totals(PERIOD_AMOUNTS), *sums(PERIOD_VISITS))
-        .select(*shelf, *named(exact_spends(PERIOD_AMOUNTS)), *PERIOD_VISITS, *named(growth_ratios()))
+        .withColumns(spends | ratios)
+        .select(*shelf, *spends, *PERIOD_VISITS, *ratios)
     )
 
 
@@ -153,7 +155,7 @@ def approx_store_monthly_reach(
 
 
 def period_reach(daily_sketches: DataFrame, run_time: datetime) -> DataFrame:
-    """Each department's reach in the KPI periods of any run time, from the stored sketches alone."""
+    """Each department's reach in the KPI periods of any run time, from stored sketches alone."""
     names = F.array(*(F.when(inside, name) for name, inside in periods_at(run_time).items()))
     return (
         daily_sketches.withColumn("period_name", F.explode(F.array_compact(names)))

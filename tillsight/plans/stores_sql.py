@@ -62,7 +62,7 @@ HAVING count(*) > 0
 
 STORE_DEPARTMENT_GROWTH = f"""
 SELECT store_name, department_id,
-       {", ".join(f"{money(where=days)} AS {name}_months_spend" for name, days in _PERIODS.items())},
+       {", ".join(f"{money(where=days)} AS {p}_months_spend" for p, days in _PERIODS.items())},
        count(DISTINCT trx_key) FILTER ({_PERIODS["last3"]}) AS last3_months_visits,
        count(DISTINCT trx_key) FILTER ({_PERIODS["prior3"]}) AS prior3_months_visits,
        {_GROWTH_3M} AS last3_months_growth_ratio, {_GROWTH_6M} AS last6_months_growth_ratio,

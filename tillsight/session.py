@@ -19,7 +19,9 @@ TUNING = {
 }
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with ``TUNING`` and then ``config`` applied. Without a master, spark-submit's."""
     builder = SparkSession.builder.appName("tillsight").config(map={**TUNING, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

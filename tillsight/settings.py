@@ -29,6 +29,16 @@ class KpiSettings:
         if self.end_date < self.start_date:
             raise ValueError(f"end_date {self.end_date} is before start_date {self.start_date}")
 
+    @property
+    def rules(self) -> tuple:
+        """What decides whether a line counts, apart from the end date."""
+        return self.start_date, sorted(self.excluded_items), self.ignore_case
+
+    @property
+    def selection(self) -> tuple:
+        """All that decides whether a line counts. The run time doesn't."""
+        return *self.rules, self.end_date
+
 
 @dataclass(frozen=True)
 class SegmentSettings:

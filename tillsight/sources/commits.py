@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.relational import join_null_safe, top_per_group
+from tillsight.relational import join_null_safe, measured, top_per_group
 from tillsight.sources.folders import list_names, mark
 from tillsight.sources.outputs import Outputs
 
@@ -62,7 +62,7 @@ class AppendTable:
         return self._scan(earlier).drop("commit") if earlier else None
 
     def stream(self) -> DataFrame:
-        """The rows as a stream. It sees files, not markers, so run it only after a finished write."""
+        """The rows as a stream. It sees files, not markers: run it only after a finished write."""
         return self._outputs.spark.readStream.schema(self._schema).parquet(f"{self.path}/commit=*")
 
     def _commit(self, label: str, kind: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -120,9 +120,12 @@ class KeyedTable(AppendTable):
         self, label: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert ``changes``, one row per key, after ``combine`` has folded in the stored rows."""
-        if self.labels:
-            changes = combine(changes.unionByName(self.matching(changes, self._keys)))
-        self.upsert(label, changes)
+        if not self.labels:
+            self.upsert(label, changes)
+        elif label not in self.labels:
+            with measured(changes):
+                stored = self.matching(changes, self._keys)
+                self.upsert(label, combine(changes.unionByName(stored)))
 
     def _live(self) -> list[Commit]:
         start = max((commit.number for commit in self._commits if commit.kind == "full"), default=1)

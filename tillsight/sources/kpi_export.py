@@ -11,7 +11,7 @@ from tillsight.functions.cells import as_date, as_number, as_text, split_cells
 from tillsight.functions.columns import as_rows
 from tillsight.sources.folders import materialize
 from tillsight.sources.schemas import DATE_FIELDS, NUMBER_FIELDS, SUMMARY_FIELDS, TEXT_FIELDS
-from tillsight.sources.tables import Sources, SourcesOrFolder, read_table
+from tillsight.sources.tables import Sources, SourcesOrFolder, read_table, stream_table
 
 # How a header line starts: in this library's spelling, and in that of a database export.
 _HEADER = "clt_id,"
@@ -35,9 +35,10 @@ def _raw_file_lines(spark: SparkSession, files: str) -> DataFrame:
 
 
 def _on_all_cores(lines: DataFrame, table: DataFrame) -> DataFrame:
-    """Spread the lines of a table too small to occupy the cluster; parsing costs more than moving."""
+    """Spread a table that is too small to occupy the cluster; parsing costs more than moving."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if 1 < table.rdd.getNumPartitions() <= cores else lines
+    few_splits = 1 < table.rdd.getNumPartitions() <= cores
+    return lines.repartition(cores, "line_id") if few_splits else lines
 
 
 def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
@@ -48,7 +49,7 @@ def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
 
 
 def stream_export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """The kpi_export table as a stream. Raw files have no line ids that hold from batch to batch."""
+    """The kpi_export table as a stream. Raw files have no line ids that last across batches."""
     if Sources.of(sources).export_files:
         raise ValueError("only the kpi_export table can be streamed, not raw export files")
     lines = stream_table(spark, sources, "kpi_export")

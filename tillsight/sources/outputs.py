@@ -57,7 +57,7 @@ class Outputs:
         log.info("wrote %s", self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write independent tables side by side, so that small ones don't leave the cluster idle."""
+        """Write independent tables side by side, so that small ones don't leave cores idle."""
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.sources.folders import is_file
-from tillsight.sources.schemas import MASTER_TABLES, SALES_TABLES, SEGMENTATION_TABLES, TABLES
+from tillsight.sources.schemas import MASTER_TABLES, SEGMENTATION_TABLES, TABLES
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import as_rows, named
 from tillsight.functions.money import to_cents, to_dollars, total
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
-from tillsight.operators.relational import union_all
 from tillsight.operators.rollup import (
     GROUP,
     add_up_spend,
@@ -18,6 +17,7 @@ from tillsight.operators.rollup import (
     main_stores,
 )
 from tillsight.operators.running import RunningTotals, running_rollup
+from tillsight.relational import union_all
 from tillsight.settings import KpiSettings
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.outputs import Outputs
@@ -55,7 +55,7 @@ def stream_customer_main_store(
 
     The spend at every store and level is kept, because a return can take the lead from a store.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("streamed_main_store", kpi)
+    outputs = Outputs(spark, output_dir).pinned_to("streamed_main_store", kpi.selection)
     groups = KeyedTable(outputs, "streamed_main_store_groups", GROUP)
     customers = KeyedTable(outputs, "streamed_main_store", ["clt_id"])
     net = NetSales.read(spark, sources, kpi)
@@ -70,16 +70,21 @@ def stream_customer_main_store(
 
 
 def _add_up_days(partial_rows: DataFrame) -> DataFrame:
-    measures = [name for name in partial_rows.columns if name not in (*_STORE_DAY, "counter", "member")]
+    measures = partial_rows.drop(*_STORE_DAY, "counter", "member").columns
     return partial_rows.groupBy(*_STORE_DAY).agg(*named({name: total(name) for name in measures}))
 
 
 def _day_increments(receipts: DataFrame, late_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The amounts per store and day, and the visits and customers to count."""
     late = {"late_lines": F.lit(1), "late_cents": to_cents("ttl_dollars")}
-    amounts = [receipts.select(*_STORE_DAY, "ttl_cents"), late_lines.select(*_STORE_DAY, *named(late))]
+    amounts = [
+        receipts.select(*_STORE_DAY, "ttl_cents"),
+        late_lines.select(*_STORE_DAY, *named(late)),
+    ]
     ids = {"visits": F.col("trx_key").cast("string"), "customers": F.nullif("clt_id", F.lit(""))}
-    members = as_rows({"counter": F.lit(n), "member": ids[name]} for n, name in enumerate(_DAY_COUNTS))
+    members = as_rows(
+        {"counter": F.lit(place), "member": ids[name]} for place, name in enumerate(_DAY_COUNTS)
+    )
     counted = receipts.select(*_STORE_DAY, members).where(F.isnotnull("member"))
     return _add_up_days(union_all(amounts)), counted
 
@@ -96,7 +101,7 @@ def stream_store_daily_sales(
     Lines loaded later go to a side table and are counted apart. A line's own load time decides
     that, so the figures don't depend on when the job runs.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("store_daily_sales", kpi, open_days)
+    outputs = Outputs(spark, output_dir).pinned_to("store_daily_sales", kpi.selection, open_days)
     days = RunningTotals(outputs, "store_daily_sales", _STORE_DAY, _DAY_COUNTS, _add_up_days)
     side_output = AppendTable(outputs, "late_sales_lines")
     net = NetSales.read(spark, sources, kpi)
@@ -111,7 +116,8 @@ def stream_store_daily_sales(
         )
         side_output.append(label, late.lines().select(*NET_LINE_COLUMNS, "loaded_at"))
         still_open = F.col("calendar_date") >= batch.select(F.min(oldest_open_day)).scalar()
-        days.add(label, *_day_increments(on_time.receipts(), side_output.written_by(label)), still_open)
+        amounts, members = _day_increments(on_time.receipts(), side_output.written_by(label))
+        days.add(label, amounts, members, within=still_open)
 
     drain(stream_table(spark, sources, "sales_detail"), days.totals, take)
     return days.totals.read().select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
-from tillsight.operators.relational import union_all
+from tillsight.relational import union_all
 from tillsight.settings import KpiSettings
 from tillsight.sources.commits import AppendTable
 from tillsight.sources.outputs import Outputs
@@ -26,10 +26,11 @@ def _with_file(table: DataFrame) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """Both streams as one, told apart by ``is_line``, so that they share batches and a checkpoint."""
+    """Both streams as one, told apart by ``is_line``, so they share batches and a checkpoint."""
     lines, headers = (_with_file(stream_table(spark, sources, table)) for table in SALES_TABLES)
     is_line = F.lit(True)
-    return union_all([lines.withColumn("is_line", is_line), headers.withColumn("is_line", ~is_line)])
+    marked = [lines.withColumn("is_line", is_line), headers.withColumn("is_line", ~is_line)]
+    return union_all(marked)
 
 
 def _in_time(max_wait: timedelta) -> Column:
@@ -41,7 +42,7 @@ def _interval(span: timedelta) -> Column:
 
 
 def _completed_by(batch: DataFrame, net: NetSales, seen_files: DataFrame | None) -> list[NetSales]:
-    """A batch's lines under all headers seen so far, and the lines seen earlier under its headers."""
+    """A batch's lines under all headers seen so far, and lines seen earlier under its headers."""
     detail, header = net.tables.detail, net.tables.header
     lines = batch.where(F.col("is_line")).select(*detail.columns)
     headers = batch.where(~F.col("is_line")).select(*header.columns)
@@ -67,13 +68,14 @@ def stream_net_sales_lines(
     brings its second half. Only the names of the files seen so far are remembered; first halves are
     looked up in the sales tables themselves, on the days that the batch touches.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("streamed_net_lines", kpi, max_wait)
+    outputs = Outputs(spark, output_dir).pinned_to("streamed_net_lines", kpi.selection, max_wait)
     files = AppendTable(outputs, "streamed_net_lines_files")
     matched = AppendTable(outputs, "streamed_net_lines")
 
     def take(batch: DataFrame, label: str) -> None:
         files.append(label, batch.select("file").distinct())
-        parts = _completed_by(batch, NetSales.read(spark, sources, kpi), files.written_before(label))
+        net = NetSales.read(spark, sources, kpi)
+        parts = _completed_by(batch, net, files.written_before(label))
         lines = union_all(part.lines() for part in parts).where(_in_time(max_wait))
         ready_at = F.greatest("loaded_at", "header_loaded_at").alias("ready_at")
         matched.append(label, lines.select(*NET_LINE_COLUMNS, ready_at))
@@ -91,7 +93,7 @@ def stream_unmatched_lines(
     """Quarantine the sales lines that get no header within ``max_wait`` before or after them.
 
     Only lines without a header wait between batches. Once both streams have caught up, those whose
-    time the headers have passed go to the quarantine. The others are returned too, but stay waiting,
+    time the headers have passed go to the quarantine. The others are returned too but stay waiting,
     since a later call may still bring their header.
     """
     outputs = Outputs(spark, output_dir).pinned_to("unmatched_lines", max_wait)
@@ -104,7 +106,7 @@ def stream_unmatched_lines(
         return (F.col("loaded_at") + _interval(max_wait) < horizon).eqNullSafe(True)
 
     def take(batch: DataFrame, label: str) -> None:
-        arrived = batch.where(~F.col("is_line")).select(*RECEIPT_KEY, "loaded_at")
+        arrived = batch.where(~F.col("is_line")).select(*RECEIPT_KEY, "loaded_at").distinct()
         headers.append(label, arrived.withColumn("loaded_on", F.col("loaded_at").cast("date")))
         lines = batch.where("is_line").drop("is_line")
         if waiting.labels:

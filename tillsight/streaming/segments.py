@@ -15,14 +15,16 @@ from tillsight.plans.inputs import given_model, usable_records
 from tillsight.settings import SegmentSettings
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.folders import is_finished, mark_finished
-from tillsight.sources.kpi_export import export_lines
+from tillsight.sources.kpi_export import export_lines, stream_export_lines
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.tables import SourcesOrFolder, stream_table
+from tillsight.sources.tables import SourcesOrFolder
 from tillsight.streaming.batches import drain
 
 
-def _fixed_model(folder: Outputs, sources: SourcesOrFolder, segments: SegmentSettings) -> SegmentModel:
-    """The given model as the stream's first run found it, so that later files don't shift the scale."""
+def _fixed_model(
+    folder: Outputs, sources: SourcesOrFolder, segments: SegmentSettings
+) -> SegmentModel:
+    """The given model as the stream's first run found it, so later files don't shift the scale."""
     spark = folder.spark
     if is_finished(spark, folder.root):
         return SegmentModel.load(spark, folder.root)
@@ -38,15 +40,16 @@ def stream_segment_scoring(
     segments: SegmentSettings = SegmentSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Label customers as their export lines arrive, keeping the label of each one's highest line id.
+    """Label customers as their export lines arrive, keeping the label of their highest line id.
 
     The leading line per customer is streaming state, so a batch never reads the stored table.
     """
     outputs = Outputs(spark, output_dir)
     model = _fixed_model(Outputs(spark, outputs.path("streamed_labels_model")), sources, segments)
     labels = KeyedTable(outputs, "streamed_labels", ["clt_id"])
-    records = usable_records(stream_table(spark, sources, "kpi_export"), model.features)
-    latest = {name: F.max_by(name, "line_id") for name in ("line_id", "cluster_id", "squared_distance")}
+    records = usable_records(stream_export_lines(spark, sources), model.features)
+    kept = ("line_id", "cluster_id", "squared_distance")
+    latest = {name: F.max_by(name, "line_id") for name in kept}
     changed = model.label(records).groupBy("clt_id").agg(*named(latest))
     drain(changed, labels, lambda batch, label: labels.upsert(label, batch))
     return labels.read()
@@ -96,7 +99,8 @@ def stream_centre_update(
         raise ValueError("steps must be between 1 and 100")
     outputs = Outputs(spark, output_dir)
     model = _fixed_model(Outputs(spark, outputs.path("learned_centres_start")), sources, segments)
-    inbox, learned = AppendTable(outputs, "learned_centres_inbox"), AppendTable(outputs, "learned_centres")
+    inbox = AppendTable(outputs, "learned_centres_inbox")
+    learned = AppendTable(outputs, "learned_centres")
     start = model.tables(spark)[CENTRES_TABLE].toDF("cluster_id", *z_names(model.features))
 
     def centres() -> DataFrame:
