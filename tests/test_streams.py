@@ -1,5 +1,6 @@
 """Streams give the same final tables wherever batches are cut and whenever they are stopped."""
 
+import os
 import random
 from collections.abc import Container
 from pathlib import Path
@@ -35,11 +36,14 @@ class Feed:
             else:
                 write_rows(table, rows, folder / f"{table}.parquet")
 
-    def deliver(self, *parts: int) -> None:
+    def deliver(self, *parts: int, backdated: bool = False) -> None:
         for table, rows in self._streamed.items():
             for part in parts:
                 third = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
-                write_rows(table, third, self.folder / f"{table}.parquet" / f"{part}.parquet")
+                file = self.folder / f"{table}.parquet" / f"{part}.parquet"
+                write_rows(table, third, file)
+                if backdated:
+                    os.utime(file, (1e9, 1e9))
 
 
 @pytest.mark.parametrize(
@@ -55,7 +59,7 @@ def test_lines_in_any_order_with_a_stop(spark, tmp_path, out, name, table):
     feed.deliver(0, 1)
     with stopped_after_writing(f"{table}/commit=2"):
         job(spark, feed.sources, output_dir=out)
-    feed.deliver(2)
+    feed.deliver(2, backdated=True)
     final = job(spark, feed.sources, output_dir=out)
     assert_same_rows(final, run_sql(getattr(kpis_sql, name.upper()), tmp_path))
     assert AppendTable(Outputs(spark, out), table).labels == ["batch-0", "batch-1", "batch-2"]

@@ -60,7 +60,9 @@ def stream_table(spark: SparkSession, sources: SourcesOrFolder, table: str) -> D
     """An input table as a stream of its files, in the order in which they arrived."""
     sources = Sources.of(sources)
     location = sources.locate(table)
-    reader = spark.readStream.option("maxBytesPerTrigger", sources.max_batch_bytes)
+    # By default Spark would pass over a file that is dated a week before the newest one it knows.
+    limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": sources.max_batch_bytes}
+    reader = spark.readStream.options(**limits)
     if sources.in_catalog:
         return reader.table(location).to(StructType.fromDDL(TABLES[table]))
     if is_file(spark, location):

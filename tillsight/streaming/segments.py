@@ -24,13 +24,14 @@ from tillsight.streaming.batches import drain
 def _fixed_model(
     folder: Outputs, sources: SourcesOrFolder, segments: SegmentSettings
 ) -> SegmentModel:
-    """The given model as the stream's first run found it, so later files don't shift the scale."""
+    """The given model as it was when records first came, so later files don't shift the scale."""
     spark = folder.spark
     if is_finished(spark, folder.root):
         return SegmentModel.load(spark, folder.root)
     model = given_model(spark, sources, segments)
-    folder.write_all(model.tables(spark))
-    mark_finished(spark, folder.root)
+    if model.scaler.row_count:
+        folder.write_all(model.tables(spark))
+        mark_finished(spark, folder.root)
     return model
 
 
