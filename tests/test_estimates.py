@@ -59,20 +59,22 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, tables):
         assert (values < value).sum() <= (percentile / 100 + 0.002) * row_count + 1
 
 
-def test_the_scatter_sample_is_fair_weighted_and_repeatable(spark, sample):
-    labels = run_sql(ASSIGN_TO_CENTROIDS, sample).to_pandas()
-    everyone = pd.merge(labels, run_sql(USABLE_RECORDS, sample).to_pandas())
-    drawn = plans.segment_scatter_sample(spark, sample, per_segment=200).toPandas()
+@pytest.mark.parametrize("tables, size", [("messy", 90), ("sample", 200)])
+def test_the_scatter_sample_is_fair_weighted_and_repeatable(spark, request, tables, size):
+    folder = request.getfixturevalue(tables)
+    labels = run_sql(ASSIGN_TO_CENTROIDS, folder).to_pandas()
+    everyone = pd.merge(labels, run_sql(USABLE_RECORDS, folder).to_pandas())
+    drawn = plans.segment_scatter_sample(spark, folder, per_segment=size).toPandas()
     assert drawn.line_id.is_unique and len(drawn.merge(everyone)) == len(drawn) < len(everyone)
     for cluster_id, members in everyone.groupby("cluster_id"):
         picks = drawn[drawn.cluster_id == cluster_id]
-        assert len(picks) == min(200, len(members))
+        assert len(picks) == min(size, len(members))
         assert picks.weight.sum() == pytest.approx(len(members))
         for axis in FEATURES[:2]:
             assert abs(picks[axis].mean() - members[axis].mean()) <= 0.25 * members[axis].std()
 
     def lines(seed):
-        again = plans.segment_scatter_sample(spark, sample, SegmentSettings(seed=seed), 200)
+        again = plans.segment_scatter_sample(spark, folder, SegmentSettings(seed=seed), size)
         return {row.line_id for row in again.collect()}
 
     assert lines(42) == set(drawn.line_id) != lines(7)

@@ -18,7 +18,7 @@ from tillsight.operators.group_segmenting import label_per_group
 from tillsight.operators.segment_stats import agreement
 from tillsight.operators.segmenting import elbow_of, fit_segments
 from tillsight.plans.features_sql import CLUSTERING_INPUT, COMPLETE, USABLE_RECORDS
-from tillsight.plans.kpis_sql import IDENTIFIED_CUSTOMER_KPIS
+from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY, IDENTIFIED_CUSTOMER_KPIS
 from tillsight.sources.csv_files import DIALECT
 from tillsight.sources.schemas import FEATURES
 
@@ -26,14 +26,19 @@ STAMP = datetime(2025, 4, 2, 8, 5, 9)
 SALES_CUSTOMERS = f"SELECT * FROM ({IDENTIFIED_CUSTOMER_KPIS}) WHERE {COMPLETE}"
 
 
+@pytest.fixture(scope="module", params=["messy", "sample"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def reports(tmp_path_factory):
-    return tmp_path_factory.mktemp("reports")
+def reports(tmp_path_factory, folder):
+    return tmp_path_factory.mktemp(f"reports-of-{Path(folder).name}")
 
 
 @pytest.fixture(scope="module")
-def segmented(spark, sample, reports):
-    return plans.segment_customers(spark, sample, output_dir=str(reports), stamp=STAMP)
+def segmented(spark, folder, reports):
+    return plans.segment_customers(spark, folder, output_dir=str(reports), stamp=STAMP)
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +46,8 @@ def customers(segmented):
     return segmented.toPandas()
 
 
-def test_usable_records_pass_through_with_good_labels(sample, segmented, customers):
-    assert_same_rows(segmented.drop("cluster_id"), run_sql(USABLE_RECORDS, sample))
+def test_usable_records_pass_through_with_good_labels(folder, segmented, customers):
+    assert_same_rows(segmented.drop("cluster_id"), run_sql(USABLE_RECORDS, folder))
     assert_good_clustering(standardize(customers), customers.cluster_id, 5)
     assert customers.groupby("cluster_id").ttl_spend.mean().is_monotonic_decreasing
 
@@ -66,14 +71,15 @@ def test_the_labelled_csv_carries_the_time_and_every_value(spark, segmented, rep
         "feature_range_across_clusters",
     ],
 )
-def test_each_stored_report_equals_its_own_job(spark, sample, segmented, reports, name):
-    assert_same_rows(spark.read.parquet(f"{reports}/{name}"), getattr(plans, name)(spark, sample))
+def test_each_stored_report_equals_its_own_job(spark, folder, segmented, reports, name):
+    assert_same_rows(spark.read.parquet(f"{reports}/{name}"), getattr(plans, name)(spark, folder))
 
 
 def test_the_elbow_curve_is_near_the_best_of_ten_fits(customers, reports):
     curve = pd.read_parquet(reports / "elbow_curve").set_index("k").inertia.sort_index()
     assert list(curve.index) == list(range(1, 11))
-    assert curve[1] == pytest.approx(9 * len(customers))
+    varying = (customers[list(FEATURES)].nunique() > 1).sum()
+    assert curve[1] == pytest.approx(varying * len(customers))
     best = [brute_force.best_cost(standardize(customers), k) for k in curve.index]
     np.testing.assert_allclose(curve, best, rtol=0.1)
 
@@ -101,8 +107,8 @@ def test_centres_give_the_labels_and_convert_back_to_original_units(customers, r
     np.testing.assert_allclose(ranges.feature_range[list(FEATURES)], spread)
 
 
-def test_the_stored_model_reproduces_the_labels(spark, sample, customers, reports):
-    scored = plans.assign_to_centroids(spark, sample, SegmentSettings(model_dir=str(reports)))
+def test_the_stored_model_reproduces_the_labels(spark, folder, customers, reports):
+    scored = plans.assign_to_centroids(spark, folder, SegmentSettings(model_dir=str(reports)))
     labels = dict(scored.select("line_id", "cluster_id").collect())
     assert labels == dict(zip(customers.line_id, customers.cluster_id))
 
@@ -141,9 +147,7 @@ def test_lone_outliers_beside_a_flood_of_copies_get_their_own_segments(spark, tm
     assert [row.customers for row in profile.collect()] == [1, 1, 1, 1, 3000]
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy"])
-def test_a_warm_start_follows_lloyds_steps(spark, request, tables, out):
-    folder = request.getfixturevalue(tables)
+def test_a_warm_start_follows_lloyds_steps(spark, folder, out):
     points = standardize(run_sql(f"{CLUSTERING_INPUT} ORDER BY line_id", folder).to_pandas())
     start = pd.read_parquet(f"{folder}/start_centres.parquet").set_index("cluster_id").dropna()
     centres, steps = brute_force.lloyd(points, start.to_numpy())
@@ -163,8 +167,8 @@ def test_the_elbow_is_the_point_farthest_below_the_chord():
     assert elbow_of({1: 40, 2: 20, 3: 10, 4: 10}) == 2
 
 
-def test_auto_k_labels_with_the_elbow_of_its_stored_curve(spark, sample, customers, out):
-    found = plans.auto_k_segments(spark, sample, output_dir=out).toPandas().set_index("line_id")
+def test_auto_k_labels_with_the_elbow_of_its_stored_curve(spark, folder, customers, out):
+    found = plans.auto_k_segments(spark, folder, output_dir=out).toPandas().set_index("line_id")
     k = elbow_of(dict(spark.read.parquet(f"{out}/elbow_curve").collect()))
     assert set(found.k) == {k}
     assert_good_clustering(standardize(customers), found.cluster_id[customers.line_id], k)
@@ -189,9 +193,9 @@ def test_stores_too_large_for_one_task_are_fitted_as_well(spark, messy):
     assert_good_store_segments(labels, messy)
 
 
-def test_clipping_uses_exact_percentiles(spark, sample):
-    found = plans.clipped_feature_segments(spark, sample).toPandas().sort_values("clt_id")
-    rows = run_sql(SALES_CUSTOMERS, sample).to_pandas().set_index("clt_id").sort_index()
+def test_clipping_uses_exact_percentiles(spark, folder):
+    found = plans.clipped_feature_segments(spark, folder).toPandas().sort_values("clt_id")
+    rows = run_sql(SALES_CUSTOMERS, folder).to_pandas().set_index("clt_id").sort_index()
     values = rows[list(FEATURES)].to_numpy(float)
     low, high = (np.sort(values, 0)[-(-len(values) * percent // 100) - 1] for percent in (1, 99))
     np.testing.assert_allclose(found[list(FEATURES)], values.clip(low, high))
@@ -223,7 +227,9 @@ def test_both_jobs_in_one_run_resume_from_a_finished_hand_off_only(spark, messy,
     expected = run_sql(f"{SALES_CUSTOMERS} AND clt_id NOT IN ('NULL', 'NA')", messy)
     assert_same_rows(first.drop_columns("cluster_id"), expected)
     assert_good_clustering(standardize(first.to_pandas()), first["cluster_id"], 5)
-    assert spark.read.parquet(f"{out}/clustering_funnel").first().usable_rows == first.num_rows
+    funnel = spark.read.parquet(f"{out}/clustering_funnel").first()
+    without_id = run_sql(f"{CUSTOMER_KPI_SUMMARY} WHERE clt_id IN ('', 'NULL', 'NA')", messy)
+    assert (funnel.removed_for_id, funnel.usable_rows) == (without_id.num_rows, first.num_rows)
 
     [handoff] = Path(out).glob("handoff_*")
     files = set(handoff.glob("*.csv"))

@@ -32,10 +32,11 @@ def periods_within(
 ) -> dict[str, Column]:
     """For each period, the condition that ``day`` lies in it."""
     reached = {name: F.col(day) >= first_day for name, first_day in boundaries.items()}
-    return {
-        name: reached[f"since_{start}"] & (~reached[f"since_{end}"] if end else True)
-        for name, (start, end) in PERIOD_MONTHS.items()
-    }
+    periods = {}
+    for name, (start, end) in PERIOD_MONTHS.items():
+        begun = reached[f"since_{start}"]
+        periods[name] = begun if end is None else begun & ~reached[f"since_{end}"]
+    return periods
 
 
 def periods_at(run_time: datetime) -> dict[str, Column]:

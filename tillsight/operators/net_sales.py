@@ -44,7 +44,7 @@ def in_date_range(settings: KpiSettings) -> Column:
 
 
 def is_excluded_item(settings: KpiSettings) -> Column:
-    """The condition that the line's item is no good."""
+    """The condition that the line's item is one of those that are no goods."""
     return F.col("item_detail_id").isin(list(settings.excluded_items))
 
 
@@ -155,14 +155,9 @@ class NetSales:
         # The filter keeps the count in plans that don't use it, so that all share one shuffle.
         return same.agg(F.count("*").alias("copies")).where(F.col("copies") > 0)
 
-    def with_day_and_store(self, matched: DataFrame) -> DataFrame:
-        """Add the calendar columns and ``store_name``; after the big shuffle, to keep it narrow."""
-        stores = self.tables.store.withColumns(self._cleaned("store_name"))
-        return matched.join(self.days, "trx_date_id").join(stores, "store_id")
-
     def lines(self) -> DataFrame:
         """One row per net line. Adaptive execution splits the join if a receipt is oversized."""
-        return self.with_day_and_store(self.goods.join(self.headers, RECEIPT_KEY))
+        return self._with_day_and_store(self.goods.join(self.headers, RECEIPT_KEY))
 
     def weighted_lines(self, customers: DataFrame | None = None) -> DataFrame:
         """Net lines for adding up: a repeated header multiplies ``ttl_cents``, not the rows.
@@ -188,7 +183,12 @@ class NetSales:
     def _weighted(self, matched: DataFrame, amounts: Sequence[str]) -> DataFrame:
         copies = F.col("copies")
         weighted = matched.withColumns({amount: F.col(amount) * copies for amount in amounts})
-        return self.with_day_and_store(weighted)
+        return self._with_day_and_store(weighted)
+
+    def _with_day_and_store(self, matched: DataFrame) -> DataFrame:
+        """Add the calendar columns and ``store_name``; after the big shuffle, to keep it narrow."""
+        stores = self.tables.store.withColumns(self._cleaned("store_name"))
+        return matched.join(self.days, "trx_date_id").join(stores, "store_id")
 
     def _cleaned(self, *names: str) -> dict[str, Column]:
         return {name: clean_text(name, self.settings.ignore_case) for name in names}

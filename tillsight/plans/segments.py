@@ -120,7 +120,9 @@ def sales_to_segments(
     summary = materialize(read_summary_csv(spark, _hand_off(outputs, Sources.of(sources), kpi)))
     rows = usable(summary, features)
     model = fit_segments(rows, segments)
-    outputs.write_all({"clustering_funnel": funnel(summary, features), **model.tables(spark)})
+    without_id = F.col("loaded_rows") - F.col("rows_with_id")
+    dropped = funnel(summary, features).withColumn("removed_for_id", without_id)
+    outputs.write_all({"clustering_funnel": dropped, **model.tables(spark)})
     customers = model.label(rows, "int").select(*summary.columns, "cluster_id")
     write_timestamped_csv(outputs, SEGMENTS_CSV, customers, kpi.run_time)
     return customers

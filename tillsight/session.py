@@ -13,7 +13,10 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep the sketches of all stores and months in memory instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Let loads and batches reuse the code that was generated and compiled for the first one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

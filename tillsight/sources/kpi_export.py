@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.cells import as_date, as_number, as_text, split_cells
-from tillsight.functions.columns import as_rows
+from tillsight.functions.columns import named
 from tillsight.sources.folders import materialize
 from tillsight.sources.schemas import DATE_FIELDS, NUMBER_FIELDS, SUMMARY_FIELDS, TEXT_FIELDS
 from tillsight.sources.tables import Sources, SourcesOrFolder, read_table, stream_table
@@ -17,11 +17,8 @@ from tillsight.sources.tables import Sources, SourcesOrFolder, read_table, strea
 _HEADER = "clt_id,"
 _DATABASE_HEADER = "CltID,"
 
-_KINDS = {
-    "texts": (TEXT_FIELDS, as_text),
-    "dates": (DATE_FIELDS, as_date),
-    "numbers": (NUMBER_FIELDS, as_number),
-}
+_FIELDS_OF = {"texts": TEXT_FIELDS, "dates": DATE_FIELDS, "numbers": NUMBER_FIELDS}
+_READER_OF = {"texts": as_text, "dates": as_date, "numbers": as_number}
 
 
 def _raw_file_lines(spark: SparkSession, files: str) -> DataFrame:
@@ -56,19 +53,20 @@ def stream_export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFr
     return _on_all_cores(lines, read_table(spark, sources, "kpi_export"))
 
 
-def _evaluate(lines: DataFrame, **results: Column) -> DataFrame:
-    """Add ``well_formed`` and results over ``cells`` to each line but headers and blank ones.
+def _evaluate(lines: DataFrame, results: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Add ``well_formed`` and the ``results`` of its cells to each line but headers and blanks.
 
-    The results pass through a one-row generator. Catalyst pushes no filter through that, and would
+    They pass through a one-row generator. Catalyst pushes no filter through that, and would
     otherwise split the line again for every column that a later filter tests.
     """
+
+    def record(cells: Column) -> Column:
+        well_formed = F.size(cells).eqNullSafe(len(SUMMARY_FIELDS))
+        return F.struct(*named({"well_formed": well_formed, **results(cells)}))
+
     text = F.col("line_text")
-    well_formed = F.size("cells").eqNullSafe(len(SUMMARY_FIELDS))
-    return (
-        lines.where((F.trim(text) != "") & ~text.startswith(_HEADER))
-        .withColumn("cells", split_cells(text))
-        .select(*lines.columns, as_rows([{"well_formed": well_formed, **results}]))
-    )
+    content = lines.where((F.trim(text) != "") & ~text.startswith(_HEADER))
+    return content.select("*", F.inline(F.transform(F.array(split_cells(text)), record)))
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
@@ -76,22 +74,31 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> D
 
     Missing and unreadable cells are null. All numbers are doubles.
     """
-    arrays, values = {}, dict.fromkeys(fields)
-    for kind, (members, convert) in _KINDS.items():
-        if wanted := [name for name in values if name in members]:
-            cells = F.array(*(F.get("cells", SUMMARY_FIELDS.index(name)) for name in wanted))
-            arrays[kind] = F.transform(cells, convert)
-            values |= {name: F.get(kind, place).alias(name) for place, name in enumerate(wanted)}
-    return _evaluate(lines, **arrays).where("well_formed").select("line_id", *values.values())
+    values, positions = dict.fromkeys(fields), {}
+    for kind, members in _FIELDS_OF.items():
+        for place, name in enumerate(name for name in members if name in values):
+            positions.setdefault(kind, []).append(SUMMARY_FIELDS.index(name))
+            values[name] = F.get(kind, place).alias(name)
+
+    def typed_arrays(cells: Column) -> dict[str, Column]:
+        return {
+            kind: F.transform(F.array(*(F.get(cells, n) for n in wanted)), _READER_OF[kind])
+            for kind, wanted in positions.items()
+        }
+
+    return _evaluate(lines, typed_arrays).where("well_formed").select("line_id", *values.values())
 
 
 def record_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the well-formed lines: its ``position`` from 0 and the raw ``cell``."""
-    records = _evaluate(lines, raw=F.col("cells")).where("well_formed")
-    return records.select(F.posexplode("raw").alias("position", "cell"))
+    records = _evaluate(lines, lambda cells: {"cells": cells}).where("well_formed")
+    return records.select(F.posexplode("cells").alias("position", "cell"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no record although they should, each with its ``reason``."""
-    reason = F.when(F.isnull("cells"), "broken_quotes").otherwise("wrong_field_count")
-    return _evaluate(lines, reason=reason).where(~F.col("well_formed")).drop("well_formed")
+
+    def fault(cells: Column) -> dict[str, Column]:
+        return {"reason": F.when(cells.isNull(), "broken_quotes").otherwise("wrong_field_count")}
+
+    return _evaluate(lines, fault).where(~F.col("well_formed")).drop("well_formed")
