@@ -100,13 +100,20 @@ class KeyedTable(AppendTable):
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._scan(self._live()))
+        """The current rows. While later writes are small, the large first one isn't shuffled."""
+        live = self._live()
+        rows = self._scan(live[:1])
+        if later := live[1:]:
+            changes = self._scan(later)
+            rows = join_null_safe(rows, changes.select(*self._keys), self._keys, "left_anti")
+            if len(later) > 1:
+                changes = top_per_group(changes, self._keys, [F.desc("commit")], 1, "age")
+            rows = rows.unionByName(changes.select(*rows.columns))
+        return rows.drop("commit")
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` on some of the key columns."""
-        versions = self._scan(self._live())
-        return self._current(join_null_safe(versions, wanted.select(*on), on, "left_semi"))
+        """The current rows that agree with a row of ``wanted`` on some columns."""
+        return join_null_safe(self.read(), wanted.select(*on), on, "left_semi")
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless ``label`` has been written before."""
@@ -130,8 +137,3 @@ class KeyedTable(AppendTable):
     def _live(self) -> list[Commit]:
         start = max((commit.number for commit in self._commits if commit.kind == "full"), default=1)
         return self._commits[start - 1 :]
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        if len(self._live()) > 1:
-            versions = top_per_group(versions, self._keys, [F.desc("commit")], 1, "age").drop("age")
-        return versions.drop("commit")
