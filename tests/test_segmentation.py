@@ -14,7 +14,9 @@ from tests.compare import assert_same_rows, run_sql
 from tests.shop import Shop, export_line
 from tillsight import SegmentSettings, plans
 from tillsight.operators import kmeans
+from tillsight.operators.features import Scaler
 from tillsight.operators.group_segmenting import label_per_group
+from tillsight.operators.segment_model import SegmentModel
 from tillsight.operators.segment_stats import agreement
 from tillsight.operators.segmenting import elbow_of, fit_segments
 from tillsight.plans.features_sql import CLUSTERING_INPUT, COMPLETE, USABLE_RECORDS
@@ -162,6 +164,12 @@ def test_a_warm_start_follows_lloyds_steps(spark, folder, out):
     assert again.first()["rounds"] == brute_force.lloyd(points, centres)[1]
 
 
+def test_centres_keep_their_places_when_the_scale_changes():
+    model = SegmentModel(Scaler(9, {"ttl_spend": 100.0}, {"ttl_spend": 20.0}), {7: [1.5]})
+    moved = model.rescaled(Scaler(9, {"ttl_spend": 150.0}, {"ttl_spend": 10.0}))
+    assert moved.centres == {7: [-2.0]}
+
+
 def test_the_elbow_is_the_point_farthest_below_the_chord():
     assert elbow_of({1: 100, 2: 60, 3: 20, 4: 15, 5: 12}) == 3
     assert elbow_of({1: 40, 2: 20, 3: 10, 4: 10}) == 2

@@ -31,9 +31,9 @@ def _moment(text: str) -> datetime:
 
 def _add_source_options(options: argparse.ArgumentParser) -> None:
     add = options.add_argument
-    add("sales", help="folder, or catalog database, of the input tables")
-    add("--master", help="place of the calendar, store and item tables, if they lie elsewhere")
-    add("--segmentation", help="place of kpi_export and start_centres, if they lie elsewhere")
+    add("sales", help="folder, or catalog database, of all tables not placed otherwise")
+    add("--master-data", dest="master", help="place of the calendar, store and item tables")
+    add("--segmentation", help="place of the kpi_export and start_centres tables")
     add("--export-files", help="CSV file, folder or glob to read in place of kpi_export")
     add("--in-catalog", action="store_true", help="the places are databases, not folders")
     add("--max-batch-bytes", type=int, help="largest micro-batch of a stream")
@@ -133,4 +133,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "save" in given:
         result.write.parquet(given["save"])
     else:
-        for_display(result).show(100)
+        for_display(result).show(100, truncate=40)

@@ -129,6 +129,10 @@ class Scaler:
         """The divisor: the standard deviation, or 1 for a constant feature."""
         return 1.0 if self.stds[feature] == 0 else self.stds[feature]
 
+    def in_original_units(self, feature: str, z: float) -> float:
+        """The value that a standardised one stands for."""
+        return z * self.stds[feature] + self.means[feature]
+
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add a column ``z_<feature>`` for each feature."""
         return rows.withColumns(

@@ -86,11 +86,20 @@ class SegmentModel:
         distances = squared_distances(self.features, centres_literal(centres.values()))
         return scaled.withColumn("distances", distances).withColumns(nearest).drop("distances")
 
+    def rescaled(self, scaler: Scaler) -> SegmentModel:
+        """The model on another scale, its centres at the same places in original units."""
+
+        def convert(feature: str, z: float) -> float:
+            value = self.scaler.in_original_units(feature, z)
+            return (value - scaler.means[feature]) / scaler.scale(feature)
+
+        centres = {n: list(map(convert, self.features, point)) for n, point in self.centres.items()}
+        return SegmentModel(scaler, centres)
+
     def centroids(self, spark: SparkSession) -> DataFrame:
         """One row per cluster and feature: the coordinate standardised and in original units."""
-        means, stds = self.scaler.means, self.scaler.stds
         rows = [
-            (cluster_id, feature, z, z * stds[feature] + means[feature])
+            (cluster_id, feature, z, self.scaler.in_original_units(feature, z))
             for cluster_id, point in self.centres.items()
             for feature, z in zip(self.features, point)
         ]

@@ -37,9 +37,10 @@ def score_sales_customers(
     is stored beside the labels first, so that they can always be traced to it.
     """
     outputs = Outputs(spark, output_dir)
+    model_dir = segments.model_dir or outputs.path("hand_set_model")
     if not segments.model_dir:
-        outputs.write_all(given_model(spark, sources, segments).tables(spark))
-    model = SegmentModel.load(spark, segments.model_dir or outputs.root)
+        Outputs(spark, model_dir).write_all(given_model(spark, sources, segments).tables(spark))
+    model = SegmentModel.load(spark, model_dir)
     labelled = model.label(customer_kpis(NetSales.read(spark, sources, kpi)))
     labels = labelled.select("clt_id", "main_store", "clt_type", "cluster_id", "squared_distance")
     return outputs.store("customer_segment_labels", labels)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,8 +183,8 @@ def warm_start_segments(
     The new model is stored; name its folder as ``model_dir`` to start the next refit from it.
     """
     rows, start = labelled_export(spark, sources, segments)
-    if segments.model_dir:
-        start = replace(start, scaler=Scaler.fit(rows, start.features))
+    if segments.model_dir and (scaler := Scaler.fit(rows, start.features)).row_count:
+        start = start.rescaled(scaler)
     model, iterations = refit(rows, start, segments)
     Outputs(spark, output_dir).write_all(model.tables(spark))
     labels = model.label(rows).select("line_id", "clt_id", "cluster_id", "squared_distance")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from itertools import chain, count
 
@@ -11,6 +12,8 @@ from tillsight.sources.folders import exists
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import SUMMARY_SCHEMA, TEXT_FIELDS
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and strip spaces from ids.
 DIALECT = {
     "header": True,
@@ -28,6 +31,7 @@ MAX_FILE_ROWS = 500_000
 
 def _write(rows: DataFrame, path: str, mode: str) -> str:
     rows.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv(path, mode)
+    log.info("wrote %s", path)
     return path
 
 
