@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.shop import Shop, messy_shop
+from tillsight.operators import rollup
 from tillsight.session import build_session
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
@@ -43,6 +45,13 @@ def empty(tmp_path_factory):
     return Shop().write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_parts():
+    """Let groups count as busy early, so that the tests have salted groups beside whole ones."""
+    with patch.object(rollup, "MAX_PART_RECEIPTS", 5):
+        yield
+
+
 @pytest.fixture
 def out(tmp_path):
     """A folder for a job's tables."""

@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.shop import messy_shop, write_rows
 from tillsight import KpiSettings, SegmentSettings, Sources, cli, plans, streaming
 from tillsight.plans.kpis_sql import NET_SALES_LINES
-from tillsight.sources.loads import loads_cut_at
+from tillsight.sources.loads import loads_cut_at, unfinished
 from tillsight.sources.schemas import SALES_TABLES, TABLES
 from tillsight.streaming.matching_sql import STREAM_NET_SALES_LINES
 
@@ -21,6 +21,8 @@ from tillsight.streaming.matching_sql import STREAM_NET_SALES_LINES
         lambda: SegmentSettings(features=("ttl_spend", "ttl_spend")),
         lambda: SegmentSettings(k=0),
         lambda: loads_cut_at(datetime(2025, 2, 1), datetime(2025, 1, 1)),
+        lambda: unfinished(loads_cut_at(datetime(2025, 1, 1))[1:], finished=[]),
+        lambda: unfinished([], finished=[]),
     ],
 )
 def test_senseless_settings_are_refused(build):

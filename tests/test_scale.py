@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import Shop
 from tillsight import KpiSettings, plans
+from tillsight.operators import rollup
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
@@ -59,6 +61,25 @@ def test_a_receipt_flooded_with_lines_and_header_copies_is_not_multiplied_out(sp
     assert (row.ttl_spend, row.ttl_visit, row.basket_diversity) == (900_000_000, 1, 1)
 
 
+def test_the_summary_reads_the_sales_lines_once(spark, messy):
+    steps = plan_of(kpi_summary(NetSales.read(spark, messy, KpiSettings()))).split("\n\n")
+    assert sum("Scan parquet" in step and "is_net_sales_r" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("clt_id", ["TILL", "", None])
+def test_a_busy_group_is_split_into_small_parts_and_still_counted_exactly(spark, tmp_path, clt_id):
+    shop = Shop()
+    for n in range(600):
+        shop.sale(clt_id, 1, level=None, item=1 + n % 9)
+    net = NetSales.read(spark, shop.write(tmp_path), KpiSettings())
+    with patch.object(rollup, "MAX_PART_RECEIPTS", 100):
+        parts = rollup.rollup_parts(net)
+    sizes = [len(part.ttl_visits) for part in parts.collect()]
+    assert len(sizes) == 6 and max(sizes) < 150
+    [group] = rollup.merge_parts(parts).collect()
+    assert (group.ttl_visits, group.ttl_cents, group.distinct_items) == (600, 60_000, 9)
+
+
 def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     values = sorted(0 if n % 3 == 0 else n * n % 1009 - 500 for n in range(3000))
     rows = cluster.createDataFrame(list(zip(values)), "x bigint")

@@ -39,14 +39,12 @@ def _daily_ledger(net: NetSales) -> DataFrame:
     """
     # Repeated headers are merged by now, so a visit has at most a row per day and store.
     same_visit = Window.partitionBy(*GROUP, "trx_key").orderBy("calendar_date")
-    visits = (
-        net.receipts()
-        .where(is_identified())
-        .withColumns({"previous_date": F.lag("calendar_date").over(same_visit), "visits": F.lit(1)})
+    receipts = net.receipts().where(is_identified())
+    visits = receipts.withColumns(
+        {"previous_date": F.lag("calendar_date").over(same_visit), "visits": F.lit(1)}
     )
     items = (
-        net.weighted_lines()
-        .where(is_identified())
+        receipts.withColumn("item_detail_id", F.explode("items"))
         .groupBy(*GROUP, "item_detail_id")
         .agg(F.min("calendar_date").alias("calendar_date"), F.lit(1).alias("new_items"))
     )

@@ -171,15 +171,20 @@ class NetSales:
         return self._weighted(self.goods.join(headers, RECEIPT_KEY), ["ttl_cents"])
 
     def receipts(self) -> DataFrame:
-        """One row per distinct net header with net lines: ``ttl_cents`` and each bucket's cents.
+        """One row per distinct net header with net lines: its cents by bucket, and its ``items``.
 
-        Lines are summed in the scanning tasks, so only receipts are shuffled, however many lines
-        one of them has.
+        Lines are summed in the scanning tasks, so only receipts are shuffled. However many lines
+        one has, its set of items is no larger than the item master.
         """
         amounts = {"ttl_cents": F.sum("ttl_cents"), **bucket_cents()}
-        totals = self.goods.groupBy(*RECEIPT_KEY).agg(*named(amounts))
+        items = F.collect_set("item_detail_id").alias("items")
+        totals = self.goods.groupBy(*RECEIPT_KEY).agg(*named(amounts), items)
         return self._weighted(totals.join(self.distinct_headers, RECEIPT_KEY), list(amounts))
 
+    def receipt_headers(self) -> DataFrame:
+        """Net headers with their day and store: at least one per receipt, without reading lines."""
+        return self._with_day_and_store(self.headers)
+
     def _weighted(self, matched: DataFrame, amounts: Sequence[str]) -> DataFrame:
         copies = F.col("copies")
         weighted = matched.withColumns({amount: F.col(amount) * copies for amount in amounts})

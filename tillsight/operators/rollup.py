@@ -1,9 +1,9 @@
 """The rollup: visits, spend, periods, items and price buckets per customer, level and store.
 
-One aggregation with four distinct counts would make Spark copy every line five times. Here a
-distinct count is a grouping of its own instead: visits come from receipts, items from narrow
-(group, item) pairs, and the partial rows of both are added up. The visit or item is part of each
-shuffle key, so the anonymous id and shared till cards spread over all tasks.
+One aggregation with four distinct counts would make Spark copy and shuffle every line five times.
+Here the lines are read once and only receipts are shuffled, each with the set of its items. A group
+with few receipts is counted in one piece. A busy one, such as a store's anonymous shoppers or a
+shared till card, is salted into parts of bounded size, whose items are then counted across tasks.
 """
 
 from __future__ import annotations
@@ -21,17 +21,21 @@ from tillsight.functions.kpis import (
     is_identified,
     store_standing,
 )
-from tillsight.functions.money import to_dollars
+from tillsight.functions.money import to_dollars, total
 from tillsight.functions.periods import PERIOD_MONTHS, VISIT_PERIODS, periods_at
 from tillsight.operators.net_sales import NetSales
-from tillsight.relational import union_all
+from tillsight.relational import join_null_safe, union_all
 
 GROUP = ["clt_id", "disc_level", "store_name"]
 
 PERIOD_AMOUNTS = [f"{period}_months" for period in PERIOD_MONTHS]
 PERIOD_VISITS = [f"{period}_months_visits" for period in VISIT_PERIODS]
 AMOUNTS = ["ttl", *PERIOD_AMOUNTS, *BUCKETS]
-COUNTS = ["ttl_visits", *PERIOD_VISITS, "distinct_items"]
+VISIT_COUNTS = ["ttl_visits", *PERIOD_VISITS]
+COUNTS = [*VISIT_COUNTS, "distinct_items"]
+
+# A group with more headers than this is split into parts of about this many.
+MAX_PART_RECEIPTS = 50_000
 
 ROLLUP_COLUMNS = [
     *GROUP,
@@ -70,39 +74,84 @@ def period_cents(periods: Mapping[str, Column]) -> list[Column]:
     return named({f"{name}_months_cents": cents_where(inside) for name, inside in periods.items()})
 
 
-def period_presence(periods: Mapping[str, Column]) -> list[Column]:
-    """For the rows of one visit: 1 for each visit period that it falls in, else 0."""
-    return named({f"{p}_months_visits": F.max(periods[p].cast("int")) for p in VISIT_PERIODS})
-
+def _salted_receipts(sales: Sequence[NetSales]) -> DataFrame:
+    """The receipts with a ``salt``, which is null unless their group is busy.
 
-def _receipt_measures(periods: Mapping[str, Column]) -> list[Column]:
-    return [
+    Groups are sized from the headers alone. The salt comes from ``trx_key``, so no visit is in two
+    parts.
+    """
+    busy = (
+        union_all(net.receipt_headers() for net in sales)
+        .groupBy(*GROUP)
+        .agg(F.ceil(F.count("*") / MAX_PART_RECEIPTS).alias("parts"))
+        .where(F.col("parts") > 1)
+        # A stage of its own lets adaptive execution measure this list before it plans the join.
+        .hint("rebalance")
+    )
+    receipts = join_null_safe(union_all(net.receipts() for net in sales), busy, GROUP, "left")
+    return receipts.withColumn("salt", F.pmod(F.xxhash64("trx_key"), "parts"))
+
+
+def rollup_parts(*sales: NetSales) -> DataFrame:
+    """The rollup per group and salt, with each of ``COUNTS`` still the array of what it counts."""
+    periods, visit = periods_at(sales[0].settings.run_time), F.col("trx_key")
+    members = {
+        "ttl_visits": F.collect_set(visit),
+        **{f"{p}_months_visits": F.collect_set(F.when(periods[p], visit)) for p in VISIT_PERIODS},
+        "distinct_items": F.array_distinct(F.flatten(F.collect_list("items"))),
+    }
+    # A part's receipts lie scattered over the tasks, so summing them before the shuffle would only
+    # make the rows larger.
+    parts = _salted_receipts(sales).repartition(*GROUP, "salt").groupBy(*GROUP, "salt")
+    return parts.agg(
         *visit_span("calendar_date", "calendar_date"),
         *cent_sums(["ttl", *BUCKETS]),
         *period_cents(periods),
-    ]
+        *named(members),
+    )
 
 
-def add_up(partial_rows: DataFrame) -> DataFrame:
-    """Fold partial rollup rows into one row per group."""
-    return partial_rows.groupBy(*GROUP).agg(*visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS))
+def _count_visits(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({name: F.size(name) for name in VISIT_COUNTS})
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One rollup row per group. The parts' figures add up, except that parts may share items.
+
+    So a salted part becomes one row per item, of which only the first keeps the other figures.
+    """
+    salted, items = F.isnotnull("salt"), F.col("distinct_items")
+    figures = F.struct(*parts.drop(*GROUP, "salt", "distinct_items").columns)
+    rows = _count_visits(parts).select(
+        *GROUP,
+        figures.alias("figures"),
+        F.when(~salted, F.size(items)).alias("own_items"),
+        F.posexplode_outer(F.when(salted, items)).alias("place", "shared_item"),
+    )
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    item_count = (total("own_items") + F.count_distinct("shared_item")).alias("distinct_items")
+    return (
+        rows.withColumn("figures", F.when(is_first, F.col("figures")))
+        .select(*GROUP, "own_items", "shared_item", "figures.*")
+        .groupBy(*GROUP)
+        .agg(*visit_span(), *cent_sums(AMOUNTS), *sums(VISIT_COUNTS), item_count)
+    )
 
 
 def rollup(net: NetSales, with_items: bool = True) -> DataFrame:
     """One row per card id, discount level and store name, in cents. Empty and null ids count too.
 
-    Only ``distinct_items`` needs a shuffle of single lines. Without items it is left null.
+    Gathering the items is much of the work. Without them ``distinct_items`` is null.
     """
-    periods = periods_at(net.settings.run_time)
-    visits = (
-        net.receipts()
-        .groupBy(*GROUP, "trx_key")
-        .agg(F.lit(1).alias("ttl_visits"), *period_presence(periods), *_receipt_measures(periods))
-    )
-    if not with_items:
-        return add_up(visits.withColumn("distinct_items", F.lit(None).cast("int")))
-    items = F.count_distinct("item_detail_id").alias("distinct_items")
-    return add_up(union_all([visits, net.weighted_lines().groupBy(*GROUP).agg(items)]))
+    parts = rollup_parts(net)
+    if with_items:
+        return merge_parts(parts)
+    return add_up(_count_visits(parts).withColumn("distinct_items", F.lit(None).cast("int")))
+
+
+def add_up(partial_rows: DataFrame) -> DataFrame:
+    """Fold rollup rows that count different visits and items into one row per group."""
+    return partial_rows.groupBy(*GROUP).agg(*visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS))
 
 
 def in_dollars(rollup_rows: DataFrame) -> DataFrame:
@@ -110,21 +159,6 @@ def in_dollars(rollup_rows: DataFrame) -> DataFrame:
     return rollup_rows.withColumns(exact_spends(AMOUNTS)).select(*ROLLUP_COLUMNS)
 
 
-def increments(parts: Sequence[NetSales]) -> tuple[DataFrame, DataFrame]:
-    """What new sales bring to a running rollup: amounts per group, visits and items to count."""
-    periods = periods_at(parts[0].settings.run_time)
-    receipts = union_all(part.receipts() for part in parts)
-    counter = {name: F.lit(place) for place, name in enumerate(COUNTS)}
-    in_periods = (F.when(periods[p], counter[f"{p}_months_visits"]) for p in VISIT_PERIODS)
-    counters = F.explode(F.array(counter["ttl_visits"], *in_periods))
-    visits = receipts.select(*GROUP, *named({"counter": counters, "member": "trx_key"}))
-    items = union_all(part.weighted_lines() for part in parts).select(
-        *GROUP, *named({"counter": counter["distinct_items"], "member": "item_detail_id"})
-    )
-    amounts = receipts.groupBy(*GROUP).agg(*_receipt_measures(periods))
-    return amounts, visits.where(F.isnotnull("counter")).unionByName(items)
-
-
 def group_spend(net: NetSales) -> DataFrame:
     """``ttl_cents`` and ``last_visit`` of the identified groups, which need no distinct count."""
     receipts = net.receipts().where(is_identified())

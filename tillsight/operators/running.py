@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.rollup import COUNTS, GROUP, add_up
+from tillsight.operators.rollup import COUNTS, GROUP, add_up, merge_parts
 from tillsight.relational import join_null_safe, measured, union_all
 from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.outputs import Outputs
@@ -16,9 +16,9 @@ from tillsight.sources.outputs import Outputs
 class RunningTotals:
     """One row of sums and distinct counts per key, in the table ``totals``.
 
-    Sums are simply added. For the distinct counts a journal remembers every member, such as a
-    visit or an item, that has been counted for a key. Each member is a row of its own, so a busy
-    key spreads over all tasks. ``fold`` adds up partial rows into one per key.
+    A load comes as entries: any number of rows per key, with amounts and, under each name in
+    ``counters``, an array of members such as visits or items. A journal keeps all entries, so that
+    a member is counted only by the load that first brings it. ``fold`` adds up partial totals.
     """
 
     def __init__(
@@ -35,40 +35,60 @@ class RunningTotals:
         self._counters = counters
         self._fold = fold
 
-    def add(
-        self, label: str, amounts: DataFrame, members: DataFrame, within: Column | None = None
-    ) -> DataFrame:
+    def add(self, label: str, entries: DataFrame, within: Column | None = None) -> DataFrame:
         """Take in one load exactly once, and return the keys that it touches.
 
-        ``amounts`` has one row per key. ``members`` has the keys, a ``counter`` by its place among
-        the counters, and the ``member``. ``within`` is a filter that all members pass; it narrows
-        the journal scan.
-
-        The journal is written first and the totals are derived from it, so a run that stops between
-        the two is completed by the next one.
-        """
-        if not self._journal.labels:
-            self._journal.append(label, union_all([amounts, members.distinct()]))
-        elif label not in self._journal.labels:
-            with measured(members.distinct()) as candidates:
-                self._journal.append(label, union_all([amounts, self._unseen(candidates, within)]))
-
-        entries, counter = self._journal.written_by(label), F.col("counter")
-        ones = {name: counter.eqNullSafe(n).cast("int") for n, name in enumerate(self._counters)}
-        self.totals.merge(label, self._fold(entries.withColumns(ones)), self._fold)
-        return entries.where(counter.isNull()).select(*self._keys)
-
-    def _unseen(self, candidates: DataFrame, within: Column | None) -> DataFrame:
-        """The candidates that the journal lacks.
-
-        An anti-join alone would always shuffle the journal. The semi-join before it lets Spark
-        stream the journal past the candidates when they are few.
+        ``within`` is a filter that all entries with members pass; it narrows the journal scan. The
+        journal is written first and the totals are derived from it, so a run that stops between the
+        two is completed by the next one.
         """
-        journal = self._journal.read() if within is None else self._journal.read().where(within)
-        seen = join_null_safe(journal, candidates, candidates.columns, "left_semi")
-        return join_null_safe(candidates, seen, candidates.columns, "left_anti")
+        self._journal.append(label, entries)
+        new, old = self._journal.written_by(label), self._journal.written_before(label)
+        touched = new.select(*self._keys)
+        if old is None:
+            self.totals.upsert(label, self._first_totals(new))
+        elif label not in self.totals.labels:
+            old = old if within is None else old.where(within)
+            with measured(self._members(new).distinct()) as members:
+                unseen = _lacking(members, self._members(old))
+                self.totals.merge(label, self._totals(new, unseen), self._fold)
+        return touched
+
+    def _first_totals(self, entries: DataFrame) -> DataFrame:
+        return self._totals(entries, self._members(entries).distinct())
+
+    def _members(self, entries: DataFrame) -> DataFrame:
+        """One row per member, so that a busy key spreads over all tasks."""
+        arrays = F.posexplode(F.array(*self._counters)).alias("counter", "members")
+        return entries.select(*self._keys, arrays).select(
+            *self._keys, "counter", F.explode("members").alias("member")
+        )
+
+    def _totals(self, entries: DataFrame, members: DataFrame) -> DataFrame:
+        """The entries' amounts, and a count of 1 for each of ``members``."""
+        counter = F.col("counter")
+        ones = {name: (counter == place).cast("int") for place, name in enumerate(self._counters)}
+        counts = members.withColumns(ones).drop("counter", "member")
+        amounts = entries.withColumns(dict.fromkeys(self._counters, F.lit(0)))
+        return self._fold(union_all([amounts, counts]))
+
+
+def _lacking(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members that aren't known yet.
+
+    An anti-join alone would always shuffle the known ones. The semi-join before it lets Spark
+    stream them past the new members when those are few.
+    """
+    seen = join_null_safe(known, members, members.columns, "left_semi")
+    return join_null_safe(members, seen, members.columns, "left_anti")
+
+
+class RunningRollup(RunningTotals):
+    """The customer-store rollup in cents. Its entries are ``rollup_parts``."""
 
+    def __init__(self, outputs: Outputs, name: str):
+        super().__init__(outputs, name, GROUP, COUNTS, add_up)
 
-def running_rollup(outputs: Outputs, name: str) -> RunningTotals:
-    """The customer-store rollup, in cents, as running totals that take ``rollup.increments``."""
-    return RunningTotals(outputs, name, GROUP, COUNTS, add_up)
+    def _first_totals(self, entries: DataFrame) -> DataFrame:
+        """The first load is by far the largest, and needs no row per member."""
+        return merge_parts(entries)

@@ -65,7 +65,7 @@ def customer_kpis(net: NetSales) -> DataFrame:
 
 
 def receipt_kpis(net: NetSales) -> DataFrame:
-    """All that ``summarize`` gives but basket diversity, so that no single line is shuffled."""
+    """All that ``summarize`` gives but basket diversity, which is costly to count."""
     summary = summarize(rollup(net, with_items=False), net.settings.run_time)
     return summary.drop("basket_diversity", "distinct_items")
 

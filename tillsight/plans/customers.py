@@ -44,12 +44,11 @@ def customer_true_distincts(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
     """Customer-wide distinct visits and items, beside the summary's sums over stores and levels."""
-    net = NetSales.read(spark, sources, kpi)
+    receipts = _receipts(spark, sources, kpi)
+    # One grouping set has a row per visit as the summary counts it, the other per true visit.
     summed = F.isnull("calendar_date")
     visits = (
-        net.receipts()
-        .where(is_identified())
-        .groupingSets(
+        receipts.groupingSets(
             [[*GROUP, "trx_key"], ["clt_id", "trx_key", "calendar_date"]],
             *[*GROUP, "trx_key", "calendar_date"],
         )
@@ -65,9 +64,7 @@ def customer_true_distincts(
         )
     )
     items = (
-        net.weighted_lines()
-        .where(is_identified())
-        .select(*GROUP, "item_detail_id")
+        receipts.select(*GROUP, F.explode("items").alias("item_detail_id"))
         .distinct()
         .groupBy("clt_id")
         .agg(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.headers import header_versions, latest_headers
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NET_LINE_SCHEMA, NetSales
-from tillsight.operators.rollup import increments
-from tillsight.operators.running import running_rollup
+from tillsight.operators.rollup import rollup_parts
+from tillsight.operators.running import RunningRollup
 from tillsight.operators.summary import SUMMARY_KEY, summarize, with_summary_key
 from tillsight.relational import join_null_safe, union_all
 from tillsight.settings import KpiSettings
@@ -82,10 +82,10 @@ def customer_kpi_incremental_merge(
     """
     outputs = Outputs(spark, output_dir).pinned_to("merged_kpi_summary", kpi)
     summary = KeyedTable(outputs, "merged_kpi_summary", SUMMARY_KEY)
-    groups = running_rollup(outputs, "merged_kpi_rollup")
+    groups = RunningRollup(outputs, "merged_kpi_rollup")
     net = NetSales.read(spark, sources, kpi)
     for load in unfinished(loads, summary.labels):
-        touched = with_summary_key(groups.add(load.label, *increments(net.added_by(load))))
+        touched = with_summary_key(groups.add(load.label, rollup_parts(*net.added_by(load))))
         current = with_summary_key(groups.totals.read())
         stale = join_null_safe(current, touched, SUMMARY_KEY, "left_semi")
         rows = summarize(stale, kpi.run_time).select(*SUMMARY_FIELDS, "anonymous_store")

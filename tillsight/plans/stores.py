@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import named, sums
 from tillsight.functions.kpis import BUCKETS, bucket_cents, growth_ratios, is_identified
 from tillsight.functions.money import growth, percent, to_dollars, total
-from tillsight.functions.periods import periods_at
+from tillsight.functions.periods import VISIT_PERIODS, periods_at
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.rollup import (
     PERIOD_AMOUNTS,
@@ -18,7 +18,6 @@ from tillsight.operators.rollup import (
     cent_sums,
     exact_spends,
     period_cents,
-    period_presence,
 )
 from tillsight.operators.summary import receipt_kpis
 from tillsight.settings import KpiSettings
@@ -117,12 +116,13 @@ def store_department_growth(
 ) -> DataFrame:
     """Period spend, visits and the three growth ratios per store and department."""
     shelf, periods = ["store_name", "department_id"], periods_at(kpi.run_time)
+    seen = {f"{p}_months_visits": F.max(periods[p].cast("int")) for p in VISIT_PERIODS}
     spends, ratios = exact_spends(PERIOD_AMOUNTS), growth_ratios()
     return (
         NetSales.read(spark, sources, kpi)
         .weighted_lines()
         .groupBy(*shelf, "trx_key")
-        .agg(*period_cents(periods), *period_presence(periods))
+        .agg(*period_cents(periods), *named(seen))
         .groupBy(*shelf)
         .agg(*_cent_totals(PERIOD_AMOUNTS), *sums(PERIOD_VISITS))
         .withColumns(spends | ratios)

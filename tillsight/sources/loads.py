@@ -51,8 +51,9 @@ def loads_cut_at(*cuts: datetime, with_rest: bool = True) -> tuple[Load, ...]:
 
 def unfinished(loads: Sequence[Load], finished: Sequence[str]) -> Sequence[Load]:
     """The loads that follow the finished labels. Loads cut differently would count rows twice."""
-    if not loads:
-        raise ValueError("at least one load is needed")
+    starts, ends = [load.start for load in loads], [load.end for load in loads]
+    if starts != [None, *ends[:-1]] or None in ends[:-1]:
+        raise ValueError("the loads must follow each other from the very beginning")
     if any(load.label != label for load, label in zip(loads, finished)):
         raise ValueError(f"the table was built from other loads: {', '.join(finished)}")
     return loads[len(finished) :]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import as_rows, named
+from tillsight.functions.columns import named
+from tillsight.functions.kpis import is_identified
 from tillsight.functions.money import to_cents, to_dollars, total
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.rollup import (
@@ -13,10 +14,10 @@ from tillsight.operators.rollup import (
     add_up_spend,
     group_spend,
     in_dollars,
-    increments,
     main_stores,
+    rollup_parts,
 )
-from tillsight.operators.running import RunningTotals, running_rollup
+from tillsight.operators.running import RunningRollup, RunningTotals
 from tillsight.relational import union_all
 from tillsight.settings import KpiSettings
 from tillsight.sources.commits import AppendTable, KeyedTable
@@ -36,10 +37,10 @@ def stream_customer_store_rollup(
 ) -> DataFrame:
     """Keep the customer-store rollup current. A visit or item spread over batches counts once."""
     outputs = Outputs(spark, output_dir).pinned_to("streamed_rollup", kpi)
-    groups, net = running_rollup(outputs, "streamed_rollup"), NetSales.read(spark, sources, kpi)
+    groups, net = RunningRollup(outputs, "streamed_rollup"), NetSales.read(spark, sources, kpi)
 
     def take(batch: DataFrame, label: str) -> None:
-        groups.add(label, *increments([net.of_lines(batch)]))
+        groups.add(label, rollup_parts(net.of_lines(batch)))
 
     drain(stream_table(spark, sources, "sales_detail").drop("loaded_at"), groups.totals, take)
     return in_dollars(groups.totals.read())
@@ -70,23 +71,20 @@ def stream_customer_main_store(
 
 
 def _add_up_days(partial_rows: DataFrame) -> DataFrame:
-    measures = partial_rows.drop(*_STORE_DAY, "counter", "member").columns
+    measures = partial_rows.drop(*_STORE_DAY).columns
     return partial_rows.groupBy(*_STORE_DAY).agg(*named({name: total(name) for name in measures}))
 
 
-def _day_increments(receipts: DataFrame, late_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The amounts per store and day, and the visits and customers to count."""
+def _day_entries(receipts: DataFrame, late_lines: DataFrame) -> DataFrame:
+    """An entry for each receipt on time, with its visit and customer, and for each late line."""
+    on_time = {
+        "ttl_cents": "ttl_cents",
+        "visits": F.array(F.col("trx_key").cast("string")),
+        "customers": F.when(is_identified(), F.array("clt_id")),
+    }
     late = {"late_lines": F.lit(1), "late_cents": to_cents("ttl_dollars")}
-    amounts = [
-        receipts.select(*_STORE_DAY, "ttl_cents"),
-        late_lines.select(*_STORE_DAY, *named(late)),
-    ]
-    ids = {"visits": F.col("trx_key").cast("string"), "customers": F.nullif("clt_id", F.lit(""))}
-    members = as_rows(
-        {"counter": F.lit(place), "member": ids[name]} for place, name in enumerate(_DAY_COUNTS)
-    )
-    counted = receipts.select(*_STORE_DAY, members).where(F.isnotnull("member"))
-    return _add_up_days(union_all(amounts)), counted
+    kinds = [(receipts, on_time), (late_lines, late)]
+    return union_all(rows.select(*_STORE_DAY, *named(columns)) for rows, columns in kinds)
 
 
 def stream_store_daily_sales(
@@ -116,8 +114,8 @@ def stream_store_daily_sales(
         )
         side_output.append(label, late.lines().select(*NET_LINE_COLUMNS, "loaded_at"))
         still_open = F.col("calendar_date") >= batch.select(F.min(oldest_open_day)).scalar()
-        amounts, members = _day_increments(on_time.receipts(), side_output.written_by(label))
-        days.add(label, amounts, members, within=still_open)
+        entries = _day_entries(on_time.receipts(), side_output.written_by(label))
+        days.add(label, entries, within=still_open)
 
     drain(stream_table(spark, sources, "sales_detail"), days.totals, take)
     return days.totals.read().select(
