@@ -61,7 +61,7 @@ def _daily_ledger(net: NetSales) -> DataFrame:
 def features_on(net: NetSales, run_dates: Sequence[date]) -> DataFrame:
     """Main store, type and the nine features per customer, as of noon on each run date.
 
-    The sales are read and shuffled once, however many dates there are.
+    More dates cost no further scan or shuffle of the sales.
     """
     runs = [
         {"run_date": F.lit(day), **period_boundaries(datetime.combine(day, _NOON))}

@@ -30,6 +30,7 @@ def _with_reason(tables: SalesTables, kpi: KpiSettings) -> DataFrame:
         .join(tables.calendar, "trx_date_id", "left")
         .withColumn("net", is_net("is_net_sales_h", kpi.ignore_case))
         .withColumn("in_range", in_date_range(kpi))
+        # As a key, in_range gives the join a shuffle of its own, which Spark can split if skewed.
         .groupBy(*RECEIPT_KEY, "in_range")
         .agg(
             F.bool_or("net").alias("header_net"),

@@ -35,58 +35,47 @@ def _cents() -> Column:
     return total("ttl_cents").alias("cents")
 
 
-def _leader(name: str) -> Column:
-    """The value of the column ``name`` in the row with the most ``cents``; the smallest of ties."""
-    return F.min(F.struct(F.negative("cents"), name))[name]
-
-
-def customer_true_distincts(
-    spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
-) -> DataFrame:
-    """Customer-wide distinct visits and items, beside the summary's sums over stores and levels."""
-    receipts = _receipts(spark, sources, kpi)
-    # One grouping set has a row per visit as the summary counts it, the other per true visit.
-    summed = F.isnull("calendar_date")
-    visits = (
-        receipts.groupingSets(
-            [[*GROUP, "trx_key"], ["clt_id", "trx_key", "calendar_date"]],
-            *[*GROUP, "trx_key", "calendar_date"],
-        )
+def _visits_and_stores(receipts: DataFrame) -> DataFrame:
+    """Per customer: visits counted both ways, the number of stores, and the one with most spend."""
+    summed_visit, true_visit = [*GROUP, "trx_key"], ["clt_id", "trx_key", "calendar_date"]
+    # True visits span the stores, so theirs are the rows without a store name.
+    is_true = F.isnull("store_name")
+    top = F.min(F.struct(is_true, F.negative("cents"), "store_name"))
+    return (
+        receipts.groupingSets([summed_visit, true_visit], *summed_visit, "calendar_date")
         .agg(*cent_sums(["ttl"]))
         .groupBy("clt_id", "store_name")
-        .agg(F.count_if(summed).alias("summed"), F.count_if(~summed).alias("true"), _cents())
+        .agg(F.count("*").alias("visits"), _cents())
         .groupBy("clt_id")
         .agg(
-            F.sum("summed").alias("summed_visits"),
-            F.sum("true").alias("true_visits"),
+            total("visits", ~is_true).alias("summed_visits"),
+            total("visits", is_true).alias("true_visits"),
             F.count("store_name").alias("stores"),
-            F.min(F.struct(F.isnull("store_name"), F.negative("cents"), "store_name")).alias("top"),
+            top["store_name"].alias("top_store"),
         )
     )
+
+
+def customer_true_distincts(
+    spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
+) -> DataFrame:
+    """Customer-wide distinct visits and items, beside the summary's sums over stores and levels."""
+    receipts = _receipts(spark, sources, kpi)
     items = (
-        receipts.select(*GROUP, F.explode("items").alias("item_detail_id"))
+        receipts.select(*GROUP, F.explode("items").alias("item"))
         .distinct()
         .groupBy("clt_id")
-        .agg(
-            F.count("*").alias("summed_items"),
-            F.count_distinct("item_detail_id").alias("true_items"),
-        )
-    )
-    return visits.join(items, "clt_id").select(
-        "clt_id",
-        "summed_visits",
-        "true_visits",
-        "summed_items",
-        "true_items",
-        "stores",
-        F.col("top.store_name").alias("top_store"),
+        .agg(F.count("*").alias("summed_items"), F.count_distinct("item").alias("true_items"))
     )
+    counts = ["summed_visits", "true_visits", "summed_items", "true_items", "stores"]
+    return _visits_and_stores(receipts).join(items, "clt_id").select("clt_id", *counts, "top_store")
 
 
 def customer_main_department(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
     """The department where each customer spends most, and its share of their spend."""
+    leader = F.min(F.struct(F.negative("cents"), "department_id"))
     largest, overall = F.max("cents"), F.sum("cents")
     return (
         NetSales.read(spark, sources, kpi)
@@ -96,7 +85,7 @@ def customer_main_department(
         .agg(_cents())
         .groupBy("clt_id")
         .agg(
-            _leader("department_id").alias("main_department_id"),
+            leader["department_id"].alias("main_department_id"),
             to_dollars(largest).alias("main_department_spend"),
             to_dollars(overall).alias("ttl_spend"),
             percent(largest, overall).alias("main_department_pct"),

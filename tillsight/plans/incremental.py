@@ -25,6 +25,7 @@ from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import RECEIPT_KEY, SUMMARY_FIELDS
 from tillsight.sources.tables import SourcesOrFolder, read_table
 
+# The default loads. Each list ends with a load that takes all later rows.
 QUARTERLY_LOADS = loads_cut_at(datetime(2025, 1, 1), datetime(2025, 4, 1))
 CATCH_UP_LOADS = loads_cut_at(datetime(2025, 3, 15))
 
@@ -77,7 +78,8 @@ def customer_kpi_incremental_merge(
 ) -> DataFrame:
     """Bring a stored KPI summary up to date, rewriting only the rows that new sales touch.
 
-    New sales go into a running rollup, from which the touched rows are summarised again.
+    New sales go into a running rollup, from which the touched rows are summarised again. Its
+    period sums hold for one run time, so another one needs another ``output_dir``.
     ``merge_action`` says what the latest load did to a row: 'inserted', 'updated' or 'kept'.
     """
     outputs = Outputs(spark, output_dir).pinned_to("merged_kpi_summary", kpi)

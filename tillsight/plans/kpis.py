@@ -128,8 +128,8 @@ def month_end_kpi_backfill(
     """Store every customer's features as they stood at each of the latest month ends.
 
     The snapshot table has a partition per ``run_date``. Finished ones are kept unless they are
-    named in ``redo``. Each pass reads the sales once and finishes ``months_per_pass`` of the
-    others, so a smaller number costs more but loses less to a stop.
+    named in ``redo``. Each pass over the sales finishes ``months_per_pass`` of the others, so a
+    smaller number costs more but loses less to a stop.
     """
     outputs = Outputs(spark, output_dir).pinned_to("month_end_kpis", kpi.rules)
     table = SnapshotTable(outputs, "month_end_kpis", SNAPSHOT_SCHEMA)

@@ -43,7 +43,7 @@ def stream_segment_scoring(
 ) -> DataFrame:
     """Label customers as their export lines arrive, keeping the label of their highest line id.
 
-    The leading line per customer is streaming state, so a batch never reads the stored table.
+    The leading line per customer is streaming state, so a batch need not look up the stored label.
     """
     outputs = Outputs(spark, output_dir)
     model = _fixed_model(Outputs(spark, outputs.path("streamed_labels_model")), sources, segments)
