@@ -1,23 +1,36 @@
 """Stopping a job in the middle of a write, as a lost application would."""
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
+from tillsight.sources import commits
 from tillsight.sources.outputs import Outputs
 
 
 @contextmanager
-def stopped_after_writing(name: str):
-    """Expect the block to die once the files of ``name`` are written but not yet recorded."""
-    write = Outputs.write
+def _stopped_after(owner, step: str, is_fatal: Callable[[str], bool]):
+    original = getattr(owner, step)
 
-    def write_then_stop(outputs, table, *arguments):
-        write(outputs, table, *arguments)
-        if table == name:
+    def run_then_stop(first, target, *arguments):
+        original(first, target, *arguments)
+        if is_fatal(target):
             raise RuntimeError("stopped on purpose")
 
-    with patch.object(Outputs, "write", write_then_stop):
+    with patch.object(owner, step, run_then_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+def stopped_after_writing(name: str):
+    """Expect the block to die once the files of ``name`` are written but not yet recorded."""
+    return _stopped_after(Outputs, "write", lambda table: table == name)
+
+
+def stopped_after_recording(table: str, label: str):
+    """Expect the block to die once a table has recorded a batch, but Spark's checkpoint has not."""
+    return _stopped_after(
+        commits, "mark", lambda marker: f"/{table}/" in marker and marker.endswith(label)
+    )

@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import Shop, export_line, messy_shop, write_rows
-from tests.stops import stopped_after_writing
+from tests.stops import stopped_after_recording, stopped_after_writing
 from tillsight import Sources, streaming
 from tillsight.plans.features_sql import CLUSTERING_INPUT
 from tillsight.sources.commits import AppendTable
@@ -129,6 +129,23 @@ def test_scoring_keeps_the_highest_line_whenever_it_arrives(spark, tmp_path, out
     assert_same_rows(final, run_sql(segments_sql.STREAM_SEGMENT_SCORING, tmp_path))
 
 
+@pytest.mark.parametrize(
+    "name, source, table, sql",
+    [
+        ("stream_segment_scoring", "kpi_export", "streamed_labels", segments_sql),
+        ("stream_customer_main_store", "sales_detail", "streamed_main_store", kpis_sql),
+    ],
+    ids=["with state", "without state"],
+)
+def test_a_replayed_batch_counts_once(spark, tmp_path, out, name, source, table, sql):
+    feed, job = Feed(tmp_path, [source], in_order=False), getattr(streaming, name)
+    feed.deliver(0, 1, 2)
+    with stopped_after_recording(table, "batch-1"):
+        job(spark, feed.sources, output_dir=out)
+    final = job(spark, feed.sources, output_dir=out)
+    assert_same_rows(final, run_sql(getattr(sql, name.upper()), tmp_path))
+
+
 def test_centres_learn_from_each_delivery_once(spark, tmp_path, out):
     shop = messy_shop()
     folder = shop.write(tmp_path / "first")

@@ -19,7 +19,10 @@ def drain(stream: DataFrame, target: AppendTable, take: Callable[[DataFrame, str
 
     def take_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label not in target.labels:
+        if label in target.labels:
+            # A stateful stream commits its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
             take(batch, label)
 
     query = (
