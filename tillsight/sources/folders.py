@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,3 +83,14 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed with its content when the block ends."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        files, location = _locate(spark, path)
+        files.delete(location, True)
