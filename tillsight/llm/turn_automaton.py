@@ -75,8 +75,9 @@ class TurnAutomaton:
     @cached_property
     def transitions(self) -> dict[str | None, Transitions]:
         """For each logged role, or None for an unknown one, the costs of its cheapest moves."""
+        pairs = [*self.bridges, *((role, role) for role in self.followers if role != START)]
         return {
-            logged: {pair: self.move(logged, *pair).cost for pair in self.bridges}
+            logged: {pair: self.move(logged, *pair).cost for pair in pairs}
             for logged in (None, *self.followers)
         }
 
@@ -88,10 +89,11 @@ class TurnAutomaton:
     def move(self, logged: str | None, state: str, role: str) -> Move:
         """The cheapest way to place a turn under ``role`` after ``state``. Merging wins a tie."""
         renaming = 0 if logged == role else self.relabel_cost if logged else self.naming_cost
-        between = self.bridges[state, role]
-        if state == role and self.merge_cost <= len(between) * self.insert_cost:
+        between = self.bridges.get((state, role))
+        inserting = math.inf if between is None else len(between) * self.insert_cost
+        if state == role and self.merge_cost <= inserting:
             return Move(renaming + self.merge_cost, (), True)
-        return Move(renaming + len(between) * self.insert_cost, between, False)
+        return Move(renaming + inserting, between, False)
 
 
 def cheapest_arrivals(
