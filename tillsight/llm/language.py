@@ -47,9 +47,10 @@ _SCHEMA = "lang_pred string, score double, languages array<struct<lang: string,
 class MixtureSettings:
     """How a text's languages are inferred.
 
-    The language may change every ``phrase_words`` words. Each language after the first costs
-    ``penalty`` times the logarithm of one plus the number of phrases. Every fit of the proportions
-    takes ``iterations`` steps, so a text's result never depends on the texts beside it.
+    The language may change every ``phrase_words`` words; those left over join the last phrase.
+    Each language after the first costs ``penalty`` times the logarithm of one plus the number of
+    phrases. Every fit of the proportions takes ``iterations`` steps, so a text's result never
+    depends on the texts beside it.
     """
 
     phrase_words: int = 6
@@ -173,7 +174,7 @@ def _identify(
     best, score = np.full(len(texts), len(log_probabilities)), np.zeros(len(texts))
     if len(words.text) and len(log_probabilities):
         firsts = np.flatnonzero(is_first(words.text))
-        n_phrases = -(-np.diff(firsts, append=len(words.text)) // settings.phrase_words)
+        n_phrases = np.maximum(np.diff(firsts, append=len(words.text)) // settings.phrase_words, 1)
         starts = np.repeat(firsts, n_phrases) + ranges(0, n_phrases) * settings.phrase_words
         by_entry = (
             np.bincount(words.gram_entry, row.take(words.gram_slot)) for row in log_probabilities
