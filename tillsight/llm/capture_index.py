@@ -58,7 +58,7 @@ def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES)
     key = F.concat_ws(
         " ",
         "url_key",
-        F.coalesce(F.date_format("captured_at", "yyyyMMddHHmmssSSSSSS"), F.lit("")),
+        F.coalesce(F.col("captured_at").cast("string"), F.lit("")),
         F.coalesce(F.lpad(F.hex(unsigned_id), 16, "0"), F.lit("")),
         F.hex(F.xxhash64(F.to_json(F.struct("*")))),
     )
