@@ -42,12 +42,18 @@ def parsed(text):
 
 
 def logs(spark, conversations):
-    rows = [(c, n, role, f"t{n}") for c, roles in enumerate(conversations) for n, role in enumerate(roles)]
+    rows = [
+        (c, n, role, f"t{n}")
+        for c, roles in enumerate(conversations)
+        for n, role in enumerate(roles)
+    ]
     return small_table(spark, rows, TURNS).repartition(3)
 
 
 def test_each_kind_of_repair(spark):
-    conversations = [["user", "user", "assistant"], ["user", "user"], ["assistant"], [" User", None]]
+    conversations = [
+        ["user", "user", "assistant"], ["user", "user"], ["assistant"], [" User", None]
+    ]
     rows = by_id(format_chats(logs(spark, conversations)), "conv_id")
     assert [parsed(row["text"]) for row in rows] == [
         [("user", "t0\n\nt1"), ("assistant", "t2")],
@@ -61,7 +67,9 @@ def test_each_kind_of_repair(spark):
 
 def test_every_short_conversation_gets_a_legal_repair_of_least_cost(spark):
     conversations = [roles for n in (1, 2, 3, 4) for roles in product([*ROLES, None], repeat=n)]
-    for row, logged in zip(by_id(format_chats(logs(spark, conversations)), "conv_id"), conversations):
+    for row, logged in zip(
+        by_id(format_chats(logs(spark, conversations)), "conv_id"), conversations
+    ):
         assert row["cost"] == cheapest_by_trying_all(logged)
         assert is_legal(["start", *row["roles"]]) and row["roles"][-1] == "assistant"
         assert [role for role, _ in parsed(row["text"])] == row["roles"]

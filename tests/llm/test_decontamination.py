@@ -37,9 +37,13 @@ def test_the_filter_loses_no_occurrence(spark, monkeypatch, shard_chars, hits_at
         return "".join(rng.choices(letters, k=rng.randint(0, most)))
 
     items = ["ab" * 15, *("".join(rng.choices(letters, k=n)) for n in (12, 20, 27, 34, 40, 40))]
-    copies = ("".join(edited(rng, rng.choice(items), rng.randint(0, 9), letters)) for _ in range(150))
+    copies = (
+        "".join(edited(rng, rng.choice(items), rng.randint(0, 9), letters)) for _ in range(150)
+    )
     texts = [noise(25) + copy + noise(3) for copy in copies]
-    marked = mark_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), settings)
+    marked = mark_contamination(
+        documents(spark, texts), benchmark(spark, enumerate(items)), settings
+    )
     for row in by_id(marked):
         distances = [(n, least_edits(item, row["text"])) for n, item in enumerate(items)]
         expected = [(n, d) for n, d in distances if d <= len(items[n]) * 15 // 100]
@@ -57,13 +61,17 @@ def test_case_and_punctuation_hide_nothing_and_spans_point_into_the_original(spa
 
 def test_part_of_a_long_item_is_found_but_no_match_crosses_documents(spark):
     item = prose(random.Random(1), 120)
-    docs = documents(spark, [item[170:330], QUESTION[:40], QUESTION[40:]]).coalesce(1).sort("doc_id")
+    docs = documents(
+        spark, [item[170:330], QUESTION[:40], QUESTION[40:]]
+    ).coalesce(1).sort("doc_id")
     kept = drop_contaminated(docs, benchmark(spark, [(0, item), (1, QUESTION)]))
     assert by_id(kept) == by_id(docs)[1:]
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    items = [(None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, "word word"), (4, "z" * 500)]
+    items = [
+        (None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, "word word"), (4, "z" * 500)
+    ]
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + QUESTION, "z" * 30_000]
     docs = documents(spark, texts, matches="mine", found="mine")
     rows = by_id(mark_contamination(docs.union(docs), benchmark(spark, items)))
@@ -82,5 +90,7 @@ def test_every_verbatim_item_in_the_sample_is_found_and_little_else(spark, sampl
     items = read_corpus_table(spark, sample, "benchmark").collect()
     docs = by_id(read_corpus_table(spark, sample, "documents"))
     quoting = {doc["doc_id"] for doc in docs if any(item.text in doc["text"] for item in items)}
-    flagged = {row["doc_id"] for row in by_id(benchmark_contamination(spark, sample)) if row["n_items"]}
+    flagged = {
+        row["doc_id"] for row in by_id(benchmark_contamination(spark, sample)) if row["n_items"]
+    }
     assert quoting and quoting <= flagged and len(flagged - quoting) <= 2

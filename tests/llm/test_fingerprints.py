@@ -48,14 +48,18 @@ def test_span_queries_equal_direct_comparison(spark):
     rows = [(n, *map(rng.choice, (ids, starts, ids, starts, [0, 3, 9, None]))) for n in range(400)]
     queries = small_table(spark, rows, QUERIES).withColumn("left_doc", F.lit("mine"))
     docs = documents(spark, texts, length="clash")
-    answers, known = by_id(answer_span_queries(queries, docs.union(docs)), "n"), dict(enumerate(texts))
+    answers, known = by_id(
+        answer_span_queries(queries, docs.union(docs)), "n"
+    ), dict(enumerate(texts))
     for (_, left, i, right, j, length), answer in zip(rows, answers, strict=True):
         agreed = equal = None
         if None not in (i, j):
             rests = [(known.get(left) or "")[i:], (known.get(right) or "")[j:]]
             agreed = len(commonprefix(rests)) if min(i, j) >= 0 else 0
             equal = None if length is None else agreed >= length
-        assert (answer["common_extension"], answer["equal"], answer["left_doc"]) == (agreed, equal, "mine")
+        assert (answer["common_extension"], answer["equal"], answer["left_doc"]) == (
+            agreed, equal, "mine"
+        )
 
 
 def test_empty_tables(spark):

@@ -47,7 +47,9 @@ def test_links_equal_those_of_all_pairs(spark, settings):
     footer = prose(rng, 25)
     texts = [prose(rng, rng.randint(1, 120)) + rng.choice(["", f"\n{footer}"]) for _ in range(40)]
     for _ in range(200):
-        words = edited(rng, rng.choice(texts[-60:]).split(), rng.randint(0, 3), ["x", "Y", "É", "é"])
+        words = edited(
+            rng, rng.choice(texts[-60:]).split(), rng.randint(0, 3), ["x", "Y", "É", "é"]
+        )
         texts.append(rng.choice(" \t\n").join(words))
     texts += [*ODD_TEXTS, *ODD_TEXTS, "a b", "A  b", "a", *(f"{footer} {n}" for n in range(20))]
     rng.shuffle(texts)
@@ -77,10 +79,16 @@ def test_a_shuffled_chain_becomes_one_component(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (5, "A B"), (None, "a b"), (7, None), (8, None), (9, "c"), (9, "d")]
-    docs = small_table(spark, [(*row, "mine") for row in rows], "doc_id long, text string, place string")
+    rows = [
+        (2, "a b"), (2, "a b"), (5, "A B"), (None, "a b"), (7, None), (8, None), (9, "c"), (9, "d")
+    ]
+    docs = small_table(
+        spark, [(*row, "mine") for row in rows], "doc_id long, text string, place string"
+    )
     kept = by_id(drop_near_duplicates(docs))
-    assert [(row["doc_id"], row["place"]) for row in kept] == [(n, "mine") for n in (2, 7, 8, 9, None)]
+    assert [(row["doc_id"], row["place"]) for row in kept] == [
+        (n, "mine") for n in (2, 7, 8, 9, None)
+    ]
 
 
 def test_an_empty_table(spark):

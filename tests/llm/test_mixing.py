@@ -42,7 +42,9 @@ def test_thresholds_take_what_sorting_by_hash_would_and_budgets_nest(spark):
         totals = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
         for source, target in reshared_targets(totals, budget).items():
             own = by_source[source]
-            assert (own[0]["source_size"], own[0]["target"]) == (totals[source], pytest.approx(target))
+            assert (own[0]["source_size"], own[0]["target"]) == (
+                totals[source], pytest.approx(target)
+            )
             reachable = accumulate([row["size"] for row in own] * 3, initial=0)
             miss = abs(sum(row["size"] * row["copies"] for row in own) - target)
             assert miss == pytest.approx(min(abs(taken - target) for taken in reachable))

@@ -40,7 +40,9 @@ def by_plain_patterns(text):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    return PiiModel.fit(distant_examples(documents(spark, [prose(rng, 50) for _ in range(40)] + [None])))
+    return PiiModel.fit(
+        distant_examples(documents(spark, [prose(rng, 50) for _ in range(40)] + [None]))
+    )
 
 
 def test_the_linear_searches_equal_the_plain_patterns():
@@ -86,7 +88,9 @@ def test_the_field_adds_what_the_patterns_miss_and_spares_look_alikes(spark, mod
         "SSN: 000-12-3456 from 192.0.2.44.": "SSN: [SSN] from [IP].",
         f'token = "{"0a1b2c3d4e" * 4}"': 'token = "[SECRET]"',
     }
-    clean = ["Version 2.0 came on 2021-03-04 at 12:30 for $19.99.", "order 4111111111111112", "a dot"]
+    clean = [
+        "Version 2.0 came on 2021-03-04 at 12:30 for $19.99.", "order 4111111111111112", "a dot"
+    ]
     rows = by_id(model.redact(documents(spark, [*redactions, *clean])))
     assert [row["text"] for row in rows] == [*redactions.values(), *clean]
 

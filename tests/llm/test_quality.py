@@ -46,7 +46,10 @@ def test_a_score_is_the_sum_of_the_published_lookups(spark):
     rng = random.Random(0)
     texts = [prose(rng, 30) + " $$$" * 20 * (number % 2) for number in range(60)]
     examples = documents(spark, [*texts, *ODD_TEXTS], score="clash").withColumns(
-        {"features": text_features("text"), "label": F.expr("if(doc_id < 60, 1 - doc_id % 2, null)")}
+        {
+            "features": text_features("text"),
+            "label": F.expr("if(doc_id < 60, 1 - doc_id % 2, null)"),
+        }
     )
     model = QualityModel.fit(examples.union(examples))
     rows = by_id(examples.withColumn("score", model.score("features")))
@@ -60,7 +63,9 @@ def test_a_score_is_the_sum_of_the_published_lookups(spark):
 
 
 def test_without_examples_every_text_scores_a_half(spark):
-    nothing = documents(spark, []).withColumns({"features": text_features("text"), "label": F.lit(1)})
+    nothing = documents(spark, []).withColumns(
+        {"features": text_features("text"), "label": F.lit(1)}
+    )
     score = QualityModel.fit(nothing).score(text_features("text"))
     assert documents(spark, ["a", None]).select(score).distinct().collect() == [(0.5,)]
     assert nothing.select(score).collect() == []

@@ -17,7 +17,9 @@ from tillsight.sources.tables import small_table
 def by_counting_windows(texts, length):
     """Each text's removed spans and kept bytes."""
     raws = [(text or "").encode() for text in texts]
-    seen = Counter(hash(raw[at : at + length]) for raw in raws for at in range(len(raw) - length + 1))
+    seen = Counter(
+        hash(raw[at : at + length]) for raw in raws for at in range(len(raw) - length + 1)
+    )
     for raw in raws:
         kept = bytearray(b"\1" * len(raw))
         for at in range(len(raw) - length + 1):
@@ -56,7 +58,9 @@ def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, one), (1, one), (2, "é" + ODD_TEXTS[-1] + "!"), (3, two[:199] + "!"), (4, None)]
     rows += [(5, f"{two}-{three}"), (None, f"+{three[:200]}+")]
     schema = "doc_id long, text string, kept string, repeats string, digest string"
-    found = remove_repeats(small_table(spark, [(*row, "old", "mine", "mine") for row in rows], schema))
+    found = remove_repeats(
+        small_table(spark, [(*row, "old", "mine", "mine") for row in rows], schema)
+    )
     assert results(found) == list(by_counting_windows([text for _, text in rows], 200))
     assert found.select("repeats", "digest").distinct().collect() == [("mine", "mine")]
 

@@ -25,7 +25,12 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, out):
     copied, small, tricky = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n\0" + "long " * 300_000
     htmls = [copied, small, tricky, copied, small, None, "", copied]
     rows = [(n, f"http://example.com/{n}", html, NOON) for n, html in enumerate(htmls)]
-    rows += [rows[0], rows[3], (None, "http://example.com/é <a>\r\nX: 1", copied, None), (9, None, "", NOON)]
+    rows += [
+        rows[0],
+        rows[3],
+        (None, "http://example.com/é <a>\r\nX: 1", copied, None),
+        (9, None, "", NOON),
+    ]
     pages = small_table(spark, rows, PAGES).repartition(2).withColumn("digest", F.lit("clash"))
     manifest = write_archives(pages, out, archive_bytes=900)
     captures = by_id(read_archives(manifest), "page_id")
@@ -79,14 +84,24 @@ def test_the_loser_tree_is_a_stable_merge(n_runs):
 
 def test_histories_are_globally_ordered_though_a_hot_url_spans_ranges(spark):
     rng = random.Random(0)
-    urls = ["http://example.com/hot"] * 20 + [None, *(f"example.com/hot{'é!'[n % 2] * n}" for n in range(30))]
+    urls = ["http://example.com/hot"] * 20 + [
+        None, *(f"example.com/hot{'é!'[n % 2] * n}" for n in range(30))
+    ]
     times = [None, *(NOON + timedelta(hours=hours) for hours in range(-12, 12))]
-    rows = [(rng.choice([None, *range(-9, 9)]), rng.choice(urls), "", rng.choice(times)) for _ in range(600)]
+    rows = [
+        (rng.choice([None, *range(-9, 9)]), rng.choice(urls), "", rng.choice(times))
+        for _ in range(600)
+    ]
     captures = small_table(spark, rows + rows[:9], PAGES).repartition(5)
     captures = captures.withColumns({"position": F.lit("old"), "key": F.lit("mine")})
     index = by_id(capture_histories(captures, range_captures=50), "position")
     order = [
-        (row["url_key"], row["captured_at"] or datetime.min, row["page_id"] is not None, row["page_id"] or 0)
+        (
+            row["url_key"],
+            row["captured_at"] or datetime.min,
+            row["page_id"] is not None,
+            row["page_id"] or 0,
+        )
         for row in index
     ]
     assert order == sorted(order) and [row["position"] for row in index] == list(range(609))

@@ -83,7 +83,9 @@ def _binned(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)])
 
 
-def _histogram(cells: np.ndarray, labels: np.ndarray, fitted: np.ndarray, shape: Term) -> np.ndarray:
+def _histogram(
+    cells: np.ndarray, labels: np.ndarray, fitted: np.ndarray, shape: Term
+) -> np.ndarray:
     """The logistic loss's summed residuals and curvatures per cell, stacked along a first axis."""
     weights = (labels - fitted, fitted * (1 - fitted))
     return np.array([np.bincount(cells, w, np.prod(shape)).reshape(shape) for w in weights], float)

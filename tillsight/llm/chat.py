@@ -60,10 +60,10 @@ def format_chats(
     to ``part_turns`` rows make the single part 0; otherwise the parts' texts, joined in order, are
     the conversation. No turn's text is dropped.
 
-    Turns are ordered by number, null last, and ties by role and text (by a hash of both first, where
-    ties alone would overfill a part). A row repeated exactly counts once. A null text is empty, a
-    null role is unknown, and rows with a null id form one conversation. Other columns are ignored,
-    and no rows give no rows.
+    Turns are ordered by number, null last, and ties by role and text (by a hash of both first,
+    where ties alone would overfill a part). A row repeated exactly counts once. A null text is
+    empty, a null role is unknown, and rows with a null id form one conversation. Other columns are
+    ignored, and no rows give no rows.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long"), "role", "text")
     logged = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")

@@ -157,7 +157,9 @@ def _passages(items: pa.Array, settings: MatchSettings) -> pa.Array:
     for start, end in zip(bounds, bounds[1:]):
         item = joined[start:end].rstrip()
         last = max(len(item) - width, 0)
-        starts = [*range(0, last, -(-width // 2)), last] if len(item) >= settings.least_chars else []
+        starts = [
+            *range(0, last, -(-width // 2)), last
+        ] if len(item) >= settings.least_chars else []
         cut.append([item[at : at + width] for at in starts])
     return pa.array(cut, pa.list_(pa.string()))
 

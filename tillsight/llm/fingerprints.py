@@ -50,10 +50,10 @@ def compare(text: ColumnOrName, *others: ColumnOrName) -> Column:
 def answer_span_queries(queries: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``queries`` with their ``common_extension`` and whether the spans are ``equal``.
 
-    A query has ``left_id``, ``left_start``, ``right_id``, ``right_start`` and ``length``. Its common
-    extension is how far the two documents agree from these starts. A start outside the text agrees
-    nowhere; an unknown id names an empty text; a null start or length gives nulls. Of rows in
-    ``docs`` with the same id, the least text counts. Repeated queries are answered each time.
+    A query has ``left_id``, ``left_start``, ``right_id``, ``right_start`` and ``length``. Its
+    common extension is how far the two documents agree from these starts. A start outside the text
+    agrees nowhere; an unknown id names an empty text; a null start or length gives nulls. Of rows
+    in ``docs`` with the same id, the least text counts. Repeated queries are answered each time.
     Columns with the two new names are replaced, and all others stay.
     """
     texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
@@ -69,7 +69,7 @@ def answer_span_queries(queries: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
-    """``values % prime``. Numpy divides by a constant several times faster than it takes remainders."""
+    """``values % prime``. Numpy divides by a constant far faster than it takes remainders."""
     return values - values // np.uint64(prime) * np.uint64(prime)
 
 
@@ -92,14 +92,18 @@ class PrefixHashes:
         for base, prime in zip(BASES, PRIMES):
             powers, sums = _powers(base, prime, len(codes) + 1), np.zeros(len(codes) + 1, np.uint64)
             np.cumsum(_reduced((codes + 1) * powers[:-1], prime), out=sums[1:])
-            self._lanes.append((prime, sums, powers[::-1], np.uint64(pow(base, -len(codes), prime))))
+            self._lanes.append(
+                (prime, sums, powers[::-1], np.uint64(pow(base, -len(codes), prime)))
+            )
 
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Both hashes of each span in one number, as if the span began at position 0."""
         hashes = np.zeros(len(starts), np.uint64)
         for prime, sums, to_end, from_end in self._lanes:
             span = _reduced(sums[starts + lengths] - sums[starts], prime)
-            hashes = hashes << 32 | _reduced(_reduced(span * to_end[starts], prime) * from_end, prime)
+            hashes = hashes << 32 | _reduced(
+                _reduced(span * to_end[starts], prime) * from_end, prime
+            )
         return hashes
 
     def equal(self, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -109,7 +113,7 @@ class PrefixHashes:
     def common_extension(
         self, left: np.ndarray, right: np.ndarray, limit: np.ndarray, backward: bool = False
     ) -> np.ndarray:
-        """How many code points agree from the two positions on, or before them; at most ``limit``."""
+        """How many code points agree after the two positions, or before them; at most ``limit``."""
         low, high = np.zeros_like(limit), limit
         while (low < high).any():
             middle = (low + high + 1) // 2

@@ -19,7 +19,7 @@ _SAMPLES_PER_RANGE = 32
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -29,7 +29,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder for the rest of the application, and free its shuffles."""
+    """Write ``frame`` to the shared folder until the application ends, and free its shuffles."""
     with _releasing_shuffles(frame.sparkSession):
         return materialize(frame)
 

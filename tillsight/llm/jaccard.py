@@ -208,7 +208,9 @@ def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
         linked = overlaps * (100 + percent) >= percent * np.add.outer(sizes[left], sizes[right])
         i, j = np.nonzero(np.triu(linked, 1) if diagonal else linked)
         left, right = left[i], right[j]
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        links = np.bincount(left, copies[right], len(ids)) + np.bincount(
+            right, copies[left], len(ids)
+        )
         roots = ids[least_reachable(len(ids), left, right)]
         report = pa.table({"row": ids, "root": roots, "links": links.astype(np.int64)})
         return report.filter(links > 0)

@@ -108,7 +108,9 @@ class LanguageModel:
         """The unchanged rows that score above ``least_score`` for one of ``languages``, or any."""
         name = spare_name(docs, "inferred")
         inferred = docs.withColumn(name, self._inferred(docs.sparkSession, settings))
-        wanted = F.col(name)["lang_pred"].isin(*(self.languages if languages is None else languages))
+        wanted = F.col(name)["lang_pred"].isin(
+            *(self.languages if languages is None else languages)
+        )
         return inferred.where(wanted & (F.col(name)["score"] > least_score)).drop(name)
 
     def _inferred(self, spark: SparkSession, settings: MixtureSettings) -> Column:
@@ -159,7 +161,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for block in text_blocks(texts, 2 * _BLOCK_BYTES):
                 words = _Words(texts[block])
                 uses = np.bincount(words.entry, minlength=words.n_entries)[words.gram_entry]
-                counts[lang] = counts.get(lang, 0) + np.bincount(words.gram_slot, uses, 2**SLOT_BITS)
+                counts[lang] = counts.get(lang, 0) + np.bincount(
+                    words.gram_slot, uses, 2**SLOT_BITS
+                )
     for lang, row in counts.items():
         slots = np.flatnonzero(row).astype(np.int32)
         columns = [pa.repeat(lang, len(slots)), slots, row[slots].astype(np.int64)]

@@ -39,7 +39,7 @@ def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A row per source and budget with ``source_size``, ``target``, ``passes`` and ``threshold``."""
+    """Per source and budget: ``source_size``, ``target``, ``passes`` and ``threshold``."""
 
     quotas: DataFrame
     seed: int
@@ -123,7 +123,7 @@ def _histogram(rows: DataFrame, keys: list[str], ignored_bits: int) -> DataFrame
 
 
 def _boundary(histogram: DataFrame) -> DataFrame:
-    """The bucket in which each ``rest`` runs out, with what is left of it on reaching the bucket."""
+    """The bucket in which each ``rest`` runs out, with what is left of it on getting there."""
     reached = F.sum("size").over(Window.partitionBy("source", "budget").orderBy("bucket"))
     left = histogram.withColumn("rest", F.col("rest") - (reached - F.col("size")))
     return left.where((F.col("rest") > 0) & (F.col("rest") <= F.col("size")))

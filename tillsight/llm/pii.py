@@ -30,7 +30,9 @@ from tillsight.llm.span_crf import Batch, Lattice, span_scores, train
 MAX_EXAMPLES = 3000
 
 _SPAN = "kind: string, start: long, end: long"
-_FOUND = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()})
+_FOUND = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}
+)
 _EXAMPLES_PER_BATCH = 50
 _LINE_BLOCK_BYTES = 2**16
 _CANDIDATES_AT_ONCE = 2**16
@@ -52,7 +54,9 @@ def distant_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES) -> DataFra
 
         rngs = map(random.Random, seeds.to_pylist())
         example = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(list(_FOUND)[:3]))})
-        return pa.array([list(lines(*pair)) for pair in zip(decoded(texts), rngs)], pa.list_(example))
+        return pa.array(
+            [list(lines(*pair)) for pair in zip(decoded(texts), rngs)], pa.list_(example)
+        )
 
     seeded = docs.select("text", F.xxhash64("doc_id", "text").alias("seed"))
     label = block_udf(label_lines, f"array<struct<text: string, spans: array<struct<{_SPAN}>>>>")
@@ -177,4 +181,6 @@ def _redact_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return "".join(pieces) + text[done:]
 
     pairs = zip(decoded(texts), spans.to_pylist())
-    return pa.array([redacted(text, found) if found else None for text, found in pairs], pa.string())
+    return pa.array(
+        [redacted(text, found) if found else None for text, found in pairs], pa.string()
+    )

@@ -47,7 +47,9 @@ FORMS = {
         "099 9999 9999",
     ),
     "ssn": ("999-99-9999",),
-    "secret": ("<h:32>", "<h:40>", "<a:24>", "<a:40>", "<u:20>", "<u:40>", "sk-<a:32>", "ghp_<a:36>"),
+    "secret": (
+        "<h:32>", "<h:40>", "<a:24>", "<a:40>", "<u:20>", "<u:40>", "sk-<a:32>", "ghp_<a:36>"
+    ),
     None: (
         "9",
         "99",
@@ -94,7 +96,9 @@ CUES = {
     "phone": ("call {}", "tel. {}", "phone: {}", "fax {}"),
     "ssn": ("ssn {}", "SSN: {}", "social security {}"),
     "secret": ('token = "{}"', "api_key={}", "secret: {}", "password = '{}'", "Bearer {}"),
-    None: ("order {}", "version {}", "page {}", "ISBN {}", "commit {}", "checksum: {}", 'id = "{}"'),
+    None: (
+        "order {}", "version {}", "page {}", "ISBN {}", "commit {}", "checksum: {}", 'id = "{}"'
+    ),
 }
 
 # Forms that are secrets after a secret's cue, and mere digests elsewhere.
@@ -144,6 +148,6 @@ def _fill(form: str, words: Sequence[str], rng: random.Random) -> str:
 
 
 def _with_check_digit(number: str, error: int) -> str:
-    """The number with the last digit that makes its Luhn sum miss a multiple of ten by ``error``."""
+    """The number with the last digit that makes its Luhn sum end in ``error``."""
     digits = re.sub("[^0-9]", "", number)
     return f"{number[:-1]}{(error - luhn_sum(digits[:-1] + '0')) % 10}"

@@ -58,7 +58,8 @@ class Candidates:
         self._capitals_before = offsets_of(kinds == CAPITAL)
         digits = (codes[kinds == DIGIT] & 0xF).clip(0, 9)
         odd, doubled = np.arange(len(digits)) % 2, np.take(LUHN_DOUBLED, digits)
-        self._luhn_before = np.array([offsets_of(np.where(odd == p, doubled, digits)) for p in (0, 1)])
+        by_parity = (np.where(odd == parity, doubled, digits) for parity in (0, 1))
+        self._luhn_before = np.array([offsets_of(terms) for terms in by_parity])
 
         self._words = SpanHasher(folded).spans(starts, ends)
         n_digits = self._digits_before[ends] - self._digits_before[starts]
@@ -79,7 +80,9 @@ class Candidates:
         self._views = [
             (view, SpanHasher(_combined(view, glued))) for view in (self._sized, shape, outline)
         ]
-        value = sum(10 ** (2 - i) * (codes.take(self._starts + i, mode="clip") & 0xF) for i in range(3))
+        value = sum(
+            10 ** (2 - i) * (codes.take(self._starts + i, mode="clip") & 0xF) for i in range(3)
+        )
         counted = {
             "gaps": ~glued,
             "words": shape == _WORD,
@@ -98,9 +101,13 @@ class Candidates:
         found = []
         for extra in range(MAX_ENTITY_TOKENS):
             last = firsts + extra
-            found.append(firsts[closes[last] & (triggers_before[last + 1] > triggers_before[firsts])])
+            found.append(
+                firsts[closes[last] & (triggers_before[last + 1] > triggers_before[firsts])]
+            )
             firsts = firsts[~self._opens_line[last + 1]]
-        lengths = np.repeat(np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.int32), list(map(len, found)))
+        lengths = np.repeat(
+            np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.int32), list(map(len, found))
+        )
         return np.concatenate(found, dtype=np.int32, casting="same_kind"), lengths
 
     def places(self, which: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,12 +134,14 @@ class Candidates:
         )
         digits_from, digits_to = self._digits_before[start], self._digits_before[end]
         digits = np.minimum(digits_to - digits_from, 20)
-        luhn = self._luhn_before[digits_to % 2, digits_to] - self._luhn_before[digits_to % 2, digits_from]
+        parity = digits_to % 2
+        luhn = self._luhn_before[parity, digits_to] - self._luhn_before[parity, digits_from]
         size = np.searchsorted(_LENGTH_STEPS, end - start, "right")
         capitals = self._capitals_before[end] > self._capitals_before[start]
         ats, dots, words = count("ats", 2), count("dots", 1), count("words", 1)
         glued_left, glued_right = self._glued[first], self._glued[stop]
-        inside_left = glued_left & self._glued[first - 1] & (self._shape.take(first - 2, mode="clip") >= _WORD)
+        inside_left = glued_left & self._glued[first - 1]
+        inside_left &= self._shape.take(first - 2, mode="clip") >= _WORD
         inside_right = glued_right & self._glued.take(stop + 1, mode="clip")
         inside_right &= self._shape.take(stop + 1, mode="clip") >= _WORD
         cue = self._last_word[first - 1]
@@ -155,7 +164,10 @@ class Candidates:
             (np.where(cued, self._words[cue], 0), lone, words),
             (np.where(ats > 0, self._words[stop - 1], 0), self._shape[np.maximum(stop - 2, first)]),
         ]
-        slots = [_combined(*parts, number) >> (64 - FEATURE_BITS) for number, parts in enumerate(templates)]
+        slots = [
+            _combined(*parts, number) >> (64 - FEATURE_BITS)
+            for number, parts in enumerate(templates)
+        ]
         return np.array(slots, np.int64).T
 
 

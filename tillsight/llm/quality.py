@@ -168,4 +168,6 @@ def _measure_texts(texts: pa.Array) -> pa.Array:
         "distinct_line_share": distinct_lines * per_line,
     }
     matrix = np.stack([measures[name] * (n_words > 0) for name in FEATURES], 1).astype(np.float32)
-    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * len(FEATURES), matrix.ravel())
+    return pa.ListArray.from_arrays(
+        np.arange(n + 1, dtype=np.int32) * len(FEATURES), matrix.ravel()
+    )

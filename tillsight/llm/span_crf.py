@@ -28,9 +28,10 @@ class Lattice:
     def __init__(self, first: np.ndarray, length: np.ndarray):
         self.length, self._spans = length, np.arange(1, length.max() + 1)
         size = (first + length).max() + 2
-        crossing = np.cumsum(np.bincount(first + 1, None, size) - np.bincount(first + length, None, size))
-        free = np.flatnonzero(crossing == 0)
-        used, self._region = np.unique(np.searchsorted(free, first, "right") - 1, return_inverse=True)
+        entered, left = (np.bincount(first + step, minlength=size) for step in (1, length))
+        free = np.flatnonzero(np.cumsum(entered - left) == 0)
+        last_free = np.searchsorted(free, first, "right") - 1
+        used, self._region = np.unique(last_free, return_inverse=True)
         self._tokens = free[used + 1] - free[used]
         # Spare nodes at both ends let every node look a whole span's length back and ahead.
         nodes = offsets_of(self._tokens + 1) + len(self._spans)
@@ -78,7 +79,7 @@ class Lattice:
 
 
 class Batch(NamedTuple):
-    """Training candidates: their lattice, a row of feature slots each, and their true type or -1."""
+    """Training candidates: their lattice, their feature slots, and their true type or -1."""
 
     lattice: Lattice
     features: np.ndarray
@@ -99,7 +100,10 @@ def train(batches: Sequence[Batch], n_types: int, epochs: int, rate: float) -> n
             expected = lattice.marginals(span_scores(weights, features))
             errors = ((truth[:, None] == np.arange(n_types)) - expected).T.copy()
             gradient = np.transpose(
-                [sum(np.bincount(column, error, len(slots)) for column in local.T) for error in errors]
+                [
+                    sum(np.bincount(column, error, len(slots)) for column in local.T)
+                    for error in errors
+                ]
             )
             squares[slots] += gradient**2
             weights[slots] += rate * gradient / np.sqrt(squares[slots] + 1)

@@ -208,7 +208,7 @@ def _suffixes(texts: DataFrame, wanted: DataFrame, settings: RepeatSettings) ->
 
 
 def _compare_in_buckets(findings: DataFrame, settings: RepeatSettings, backward: bool) -> DataFrame:
-    """Range-partition the suffixes; return the repeats within buckets and what lies on boundaries."""
+    """Range-partition the suffixes; find the repeats within buckets and what is on boundaries."""
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):

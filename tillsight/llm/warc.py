@@ -49,8 +49,8 @@ def write_archives(
     in the manifest count. A folder that already has a manifest is refused.
 
     A null html is empty, a null url is ``about:blank``, and a missing time (UTC) is
-    ``UNKNOWN_TIME``. A row with a null id is always a response, and so is each repeat of a response's
-    row. Other columns are ignored, and no rows give no archives.
+    ``UNKNOWN_TIME``. A row with a null id is always a response, and so is each repeat of a
+    response's row. Other columns are ignored, and no rows give no archives.
     """
     time = F.col("captured_at") if "captured_at" in pages.columns else F.lit(None)
     unknown = F.lit(UNKNOWN_TIME.isoformat()).cast("timestamp_ntz")
@@ -75,7 +75,9 @@ def write_archives(
             yield _write_archive(archive, chain([first], records), archive_bytes)
 
     schema = "archive string, n_records long, n_bytes long"
-    written = captures.join(revisits, ["page_id", "digest"], "left").mapInArrow(write_records, schema)
+    written = captures.join(revisits, ["page_id", "digest"], "left").mapInArrow(
+        write_records, schema
+    )
     written.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(schema).parquet(f"{folder}/manifest")
 

@@ -95,7 +95,9 @@ def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
 
 
 def _head(first_line: str, fields: Mapping) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [
+        first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)
+    ]
     return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
