@@ -44,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the sources' words follow their weights. ``copy`` counts repeats."""
+    """Drop and repeat rows until the sources follow their weights. ``copy`` numbers repeats."""
     sizes = document_sizes(docs)
     return Mixture.plan(sizes, repeating_weights(sizes, SOURCE_WEIGHTS)).take(docs)
 
