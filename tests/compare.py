@@ -49,3 +49,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         elif not found.equals(wanted):
             assert found.to_pylist() == wanted.to_pylist(), name
+
+
+def table(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first, with doubles to two places."""
+    frame = frame.select(*columns or frame.columns)
+    rows = frame.sort(*frame.columns).collect()
+    return [tuple(round(x, 2) if isinstance(x, float) else x for x in row) for row in rows]

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.shop import Shop, messy_shop
-from tillsight.operators import rollup
+from tillsight.operators import net_sales, rollup
 from tillsight.session import build_session
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The sample chain: 79,000 sales lines and 1,600 exported lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,7 +50,10 @@ def empty(tmp_path_factory):
 @pytest.fixture(scope="session", autouse=True)
 def small_parts():
     """Let groups count as busy early, so that the tests have salted groups beside whole ones."""
-    with patch.object(rollup, "MAX_PART_RECEIPTS", 5):
+    with (
+        patch.object(rollup, "MAX_PART_RECEIPTS", 5),
+        patch.object(net_sales, "MAX_PART_RECEIPTS", 5),
+    ):
         yield
 
 

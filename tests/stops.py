@@ -1,12 +1,13 @@
-"""Stopping a job in the middle of a write, as a lost application would."""
+"""Stopping a job in the middle of a write, as a lost application would, and spoiling files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from tillsight.sources import commits
+from tillsight.sources import commits, snapshots
 from tillsight.sources.outputs import Outputs
 
 
@@ -34,3 +35,34 @@ def stopped_after_recording(table: str, label: str):
     return _stopped_after(
         commits, "mark", lambda marker: f"/{table}/" in marker and marker.endswith(label)
     )
+
+
+@contextmanager
+def stopped_before_finishing(partition: str):
+    """Expect the block to die once a snapshot's files are written but not yet marked."""
+    original = snapshots.mark_finished
+
+    def stop_or_mark(spark, folder):
+        if folder.endswith(partition):
+            raise RuntimeError("stopped on purpose")
+        original(spark, folder)
+
+    with patch.object(snapshots, "mark_finished", stop_or_mark):
+        with pytest.raises(RuntimeError, match="stopped on purpose"):
+            yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Deliberately corrupt the rows of Parquet files for the block, so that scanning them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -69,12 +69,14 @@ def test_text_stays_as_written_unless_it_spells_a_missing_value(spark):
 def test_malformed_lines_go_to_the_quarantine(spark, tmp_path, out):
     shop, good = Shop(), export_line(clt_id='a,"b"')
     shop.export(",".join(SUMMARY_FIELDS), good, "  ", good + ",1", '"open' + ",1" * 31, good)
+    shop.export("clt_id," + ",".join(SUMMARY_FIELDS[:0:-1]), file_name="reordered.csv")
     records = plans.kpi_export_load(spark, shop.write(tmp_path), out)
     assert sorted(records.select("line_id", "clt_id").collect()) == [(2, 'a,"b"'), (6, 'a,"b"')]
     rejected = spark.read.parquet(f"{out}/kpi_export_quarantine").drop("line_text")
     assert sorted(rejected.collect()) == [
         (4, "kpis.csv", "wrong_field_count"),
         (5, "kpis.csv", "broken_quotes"),
+        (7, "reordered.csv", "unexpected_header"),
     ]
 
 

@@ -32,6 +32,7 @@ ON_SAMPLE = [
 ON_EMPTY = [
     "clustering_funnel",
     "customer_kpi_csv_handoff",
+    "customer_kpi_roll_forward",
     "customer_kpi_summary",
     "customer_rfm_scores",
     "department_price_mix",
@@ -46,6 +47,7 @@ ON_EMPTY = [
     "net_sales_incremental_load",
     "segment_silhouette",
     "source_key_audit",
+    "source_table_intake",
     "store_customer_type_kpis",
     "stream_store_daily_sales",
 ]

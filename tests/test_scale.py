@@ -3,10 +3,12 @@
 import io
 import re
 from contextlib import redirect_stdout
+from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -17,8 +19,9 @@ from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
 from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY
-from tillsight.relational import top_per_group
+from tillsight.relational import busy_keys, join_salted, top_per_group, with_salt
 from tillsight.sources.folders import materialize, shared_folder
+from tillsight.sources.tables import small_table
 
 
 @pytest.fixture
@@ -61,9 +64,55 @@ def test_a_receipt_flooded_with_lines_and_header_copies_is_not_multiplied_out(sp
     assert (row.ttl_spend, row.ttl_visit, row.basket_diversity) == (900_000_000, 1, 1)
 
 
-def test_the_summary_reads_the_sales_lines_once(spark, messy):
-    steps = plan_of(kpi_summary(NetSales.read(spark, messy, KpiSettings()))).split("\n\n")
-    assert sum("Scan parquet" in step and "is_net_sales_r" in step for step in steps) == 1
+@pytest.mark.parametrize("ansi", [True, False])
+def test_the_largest_amounts_add_up_exactly(cluster, tmp_path, ansi):
+    shop, largest = Shop(), Decimal("9999999999999999.99")
+    for n in range(10):
+        shop.line(1, "2025-03-01", largest)
+        shop.sale("ten receipts", -largest, key=2 + n)
+    for _ in range(3):
+        shop.header(1, "2025-03-01", "one receipt sent thrice")
+    cluster.conf.set("spark.sql.ansi.enabled", ansi)
+    groups = plans.customer_store_rollup(cluster, shop.write(tmp_path)).orderBy("clt_id")
+    sums = groups.select("ttl_spend", "full_price_spend", "last3_months_spend").collect()
+    assert sums == [(30 * largest,) * 3, (-10 * largest,) * 3]
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (plans.customer_kpi_summary_ignoring_case, 1),
+        (plans.month_end_kpi_backfill, 1),
+        (plans.segment_migration, 1),
+        (plans.customer_true_distincts, 1),
+        (plans.store_growth_bridge, 1),
+        (plans.segment_backtest, 2),
+        (plans.source_key_audit, 2),
+    ],
+)
+def test_how_often_a_job_reads_the_sales_lines(spark, empty, job, scans):
+    computed, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        computed.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        computed.append(job(spark, empty))
+    steps = "".join(map(plan_of, computed)).split("\n\n")
+    assert sum("Scan parquet" in step and "sales_detail.parquet" in step for step in steps) == scans
+
+
+@pytest.mark.parametrize("clt_id", ["TILL", ""])
+def test_no_task_gets_a_whole_busy_card_even_without_broadcasts(cluster, clt_id):
+    cluster.conf.set("spark.sql.adaptive.enabled", False)
+    card = F.when(F.col("id") > 0, clt_id).otherwise("quiet")
+    rows = cluster.range(7000).withColumn("clt_id", card)
+    labels = small_table(cluster, [(clt_id, 1), ("quiet", 2)], "clt_id string, cluster_id int")
+    salted = with_salt(rows, busy_keys(rows, ["clt_id"], 100), "id")
+    for joined in (salted, join_salted(rows, labels, ["clt_id"], "id", 100)):
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(per_task.values()) == 7000 and max(per_task.values()) < 2000
 
 
 @pytest.mark.parametrize("clt_id", ["TILL", "", None])

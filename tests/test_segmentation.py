@@ -11,20 +11,22 @@ import pytest
 from tests import brute_force
 from tests.brute_force import assert_good_clustering, standardize
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import Shop, export_line
+from tests.shop import Shop, export_line, messy_shop
+from tests.stops import stopped_after_writing
 from tillsight import SegmentSettings, plans
 from tillsight.operators import kmeans
 from tillsight.operators.features import Scaler
-from tillsight.operators.group_segmenting import label_per_group
 from tillsight.operators.segment_model import SegmentModel
 from tillsight.operators.segment_stats import agreement
 from tillsight.operators.segmenting import elbow_of, fit_segments
 from tillsight.plans.features_sql import CLUSTERING_INPUT, COMPLETE, USABLE_RECORDS
 from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY, IDENTIFIED_CUSTOMER_KPIS
 from tillsight.sources.csv_files import DIALECT
+from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import FEATURES
 
 STAMP = datetime(2025, 4, 2, 8, 5, 9)
+RUN = "customer_segments_20250401_120000"
 SALES_CUSTOMERS = f"SELECT * FROM ({IDENTIFIED_CUSTOMER_KPIS}) WHERE {COMPLETE}"
 
 
@@ -35,12 +37,13 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def reports(tmp_path_factory, folder):
-    return tmp_path_factory.mktemp(f"reports-of-{Path(folder).name}")
+    output_dir = tmp_path_factory.mktemp(f"reports-of-{Path(folder).name}")
+    return output_dir / "customer_segments_20250402_080509"
 
 
 @pytest.fixture(scope="module")
 def segmented(spark, folder, reports):
-    return plans.segment_customers(spark, folder, output_dir=str(reports), stamp=STAMP)
+    return plans.segment_customers(spark, folder, output_dir=str(reports.parent), stamp=STAMP)
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +58,8 @@ def test_usable_records_pass_through_with_good_labels(folder, segmented, custome
 
 
 def test_the_labelled_csv_carries_the_time_and_every_value(spark, segmented, reports):
-    rows = segmented.drop("line_id")
-    reader = spark.read.options(**DIALECT, enforceSchema=False).schema(rows.schema)
-    assert_same_rows(reader.csv(f"{reports}/customer_segments_20250402_080509"), rows)
+    reader = spark.read.options(**DIALECT, enforceSchema=False).schema(segmented.schema)
+    assert_same_rows(reader.csv(f"{reports}/labelled_customers_csv"), segmented)
 
 
 @pytest.mark.parametrize(
@@ -124,11 +126,22 @@ def test_a_fit_does_not_depend_on_how_rows_are_spread(spark, messy):
     np.testing.assert_allclose(*centres, atol=1e-9)
 
 
-def test_other_features_and_k(spark, messy, out):
+def test_other_features_and_k_and_a_second_run_that_leaves_the_first_in_place(spark, messy, out):
     features = ("basket_diversity", "ttl_visit", "avg_spend_per_visit")
     settings = SegmentSettings(features, k=3, max_k=2)
-    rows = plans.segment_customers(spark, messy, settings, out).toPandas()
+    rows = plans.segment_customers(spark, messy, settings, out, STAMP).toPandas()
     assert_good_clustering(standardize(rows, settings.features), rows.cluster_id, 3)
+    files = set(Path(out).rglob("part-*"))
+    plans.segment_customers(spark, messy, settings, out, STAMP)
+    assert files < set(Path(out).rglob("part-*"))
+
+
+def test_a_model_may_have_any_number_of_centres(spark, out):
+    scaler = Scaler(9, {"ttl_spend": 0.0}, {"ttl_spend": 1.0})
+    model = SegmentModel(scaler, {n: [float(n)] for n in range(1200)})
+    Outputs(spark, out).write_all(model.tables(spark))
+    rows = spark.range(1150, 1151).toDF("ttl_spend")
+    assert SegmentModel.load(spark, out).label(rows).first().cluster_id == 1150
 
 
 @pytest.mark.parametrize(
@@ -195,10 +208,12 @@ def test_each_store_gets_its_own_segments(spark, messy):
     assert_good_store_segments(plans.per_store_segments(spark, messy), messy)
 
 
-def test_stores_too_large_for_one_task_are_fitted_as_well(spark, messy):
-    rows = spark.createDataFrame(run_sql(USABLE_RECORDS, messy))
-    labels = label_per_group(rows, "main_store", SegmentSettings(), max_small_rows=3)
-    assert_good_store_segments(labels, messy)
+def test_one_dominant_store_beside_tiny_ones(spark, tmp_path):
+    shop, rng = Shop(), np.random.default_rng(0)
+    for store in ["Big"] * 4000 + ["One", "Two", "Two", *["Six"] * 6]:
+        shop.export(export_line(main_store=store, **dict(zip(FEATURES, rng.lognormal(size=4)))))
+    folder = shop.write(tmp_path)
+    assert_good_store_segments(plans.per_store_segments(spark, folder), folder)
 
 
 def test_clipping_uses_exact_percentiles(spark, folder):
@@ -230,21 +245,47 @@ def test_clear_segments_are_stable_under_every_seed(spark, tmp_path):
     np.testing.assert_allclose(pairs.inertia_a, pairs.inertia_b)
 
 
-def test_both_jobs_in_one_run_resume_from_a_finished_hand_off_only(spark, messy, out):
+def test_both_jobs_in_one_run_and_the_report_on_the_same_labels(spark, messy, out):
     first = plans.sales_to_segments(spark, messy, output_dir=out).toArrow()
     expected = run_sql(f"{SALES_CUSTOMERS} AND clt_id NOT IN ('NULL', 'NA')", messy)
     assert_same_rows(first.drop_columns("cluster_id"), expected)
     assert_good_clustering(standardize(first.to_pandas()), first["cluster_id"], 5)
-    funnel = spark.read.parquet(f"{out}/clustering_funnel").first()
+    funnel = spark.read.parquet(f"{out}/{RUN}/clustering_funnel").first()
     without_id = run_sql(f"{CUSTOMER_KPI_SUMMARY} WHERE clt_id IN ('', 'NULL', 'NA')", messy)
     assert (funnel.removed_for_id, funnel.usable_rows) == (without_id.num_rows, first.num_rows)
 
-    [handoff] = Path(out).glob("handoff_*")
-    files = set(handoff.glob("*.csv"))
-    assert_same_rows(plans.sales_to_segments(spark, messy, output_dir=out), first)
-    assert set(handoff.glob("*.csv")) == files
+    report = plans.sales_segment_report(spark, messy, output_dir=out).toPandas()
+    figures = dict(list(report.sort_values(list(report.columns[:-1])).groupby("report").figure))
+    values = first.to_pandas()[sorted(FEATURES)]
+    clusters = values.groupby(first["cluster_id"].to_numpy())
+    np.testing.assert_allclose(figures["correlation"], values.corr().to_numpy().ravel())
+    np.testing.assert_allclose(figures["variance"], [1] * 9)
+    np.testing.assert_allclose(figures["customers"], clusters.size())
+    np.testing.assert_allclose(figures["total_spend"], clusters.ttl_spend.sum())
+    np.testing.assert_allclose(figures["mean"], clusters.mean().to_numpy().ravel(), atol=1e-9)
+    np.testing.assert_allclose(figures["range"], np.ptp(clusters.mean(), axis=0))
+    assert len(figures["inertia"]) == 10 and figures["inertia"].max() == pytest.approx(values.size)
+    assert Path(out, "sales_segment_report_20250401_120000", "segment_scatter").is_dir()
+
+
+def test_only_a_stopped_run_is_resumed_and_only_from_a_finished_hand_off(spark, tmp_path, out):
+    shop, settings = messy_shop(), SegmentSettings(restarts=1)
+
+    def spend_after_doubling_the_sales():
+        shop.rows["sales_detail"] *= 2
+        rows = plans.sales_to_segments(
+            spark, shop.write(tmp_path), segments=settings, output_dir=out
+        )
+        return rows.groupBy().sum("ttl_spend").first()[0]
+
+    completed = spend_after_doubling_the_sales()
+    with stopped_after_writing("clustering_funnel"):
+        spend_after_doubling_the_sales()
+    assert spend_after_doubling_the_sales() == pytest.approx(2 * completed)
 
-    (handoff / "_FINISHED").unlink()
+    [handoff] = Path(out).glob("handoff_*")
+    for marker in ("_FINISHED", "_SEGMENTED"):
+        (handoff / marker).unlink()
     (handoff / "half-written.csv").write_text("clt_id,main_st")
-    assert_same_rows(plans.sales_to_segments(spark, messy, output_dir=out), first)
-    assert len(list(Path(out).glob("customer_segments_20250401_120000*"))) == 3
+    assert spend_after_doubling_the_sales() == pytest.approx(8 * completed)
+    assert len(list(Path(out).glob(f"{RUN}*/labelled_customers_csv"))) == 3

@@ -1,21 +1,24 @@
 """What the batch jobs leave behind, and how they behave when rerun or stopped."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import Shop
-from tests.stops import stopped_after_writing
+from tests.shop import Shop, export_line, messy_shop
+from tests.stops import stopped_after_writing, stopped_before_finishing, unreadable
 from tillsight import KpiSettings, plans
+from tillsight.functions.columns import sums
 from tillsight.operators.history import SegmentHistory
+from tillsight.operators.running import RunningTotals
 from tillsight.plans import incremental_sql
-from tillsight.plans.incremental import QUARTERLY_LOADS
+from tillsight.plans.incremental import QUARTERLY_LOADS, RUN_TIMES
 from tillsight.sources.commits import KeyedTable
 from tillsight.sources.loads import Load, loads_cut_at
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.schemas import SUMMARY_FIELDS
+from tillsight.sources.schemas import FEATURES, SUMMARY_FIELDS
 from tillsight.sources.tables import small_table
 
 
@@ -69,9 +72,18 @@ def test_a_backfill_touches_only_unfinished_and_named_months(spark, tmp_path, ou
     assert spends == [(date(2025, 2, 28), 1), (date(2025, 3, 31), 2)]
 
 
+def test_a_stopped_backfill_keeps_its_finished_months_and_no_unfinished_rows(spark, tmp_path, out):
+    shop = Shop()
+    shop.sale("A", 1, "2024-01-05")
+    with stopped_before_finishing("month_end_kpis/run_date=2024-07-31"):
+        plans.month_end_kpi_backfill(spark, shop.write(tmp_path / "before"), output_dir=out)
+    rows = plans.month_end_kpi_backfill(spark, Shop().write(tmp_path / "after"), output_dir=out)
+    assert sorted(row.run_date.month for row in rows.collect()) == [4, 5, 6]
+
+
 def test_a_keyed_table_keeps_the_latest_row_through_stops_and_compaction(spark, out):
     def table():
-        return KeyedTable(Outputs(spark, out), "table", ["key"], max_parts=2)
+        return KeyedTable(Outputs(spark, out), "table", ["key"], max_pieces=2)
 
     def upsert(label, *rows):
         table().upsert(label, small_table(spark, rows, "key string, value int"))
@@ -88,6 +100,38 @@ def test_a_keyed_table_keeps_the_latest_row_through_stops_and_compaction(spark,
     assert table().labels == ["first: a/b", "second", "third", "fourth"]
 
 
+def test_twenty_loads_neither_read_nor_rewrite_the_parts_they_do_not_touch(spark, out):
+    def totals():
+        def fold(rows):
+            return rows.groupBy("key").agg(*sums(["amount", "seen"]))
+
+        return RunningTotals(Outputs(spark, out), "totals", ["key"], F.col("key"), ["seen"], fold)
+
+    def add(table, number, *rows):
+        table.add(str(number), small_table(spark, rows, "key int, amount long, seen array<long>"))
+
+    add(totals(), 0, (1, 5, [7, 8]), (2, 1, [0]))
+    with unreadable(Path(out).glob("*/commit=1/*/part=1/part-*")):
+        table = totals()
+        for number in range(1, 21):
+            add(table, number, (2, 1, [number % 4, 9]))
+    assert sorted(totals().totals.read().collect()) == [(1, 5, 2), (2, 21, 5)]
+    assert [path.name for path in Path(out).glob("totals/*/whole=true/*")] == ["part=2"]
+    assert spark.read.parquet(f"{out}/totals_journal").where("seen IS NOT NULL").count() == 7
+
+
+def test_a_load_of_headers_leaves_other_sales_days_unread(spark, tmp_path, out):
+    shop = Shop()
+    for day in ("2024-02-01", "2025-02-01"):
+        shop.header(1, day, "first", loaded_at=datetime(2024, 12, 1))
+    shop.header(1, "2025-02-01", "resent")
+    folder = shop.write(tmp_path)
+    plans.latest_header_upsert(spark, folder, out, QUARTERLY_LOADS[:1])
+    with unreadable(Path(out).glob("*/commit=1/*/part=1/part-*")):
+        headers = plans.latest_header_upsert(spark, folder, out)
+    assert sorted(row.clt_id for row in headers.collect()) == ["first", "resent"]
+
+
 def test_latest_headers_do_not_depend_on_cuts_order_or_overlap(spark, messy, out):
     loads = [*reversed(loads_cut_at(datetime(2024, 10, 5))), Load(3, datetime(2024, 6, 1), None)]
     headers = plans.latest_header_upsert(spark, messy, out, loads)
@@ -129,6 +173,38 @@ def test_a_stopped_kpi_merge_is_completed_without_counting_twice(spark, messy, o
     assert data_files(out) == files
 
 
+def test_kpi_runs_survive_a_stop_a_skipped_run_and_a_repeat(spark, messy, out):
+    def run(run_time):
+        return plans.customer_kpi_roll_forward(spark, messy, output_dir=out, run_times=[run_time])
+
+    def expected(run_time):
+        sql = f"FROM ({incremental_sql.CUSTOMER_KPI_ROLL_FORWARD}) WHERE run_date = '{run_time:%F}'"
+        return run_sql(sql, messy)
+
+    first, stopped, last = RUN_TIMES
+    run(datetime(2024, 10, 5))
+    run(first)
+    with stopped_after_writing("kpi_runs/commit=3"):
+        run(stopped)
+    assert_same_rows(run(last), expected(last))
+    files = data_files(out)
+    assert_same_rows(run(first), expected(first))
+    run(last)
+    assert data_files(out) == files
+    with pytest.raises(ValueError, match="already hold"):
+        run(last - timedelta(1))
+
+
+def test_a_history_keeps_its_scale_when_the_export_grows(spark, messy, tmp_path, out):
+    grown = messy_shop()
+    grown.export(*[export_line(**dict.fromkeys(FEATURES, 500))] * 200)
+    plans.segment_history_merge(
+        spark, messy, KpiSettings(end_date=date(2025, 2, 28)), output_dir=out, months=1
+    )
+    continued = plans.segment_history_merge(spark, grown.write(tmp_path), output_dir=out, months=2)
+    assert_same_rows(continued, plans.segment_history_merge(spark, messy, months=2))
+
+
 def test_a_history_grows_month_by_month(spark, out):
     months = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 30)]
     jan, feb, mar, apr = months

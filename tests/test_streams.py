@@ -11,14 +11,15 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import Shop, export_line, messy_shop, write_rows
-from tests.stops import stopped_after_recording, stopped_after_writing
+from tests.shop import Shop, messy_shop, write_rows
+from tests.stops import stopped_after_recording, stopped_after_writing, unreadable
 from tillsight import Sources, streaming
 from tillsight.plans.features_sql import CLUSTERING_INPUT
 from tillsight.sources.commits import AppendTable
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import SALES_TABLES
 from tillsight.streaming import kpis_sql, matching_sql, segments_sql
+from tillsight.streaming.matching import Quarantine
 
 
 class Feed:
@@ -69,7 +70,7 @@ def test_lines_in_any_order_with_a_stop(spark, tmp_path, out, name, table):
     "name, table",
     [
         ("stream_net_sales_lines", "streamed_net_lines"),
-        ("stream_unmatched_lines", "unmatched_lines_waiting"),
+        ("stream_unmatched_lines", "unmatched_lines"),
     ],
 )
 def test_a_backlog_of_lines_and_headers_in_any_order_with_a_stop(spark, tmp_path, out, name, table):
@@ -91,22 +92,58 @@ def test_matching_is_right_after_every_delivery(spark, tmp_path, out, name):
         assert_same_rows(so_far, run_sql(getattr(matching_sql, name.upper()), tmp_path))
 
 
-def test_only_lines_whose_time_is_up_are_quarantined(spark, tmp_path, out):
+def deliver_sales(shop, folder, number):
+    for table in SALES_TABLES:
+        write_rows(table, shop.rows[table], folder / f"{table}.parquet" / f"{number}.parquet")
+
+
+def test_the_stored_quarantine_is_the_result_and_lets_go_of_waiting_lines(spark, tmp_path, out):
     def deliver(number, shop):
-        for table in ("sales_detail", "sales_header"):
-            write_rows(table, shop.rows[table], tmp_path / f"{table}.parquet" / f"{number}.parquet")
+        deliver_sales(shop, tmp_path, number)
         flagged = streaming.stream_unmatched_lines(spark, str(tmp_path), out)
-        quarantine = AppendTable(Outputs(spark, out), "unmatched_lines").read()
-        return [sorted(row.trx_key for row in rows.collect()) for rows in (flagged, quarantine)]
+        stored = Quarantine(Outputs(spark, out))
+        assert_same_rows(stored.read(), flagged)
+        tables = (flagged, stored.latest("waiting"))
+        return [sorted(row.trx_key for row in rows.collect()) for rows in tables]
 
     first, second = Shop(), Shop()
     for key, day in [(1, "2025-03-01"), (2, "2025-03-10"), (3, "2025-03-10")]:
         first.line(key, day, 5)
     first.sale("A", 5, "2025-03-10")
-    assert deliver(0, first) == [[1, 2, 3], [1]]
+    assert deliver(0, first) == [[1, 2, 3], [2, 3]]
     second.header(2, "2025-03-10", "A", loaded_at=pd.Timestamp("2025-03-13 12:00:00"))
     second.header(3, "2025-03-10", "A", loaded_at=pd.Timestamp("2025-03-13 12:00:01"))
-    assert deliver(1, second) == [[1, 3], [1, 3]]
+    assert deliver(1, second) == [[1, 3], []]
+
+
+def test_a_late_row_does_not_reopen_files_loaded_long_before_it(spark, tmp_path, out):
+    sources, early, late = Feed(tmp_path, SALES_TABLES, in_order=True).sources, Shop(), Shop()
+    early.sale("A", 1, "2025-03-01", key=1)
+    late.line(1, "2025-03-01", 2, loaded_at=pd.Timestamp("2025-03-20"))
+    late.header(1, "2025-03-01", "B", loaded_at=pd.Timestamp("2025-03-21"))
+    deliver_sales(early, tmp_path, 0)
+    streaming.stream_net_sales_lines(spark, sources, output_dir=out)
+    with unreadable(tmp_path.glob("sales_*/0.parquet")):
+        deliver_sales(late, tmp_path, 1)
+        lines = streaming.stream_net_sales_lines(spark, sources, output_dir=out)
+    assert sorted(lines.select("clt_id", "ttl_dollars").collect()) == [("A", 1), ("B", 2)]
+
+
+@pytest.mark.parametrize("name", ["stream_customer_store_rollup", "stream_customer_main_store"])
+def test_a_batch_leaves_other_customers_buckets_unread(spark, tmp_path, out, name):
+    shop, job = Shop(), getattr(streaming, name)
+    for clt_id in ("A", "B", "B"):
+        shop.sale(clt_id, 1)
+    lines, sources = shop.rows.pop("sales_detail"), Sources(shop.write(tmp_path), max_batch_bytes=1)
+    write_rows("sales_detail", lines[:1], tmp_path / "sales_detail.parquet" / "0.parquet")
+    job(spark, sources, output_dir=out, buckets=1000)
+    with unreadable(Path(out).rglob("part-*")):
+        for n in (1, 2):
+            write_rows(
+                "sales_detail", [lines[n]], tmp_path / "sales_detail.parquet" / f"{n}.parquet"
+            )
+        final = job(spark, sources, output_dir=out, buckets=1000)
+    assert_same_rows(final, run_sql(getattr(kpis_sql, name.upper()), tmp_path))
 
 
 def test_late_lines_go_to_the_side_output(spark, tmp_path, out):
@@ -148,7 +185,8 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, out, name, source, table,
 
 def test_centres_learn_from_each_delivery_once(spark, tmp_path, out):
     shop = messy_shop()
-    folder = shop.write(tmp_path / "first")
+    exported, folder = shop.rows.pop("kpi_export"), shop.write(tmp_path)
+    write_rows("kpi_export", exported, tmp_path / "kpi_export.parquet" / "first.parquet")
     with stopped_after_writing("learned_centres/commit=2"):
         streaming.stream_centre_update(spark, folder, output_dir=out)
     found = streaming.stream_centre_update(spark, folder, output_dir=out).toPandas()
@@ -166,6 +204,9 @@ def test_centres_learn_from_each_delivery_once(spark, tmp_path, out):
     assert list(found.rows_seen) == list(np.bincount(labels, minlength=len(centres)))
     np.testing.assert_allclose(found.drop(columns="rows_seen"), centres, atol=1e-9)
 
-    shop.export(export_line(), file_name="a_later_export.csv")
-    later = streaming.stream_centre_update(spark, shop.write(tmp_path / "later"), output_dir=out)
-    assert sum(row.rows_seen for row in later.collect()) == len(points) + 1
+    same_names = [(line_id + len(exported), *rest) for line_id, *rest in exported]
+    write_rows("kpi_export", same_names, tmp_path / "kpi_export.parquet" / "second.parquet")
+    with stopped_after_recording("learned_centres", "batch-1-1"):
+        streaming.stream_centre_update(spark, folder, output_dir=out)
+    later = streaming.stream_centre_update(spark, folder, output_dir=out)
+    assert sum(row.rows_seen for row in later.collect()) == 2 * len(points)

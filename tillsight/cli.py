@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -35,6 +36,9 @@ def _add_source_options(options: argparse.ArgumentParser) -> None:
     add("--master-data", dest="master", help="place of the calendar, store and item tables")
     add("--segmentation", help="place of the kpi_export and start_centres tables")
     add("--export-files", help="CSV file, folder or glob to read in place of kpi_export")
+    add("--export-records", help="typed table of a load or intake, in place of kpi_export")
+    add("--tables", type=json.loads, help="JSON map from a table to its own path or full name")
+    add("--column-names", type=json.loads, help="JSON map from table.column to the source's name")
     add("--in-catalog", action="store_true", help="the places are databases, not folders")
     add("--max-batch-bytes", type=int, help="largest micro-batch of a stream")
 
@@ -61,6 +65,10 @@ def _add_load_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--cuts", type=_moment, nargs="+", help="the times at which loads end")
 
 
+def _add_run_times_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--run-times", type=_moment, nargs="+", help="runs to make, or 'now'")
+
+
 def _add_redo_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--redo", type=date.fromisoformat, nargs="+", help="month ends to redo")
 
@@ -75,6 +83,7 @@ _OPTIONS = {
     "kpi": _add_kpi_options,
     "segments": _add_segment_options,
     "loads": _add_load_options,
+    "run_times": _add_run_times_option,
     "redo": _add_redo_option,
     "output_dir": _add_output_option,
 }

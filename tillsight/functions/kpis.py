@@ -63,15 +63,16 @@ def price_bucket(ignore_case: bool = False) -> Column:
     return first_match({BUCKETS.index(bucket): rule for bucket, rule in rules.items()})
 
 
-def cents_where(condition: Column) -> Column:
-    """The sum of ``ttl_cents``, other rows adding 0. Null only if all rows are in and unknown."""
-    return F.sum(F.when(condition, F.col("ttl_cents")).otherwise(0))
+def cents_where(condition: Column, cents: str = "ttl_cents") -> Column:
+    """The sum of ``cents``, other rows adding 0. Null only if all rows are in and unknown."""
+    return F.sum(F.when(condition, F.col(cents)).otherwise(0))
 
 
-def bucket_cents() -> dict[str, Column]:
-    """The sum of the lines in each price bucket, by column name."""
+def bucket_cents(cents: str = "ttl_cents") -> dict[str, Column]:
+    """The sum of all lines and of those in each price bucket, by column name."""
     place = F.col("bucket")
-    return {f"{bucket}_cents": cents_where(place == n) for n, bucket in enumerate(BUCKETS)}
+    buckets = {f"{name}_cents": cents_where(place == n, cents) for n, name in enumerate(BUCKETS)}
+    return {"ttl_cents": F.sum(cents), **buckets}
 
 
 def store_standing() -> Column:
@@ -92,7 +93,7 @@ def customer_type(disc_level: str) -> Column:
 
 def spend(amount: str) -> Column:
     """The column ``<amount>_cents`` as floating-point dollars."""
-    return F.col(f"{amount}_cents") / 100
+    return F.col(f"{amount}_cents").cast("double") / 100
 
 
 def growth_ratios() -> dict[str, Column]:

@@ -1,8 +1,7 @@
 """Money and ratios.
 
-Sales are added up as whole cents. That is as exact as decimal arithmetic and much faster, because
-Spark keeps a sum wider than 18 digits as a byte array. A sum holds up to 9.2e16 dollars; beyond
-that Spark's ANSI mode fails the job.
+Sales are added up as whole cents in decimals, so a sum is exact and cannot wrap around. Ratios are
+doubles.
 """
 
 from __future__ import annotations
@@ -14,10 +13,30 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import ColumnOrName, column
 
+CENTS = "decimal(38,0)"
+
+# An amount's eighteen digits, cut in the middle.
+_HALF = 10**9
+
 
 def to_cents(dollars: ColumnOrName) -> Column:
     """A two-place decimal amount as whole cents."""
-    return (column(dollars) * 100).cast("bigint")
+    return (column(dollars) * 100).cast(CENTS)
+
+
+def cent_halves(cents: ColumnOrName) -> dict[str, Column]:
+    """One line's cents as two bigints of nine digits, for sums over the lines of a receipt.
+
+    Spark adds those several times faster than a wide decimal, and nine billion lines of the largest
+    amount still fit. ``from_halves`` joins the two sums.
+    """
+    whole = column(cents).cast("bigint")
+    return {"high_cents": F.call_function("div", whole, F.lit(_HALF)), "low_cents": whole % _HALF}
+
+
+def from_halves(high: Column, low: Column) -> Column:
+    """The cents that summed ``cent_halves`` stand for."""
+    return F.when(high == 0, low.cast(CENTS)).otherwise(high.cast(CENTS) * _HALF + low)
 
 
 def to_dollars(cents: ColumnOrName) -> Column:
@@ -30,9 +49,14 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, column(amount))), F.lit(0))
 
 
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """A quotient as a double, null if the divisor is 0. Wide decimals would keep six places."""
+    return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``, null if that is 0."""
-    return F.try_divide(part, whole) * 100
+    return ratio(part, whole) * 100
 
 
 def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -42,7 +66,7 @@ def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 def growth(last: ColumnOrName, prior: ColumnOrName) -> Column:
     """Relative change from ``prior`` to ``last``. From nothing, any change counts as 1."""
-    return _growth(last, prior, F.try_divide(last, prior))
+    return _growth(last, prior, ratio(last, prior))
 
 
 def whole_growth(last: ColumnOrName, prior: ColumnOrName) -> Column:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,24 @@ def correlations(rows: DataFrame, scaler: Scaler) -> DataFrame:
     )
 
 
+class Axis(NamedTuple):
+    """A unit vector over the standardised features, and its share of their variance, if any."""
+
+    weights: list[float]
+    share: float | None
+
+
+def principal_axes(rows: DataFrame, scaler: Scaler) -> list[Axis]:
+    """The eigenvectors of the correlations by falling variance, largest weight positive."""
+    entries = [row.correlation or 0.0 for row in correlations(rows, scaler).collect()]
+    covariances = np.reshape(entries, (len(scaler.features), -1))
+    variances, vectors = np.linalg.eigh(covariances)
+    signed = vectors * np.sign(np.take_along_axis(vectors, abs(vectors).argmax(0)[None], 0))
+    whole = covariances.trace()
+    shares = (variances / whole).tolist() if whole else [None] * len(variances)
+    return list(map(Axis, signed.T.tolist(), shares))[::-1]
+
+
 def scaled_variances(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The population variance of each ``z_`` column, largest first: 1, or 0 for a constant."""
     variances = scaled.agg(*named({feature: F.var_pop(f"z_{feature}") for feature in features}))

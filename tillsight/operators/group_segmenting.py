@@ -8,39 +8,31 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.geometry import moments, place_of_least, squared_distances, z_names
-from tillsight.operators import kmeans_tasks as tasks
-from tillsight.operators.kmeans import cached_points, search_of
+from tillsight.functions.geometry import moments, place_of_least, squared_distances
+from tillsight.operators.kmeans import cached_points
 from tillsight.relational import join_null_safe, union_all
 from tillsight.settings import SegmentSettings
 from tillsight.sources.folders import materialize
 from tillsight.sources.tables import small_table
 
-# The largest group that one task may fit alone, and how many larger ones share their passes.
-MAX_SMALL_GROUP_ROWS = 50_000
-LARGE_GROUPS_AT_ONCE = 128
+# How many groups' fits share their passes.
+GROUPS_AT_ONCE = 128
 
 _CENTRES_SCHEMA = "group_key string, centres array<array<double>>"
 
 
-def label_per_group(
-    rows: DataFrame,
-    group: str,
-    settings: SegmentSettings,
-    max_small_rows: int = MAX_SMALL_GROUP_ROWS,
-) -> DataFrame:
+def label_per_group(rows: DataFrame, group: str, settings: SegmentSettings) -> DataFrame:
     """Add ``cluster_id`` from the fit of each row's own group. Null is a group.
 
-    Groups are counted first. Small ones are fitted side by side, one per task; large ones are
-    spread over the cluster like an ungrouped fit. Either way every row takes part. A group with
-    fewer than k distinct rows gets as many segments as it has. ``rows`` is read several times.
+    Every group, whatever its size, is spread over the cluster and fitted like an ungrouped table. A
+    group with fewer than k distinct rows gets as many segments as it has. ``rows`` is read several
+    times.
     """
     features = settings.features
     keyed = rows.withColumn("group_key", F.col(group).cast("string"))
     scalers = materialize(keyed.groupBy("group_key").agg(*moments(features)))
-    is_small = F.col("row_count") <= max_small_rows
-    small = _fit_small(_standardize(keyed, scalers.where(is_small), features), settings)
-    centres = union_all([small, *_fit_large(keyed, scalers.where(~is_small), settings)])
+    no_centres = small_table(rows.sparkSession, [], _CENTRES_SCHEMA)
+    centres = union_all([no_centres, *_fit_in_waves(keyed, scalers, settings)])
     models = materialize(join_null_safe(scalers, centres, ["group_key"], "inner"))
     return (
         _standardize(keyed, models, features)
@@ -60,24 +52,12 @@ def _standardize(keyed: DataFrame, scalers: DataFrame, features: Sequence[str])
     return join_null_safe(keyed, scalers, ["group_key"], "inner").withColumns(scaled)
 
 
-def _fit_small(scaled: DataFrame, settings: SegmentSettings) -> DataFrame:
-    fit = tasks.small_group_fitter(settings.k, settings.seed, search_of(settings))
-    # Fitting costs far more per byte than adaptive execution assumes when it merges partitions.
-    partitions = int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        scaled.select("group_key", *z_names(settings.features))
-        .repartition(partitions, "group_key")
-        .groupBy("group_key")
-        .applyInArrow(fit, _CENTRES_SCHEMA)
-    )
-
-
-def _fit_large(
+def _fit_in_waves(
     keyed: DataFrame, scalers: DataFrame, settings: SegmentSettings
 ) -> Iterator[DataFrame]:
     spark, features = keyed.sparkSession, settings.features
     pending = scalers.toLocalIterator()
-    while wave := list(islice(pending, LARGE_GROUPS_AT_ONCE)):
+    while wave := list(islice(pending, GROUPS_AT_ONCE)):
         scaled = _standardize(keyed, small_table(spark, wave, scalers.schema.toDDL()), features)
         row_count = sum(group.row_count for group in wave)
         with cached_points(scaled, features, row_count, "group_key") as points:

@@ -56,11 +56,6 @@ class Fit(NamedTuple):
     iterations: int
 
 
-def search_of(settings: SegmentSettings) -> tasks.Search:
-    """The part of the settings that tasks need."""
-    return tasks.Search(settings.restarts, settings.max_iterations, settings.tolerance)
-
-
 class Points:
     """Distinct standardised points with their numbers of copies, cached in numpy-ready blocks."""
 
@@ -87,6 +82,7 @@ class Points:
         """
         draws = [FitKey(group, seed) for group in groups for seed in seeds]
         candidates = self._draw(draws, max(CANDIDATES_PER_DRAW, 2 * max(ks)))
+        search = tasks.Search(settings.restarts, settings.max_iterations, settings.tolerance)
         starts, spares = {}, {}
         for draw, totals in self._tally(candidates).items():
             cells = totals[totals[:, tasks.WEIGHT] > 0]
@@ -95,7 +91,7 @@ class Points:
             for k in ks:
                 key = draw._replace(k=k)
                 spares[key] = candidates[draw]
-                starts[key] = tasks.best_centres(means, weights, k, draw.seed, search_of(settings))
+                starts[key] = tasks.best_centres(means, weights, k, draw.seed, search)
         return self.iterate(starts, settings, spares)
 
     def iterate(

@@ -5,23 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import as_rows, named, sums
+from tillsight.functions.columns import as_rows, sums
 from tillsight.functions.kpis import behaviour_kpis, is_identified, store_standing
-from tillsight.functions.money import total
-from tillsight.functions.periods import VISIT_PERIODS, period_boundaries, periods_within
+from tillsight.functions.periods import period_boundaries
+from tillsight.operators.ledger import daily_ledger, rollup_measures
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.rollup import (
-    COUNTS,
-    GROUP,
-    PERIOD_AMOUNTS,
-    cent_sums,
-    period_cents,
-    visit_span,
-)
-from tillsight.relational import union_all
+from tillsight.operators.rollup import COUNTS, GROUP, PERIOD_AMOUNTS, cent_sums, visit_span
 from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 
 SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]
@@ -30,62 +22,28 @@ SNAPSHOT_SCHEMA = ", ".join(f"{name} {SUMMARY_TYPES[name]}" for name in SNAPSHOT
 _NOON = time(12)
 
 
-def _daily_ledger(net: NetSales) -> DataFrame:
-    """Facts per identified group and day from which any date's KPIs follow by adding up.
-
-    Distinct counts are made additive. An item is booked on the day it was first bought. A visit
-    carries the ``previous_date`` on which its ``trx_key`` was seen, and counts in a period only if
-    that date lies outside it.
-    """
-    # Repeated headers are merged by now, so a visit has at most a row per day and store.
-    same_visit = Window.partitionBy(*GROUP, "trx_key").orderBy("calendar_date")
-    receipts = net.receipts().where(is_identified())
-    visits = receipts.withColumns(
-        {"previous_date": F.lag("calendar_date").over(same_visit), "visits": F.lit(1)}
-    )
-    items = (
-        receipts.withColumn("item_detail_id", F.explode("items"))
-        .groupBy(*GROUP, "item_detail_id")
-        .agg(F.min("calendar_date").alias("calendar_date"), F.lit(1).alias("new_items"))
-    )
-    ledger = (
-        union_all([visits, items])
-        .groupBy(*GROUP, "calendar_date", "previous_date")
-        .agg(*sums(["visits", "ttl_cents", "new_items"]))
-    )
-    # By now a customer's rows are bounded by days and stores. With them in one place, the copies
-    # made for each run date are folded again without ever being shuffled.
-    return ledger.repartition("clt_id")
+def customer_ledger(net: NetSales) -> DataFrame:
+    """The daily ledger of the identified customers."""
+    return daily_ledger(net.receipts().where(is_identified()))
 
 
-def features_on(net: NetSales, run_dates: Sequence[date]) -> DataFrame:
+def features_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Main store, type and the nine features per customer, as of noon on each run date.
 
-    More dates cost no further scan or shuffle of the sales.
+    More dates cost no further scan or shuffle of the ledger.
     """
     runs = [
         {"run_date": F.lit(day), **period_boundaries(datetime.combine(day, _NOON))}
         for day in sorted(set(run_dates))
     ]
-    boundaries = {name: F.col(name) for name in runs[0]}
-    periods, counted = periods_within(boundaries), periods_within(boundaries, "previous_date")
-    first_time = F.isnull("previous_date")
-    visits = {"ttl_visits": total("visits", first_time)} | {
-        f"{p}_months_visits": total("visits", periods[p] & (first_time | ~counted[p]))
-        for p in VISIT_PERIODS
-    }
     groups = (
-        _daily_ledger(net)
+        # A customer's rows are bounded by days and stores. With them in one place, the copies made
+        # for each run date are folded again without ever being shuffled.
+        ledger.repartition("clt_id")
         .select("*", as_rows(runs))
         .where(F.col("calendar_date") <= F.col("run_date"))
         .groupBy("run_date", *GROUP)
-        .agg(
-            *visit_span("calendar_date", "calendar_date"),
-            *cent_sums(["ttl"]),
-            *period_cents(periods),
-            *named(visits),
-            F.sum("new_items").alias("distinct_items"),
-        )
+        .agg(*rollup_measures({name: F.col(name) for name in runs[0]}))
     )
     customers = groups.groupBy("run_date", "clt_id").agg(
         F.min(store_standing()).alias("main"),

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import named
-from tillsight.functions.kpis import bucket_cents, clean_text, is_net, price_bucket
-from tillsight.functions.money import to_cents
+from tillsight.functions.kpis import bucket_cents, clean_text, is_identified, is_net, price_bucket
+from tillsight.functions.money import cent_halves, from_halves, to_cents
+from tillsight.relational import join_salted
 from tillsight.settings import KpiSettings
 from tillsight.sources.loads import Load
 from tillsight.sources.schemas import RECEIPT_KEY
@@ -34,8 +35,11 @@ NET_LINE_TYPES = {
 NET_LINE_COLUMNS = list(NET_LINE_TYPES)
 NET_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in NET_LINE_TYPES.items())
 
-# With more days than this the scans go unfiltered, and only the calendar join picks the dates.
-MAX_FILTERED_DAYS = 10_000
+# More days than this are picked by their span instead of one by one.
+MAX_LISTED_DAYS = 1000
+
+# A card or group with more headers than this is split into parts of about this many.
+MAX_PART_RECEIPTS = 50_000
 
 
 def in_date_range(settings: KpiSettings) -> Column:
@@ -48,14 +52,15 @@ def is_excluded_item(settings: KpiSettings) -> Column:
     return F.col("item_detail_id").isin(list(settings.excluded_items))
 
 
-def _on_days(days: DataFrame) -> Column:
-    """A filter on ``trx_date_id`` that lets the sales of these calendar rows through."""
-    ids = sorted(row.trx_date_id for row in days.select("trx_date_id").take(MAX_FILTERED_DAYS + 1))
-    if len(ids) > MAX_FILTERED_DAYS:
-        return F.lit(True)
+def on_days_in(rows: DataFrame) -> Column:
+    """A filter on ``trx_date_id`` that scans can use, and that all days of these rows pass."""
+    day = F.col("trx_date_id")
+    ids = sorted(row.trx_date_id for row in rows.select(day).distinct().take(MAX_LISTED_DAYS + 1))
+    if len(ids) > MAX_LISTED_DAYS:
+        return day.between(*rows.agg(F.min(day), F.max(day)).first())
     if ids and ids[-1] - ids[0] < 2 * len(ids):
-        return F.col("trx_date_id").between(ids[0], ids[-1])
-    return F.col("trx_date_id").isin(ids)
+        return day.between(ids[0], ids[-1])
+    return day.isin(ids)
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,7 +82,7 @@ class NetSales:
     @classmethod
     def of(cls, tables: SalesTables, settings: KpiSettings) -> NetSales:
         """The net sales of given tables. Reads the calendar, and nothing else yet."""
-        return cls(tables, settings, _on_days(tables.calendar.where(in_date_range(settings))))
+        return cls(tables, settings, on_days_in(tables.calendar.where(in_date_range(settings))))
 
     @classmethod
     def read(cls, spark: SparkSession, sources: SourcesOrFolder, settings: KpiSettings) -> NetSales:
@@ -90,8 +95,7 @@ class NetSales:
 
     def on_days_of(self, rows: DataFrame) -> NetSales:
         """Only the days that occur in ``rows``, so that a small load doesn't scan all history."""
-        present = rows.select("trx_date_id").distinct()
-        return replace(self, on_days=_on_days(self.days.join(present, "trx_date_id", "left_semi")))
+        return replace(self, on_days=on_days_in(rows.where(self.on_days)))
 
     def of_lines(self, lines: DataFrame) -> NetSales:
         """The net sales among a batch of lines."""
@@ -163,11 +167,12 @@ class NetSales:
         """Net lines for adding up: a repeated header multiplies ``ttl_cents``, not the rows.
 
         ``customers`` keeps only their lines and lends them its columns. It is joined to the
-        headers, which are far fewer than the lines.
+        headers, which are far fewer than the lines, with a shared card's headers split.
         """
         headers = self.distinct_headers
         if customers is not None:
-            headers = headers.join(customers, "clt_id")
+            cards = headers.where(is_identified())
+            headers = join_salted(cards, customers, ["clt_id"], "trx_key", MAX_PART_RECEIPTS)
         return self._weighted(self.goods.join(headers, RECEIPT_KEY), ["ttl_cents"])
 
     def receipts(self) -> DataFrame:
@@ -176,9 +181,11 @@ class NetSales:
         Lines are summed in the scanning tasks, so only receipts are shuffled. However many lines
         one has, its set of items is no larger than the item master.
         """
-        amounts = {"ttl_cents": F.sum("ttl_cents"), **bucket_cents()}
+        halves = cent_halves("ttl_cents")
+        high, low = map(bucket_cents, halves)
+        amounts = {name: from_halves(high[name], low[name]) for name in high}
         items = F.collect_set("item_detail_id").alias("items")
-        totals = self.goods.groupBy(*RECEIPT_KEY).agg(*named(amounts), items)
+        totals = self.goods.withColumns(halves).groupBy(*RECEIPT_KEY).agg(*named(amounts), items)
         return self._weighted(totals.join(self.distinct_headers, RECEIPT_KEY), list(amounts))
 
     def receipt_headers(self) -> DataFrame:

@@ -23,8 +23,8 @@ from tillsight.functions.kpis import (
 )
 from tillsight.functions.money import to_dollars, total
 from tillsight.functions.periods import PERIOD_MONTHS, VISIT_PERIODS, periods_at
-from tillsight.operators.net_sales import NetSales
-from tillsight.relational import join_null_safe, union_all
+from tillsight.operators.net_sales import MAX_PART_RECEIPTS, NetSales
+from tillsight.relational import busy_keys, union_all, with_salt
 
 GROUP = ["clt_id", "disc_level", "store_name"]
 
@@ -34,9 +34,6 @@ AMOUNTS = ["ttl", *PERIOD_AMOUNTS, *BUCKETS]
 VISIT_COUNTS = ["ttl_visits", *PERIOD_VISITS]
 COUNTS = [*VISIT_COUNTS, "distinct_items"]
 
-# A group with more headers than this is split into parts of about this many.
-MAX_PART_RECEIPTS = 50_000
-
 ROLLUP_COLUMNS = [
     *GROUP,
     "first_visit",
@@ -80,16 +77,8 @@ def _salted_receipts(sales: Sequence[NetSales]) -> DataFrame:
     Groups are sized from the headers alone. The salt comes from ``trx_key``, so no visit is in two
     parts.
     """
-    busy = (
-        union_all(net.receipt_headers() for net in sales)
-        .groupBy(*GROUP)
-        .agg(F.ceil(F.count("*") / MAX_PART_RECEIPTS).alias("parts"))
-        .where(F.col("parts") > 1)
-        # A stage of its own lets adaptive execution measure this list before it plans the join.
-        .hint("rebalance")
-    )
-    receipts = join_null_safe(union_all(net.receipts() for net in sales), busy, GROUP, "left")
-    return receipts.withColumn("salt", F.pmod(F.xxhash64("trx_key"), "parts"))
+    busy = busy_keys(union_all(net.receipt_headers() for net in sales), GROUP, MAX_PART_RECEIPTS)
+    return with_salt(union_all(net.receipts() for net in sales), busy, "trx_key")
 
 
 def rollup_parts(*sales: NetSales) -> DataFrame:

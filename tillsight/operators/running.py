@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.rollup import COUNTS, GROUP, add_up, merge_parts
-from tillsight.relational import join_null_safe, measured, union_all
-from tillsight.sources.commits import AppendTable, KeyedTable
+from tillsight.relational import cached, lacking, measured, union_all
+from tillsight.sources.commits import KeyedTable, PartitionedTable, customer_bucket
 from tillsight.sources.outputs import Outputs
 
 
@@ -17,8 +17,9 @@ class RunningTotals:
     """One row of sums and distinct counts per key, in the table ``totals``.
 
     A load comes as entries: any number of rows per key, with amounts and, under each name in
-    ``counters``, an array of members such as visits or items. A journal keeps all entries, so that
-    a member is counted only by the load that first brings it. ``fold`` adds up partial totals.
+    ``counters``, an array of members such as visits or items. A journal keeps the amounts, and each
+    member only from the load that first brings it. ``fold`` adds up partial totals. Both tables are
+    cut by ``partition``, and a load reads just the parts that it touches.
     """
 
     def __init__(
@@ -26,36 +27,41 @@ class RunningTotals:
         outputs: Outputs,
         name: str,
         keys: Sequence[str],
+        partition: Column,
         counters: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
     ):
-        self.totals = KeyedTable(outputs, name, keys)
-        self._journal = AppendTable(outputs, f"{name}_journal")
+        self.totals = KeyedTable(outputs, name, keys, partition)
+        self._journal = PartitionedTable(outputs, f"{name}_journal", partition)
         self._keys = list(keys)
         self._counters = counters
         self._fold = fold
 
-    def add(self, label: str, entries: DataFrame, within: Column | None = None) -> DataFrame:
+    def add(self, label: str, entries: DataFrame) -> DataFrame:
         """Take in one load exactly once, and return the keys that it touches.
 
-        ``within`` is a filter that all entries with members pass; it narrows the journal scan. The
-        journal is written first and the totals are derived from it, so a run that stops between the
-        two is completed by the next one.
+        The journal is written first and the totals are derived from it, so a run that stops between
+        the two is completed by the next one.
         """
-        self._journal.append(label, entries)
-        new, old = self._journal.written_by(label), self._journal.written_before(label)
-        touched = new.select(*self._keys)
-        if old is None:
-            self.totals.upsert(label, self._first_totals(new))
-        elif label not in self.totals.labels:
-            old = old if within is None else old.where(within)
-            with measured(self._members(new).distinct()) as members:
-                unseen = _lacking(members, self._members(old))
-                self.totals.merge(label, self._totals(new, unseen), self._fold)
-        return touched
-
-    def _first_totals(self, entries: DataFrame) -> DataFrame:
-        return self._totals(entries, self._members(entries).distinct())
+        if label not in self._journal.labels:
+            self._record(label, entries)
+        recorded = self._journal.written_by(label)
+        self.totals.merge(label, self._totals(recorded), self._fold)
+        return recorded.select(*self._keys)
+
+    def _record(self, label: str, entries: DataFrame) -> None:
+        """Write a row of amounts per key, and a row for each member that is new."""
+        with cached(entries), measured(self._members(entries).distinct()) as members:
+            if self._journal.labels:
+                known = self._journal.read(self._journal.parts_of(members))
+                members = lacking(members, self._members(known))
+            alone = {
+                name: F.when(F.col("counter") == place, F.array("member"))
+                for place, name in enumerate(self._counters)
+            }
+            amounts = self._fold(entries.withColumns(dict.fromkeys(self._counters, F.lit(0))))
+            news = members.withColumns(alone).drop("counter", "member")
+            self._journal.add(label, union_all([amounts.drop(*self._counters), news]))
 
     def _members(self, entries: DataFrame) -> DataFrame:
         """One row per member, so that a busy key spreads over all tasks."""
@@ -64,31 +70,25 @@ class RunningTotals:
             *self._keys, "counter", F.explode("members").alias("member")
         )
 
-    def _totals(self, entries: DataFrame, members: DataFrame) -> DataFrame:
-        """The entries' amounts, and a count of 1 for each of ``members``."""
-        counter = F.col("counter")
-        ones = {name: (counter == place).cast("int") for place, name in enumerate(self._counters)}
-        counts = members.withColumns(ones).drop("counter", "member")
-        amounts = entries.withColumns(dict.fromkeys(self._counters, F.lit(0)))
-        return self._fold(union_all([amounts, counts]))
+    def _totals(self, recorded: DataFrame) -> DataFrame:
+        counts = {name: F.coalesce(F.array_size(name), F.lit(0)) for name in self._counters}
+        return self._fold(recorded.withColumns(counts))
 
 
-def _lacking(members: DataFrame, known: DataFrame) -> DataFrame:
-    """The members that aren't known yet.
+class RunningRollup(RunningTotals):
+    """The customer-store rollup in cents. Its entries are ``rollup_parts``.
 
-    An anti-join alone would always shuffle the known ones. The semi-join before it lets Spark
-    stream them past the new members when those are few.
+    The first load is by far the largest. It is recorded as it comes, without a row per member.
     """
-    seen = join_null_safe(known, members, members.columns, "left_semi")
-    return join_null_safe(members, seen, members.columns, "left_anti")
-
 
-class RunningRollup(RunningTotals):
-    """The customer-store rollup in cents. Its entries are ``rollup_parts``."""
+    def __init__(self, outputs: Outputs, name: str, buckets: int):
+        super().__init__(outputs, name, GROUP, customer_bucket(buckets), COUNTS, add_up)
 
-    def __init__(self, outputs: Outputs, name: str):
-        super().__init__(outputs, name, GROUP, COUNTS, add_up)
+    def _record(self, label: str, entries: DataFrame) -> None:
+        if self._journal.labels:
+            super()._record(label, entries)
+        else:
+            self._journal.add(label, entries)
 
-    def _first_totals(self, entries: DataFrame) -> DataFrame:
-        """The first load is by far the largest, and needs no row per member."""
-        return merge_parts(entries)
+    def _totals(self, recorded: DataFrame) -> DataFrame:
+        return super()._totals(recorded) if self.totals.labels else merge_parts(recorded)

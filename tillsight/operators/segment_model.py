@@ -17,18 +17,13 @@ from tillsight.sources.tables import small_table
 SCALER_TABLE = "feature_scaler"
 CENTRES_TABLE = "segment_centres"
 
-# Centres become part of the query plan. A table with more rows than this is refused.
-MAX_CENTRES = 1000
-
 # Standardised coordinates by cluster id.
 Centres = Mapping[int, Sequence[float]]
 
 
 def read_centres(table: DataFrame, features: Sequence[str]) -> Centres:
     """The centres in a table with ``cluster_id`` and one column per feature, by rising id."""
-    rows = table.select("cluster_id", *features).orderBy("cluster_id").take(MAX_CENTRES + 1)
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a table of segment centres may hold at most {MAX_CENTRES} rows")
+    rows = table.select("cluster_id", *features).orderBy("cluster_id").collect()
     return {cluster_id: point for cluster_id, *point in rows}
 
 

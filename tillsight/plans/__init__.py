@@ -14,6 +14,7 @@ from tillsight.plans.audits import (
     source_key_audit,
     spend_reconciliation,
 )
+from tillsight.plans.campaigns import customer_item_offers, customer_lapse_risk
 from tillsight.plans.customers import (
     cross_store_spend,
     customer_main_department,
@@ -41,13 +42,16 @@ from tillsight.plans.features import (
     feature_outliers,
     feature_scaler_params,
     feature_variance,
+    principal_component_map,
     standardized_features,
 )
 from tillsight.plans.incremental import (
     customer_kpi_incremental_merge,
+    customer_kpi_roll_forward,
     latest_header_upsert,
     net_sales_incremental_load,
 )
+from tillsight.plans.intake import kpi_export_file_intake, source_table_intake
 from tillsight.plans.kpis import (
     anonymous_store_kpis,
     customer_kpi_csv_handoff,
@@ -84,6 +88,7 @@ from tillsight.plans.segments import (
     elbow_curve,
     feature_range_across_clusters,
     per_store_segments,
+    sales_segment_report,
     sales_to_segments,
     segment_customers,
     segment_scatter,
@@ -97,6 +102,7 @@ from tillsight.plans.stores import (
     store_card_share_by_period,
     store_customer_type_kpis,
     store_department_growth,
+    store_growth_bridge,
 )
 
 __all__ = [
@@ -112,10 +118,13 @@ __all__ = [
     "clustering_funnel",
     "clustering_input",
     "cross_store_spend",
+    "customer_item_offers",
     "customer_kpi_csv_handoff",
     "customer_kpi_incremental_merge",
+    "customer_kpi_roll_forward",
     "customer_kpi_summary",
     "customer_kpi_summary_ignoring_case",
+    "customer_lapse_risk",
     "customer_main_department",
     "customer_main_store",
     "customer_rfm_scores",
@@ -136,6 +145,7 @@ __all__ = [
     "first_visit_cohort_retention",
     "identified_customer_kpis",
     "kpi_export_field_audit",
+    "kpi_export_file_intake",
     "kpi_export_load",
     "kpi_export_rule_violations",
     "latest_header_upsert",
@@ -146,8 +156,10 @@ __all__ = [
     "net_sales_lines",
     "overdue_customers",
     "per_store_segments",
+    "principal_component_map",
     "repeat_inflation_audit",
     "sales_line_exclusion_audit",
+    "sales_segment_report",
     "sales_to_segments",
     "score_sales_customers",
     "segment_backtest",
@@ -164,11 +176,13 @@ __all__ = [
     "segment_top_items",
     "shared_card_audit",
     "source_key_audit",
+    "source_table_intake",
     "spend_reconciliation",
     "standardized_features",
     "store_card_share_by_period",
     "store_customer_type_kpis",
     "store_department_growth",
+    "store_growth_bridge",
     "top_customers_per_store",
     "warm_start_segments",
 ]

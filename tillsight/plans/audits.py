@@ -124,10 +124,14 @@ def _receipt_findings(tables: SalesTables) -> list[DataFrame]:
         "detail_without_header": F.when(headers.isNull(), lines),
         "header_without_detail": F.when(lines.isNull(), headers),
     }
-    reused = F.when(F.count("*") > 1, F.sum(headers)).alias("rows")
+    receipts = materialize(line_counts.join(header_counts, RECEIPT_KEY, "full"))
+    reused = F.when(F.count(headers) > 1, F.sum(headers)).alias("rows")
+    days = receipts.groupBy("trx_date_id").agg(F.sum(lines).alias("rows"))
+    undated = days.join(tables.calendar, "trx_date_id", "left_anti")
     return [
-        _findings(line_counts.join(header_counts, RECEIPT_KEY, "full"), by_receipt),
-        _findings(header_counts.groupBy("trx_key").agg(reused), {"trx_key_reused": F.col("rows")}),
+        _findings(receipts, by_receipt),
+        _findings(receipts.groupBy("trx_key").agg(reused), {"trx_key_reused": F.col("rows")}),
+        _findings(undated, {"detail_without_date": F.col("rows")}),
     ]
 
 
@@ -141,7 +145,6 @@ def source_key_audit(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame
             _repeated("item_repeated", item, "item_detail_id"),
             _repeated("subdepartment_repeated", subdepartment, "subdepartment_id"),
             _repeated("department_repeated", department, "department_id"),
-            _dangling("detail_without_date", tables.detail, tables.calendar, "trx_date_id"),
             _dangling("detail_without_item", tables.detail, item, "item_detail_id"),
             _dangling("header_without_store", tables.header, tables.store, "store_id"),
             _dangling("item_without_subdepartment", item, subdepartment, "subdepartment_id"),
@@ -213,10 +216,12 @@ def shared_card_audit(
     sources: SourcesOrFolder,
     kpi: KpiSettings = KpiSettings(),
     max_daily_visits: int = 2,
+    min_crowded_days: int = 5,
 ) -> DataFrame:
     """Find cards used more often in a day than one household would, such as a till's spare card.
 
-    They pass for one enormous customer and can take a segment for themselves.
+    They pass for one enormous customer and can take a segment for themselves. Any household has the
+    odd busy day, so a card is listed only with ``min_crowded_days`` of them.
     """
     visits = F.col("visits")
     return (
@@ -232,5 +237,5 @@ def shared_card_audit(
             F.max(visits).alias("most_daily_visits"),
             to_dollars(F.sum("cents")).alias("ttl_spend"),
         )
-        .where(F.col("crowded_days") > 0)
+        .where(F.col("crowded_days") >= min_crowded_days)
     )

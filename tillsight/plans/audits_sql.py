@@ -115,5 +115,5 @@ FROM (
     GROUP BY clt_id, calendar_date
 )
 GROUP BY clt_id
-HAVING crowded_days > 0
+HAVING crowded_days >= 5
 """

@@ -35,40 +35,38 @@ def _cents() -> Column:
     return total("ttl_cents").alias("cents")
 
 
-def _visits_and_stores(receipts: DataFrame) -> DataFrame:
-    """Per customer: visits counted both ways, the number of stores, and the one with most spend."""
-    summed_visit, true_visit = [*GROUP, "trx_key"], ["clt_id", "trx_key", "calendar_date"]
-    # True visits span the stores, so theirs are the rows without a store name.
-    is_true = F.isnull("store_name")
-    top = F.min(F.struct(is_true, F.negative("cents"), "store_name"))
-    return (
-        receipts.groupingSets([summed_visit, true_visit], *summed_visit, "calendar_date")
-        .agg(*cent_sums(["ttl"]))
-        .groupBy("clt_id", "store_name")
-        .agg(F.count("*").alias("visits"), _cents())
-        .groupBy("clt_id")
-        .agg(
-            total("visits", ~is_true).alias("summed_visits"),
-            total("visits", is_true).alias("true_visits"),
-            F.count("store_name").alias("stores"),
-            top["store_name"].alias("top_store"),
-        )
-    )
-
-
 def customer_true_distincts(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:
     """Customer-wide distinct visits and items, beside the summary's sums over stores and levels."""
-    receipts = _receipts(spark, sources, kpi)
-    items = (
-        receipts.select(*GROUP, F.explode("items").alias("item"))
-        .distinct()
+    # A receipt gives a row for its visit to the store, one for its true visit, and one per item.
+    place, item, store = F.col("place"), F.col("item"), F.col("store_name")
+    entries = F.posexplode(F.concat(F.array(F.lit(None), F.lit(None)), "items"))
+    kept_where = {
+        "store_name": place != 1,
+        "disc_level": place != 1,
+        "trx_key": place < 2,
+        "calendar_date": place == 1,
+    }
+    top = F.min(F.struct(store.isNull(), F.negative("cents"), store))
+    return (
+        _receipts(spark, sources, kpi)
+        .select("*", entries.alias("place", "item"))
+        .withColumns({name: F.when(wanted, F.col(name)) for name, wanted in kept_where.items()})
+        .groupBy("clt_id", item, *kept_where)
+        .agg(total("ttl_cents", place == 0).alias("ttl_cents"))
+        .groupBy("clt_id", item, F.when(item.isNull(), store).alias("store_name"))
+        .agg(F.count("*").alias("rows"), _cents())
         .groupBy("clt_id")
-        .agg(F.count("*").alias("summed_items"), F.count_distinct("item").alias("true_items"))
+        .agg(
+            total("rows", store.isNotNull()).alias("summed_visits"),
+            total("rows", store.isNull() & item.isNull()).alias("true_visits"),
+            total("rows", item.isNotNull()).alias("summed_items"),
+            F.count(item).alias("true_items"),
+            F.count(store).alias("stores"),
+            top["store_name"].alias("top_store"),
+        )
     )
-    counts = ["summed_visits", "true_visits", "summed_items", "true_items", "stores"]
-    return _visits_and_stores(receipts).join(items, "clt_id").select("clt_id", *counts, "top_store")
 
 
 def customer_main_department(

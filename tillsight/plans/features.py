@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import as_rows, named
 from tillsight.functions.geometry import z_names
-from tillsight.operators.features import Scaler, correlations, funnel, scaled_variances
+from tillsight.operators.features import (
+    Scaler,
+    correlations,
+    funnel,
+    principal_axes,
+    scaled_variances,
+)
 from tillsight.operators.ranking import distribution
 from tillsight.operators.segment_model import SCALER_TABLE
 from tillsight.plans.inputs import exported_customers, sales_customers
 from tillsight.settings import KpiSettings, SegmentSettings
 from tillsight.sources.folders import materialize
-from tillsight.sources.kpi_export import export_lines, parse_records
+from tillsight.sources.kpi_export import export_records
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import SourcesOrFolder, small_table
 
@@ -34,7 +40,7 @@ def clustering_funnel(
     spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings = SegmentSettings()
 ) -> DataFrame:
     """Count the exported records that survive the id filter and the missing-feature filter."""
-    records = parse_records(export_lines(spark, sources), ["clt_id", *segments.features])
+    records = export_records(spark, sources, ["clt_id", *segments.features])
     return funnel(records, segments.features)
 
 
@@ -79,6 +85,37 @@ def feature_variance(
     return scaled_variances(_standardized(spark, sources, segments.features), segments.features)
 
 
+def principal_component_map(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    segments: SegmentSettings = SegmentSettings(),
+    output_dir: str | None = None,
+    components: int = 2,
+) -> DataFrame:
+    """Place every customer on the axes that keep most of the standardised features' variance.
+
+    Each axis's feature weights and share of the variance are stored as principal_axes.
+    """
+    features = segments.features
+    rows = materialize(exported_customers(spark, sources, features))
+    scaler = Scaler.fit(rows, features)
+    axes = dict(enumerate(principal_axes(rows, scaler)[:components], start=1))
+    weights = [
+        (number, feature, weight, axis.share)
+        for number, axis in axes.items()
+        for feature, weight in zip(features, axis.weights)
+    ]
+    schema = "axis int, feature string, weight double, variance_share double"
+    Outputs(spark, output_dir).write("principal_axes", small_table(spark, weights, schema))
+    places = {
+        f"pc{number}": sum(F.col(z) * weight for z, weight in zip(z_names(features), axis.weights))
+        for number, axis in axes.items()
+    }
+    explained = sum(F.lit(axis.share).cast("double") for axis in axes.values())
+    scaled = scaler.standardize(rows)
+    return scaled.select("line_id", "clt_id", *named(places), explained.alias("explained_share"))
+
+
 def feature_outliers(
     spark: SparkSession,
     sources: SourcesOrFolder,

@@ -12,23 +12,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.periods import period_boundaries
 from tillsight.operators.headers import header_versions, latest_headers
+from tillsight.operators.ledger import StoredLedger, rollup_measures
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NET_LINE_SCHEMA, NetSales
-from tillsight.operators.rollup import rollup_parts
+from tillsight.operators.rollup import GROUP, rollup_parts
 from tillsight.operators.running import RunningRollup
 from tillsight.operators.summary import SUMMARY_KEY, summarize, with_summary_key
 from tillsight.relational import join_null_safe, union_all
 from tillsight.settings import KpiSettings
-from tillsight.sources.commits import AppendTable, KeyedTable
+from tillsight.sources.commits import CUSTOMER_BUCKETS, AppendTable, KeyedTable, customer_bucket
 from tillsight.sources.loads import Load, loads_cut_at, unfinished
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.schemas import RECEIPT_KEY, SUMMARY_FIELDS
+from tillsight.sources.schemas import RECEIPT_KEY, SUMMARY_FIELDS, SUMMARY_SCHEMA
 from tillsight.sources.tables import SourcesOrFolder, read_table
 
 # The default loads. Each list ends with a load that takes all later rows.
 QUARTERLY_LOADS = loads_cut_at(datetime(2025, 1, 1), datetime(2025, 4, 1))
 CATCH_UP_LOADS = loads_cut_at(datetime(2025, 3, 15))
 
+RUN_TIMES = (datetime(2025, 3, 31, 12), datetime(2025, 4, 1, 12), datetime(2025, 5, 31, 12))
+
+# The latest headers are stored in parts of this many sales days.
+PART_DAYS = 32
+
 
 def latest_header_upsert(
     spark: SparkSession,
@@ -38,9 +45,10 @@ def latest_header_upsert(
 ) -> DataFrame:
     """Keep one current header per receipt, so that a resent header need not count it twice.
 
-    Loads may come in any order and may overlap.
+    Loads may come in any order and may overlap. Each reads only the stored sales days it touches.
     """
-    table = KeyedTable(Outputs(spark, output_dir), "latest_headers", RECEIPT_KEY)
+    part = F.pmod(F.floor(F.col("trx_date_id") / PART_DAYS), F.lit(4096))
+    table = KeyedTable(Outputs(spark, output_dir), "latest_headers", RECEIPT_KEY, part)
     versions = header_versions(read_table(spark, sources, "sales_header"))
     for load in loads:
         table.merge(load.label, latest_headers(load.rows(versions)), latest_headers)
@@ -75,23 +83,27 @@ def customer_kpi_incremental_merge(
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
     loads: Sequence[Load] = CATCH_UP_LOADS,
+    buckets: int = CUSTOMER_BUCKETS,
 ) -> DataFrame:
     """Bring a stored KPI summary up to date, rewriting only the rows that new sales touch.
 
     New sales go into a running rollup, from which the touched rows are summarised again. Its
-    period sums hold for one run time, so another one needs another ``output_dir``.
+    period sums hold for one run time, which ``customer_kpi_roll_forward`` can move. Customers are
+    stored in ``buckets`` parts, of which a load reads those that it touches.
     ``merge_action`` says what the latest load did to a row: 'inserted', 'updated' or 'kept'.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("merged_kpi_summary", kpi)
-    summary = KeyedTable(outputs, "merged_kpi_summary", SUMMARY_KEY)
-    groups = RunningRollup(outputs, "merged_kpi_rollup")
+    outputs = Outputs(spark, output_dir).pinned_to("merged_kpi_summary", kpi, buckets)
+    summary = KeyedTable(outputs, "merged_kpi_summary", SUMMARY_KEY, customer_bucket(buckets))
+    groups = RunningRollup(outputs, "merged_kpi_rollup", buckets)
     net = NetSales.read(spark, sources, kpi)
     for load in unfinished(loads, summary.labels):
         touched = with_summary_key(groups.add(load.label, rollup_parts(*net.added_by(load))))
-        current = with_summary_key(groups.totals.read())
+        parts = summary.parts_of(touched)
+        current = with_summary_key(groups.totals.read(parts))
         stale = join_null_safe(current, touched, SUMMARY_KEY, "left_semi")
         rows = summarize(stale, kpi.run_time).select(*SUMMARY_FIELDS, "anonymous_store")
-        summary.upsert(load.label, _with_load_numbers(rows, summary, load))
+        stored = summary.read(parts) if summary.labels else None
+        summary.upsert(load.label, _with_load_numbers(rows, stored, load))
 
     latest = len(summary.labels)
     action = (
@@ -102,11 +114,49 @@ def customer_kpi_incremental_merge(
     return summary.read().select(*SUMMARY_FIELDS, action.alias("merge_action"))
 
 
-def _with_load_numbers(rows: DataFrame, summary: KeyedTable, load: Load) -> DataFrame:
+def _with_load_numbers(rows: DataFrame, stored: DataFrame | None, load: Load) -> DataFrame:
     """Add ``first_load``, which a stored row hands on, and ``last_load``."""
     first = last = F.lit(load.number)
-    if summary.labels:
-        stored = summary.read().select(*SUMMARY_KEY, "first_load")
-        rows = join_null_safe(rows, stored, SUMMARY_KEY, "left")
+    if stored is not None:
+        rows = join_null_safe(rows, stored.select(*SUMMARY_KEY, "first_load"), SUMMARY_KEY, "left")
         first = F.coalesce("first_load", last)
     return rows.withColumns({"first_load": first, "last_load": last})
+
+
+def customer_kpi_roll_forward(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    kpi: KpiSettings = KpiSettings(),
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    buckets: int = CUSTOMER_BUCKETS,
+) -> DataFrame:
+    """Make the recurring KPI run at each of ``run_times``; return the summaries by ``run_date``.
+
+    A scheduler calls this with one new time. A run adds the rows loaded since the one before to a
+    ledger by customer and day, which serves any run time, and stores the summary of that. Runs that
+    were made before are only read. A new run cannot lie before the latest.
+    """
+    outputs = Outputs(spark, output_dir).pinned_to("kpi_runs", kpi.selection, buckets)
+    ledger = StoredLedger(outputs, "kpi_ledger", buckets)
+    runs = AppendTable(outputs, "kpi_runs", f"{SUMMARY_SCHEMA}, run_date date")
+    net = NetSales.read(spark, sources, kpi)
+    labels = {run_time: run_time.isoformat() for run_time in sorted(run_times)}
+    for run_time, label in labels.items():
+        if label not in runs.labels:
+            _catch_up(ledger, net, run_time)
+            measures = rollup_measures(period_boundaries(run_time))
+            groups = ledger.read().groupBy(*GROUP).agg(*measures)
+            summary = summarize(groups, run_time).withColumn("run_date", F.lit(run_time.date()))
+            runs.append(label, summary.select(*SUMMARY_FIELDS, "run_date"), ["run_date"])
+    return runs.written_by(*labels.values()).select("run_date", *SUMMARY_FIELDS)
+
+
+def _catch_up(ledger: StoredLedger, net: NetSales, run_time: datetime) -> None:
+    """Book the rows that were loaded between the ledger's latest load and the run time."""
+    latest = datetime.fromisoformat(ledger.labels[-1]) if ledger.labels else None
+    if latest and run_time < latest:
+        raise ValueError(f"the totals already hold the rows loaded until {latest}")
+    if run_time != latest:
+        added = net.added_by(Load(len(ledger.labels) + 1, latest, run_time))
+        ledger.add(run_time.isoformat(), union_all(part.receipts() for part in added))

@@ -1,6 +1,10 @@
 """The final tables of the load-by-load jobs in DuckDB SQL, for the default settings and loads."""
 
-from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY, NET_LINES_WITH_LOAD_TIMES
+from tillsight.plans.kpis_sql import (
+    CUSTOMER_KPI_SUMMARY,
+    NET_LINES_WITH_LOAD_TIMES,
+    summaries_of_loaded_rows,
+)
 
 LATEST_HEADER_UPSERT = """
 SELECT *, min(loaded_at) OVER (PARTITION BY trx_key, trx_date_id) AS first_loaded_at
@@ -34,3 +38,5 @@ JOIN (
     GROUP BY clt_id, store
 ) ages ON ages.clt_id = s.clt_id AND ages.store = if(s.clt_id = '', s.main_store, '')
 """
+
+CUSTOMER_KPI_ROLL_FORWARD = summaries_of_loaded_rows("2025-03-31", "2025-04-01", "2025-05-31")

@@ -11,8 +11,9 @@ from tillsight.operators.net_sales import NetSales
 from tillsight.operators.segment_model import SegmentModel, read_centres
 from tillsight.operators.summary import customer_kpis
 from tillsight.settings import KpiSettings, SegmentSettings
-from tillsight.sources.folders import materialize
-from tillsight.sources.kpi_export import export_lines, parse_records
+from tillsight.sources.folders import is_finished, mark_finished, materialize
+from tillsight.sources.kpi_export import export_records, parse_records
+from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import SourcesOrFolder, read_table
 
 
@@ -27,7 +28,7 @@ def exported_customers(
     spark: SparkSession, sources: SourcesOrFolder, features: Sequence[str], also: Sequence[str] = ()
 ) -> DataFrame:
     """The export's usable records. Jobs that read them more than once materialize them first."""
-    return usable_records(export_lines(spark, sources), features, also)
+    return usable(export_records(spark, sources, ["clt_id", *features, *also]), features)
 
 
 def sales_customers(
@@ -56,6 +57,27 @@ def given_model(
     return hand_set_model(sources, rows, segments.features)
 
 
+def fixed_model(
+    outputs: Outputs, name: str, sources: SourcesOrFolder, segments: SegmentSettings
+) -> SegmentModel:
+    """The ``given_model`` as it was when records first came, so later ones don't shift it."""
+    spark, folder = outputs.spark, outputs.path(name)
+    if is_finished(spark, folder):
+        return SegmentModel.load(spark, folder)
+    model = given_model(spark, sources, segments)
+    if model.scaler.row_count:
+        Outputs(spark, folder).write_all(model.tables(spark))
+        mark_finished(spark, folder)
+    return model
+
+
+def sales_labels(net: NetSales, sources: SourcesOrFolder, segments: SegmentSettings) -> DataFrame:
+    """``clt_id`` and ``cluster_id`` of the chain's customers whom the ``given_model`` can label."""
+    customers = customer_kpis(net)
+    labelled = given_model(customers.sparkSession, sources, segments).label(customers)
+    return materialize(labelled.select("clt_id", "cluster_id")).dropna(subset="cluster_id")
+
+
 def labelled_export(
     spark: SparkSession,
     sources: SourcesOrFolder,

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.kpis import is_anonymous
 from tillsight.functions.periods import month_ends_through
-from tillsight.operators.month_ends import SNAPSHOT_SCHEMA, features_on
+from tillsight.operators.month_ends import SNAPSHOT_SCHEMA, customer_ledger, features_on
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.rollup import group_spend, in_dollars, main_stores, rollup
 from tillsight.operators.summary import by_falling_spend, customer_kpis, kpi_summary
 from tillsight.settings import KpiSettings
 from tillsight.sources.csv_files import read_summary_csv, replace_csv
+from tillsight.sources.folders import materialize
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.snapshots import SnapshotTable
 from tillsight.sources.tables import SourcesOrFolder
@@ -123,20 +124,21 @@ def month_end_kpi_backfill(
     output_dir: str | None = None,
     months: int = 12,
     redo: Sequence[date] = (),
-    months_per_pass: int = 12,
+    months_per_pass: int = 3,
 ) -> DataFrame:
     """Store every customer's features as they stood at each of the latest month ends.
 
     The snapshot table has a partition per ``run_date``. Finished ones are kept unless they are
-    named in ``redo``. Each pass over the sales finishes ``months_per_pass`` of the others, so a
-    smaller number costs more but loses less to a stop.
+    named in ``redo``. The sales are read once, into a ledger by customer and day. Each pass over
+    that finishes ``months_per_pass`` of the others, which is the most that a stop can lose.
     """
     outputs = Outputs(spark, output_dir).pinned_to("month_end_kpis", kpi.rules)
     table = SnapshotTable(outputs, "month_end_kpis", SNAPSHOT_SCHEMA)
     run_dates = month_ends_through(kpi.end_date, months)
     if unknown := sorted(set(redo) - set(run_dates)):
         raise ValueError(f"{unknown[0]} is not among the latest {months} month ends")
-    pending = [day for day in run_dates if day in redo or not table.has(day)]
-    for days in batched(pending, months_per_pass):
-        table.replace(days, features_on(NetSales.read(spark, sources, kpi), days))
+    if pending := [day for day in run_dates if day in redo or not table.has(day)]:
+        ledger = materialize(customer_ledger(NetSales.read(spark, sources, kpi)))
+        for days in batched(pending, months_per_pass):
+            table.replace(days, features_on(ledger, days))
     return table.read(run_dates)

@@ -2,6 +2,9 @@
 
 from tillsight.sources.schemas import FEATURES
 
+_LOAD_TIMES = ", d.loaded_at AS line_at, h.loaded_at AS header_at"
+_SOLD_BY_THEN = "calendar_date <= run_date"
+
 
 def _net_lines(fold: str = "", extra: str = "") -> str:
     return f"""
@@ -54,7 +57,7 @@ def _spend(name: str, where: str) -> str:
     return f"sum(if({where}, ttl_dollars, 0))::DECIMAL(28, 2) AS {name}_spend"
 
 
-def _rollup(run_dates: str, fold: str = "") -> str:
+def _rollup(run_dates: str, fold: str = "", counts: str = _SOLD_BY_THEN) -> str:
     buckets = ("full_price", "fare_point", "senior_day", "other_discount", "sale_price")
     return f"""
 SELECT run_date, clt_id, disc_level, store_name,
@@ -71,7 +74,7 @@ FROM (
            CASE WHEN calendar_date > run_date - INTERVAL 3 MONTH THEN 3
                 WHEN calendar_date > run_date - INTERVAL 6 MONTH THEN 6
                 WHEN calendar_date > run_date - INTERVAL 12 MONTH THEN 12 END AS age
-    FROM ({_net_lines(fold)}) JOIN ({run_dates}) ON calendar_date <= run_date
+    FROM ({_net_lines(fold, _LOAD_TIMES)}) JOIN ({run_dates}) ON {counts}
 )
 GROUP BY run_date, clt_id, disc_level, store_name
 """
@@ -80,7 +83,7 @@ GROUP BY run_date, clt_id, disc_level, store_name
 MAIN_GROUP_FIRST = "ttl_spend DESC NULLS LAST, store_name, disc_level NULLS FIRST"
 
 
-def _summary(run_dates: str, fold: str = "") -> str:
+def _summary(run_dates: str, fold: str = "", counts: str = _SOLD_BY_THEN) -> str:
     def summed(name: str) -> str:
         return f"sum({name}_spend)::DOUBLE"
 
@@ -110,19 +113,25 @@ SELECT run_date, clt_id, first(store_name ORDER BY {MAIN_GROUP_FIRST}) AS main_s
        {growth(summed("last3_months"), summed("prior3_months"))} AS last3_months_growth_ratio,
        {growth(summed("last6_months"), summed("prior6_months"))} AS last6_months_growth_ratio,
        {visit_growth}::BIGINT AS last3_months_visits_growth_ratio
-FROM ({_rollup(run_dates, fold)})
+FROM ({_rollup(run_dates, fold, counts)})
 WHERE clt_id IS NOT NULL
 GROUP BY run_date, clt_id, if(clt_id = '', store_name, NULL)
 """
 
 
+def summaries_of_loaded_rows(*run_dates: str) -> str:
+    """The summary at noon on each date, of the rows that had been loaded by then."""
+    loaded = "greatest(line_at, header_at) < run_date + INTERVAL 12 HOUR"
+    return _summary(f"SELECT unnest({list(run_dates)})::DATE AS run_date", counts=loaded)
+
+
 _RUN_DATE = "SELECT DATE '2025-04-01' AS run_date"
 _MONTH_ENDS = """
 SELECT last_day(DATE '2024-04-01' + to_months(n::INT)) AS run_date FROM range(12) months(n)
 """
 
 NET_SALES_LINES = _net_lines()
-NET_LINES_WITH_LOAD_TIMES = _net_lines(extra=", d.loaded_at AS line_at, h.loaded_at AS header_at")
+NET_LINES_WITH_LOAD_TIMES = _net_lines(extra=_LOAD_TIMES)
 
 CUSTOMER_STORE_ROLLUP = f"SELECT * EXCLUDE (run_date) FROM ({_rollup(_RUN_DATE)})"
 

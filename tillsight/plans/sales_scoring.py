@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.kpis import is_identified
-from tillsight.functions.money import percent, to_dollars, total
+from tillsight.functions.money import percent, ratio, to_dollars, total
 from tillsight.functions.periods import month_ends_through
 from tillsight.operators.history import SegmentHistory
-from tillsight.operators.month_ends import features_on
+from tillsight.operators.month_ends import customer_ledger, features_on
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.segment_model import SegmentModel
 from tillsight.operators.summary import customer_kpis
-from tillsight.plans.inputs import given_model
+from tillsight.plans.inputs import fixed_model, given_model, sales_labels
 from tillsight.relational import top_per_group
 from tillsight.settings import KpiSettings, SegmentSettings
 from tillsight.sources.folders import materialize
@@ -55,7 +55,7 @@ def segment_migration(
 ) -> DataFrame:
     """Count how customers moved between segments in the months up to the latest month end."""
     earlier, *_, later = month_ends_through(kpi.end_date, months + 1)
-    snapshots = features_on(NetSales.read(spark, sources, kpi), [earlier, later])
+    snapshots = features_on(customer_ledger(NetSales.read(spark, sources, kpi)), [earlier, later])
     cluster_id, run_date = F.col("cluster_id"), F.col("run_date")
     leavers = F.sum("customers").over(Window.partitionBy("from_cluster"))
     return (
@@ -85,7 +85,7 @@ def segment_backtest(
     labels use no sale after the earlier month end. Customers who lacked a feature come under null.
     """
     earlier, *_, later = month_ends_through(kpi.end_date, months + 1)
-    net = NetSales.read(spark, sources, kpi)
+    net = NetSales.read(spark, sources, replace(kpi, end_date=earlier))
     afterwards = (
         NetSales.of(net.tables, replace(kpi, start_date=earlier + timedelta(1), end_date=later))
         .receipts()
@@ -96,14 +96,14 @@ def segment_backtest(
     customers, returned = F.count("*"), F.count("later_cents")
     return (
         given_model(spark, sources, segments)
-        .label(features_on(net, [earlier]))
+        .label(features_on(customer_ledger(net), [earlier]))
         .join(afterwards, "clt_id", "left")
         .groupBy("cluster_id")
         .agg(
             customers.alias("customers"),
             percent(returned, customers).alias("returned_pct"),
             to_dollars(total("later_cents")).alias("later_spend"),
-            (total("later_cents") / 100 / customers).alias("later_spend_per_customer"),
+            ratio(total("later_cents"), 100 * customers).alias("later_spend_per_customer"),
         )
     )
 
@@ -118,12 +118,15 @@ def segment_history_merge(
 ) -> DataFrame:
     """Merge the latest month ends into a stored history of each customer's segment.
 
-    Months that the history already holds are skipped, so a monthly run computes one month.
+    Months that the history already holds are skipped, so a monthly run computes one month. The
+    model is stored with the first month and labels all later ones.
     """
-    history = SegmentHistory(Outputs(spark, output_dir).pinned_to("segment_history", kpi.rules))
+    outputs = Outputs(spark, output_dir).pinned_to("segment_history", kpi.rules)
+    history = SegmentHistory(outputs)
     if pending := history.pending(month_ends_through(kpi.end_date, months)):
-        snapshots = features_on(NetSales.read(spark, sources, kpi), pending)
-        history.merge(given_model(spark, sources, segments).label(snapshots), pending)
+        model = fixed_model(outputs, "segment_history_model", sources, segments)
+        snapshots = features_on(customer_ledger(NetSales.read(spark, sources, kpi)), pending)
+        history.merge(model.label(snapshots), pending)
     return history.read()
 
 
@@ -136,15 +139,13 @@ def segment_top_items(
 ) -> DataFrame:
     """Each segment's best-selling items. ``lift`` is their share over that in all segments."""
     net = NetSales.read(spark, sources, kpi)
-    labelled = given_model(spark, sources, segments).label(customer_kpis(net))
-    labels = materialize(labelled.select("clt_id", "cluster_id")).where(F.isnotnull("cluster_id"))
     items = materialize(
-        net.weighted_lines(labels)
+        net.weighted_lines(sales_labels(net, sources, segments))
         .groupBy("cluster_id", "item_detail_id")
         .agg(total("ttl_cents").alias("cents"), F.count_distinct("clt_id").alias("buyers"))
     )
     cents = F.sum("cents")
-    overall_share = F.try_divide(
+    overall_share = ratio(
         cents.over(Window.partitionBy("item_detail_id")), items.select(cents).scalar()
     )
     shares = items.withColumn("overall_share", overall_share)
@@ -157,5 +158,5 @@ def segment_top_items(
         "item_detail_id",
         to_dollars("cents").alias("item_spend"),
         "buyers",
-        F.try_divide(F.try_divide("cents", "cluster_cents"), "overall_share").alias("lift"),
+        ratio(ratio("cents", "cluster_cents"), "overall_share").alias("lift"),
     )

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import as_rows
 from tillsight.operators import segment_stats as stats
 from tillsight.operators.features import (
     Scaler,
@@ -32,16 +33,21 @@ from tillsight.operators.segmenting import (
 )
 from tillsight.operators.summary import by_falling_spend, kpi_summary
 from tillsight.plans.inputs import exported_customers, labelled_export, sales_customers
+from tillsight.relational import union_all
 from tillsight.settings import KpiSettings, SegmentSettings
-from tillsight.sources.csv_files import read_summary_csv, replace_csv, write_timestamped_csv
-from tillsight.sources.folders import is_finished, mark_finished, materialize
-from tillsight.sources.kpi_export import export_lines, parse_records
+from tillsight.sources.csv_files import read_summary_csv, replace_csv
+from tillsight.sources.folders import exists, is_finished, mark, mark_finished, materialize
+from tillsight.sources.kpi_export import export_records
 from tillsight.sources.outputs import Outputs, digest
 from tillsight.sources.tables import Sources, SourcesOrFolder, small_table
 
 log = logging.getLogger(__name__)
 
-SEGMENTS_CSV = "customer_segments"
+SEGMENTS_RUN = "customer_segments"
+LABELLED_CSV = "labelled_customers_csv"
+
+# Marks a hand-off whose run came to its end.
+_SEGMENTED = "_SEGMENTED"
 
 
 def _curve(spark: SparkSession, fits: Mapping[int, Fitted], segments: SegmentSettings) -> DataFrame:
@@ -56,25 +62,19 @@ def _fit_export(
     return rows, fit_segments(rows, segments)
 
 
-def segment_customers(
-    spark: SparkSession,
-    sources: SourcesOrFolder,
-    segments: SegmentSettings = SegmentSettings(),
-    output_dir: str | None = None,
-    stamp: datetime | None = None,
+def _segment_with_reports(
+    records: DataFrame, segments: SegmentSettings, run: Outputs, min_rows: int | None = None
 ) -> DataFrame:
-    """Segment the exported customers; store the model and its reports, and write a labelled CSV.
+    """Label the usable records, and write them as CSV beside the model and all its reports.
 
-    The CSV's name carries ``stamp``, by default the current time, and earlier ones stay. The fit
-    that labels the customers is one of the elbow curve's, so it costs no extra pass.
+    The fit that labels the customers is one of the elbow curve's, so it costs no extra pass.
     """
-    outputs, features = Outputs(spark, output_dir), segments.features
-    records = materialize(parse_records(export_lines(spark, sources)))
+    spark, features = run.spark, segments.features
     rows = usable(records, features)
-    fits = sweep(rows, segments, sorted({*segments.elbow_ks, segments.k}), min_rows=segments.k)
+    fits = sweep(rows, segments, sorted({*segments.elbow_ks, segments.k}), min_rows)
     model = require_segments(fits[segments.k].model, segments.k)
     labelled, centroids = model.label(rows, "int"), model.centroids(spark)
-    outputs.write_all(
+    run.write_all(
         {
             "clustering_funnel": funnel(records, features),
             "feature_correlation": correlations(rows, model.scaler),
@@ -88,20 +88,38 @@ def segment_customers(
         }
     )
     customers = labelled.select(*records.columns, "cluster_id")
-    write_timestamped_csv(outputs, SEGMENTS_CSV, customers.drop("line_id"), stamp or datetime.now())
+    replace_csv(run, LABELLED_CSV, customers)
     return customers
 
 
+def segment_customers(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    segments: SegmentSettings = SegmentSettings(),
+    output_dir: str | None = None,
+    stamp: datetime | None = None,
+) -> DataFrame:
+    """Segment the exported customers; store the model and its reports, and write a labelled CSV.
+
+    All three go to a new folder whose name carries ``stamp``, by default the current time. So
+    earlier runs stay, and labels are never parted from the model that gave them.
+    """
+    run = Outputs(spark, output_dir).new_run(SEGMENTS_RUN, stamp or datetime.now())
+    records = materialize(export_records(spark, sources))
+    return _segment_with_reports(records, segments, run, min_rows=segments.k)
+
+
 def _hand_off(outputs: Outputs, sources: Sources, kpi: KpiSettings) -> str:
-    """The summary as CSV. One finished for the same tables and KPI settings is used again."""
+    """The summary as CSV. One that a stopped run finished, with these settings, is used again."""
     spark = outputs.spark
     name = "handoff_" + digest(sources.locate("sales_detail"), sources.locate("item_detail"), kpi)
-    if is_finished(spark, outputs.path(name)):
-        log.info("resuming from %s", outputs.path(name))
+    path = outputs.path(name)
+    if is_finished(spark, path) and not exists(spark, f"{path}/{_SEGMENTED}"):
+        log.info("resuming from %s", path)
     else:
         summary = by_falling_spend(kpi_summary(NetSales.read(spark, sources, kpi)))
         mark_finished(spark, replace_csv(outputs, name, summary))
-    return outputs.path(name)
+    return path
 
 
 def sales_to_segments(
@@ -113,20 +131,58 @@ def sales_to_segments(
 ) -> DataFrame:
     """Run both jobs: from the sales tables through the CSV hand-off to a labelled CSV.
 
-    After a stop, the same call resumes from a finished hand-off and redoes an unfinished one.
+    After a stop, the same call resumes from a finished hand-off and redoes an unfinished one. After
+    a completed run it reads the sales again. Labels and model go to a new folder with the run time.
     """
     outputs, features = Outputs(spark, output_dir), segments.features
-    summary = materialize(read_summary_csv(spark, _hand_off(outputs, Sources.of(sources), kpi)))
+    handoff = _hand_off(outputs, Sources.of(sources), kpi)
+    summary = materialize(read_summary_csv(spark, handoff))
     rows = usable(summary, features)
     model = fit_segments(rows, segments)
     without_id = F.col("loaded_rows") - F.col("rows_with_id")
     dropped = funnel(summary, features).withColumn("removed_for_id", without_id)
-    outputs.write_all({"clustering_funnel": dropped, **model.tables(spark)})
+    run = outputs.new_run(SEGMENTS_RUN, kpi.run_time)
+    run.write_all({"clustering_funnel": dropped, **model.tables(spark)})
     customers = model.label(rows, "int").select(*summary.columns, "cluster_id")
-    write_timestamped_csv(outputs, SEGMENTS_CSV, customers, kpi.run_time)
+    replace_csv(run, LABELLED_CSV, customers)
+    mark(spark, f"{handoff}/{_SEGMENTED}")
     return customers
 
 
+def sales_segment_report(
+    spark: SparkSession,
+    sources: SourcesOrFolder,
+    kpi: KpiSettings = KpiSettings(),
+    segments: SegmentSettings = SegmentSettings(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Segment the chain's own customers, and list every figure of the reports in one table.
+
+    The labels are those of ``sales_to_segments``. They go to a new folder with the run time, beside
+    the model and the single reports, which include the scatter points.
+    """
+    run = Outputs(spark, output_dir).new_run("sales_segment_report", kpi.run_time)
+    summary = materialize(kpi_summary(NetSales.read(spark, sources, kpi)))
+    _segment_with_reports(summary, segments, run)
+    profile = run.read("cluster_profile")
+    means = as_rows({"feature": F.lit(name), "mean": f"mean_{name}"} for name in segments.features)
+    pair = {"feature_a": "feature", "feature_b": "other_feature"}
+    reports = {
+        "correlation": (run.read("feature_correlation").withColumnsRenamed(pair), "correlation"),
+        "variance": (run.read("feature_variance"), "variance"),
+        "inertia": (run.read("elbow_curve"), "inertia"),
+        "customers": (profile, "customers"),
+        "total_spend": (profile, "sum_ttl_spend"),
+        "mean": (profile.select("cluster_id", means), "mean"),
+        "range": (run.read("feature_range_across_clusters"), "feature_range"),
+    }
+    figures = union_all(
+        table.withColumns({"report": F.lit(report), "figure": F.col(column).cast("double")})
+        for report, (table, column) in reports.items()
+    )
+    return figures.select("report", "k", "cluster_id", "feature", "other_feature", "figure")
+
+
 def elbow_curve(
     spark: SparkSession, sources: SourcesOrFolder, segments: SegmentSettings = SegmentSettings()
 ) -> DataFrame:

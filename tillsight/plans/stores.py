@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import named, sums
-from tillsight.functions.kpis import BUCKETS, bucket_cents, growth_ratios, is_identified
-from tillsight.functions.money import growth, percent, to_dollars, total
+from tillsight.functions.columns import first_match, named, sums
+from tillsight.functions.kpis import BUCKETS, bucket_cents, growth_ratios, is_identified, spend
+from tillsight.functions.money import growth, percent, ratio, to_dollars, total
 from tillsight.functions.periods import VISIT_PERIODS, periods_at
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.rollup import (
@@ -58,7 +58,7 @@ def store_customer_type_kpis(
         "ttl_visit",
         "last3_months_spend",
         "prior3_months_spend",
-        F.try_divide(F.col("ttl_cents") / 100, "ttl_visit").alias("avg_spend_per_visit"),
+        F.try_divide(spend("ttl"), "ttl_visit").alias("avg_spend_per_visit"),
         "median_days_since_last_visit",
         growth("last3_months_cents", "prior3_months_cents").alias("last3_months_growth_ratio"),
     )
@@ -105,7 +105,7 @@ def department_price_mix(
         NetSales.read(spark, sources, kpi)
         .weighted_lines()
         .groupBy(*hierarchy)
-        .agg(*cent_sums(["ttl"]), *named(bucket_cents()))
+        .agg(*named(bucket_cents()))
         .rollup(*hierarchy)
         .agg(*named(measures))
     )
@@ -130,6 +130,46 @@ def store_department_growth(
     )
 
 
+def store_growth_bridge(
+    spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
+) -> DataFrame:
+    """Explain each store's three-month spend growth by the customers who came, stayed and left.
+
+    Having shopped decides a customer's movement, whatever the amount. A store's contributions add
+    up to its growth.
+    """
+    periods, amounts = periods_at(kpi.run_time), ["prior3_months", "last3_months"]
+    last, prior = periods["last3"], periods["prior3"]
+    shopped = {"last": F.max(last), "prior": F.max(prior), "before": F.max(~(last | prior))}
+    # By now a customer has one row per store.
+    anywhere = {name: F.max(name).over(Window.partitionBy("clt_id")) for name in shopped}
+    movement = first_match(
+        {
+            "anonymous": ~is_identified(),
+            "stayed": F.col("last") & F.col("prior"),
+            "lost": ~anywhere["last"],
+            "switched_out": ~F.col("last"),
+            "switched_in": anywhere["prior"],
+            "won_back": anywhere["before"],
+        }
+    ).otherwise("new")
+    change = F.col("last3_months_cents") - F.col("prior3_months_cents")
+    base = F.sum("prior3_months_cents").over(Window.partitionBy("store_name"))
+    figures = exact_spends(amounts) | {"growth_contribution": ratio(change, base)}
+    return (
+        NetSales.read(spark, sources, kpi)
+        .receipts()
+        .where(F.isnotnull("clt_id"))
+        .groupBy("clt_id", "store_name")
+        .agg(*named(shopped), *period_cents(periods))
+        .withColumn("movement", movement)
+        .where(F.col("last") | F.col("prior"))
+        .groupBy("store_name", "movement")
+        .agg(F.count_if(is_identified()).alias("customers"), *_cent_totals(amounts))
+        .select("store_name", "movement", "customers", *named(figures))
+    )
+
+
 def approx_store_monthly_reach(
     spark: SparkSession, sources: SourcesOrFolder, kpi: KpiSettings = KpiSettings()
 ) -> DataFrame:

@@ -92,3 +92,38 @@ GROUP BY department_id
 """
     for name, days in _PERIODS.items()
 )
+
+STORE_GROWTH_BRIDGE = f"""
+WITH lines AS MATERIALIZED (
+    SELECT clt_id, store_name, ttl_dollars,
+           CASE WHEN calendar_date >= DATE '2025-01-02' THEN 'last'
+                WHEN calendar_date >= DATE '2024-10-02' THEN 'prior' ELSE 'before' END AS period
+    FROM ({NET_SALES_LINES})
+    WHERE clt_id IS NOT NULL
+),
+moved AS (
+    SELECT *, list(DISTINCT period) OVER (PARTITION BY clt_id) AS anywhere,
+           list(DISTINCT period) OVER (PARTITION BY clt_id, store_name) AS here
+    FROM lines
+),
+sums AS (
+    SELECT store_name,
+           CASE WHEN clt_id = '' THEN 'anonymous'
+                WHEN 'last' IN here AND 'prior' IN here THEN 'stayed'
+                WHEN NOT 'last' IN anywhere THEN 'lost'
+                WHEN NOT 'last' IN here THEN 'switched_out'
+                WHEN 'prior' IN anywhere THEN 'switched_in'
+                WHEN 'before' IN anywhere THEN 'won_back'
+                ELSE 'new' END AS movement,
+           count(DISTINCT nullif(clt_id, '')) AS customers,
+           {money(where="period = 'prior'")} AS prior3_months_spend,
+           {money(where="period = 'last'")} AS last3_months_spend
+    FROM moved
+    WHERE period <> 'before'
+    GROUP BY store_name, movement
+)
+SELECT *, (last3_months_spend - prior3_months_spend)::DOUBLE
+          / nullif(sum(prior3_months_spend) OVER (PARTITION BY store_name), 0)::DOUBLE
+          AS growth_contribution
+FROM sums
+"""

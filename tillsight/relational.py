@@ -14,6 +14,7 @@ from tillsight.functions.columns import ColumnOrName
 # Up to this rank, Spark cuts each group down inside the map tasks, before the shuffle.
 _MAP_SIDE_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _RANK_SALTS = 1024
+_LOOKUP_LANES = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,47 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
+def lacking(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that aren't among the known ones.
+
+    An anti-join alone would always shuffle the known ones. The semi-join before it lets Spark
+    stream them past the new rows when those are few.
+    """
+    seen = join_null_safe(known, rows, rows.columns, "left_semi")
+    return join_null_safe(rows, seen, rows.columns, "left_anti")
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str], part_rows: int) -> DataFrame:
+    """The keys with more than ``part_rows`` rows, and into how many such ``parts`` they fall."""
+    sized = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    return sized.where(F.col("parts") > 1)
+
+
+def with_salt(rows: DataFrame, busy: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``salt``: a busy key's part, chosen by the column ``spread_by``; null for other keys.
+
+    The short list of ``busy_keys`` is copied into many lanes. So even without a broadcast, looking
+    up a key's parts doesn't itself bring its rows together.
+    """
+    keys, spread = [*busy.drop("parts").columns, "lane"], F.xxhash64(spread_by)
+    lanes = busy.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_LANES - 1))))
+    laned = rows.withColumn("lane", F.pmod(spread, _LOOKUP_LANES).cast("int"))
+    # A stage of its own lets adaptive execution measure the list before it plans the join.
+    found = join_null_safe(laned, lanes.hint("rebalance"), keys, "left")
+    return found.withColumn("salt", F.pmod(spread, "parts")).drop("lane", "parts")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, part_rows: int
+) -> DataFrame:
+    """An inner join in which a key's rows meet its ``lookup`` rows in parts of ``part_rows``."""
+    busy = busy_keys(rows, keys, part_rows)
+    salts = F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1))
+    copies = join_null_safe(lookup, busy, keys, "left").withColumn("salt", salts).drop("parts")
+    salted = with_salt(rows, busy, spread_by)
+    return join_null_safe(salted, copies, [*keys, "salt"], "inner").drop("salt")
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:

@@ -7,24 +7,22 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.relational import join_null_safe, measured, top_per_group
 from tillsight.sources.folders import list_names, mark
 from tillsight.sources.outputs import Outputs
 
+CUSTOMER_BUCKETS = 8
 
-class Commit(NamedTuple):
-    """One finished write. A 'full' one holds the whole table, a 'part' one adds to it."""
 
-    number: int
-    kind: str
-    label: str
+def customer_bucket(buckets: int) -> Column:
+    """The partition of a row's ``clt_id``."""
+    return F.pmod(F.xxhash64("clt_id"), F.lit(buckets))
 
 
 class AppendTable:
@@ -35,93 +33,139 @@ class AppendTable:
         self._name = name
         self._schema = schema
         self.path = outputs.path(name)
-        self._markers = f"{self.path}/_commits"
-        markers = (name.split("-", 2) for name in list_names(outputs.spark, self._markers))
-        self._commits = [Commit(int(n), kind, unquote(label)) for n, kind, label in markers]
-
-    @property
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [commit.label for commit in self._commits]
+        markers = list_names(outputs.spark, f"{self.path}/_commits")
+        # The labels of the finished writes, oldest first.
+        self.labels = [unquote(marker.partition("-")[2]) for marker in markers]
 
     def append(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, unless ``label`` has been written before."""
-        self._commit(label, "part", rows, partition_by)
+        if label not in self.labels:
+            number = len(self.labels) + 1
+            self._write(f"{self._name}/commit={number}", rows, partition_by)
+            mark(self._outputs.spark, f"{self.path}/_commits/{number:09d}-{quote(label, safe='')}")
+            self.labels.append(label)
+            self._schema = rows.schema
 
     def read(self) -> DataFrame:
         """The rows of all finished writes."""
-        return self._scan(self._commits).drop("commit")
-
-    def written_by(self, label: str) -> DataFrame:
-        """The rows of one finished write."""
-        return self._scan([self._commits[self.labels.index(label)]]).drop("commit")
-
-    def written_before(self, label: str) -> DataFrame | None:
-        """The rows of the writes before a finished one; None if it is the first."""
-        earlier = self._commits[: self.labels.index(label)]
-        return self._scan(earlier).drop("commit") if earlier else None
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream. It sees files, not markers: run it only after a finished write."""
-        return self._outputs.spark.readStream.schema(self._schema).parquet(f"{self.path}/commit=*")
-
-    def _commit(self, label: str, kind: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        if label in self.labels:
-            return
-        commit = Commit(len(self._commits) + 1, kind, label)
-        self._outputs.write(self._folder(commit), rows, partition_by)
-        marker = f"{commit.number:09d}-{kind}-{quote(label, safe='')}"
-        mark(self._outputs.spark, f"{self._markers}/{marker}")
-        self._commits.append(commit)
-        self._schema = rows.schema
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self._name}/commit={commit.number}"
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+        return self.written_by(*self.labels)
+
+    def written_by(self, *labels: str) -> DataFrame:
+        """The rows of some finished writes."""
+        return self._scan([self._folder(label) for label in labels]).drop("commit")
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        self._outputs.write(name, rows, partition_by)
+
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/commit={self.labels.index(label) + 1}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         reader = self._outputs.spark.read.option("basePath", self.path)
-        folders = [self._outputs.path(self._folder(commit)) for commit in commits]
         return reader.load(folders, "parquet", self._schema)
 
 
-class KeyedTable(AppendTable):
-    """A table with one current row per key; null is a key value like any other.
+class PartitionedTable(AppendTable):
+    """A table cut by the integer ``partition``, so that a batch opens only the parts it touches.
 
-    An upsert writes only its own rows, and readers take each key's latest. When ``max_parts``
-    writes have piled up, the next one holds the whole table, so a key never has more versions than
-    that. Folders before the latest full commit are not read any more.
+    A write adds a piece to each part in which it has rows, or holds a part ``whole``. That part's
+    older pieces are then not read any more. Readers of the whole table need not know ``partition``.
     """
 
-    def __init__(self, outputs: Outputs, name: str, keys: Sequence[str], max_parts: int = 16):
+    def __init__(self, outputs: Outputs, name: str, partition: Column | None = None):
         super().__init__(outputs, name)
+        self._partition = (F.lit(0) if partition is None else partition).cast("int")
+        self._pieces: dict[int, list[str]] = {}
+        for label in self.labels:
+            self._list_pieces(label)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts to which the rows belong."""
+        return [part for (part,) in rows.select(self._partition).distinct().collect()]
+
+    def add(self, label: str, rows: DataFrame, whole: Collection[int] = ()) -> None:
+        """Add ``rows``, unless ``label`` has been written before."""
+        if label not in self.labels:
+            placed = rows.withColumn("part", self._partition).hint("rebalance", F.col("part"))
+            marked = placed.withColumn("whole", F.col("part").isin(*whole))
+            self.append(label, marked, ["whole", "part"])
+            self._list_pieces(label)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of these parts, or of all."""
+        return self._scan([piece for own in self._live(parts) for piece in own]).drop("commit")
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        super()._write(name, rows, partition_by)
+        if not self._subfolders(self._outputs.path(name)):
+            # A write without rows leaves no file from which a reader could learn the schema.
+            super()._write(f"{name}/whole=false/part=0", rows.drop(*partition_by).limit(0), ())
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [name for name in list_names(self._outputs.spark, folder) if "=" in name]
+
+    def _list_pieces(self, label: str) -> None:
+        folder = self._folder(label)
+        for kind in self._subfolders(folder):
+            for piece in self._subfolders(f"{folder}/{kind}"):
+                part = int(piece.removeprefix("part="))
+                earlier = [] if kind == "whole=true" else self._pieces.get(part, [])
+                self._pieces[part] = [*earlier, f"{folder}/{kind}/{piece}"]
+
+    def _live(self, parts: Collection[int] | None) -> list[list[str]]:
+        return [own for part, own in self._pieces.items() if parts is None or part in parts]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders and self._pieces:
+            return self._scan(self._live(None)[0][:1]).limit(0)
+        return super()._scan(folders).drop("whole", "part")
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one current row per key; null is a key value like any other.
+
+    An upsert writes only its own rows, and readers take each key's latest. When ``max_pieces`` have
+    piled up in a part, the next write holds that part whole, so a key never has more versions than
+    that. ``partition`` must follow from the keys.
+    """
+
+    def __init__(
+        self,
+        outputs: Outputs,
+        name: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        max_pieces: int = 16,
+    ):
+        super().__init__(outputs, name, partition)
         self._keys = list(keys)
-        self._max_parts = max_parts
+        self._max_pieces = max_pieces
 
-    def read(self) -> DataFrame:
-        """The current rows. While later writes are small, the large first one isn't shuffled."""
-        live = self._live()
-        rows = self._scan(live[:1])
-        if later := live[1:]:
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows. While later pieces are small, the large first ones aren't shuffled."""
+        live = self._live(parts)
+        rows = self._scan([own[0] for own in live])
+        if later := [piece for own in live for piece in own[1:]]:
             changes = self._scan(later)
             rows = join_null_safe(rows, changes.select(*self._keys), self._keys, "left_anti")
-            if len(later) > 1:
+            if max(map(len, live)) > 2:
                 changes = top_per_group(changes, self._keys, [F.desc("commit")], 1, "age")
             rows = rows.unionByName(changes.select(*rows.columns))
         return rows.drop("commit")
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` on some columns."""
-        return join_null_safe(self.read(), wanted.select(*on), on, "left_semi")
+        """The current rows that agree with a row of ``wanted`` on columns that fix the part."""
+        return join_null_safe(self.read(self.parts_of(wanted)), wanted.select(*on), on, "left_semi")
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless ``label`` has been written before."""
-        if len(self._live()) < self._max_parts:
-            self.append(label, rows)
-        else:
-            untouched = join_null_safe(self.read(), rows, self._keys, "left_anti")
-            self._commit(label, "full", rows.unionByName(untouched), ())
+        crowded = [part for part, own in self._pieces.items() if len(own) >= self._max_pieces]
+        if crowded:
+            untouched = join_null_safe(self.read(crowded), rows, self._keys, "left_anti")
+            rows = rows.unionByName(untouched)
+        self.add(label, rows, whole=crowded)
 
     def merge(
         self, label: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -133,7 +177,3 @@ class KeyedTable(AppendTable):
             with measured(changes):
                 stored = self.matching(changes, self._keys)
                 self.upsert(label, combine(changes.unionByName(stored)))
-
-    def _live(self) -> list[Commit]:
-        start = max((commit.number for commit in self._commits if commit.kind == "full"), default=1)
-        return self._commits[start - 1 :]

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
-from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.folders import exists
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import SUMMARY_SCHEMA, TEXT_FIELDS
 
@@ -29,22 +26,12 @@ DIALECT = {
 MAX_FILE_ROWS = 500_000
 
 
-def _write(rows: DataFrame, path: str, mode: str) -> str:
-    rows.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv(path, mode)
-    log.info("wrote %s", path)
-    return path
-
-
 def replace_csv(outputs: Outputs, name: str, rows: DataFrame) -> str:
     """Write a CSV folder in place of an earlier one. Its files sort in the order of the rows."""
-    return _write(rows, outputs.path(name), "overwrite")
-
-
-def write_timestamped_csv(outputs: Outputs, name: str, rows: DataFrame, run_time: datetime) -> str:
-    """Write a new CSV folder ``<name>_<yyyyMMdd_HHmmss>``, numbered on if that name is taken."""
-    stamped = outputs.path(f"{name}_{run_time:%Y%m%d_%H%M%S}")
-    paths = chain([stamped], (f"{stamped}_{number}" for number in count(2)))
-    return _write(rows, next(path for path in paths if not exists(outputs.spark, path)), "error")
+    path = outputs.path(name)
+    rows.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv(path, "overwrite")
+    log.info("wrote %s", path)
+    return path
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,27 +8,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.cells import as_date, as_number, as_text, split_cells
-from tillsight.functions.columns import named
+from tillsight.functions.columns import first_match, named
+from tillsight.sources.binding import NAME_FOLDING, folded
 from tillsight.sources.folders import materialize
 from tillsight.sources.schemas import DATE_FIELDS, NUMBER_FIELDS, SUMMARY_FIELDS, TEXT_FIELDS
 from tillsight.sources.tables import Sources, SourcesOrFolder, read_table, stream_table
 
-# How a header line starts: in this library's spelling, and in that of a database export.
 _HEADER = "clt_id,"
-_DATABASE_HEADER = "CltID,"
 
 _FIELDS_OF = {"texts": TEXT_FIELDS, "dates": DATE_FIELDS, "numbers": NUMBER_FIELDS}
 _READER_OF = {"texts": as_text, "dates": as_date, "numbers": as_number}
 
 
 def _raw_file_lines(spark: SparkSession, files: str) -> DataFrame:
+    """The lines of CSV files. A file's first line has its lowest id, and storing pins the ids."""
     lines = spark.read.text(files).select(
         F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
         F.col("value").alias("line_text"),
     )
-    # Storing the lines pins their ids.
-    return materialize(lines.where(~F.col("line_text").startswith(_DATABASE_HEADER)))
+    # Spark reads the blocks of a large file in any order.
+    later_block = F.when(F.col("file_block_start") > 0, 2**62).otherwise(0)
+    line_id = (F.col("line_id") + later_block).alias("line_id")
+    return materialize(lines.select(line_id, F.col("file_path").alias("file_name"), "line_text"))
+
+
+def _in_declared_order(lines: DataFrame) -> DataFrame:
+    """The lines without their files' headers, unless a header puts a field in another place."""
+    layouts = file_layouts(lines).where(F.col("missing_fields") < len(SUMMARY_FIELDS))
+    layouts = materialize(layouts.select("file_name", "header", "moved_fields"))
+    if reordered := layouts.where(F.col("moved_fields") > 0).first():
+        raise ValueError(f"{reordered.file_name} has moved columns; use kpi_export_file_intake")
+    headers = layouts.select(F.col("header").alias("line_text")).distinct()
+    return lines.join(headers, "line_text", "left_anti").select(*lines.columns)
 
 
 def _on_all_cores(lines: DataFrame, table: DataFrame) -> DataFrame:
@@ -38,67 +51,149 @@ def _on_all_cores(lines: DataFrame, table: DataFrame) -> DataFrame:
     return lines.repartition(cores, "line_id") if few_splits else lines
 
 
-def export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line_text`` of the kpi_export table, or of raw CSV files."""
-    files = Sources.of(sources).export_files
-    lines = _raw_file_lines(spark, files) if files else read_table(spark, sources, "kpi_export")
+def export_lines(
+    spark: SparkSession, sources: SourcesOrFolder, any_order: bool = False
+) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line_text`` of the kpi_export table, or of raw CSV files.
+
+    Raw files whose columns are not in the declared order are refused, unless ``any_order`` is set.
+    """
+    if files := Sources.of(sources).export_files:
+        lines = _raw_file_lines(spark, files)
+        lines = lines if any_order else _in_declared_order(lines)
+    else:
+        lines = read_table(spark, sources, "kpi_export")
     return _on_all_cores(lines, lines)
 
 
+def export_records(
+    spark: SparkSession, sources: SourcesOrFolder, fields: Sequence[str] = SUMMARY_FIELDS
+) -> DataFrame:
+    """``line_id`` and the typed ``fields`` of the export, wherever the sources have it."""
+    if stored := Sources.of(sources).export_records:
+        return spark.read.parquet(stored).select("line_id", *dict.fromkeys(fields))
+    return parse_records(export_lines(spark, sources), fields)
+
+
 def stream_export_lines(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
     """The kpi_export table as a stream. Raw files have no line ids that last across batches."""
-    if Sources.of(sources).export_files:
-        raise ValueError("only the kpi_export table can be streamed, not raw export files")
+    sources = Sources.of(sources)
+    if sources.export_files or sources.export_records:
+        raise ValueError("only the kpi_export table can be streamed, not raw files or records")
     lines = stream_table(spark, sources, "kpi_export")
     return _on_all_cores(lines, read_table(spark, sources, "kpi_export"))
 
 
-def _evaluate(lines: DataFrame, results: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Add ``well_formed`` and the ``results`` of its cells to each line but headers and blanks.
+def _is_blank() -> Column:
+    return F.trim("line_text") == ""
+
+
+def _content(lines: DataFrame) -> DataFrame:
+    return lines.where(~_is_blank() & ~F.col("line_text").startswith(_HEADER))
+
+
+def _evaluate(
+    lines: DataFrame,
+    results: Callable[[Column], dict[str, Column]],
+    width: Column | int = len(SUMMARY_FIELDS),
+) -> DataFrame:
+    """Add the ``results`` of its cells to each line, and the ``reason`` if it is no record.
 
     They pass through a one-row generator. Catalyst pushes no filter through that, and would
     otherwise split the line again for every column that a later filter tests.
     """
 
     def record(cells: Column) -> Column:
-        well_formed = F.size(cells).eqNullSafe(len(SUMMARY_FIELDS))
-        return F.struct(*named({"well_formed": well_formed, **results(cells)}))
-
-    text = F.col("line_text")
-    content = lines.where((F.trim(text) != "") & ~text.startswith(_HEADER))
-    return content.select("*", F.inline(F.transform(F.array(split_cells(text)), record)))
+        faults = {"broken_quotes": cells.isNull(), "wrong_field_count": F.size(cells) != width}
+        return F.struct(*named({"reason": first_match(faults), **results(cells)}))
 
+    cells = split_cells(F.col("line_text"))
+    return lines.select("*", F.inline(F.transform(F.array(cells), record)))
 
-def parse_records(lines: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
-    """``line_id`` and the typed ``fields`` of each well-formed line; works on streams too.
 
-    Missing and unreadable cells are null. All numbers are doubles.
-    """
-    values, positions = dict.fromkeys(fields), {}
+def _typed(
+    lines: DataFrame,
+    fields: Sequence[str],
+    place_of: Callable[[str], Column | int] = SUMMARY_FIELDS.index,
+    width: Column | int = len(SUMMARY_FIELDS),
+) -> DataFrame:
+    """The lines with ``reason`` and typed ``fields``. Only faulty ones keep their text."""
+    values, places = dict.fromkeys(fields), {}
     for kind, members in _FIELDS_OF.items():
-        for place, name in enumerate(name for name in members if name in values):
-            positions.setdefault(kind, []).append(SUMMARY_FIELDS.index(name))
-            values[name] = F.get(kind, place).alias(name)
+        for number, name in enumerate(name for name in members if name in values):
+            places.setdefault(kind, []).append(place_of(name))
+            values[name] = F.get(kind, number).alias(name)
 
     def typed_arrays(cells: Column) -> dict[str, Column]:
         return {
             kind: F.transform(F.array(*(F.get(cells, n) for n in wanted)), _READER_OF[kind])
-            for kind, wanted in positions.items()
+            for kind, wanted in places.items()
         }
 
-    return _evaluate(lines, typed_arrays).where("well_formed").select("line_id", *values.values())
+    text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    evaluated = _evaluate(lines, typed_arrays, width)
+    return evaluated.select("line_id", "file_name", text, "reason", *values.values())
+
+
+def parse_records(lines: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
+    """``line_id`` and the typed ``fields`` of each well-formed line; works on streams too.
+
+    Missing and unreadable cells are null. All numbers are doubles.
+    """
+    records = _typed(_content(lines), fields).where(F.isnull("reason"))
+    return records.drop("file_name", "line_text", "reason")
 
 
 def record_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the well-formed lines: its ``position`` from 0 and the raw ``cell``."""
-    records = _evaluate(lines, lambda cells: {"cells": cells}).where("well_formed")
+    records = _evaluate(_content(lines), lambda cells: {"cells": cells}).where(F.isnull("reason"))
     return records.select(F.posexplode("cells").alias("position", "cell"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that give no record although they should, each with its ``reason``."""
+    """Malformed lines and unexpected headers, each with its ``reason``."""
+    text = F.col("line_text")
+    suspects = lines.where(~_is_blank() & (text != ",".join(SUMMARY_FIELDS)))
+    reason = F.when(text.startswith(_HEADER), "unexpected_header").otherwise(F.col("reason"))
+    judged = _evaluate(suspects, lambda cells: {}).withColumn("reason", reason)
+    return judged.where(F.isnotnull("reason"))
 
-    def fault(cells: Column) -> dict[str, Column]:
-        return {"reason": F.when(cells.isNull(), "broken_quotes").otherwise("wrong_field_count")}
 
-    return _evaluate(lines, fault).where(~F.col("well_formed")).drop("well_formed")
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header``, the first non-blank line, and what that says about the columns.
+
+    ``places`` has each declared field's position among the ``width`` cells, or null. Of equal names
+    the leftmost counts, and a header that is absent or has broken quotes has no cells.
+    """
+    capitals, small, ignored = NAME_FOLDING
+    cells = F.coalesce(split_cells(F.col("header")), F.array())
+    names = F.transform(cells, lambda cell: F.translate(cell, capitals + ignored, small))
+    places = F.transform(
+        F.lit([folded(field) for field in SUMMARY_FIELDS]),
+        lambda name: F.nullif(F.array_position("names", name).cast("int") - 1, F.lit(-1)),
+    )
+    n_named = F.size(F.array_compact("places"))
+    figures = {
+        "width": F.size("names"),
+        "missing_fields": len(SUMMARY_FIELDS) - n_named,
+        "moved_fields": F.size(F.filter("places", lambda place, declared: place != declared)),
+        "extra_columns": F.size("names") - n_named,
+    }
+    return (
+        lines.groupBy("file_name")
+        .agg(F.min_by("line_text", F.when(~_is_blank(), F.col("line_id"))).alias("header"))
+        .withColumn("names", names)
+        .withColumn("places", places)
+        .select("file_name", "header", "places", *named(figures))
+    )
+
+
+def parse_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The lines of the files in ``layouts``, but for blanks and headers, read by name."""
+    laid_out = lines.where(~_is_blank()).join(layouts, "file_name")
+    return _typed(
+        laid_out.where(F.col("line_text") != F.col("header")),
+        SUMMARY_FIELDS,
+        lambda name: F.get("places", SUMMARY_FIELDS.index(name)),
+        F.col("width"),
+    )

@@ -6,11 +6,13 @@ import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from itertools import chain, count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.folders import list_names, mark, new_folder
+from tillsight.sources.folders import exists, list_names, mark, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,12 @@ class Outputs:
         """Where the table ``name`` lies."""
         return f"{self.root}/{name}"
 
+    def new_run(self, name: str, run_time: datetime) -> Outputs:
+        """A new subfolder ``<name>_<yyyyMMdd_HHmmss>``, numbered on if that name is taken."""
+        stamped = self.path(f"{name}_{run_time:%Y%m%d_%H%M%S}")
+        paths = chain([stamped], (f"{stamped}_{number}" for number in count(2)))
+        return Outputs(self.spark, next(path for path in paths if not exists(self.spark, path)))
+
     def pinned_to(self, name: str, *settings: object) -> Outputs:
         """These outputs, unless the growing table ``name`` was begun here under other settings."""
         folder, wanted = self.path(f"_settings/{name}"), digest(*settings)

@@ -38,6 +38,32 @@ SEGMENTATION_TABLES = {
 }
 TABLES = SALES_TABLES | MASTER_TABLES | SEGMENTATION_TABLES
 
+# The columns without which no KPI can be computed.
+KPI_COLUMNS = {
+    "sales_detail": (
+        "trx_key",
+        "trx_date_id",
+        "item_detail_id",
+        "ttl_dollars",
+        "discount_type",
+        "price_type",
+        "is_net_sales_r",
+    ),
+    "sales_header": (
+        "trx_key",
+        "trx_date_id",
+        "clt_id",
+        "disc_level",
+        "store_id",
+        "is_net_sales_h",
+    ),
+    "fiscal_calendar": ("fiscal_calendar_id", "calendar_date"),
+    "store_master": ("store_id", "store_name"),
+    "item_detail": ("item_detail_id", "subdepartment_id"),
+    "subdepartment": ("subdepartment_id", "department_id"),
+    "department": ("department_id",),
+}
+
 # What names a receipt. A trx_key alone can come again on another day.
 RECEIPT_KEY = ["trx_key", "trx_date_id"]
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.folders import exists, is_finished, mark_finished
+from tillsight.sources.folders import is_finished, list_names, mark_finished
 from tillsight.sources.outputs import Outputs
 
 
@@ -25,12 +25,12 @@ class SnapshotTable:
 
     def replace(self, run_dates: Sequence[date], rows: DataFrame) -> None:
         """Write the snapshots of these dates in one job, and leave all others as they are."""
+        before = {path: list_names(self._spark, path) for path in map(self._partition, run_dates)}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, "overwrite", "run_date")
-        for run_date in run_dates:
-            partition = self._partition(run_date)
+        for partition, old_files in before.items():
             # The overwrite passes over a date without rows, which then has to be emptied.
-            if self.has(run_date) or not exists(self._spark, partition):
+            if list_names(self._spark, partition) == old_files:
                 rows.drop("run_date").limit(0).write.parquet(partition, "overwrite")
             mark_finished(self._spark, partition)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.sources.binding import Binding
 from tillsight.sources.folders import is_file
-from tillsight.sources.schemas import MASTER_TABLES, SEGMENTATION_TABLES, TABLES
+from tillsight.sources.schemas import KPI_COLUMNS, MASTER_TABLES, SEGMENTATION_TABLES, TABLES
 
 
 @dataclass(frozen=True)
@@ -19,8 +22,14 @@ class Sources:
 
     A place is a folder that holds ``<table>.parquet`` or, with ``in_catalog``, a database such as
     ``warehouse.sales``. The master and segmentation tables lie with the sales unless they are given
-    a place of their own. ``export_files`` names raw CSV files to read in place of the kpi_export
-    table. A stream works off its backlog in batches of at most ``max_batch_bytes``.
+    a place of their own. ``tables`` gives single tables another path or full name.
+
+    Columns are found whatever their case, spaces and underscores. ``column_names`` maps any other,
+    as in ``{"fiscal_calendar.calendar_date": "Date"}``.
+
+    In place of the kpi_export table, ``export_files`` names raw CSV files, or ``export_records`` a
+    typed table that a load or intake has stored. A stream works off its backlog in batches of at
+    most ``max_batch_bytes``.
     """
 
     sales: str
@@ -29,6 +38,9 @@ class Sources:
     export_files: str | None = None
     in_catalog: bool = False
     max_batch_bytes: int = 64 * 2**30
+    export_records: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, sources: SourcesOrFolder) -> Sources:
@@ -37,6 +49,8 @@ class Sources:
 
     def locate(self, table: str) -> str:
         """The table's path, or its full name in the catalog."""
+        if table in self.tables:
+            return self.tables[table]
         place = self.sales
         if table in MASTER_TABLES:
             place = self.master or place
@@ -48,27 +62,50 @@ class Sources:
 SourcesOrFolder = Sources | str
 
 
+def _open(spark: SparkSession, sources: Sources, table: str) -> tuple[DataFrame, Binding]:
+    """A table as the warehouse has it, and where the declared columns are in it."""
+    location, declared = sources.locate(table), StructType.fromDDL(TABLES[table])
+    try:
+        rows = spark.table(location) if sources.in_catalog else spark.read.parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        rows = spark.read.schema(declared).parquet(location)
+    return rows, Binding.of(table, declared, rows.schema, sources.column_names)
+
+
+def open_kpi_tables(
+    spark: SparkSession, sources: SourcesOrFolder
+) -> dict[str, tuple[DataFrame, Binding]]:
+    """The seven tables with their bindings, unless any of ``KPI_COLUMNS`` cannot be found."""
+    with ThreadPoolExecutor(len(KPI_COLUMNS)) as pool:
+        opened = pool.map(lambda table: _open(spark, Sources.of(sources), table), KPI_COLUMNS)
+        tables = dict(zip(KPI_COLUMNS, opened))
+    found = (tables[table][1].problem(name) for table in tables for name in KPI_COLUMNS[table])
+    if problems := list(filter(None, found)):
+        raise ValueError("; ".join(problems))
+    return tables
+
+
 def read_table(spark: SparkSession, sources: SourcesOrFolder, table: str) -> DataFrame:
     """An input table, by its declared schema."""
-    sources = Sources.of(sources)
-    if sources.in_catalog:
-        return spark.table(sources.locate(table)).to(StructType.fromDDL(TABLES[table]))
-    return spark.read.schema(TABLES[table]).parquet(sources.locate(table))
+    rows, binding = _open(spark, Sources.of(sources), table)
+    return binding.apply(rows)
 
 
 def stream_table(spark: SparkSession, sources: SourcesOrFolder, table: str) -> DataFrame:
     """An input table as a stream of its files, in the order in which they arrived."""
     sources = Sources.of(sources)
-    location = sources.locate(table)
+    location, (rows, binding) = sources.locate(table), _open(spark, sources, table)
     # By default Spark would pass over a file that is dated a week before the newest one it knows.
     limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": sources.max_batch_bytes}
     reader = spark.readStream.options(**limits)
     if sources.in_catalog:
-        return reader.table(location).to(StructType.fromDDL(TABLES[table]))
+        return binding.apply(reader.table(location))
     if is_file(spark, location):
         # The file source takes a single file only in the form of a glob.
-        location = location.removesuffix("parquet") + "{parquet}"
-    return reader.schema(TABLES[table]).parquet(location)
+        location = f"{location[:-1]}{{{location[-1]}}}"
+    return binding.apply(reader.schema(rows.schema).parquet(location))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -93,13 +130,16 @@ class SalesTables:
     @classmethod
     def read(cls, spark: SparkSession, sources: SourcesOrFolder) -> SalesTables:
         """All seven, with the calendar's id under the name that the sales tables use for it."""
-        calendar = read_table(spark, sources, "fiscal_calendar")
+        opened = open_kpi_tables(spark, sources)
+        bound = {table: binding.apply(rows) for table, (rows, binding) in opened.items()}
         return cls(
-            detail=read_table(spark, sources, "sales_detail"),
-            header=read_table(spark, sources, "sales_header"),
-            calendar=calendar.withColumnRenamed("fiscal_calendar_id", "trx_date_id"),
-            store=read_table(spark, sources, "store_master"),
-            item=read_table(spark, sources, "item_detail"),
-            subdepartment=read_table(spark, sources, "subdepartment"),
-            department=read_table(spark, sources, "department"),
+            detail=bound["sales_detail"],
+            header=bound["sales_header"],
+            calendar=bound["fiscal_calendar"].withColumnRenamed(
+                "fiscal_calendar_id", "trx_date_id"
+            ),
+            store=bound["store_master"],
+            item=bound["item_detail"],
+            subdepartment=bound["subdepartment"],
+            department=bound["department"],
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import named
 from tillsight.functions.kpis import is_identified
 from tillsight.functions.money import to_cents, to_dollars, total
+from tillsight.functions.periods import month_number
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.rollup import (
     GROUP,
@@ -18,9 +19,9 @@ from tillsight.operators.rollup import (
     rollup_parts,
 )
 from tillsight.operators.running import RunningRollup, RunningTotals
-from tillsight.relational import union_all
+from tillsight.relational import cached, union_all
 from tillsight.settings import KpiSettings
-from tillsight.sources.commits import AppendTable, KeyedTable
+from tillsight.sources.commits import CUSTOMER_BUCKETS, AppendTable, KeyedTable, customer_bucket
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import SourcesOrFolder, stream_table
 from tillsight.streaming.batches import drain
@@ -34,10 +35,15 @@ def stream_customer_store_rollup(
     sources: SourcesOrFolder,
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
+    buckets: int = CUSTOMER_BUCKETS,
 ) -> DataFrame:
-    """Keep the customer-store rollup current. A visit or item spread over batches counts once."""
-    outputs = Outputs(spark, output_dir).pinned_to("streamed_rollup", kpi)
-    groups, net = RunningRollup(outputs, "streamed_rollup"), NetSales.read(spark, sources, kpi)
+    """Keep the customer-store rollup current. A visit or item spread over batches counts once.
+
+    Customers are stored in ``buckets`` parts, of which a batch reads those that it touches.
+    """
+    outputs = Outputs(spark, output_dir).pinned_to("streamed_rollup", kpi, buckets)
+    groups = RunningRollup(outputs, "streamed_rollup", buckets)
+    net = NetSales.read(spark, sources, kpi)
 
     def take(batch: DataFrame, label: str) -> None:
         groups.add(label, rollup_parts(net.of_lines(batch)))
@@ -51,14 +57,16 @@ def stream_customer_main_store(
     sources: SourcesOrFolder,
     kpi: KpiSettings = KpiSettings(),
     output_dir: str | None = None,
+    buckets: int = CUSTOMER_BUCKETS,
 ) -> DataFrame:
     """Keep each customer's main store, type, spend and last visit current.
 
     The spend at every store and level is kept, because a return can take the lead from a store.
+    Customers are stored in ``buckets`` parts, of which a batch reads those that it touches.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("streamed_main_store", kpi.selection)
-    groups = KeyedTable(outputs, "streamed_main_store_groups", GROUP)
-    customers = KeyedTable(outputs, "streamed_main_store", ["clt_id"])
+    outputs = Outputs(spark, output_dir).pinned_to("streamed_main_store", kpi.selection, buckets)
+    groups = KeyedTable(outputs, "streamed_main_store_groups", GROUP, customer_bucket(buckets))
+    customers = KeyedTable(outputs, "streamed_main_store", ["clt_id"], customer_bucket(buckets))
     net = NetSales.read(spark, sources, kpi)
 
     def take(batch: DataFrame, label: str) -> None:
@@ -97,25 +105,24 @@ def stream_store_daily_sales(
     """Keep each store's daily spend, visits and customers, closing a day after ``open_days``.
 
     Lines loaded later go to a side table and are counted apart. A line's own load time decides
-    that, so the figures don't depend on when the job runs.
+    that, so the figures don't depend on when the job runs. Days are stored by month, and a batch
+    looks up visits and customers only in the months of its open days.
     """
     outputs = Outputs(spark, output_dir).pinned_to("store_daily_sales", kpi.selection, open_days)
-    days = RunningTotals(outputs, "store_daily_sales", _STORE_DAY, _DAY_COUNTS, _add_up_days)
+    month = month_number("calendar_date")
+    days = RunningTotals(outputs, "store_daily_sales", _STORE_DAY, month, _DAY_COUNTS, _add_up_days)
     side_output = AppendTable(outputs, "late_sales_lines")
     net = NetSales.read(spark, sources, kpi)
-    oldest_open_day = F.date_sub(F.col("loaded_at").cast("date"), open_days)
-    is_late = F.col("calendar_date") < oldest_open_day
+    is_late = F.col("calendar_date") < F.date_sub(F.col("loaded_at").cast("date"), open_days)
 
     def take(batch: DataFrame, label: str) -> None:
-        sales, dated = net.of_lines(batch), batch.join(net.days, "trx_date_id")
-        late, on_time = (
-            sales.using(detail=dated.where(wanted).select(*batch.columns))
-            for wanted in (is_late, ~is_late)
-        )
-        side_output.append(label, late.lines().select(*NET_LINE_COLUMNS, "loaded_at"))
-        still_open = F.col("calendar_date") >= batch.select(F.min(oldest_open_day)).scalar()
-        entries = _day_entries(on_time.receipts(), side_output.written_by(label))
-        days.add(label, entries, within=still_open)
+        with cached(batch.join(net.days, "trx_date_id")) as dated:
+            late, on_time = (
+                net.of_lines(dated.where(wanted).select(*batch.columns))
+                for wanted in (is_late, ~is_late)
+            )
+            side_output.append(label, late.lines().select(*NET_LINE_COLUMNS, "loaded_at"))
+            days.add(label, _day_entries(on_time.receipts(), side_output.written_by(label)))
 
     drain(stream_table(spark, sources, "sales_detail"), days.totals, take)
     return days.totals.read().select(

@@ -1,36 +1,45 @@
-"""Matching sales lines and headers as they arrive, in either order."""
+"""Matching sales lines and headers as they arrive, in either order.
+
+Neither job copies rows to remember them. A row's other half is looked up in the sales tables
+themselves, which are listed once per call and read only on the days that a batch touches.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
-from tillsight.relational import union_all
+from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales, on_days_in
+from tillsight.relational import measured, union_all
 from tillsight.settings import KpiSettings
-from tillsight.sources.commits import AppendTable
+from tillsight.sources.commits import AppendTable, KeyedTable
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import RECEIPT_KEY, SALES_TABLES
-from tillsight.sources.tables import SourcesOrFolder, stream_table
+from tillsight.sources.tables import SourcesOrFolder, read_table, stream_table
 from tillsight.streaming.batches import drain
 
 MAX_WAIT = timedelta(hours=72)
 
 _FLAGGED_COLUMNS = [*RECEIPT_KEY, "item_detail_id", "ttl_dollars", "loaded_at"]
+_QUARANTINE_SCHEMA = (
+    "trx_key bigint, trx_date_id bigint, item_detail_id bigint, ttl_dollars decimal(18,2), "
+    "loaded_at timestamp_ntz, status string"
+)
 
 
-def _with_file(table: DataFrame) -> DataFrame:
-    return table.withColumn("file", F.col("_metadata.file_path"))
+def _file() -> Column:
+    return F.col("_metadata.file_path")
 
 
 def _arrivals(spark: SparkSession, sources: SourcesOrFolder) -> DataFrame:
     """Both streams as one, told apart by ``is_line``, so they share batches and a checkpoint."""
-    lines, headers = (_with_file(stream_table(spark, sources, table)) for table in SALES_TABLES)
-    is_line = F.lit(True)
-    marked = [lines.withColumn("is_line", is_line), headers.withColumn("is_line", ~is_line)]
-    return union_all(marked)
+    return union_all(
+        stream_table(spark, sources, table).withColumns({"file": _file(), "is_line": F.lit(flag)})
+        for table, flag in zip(SALES_TABLES, (True, False))
+    )
 
 
 def _in_time(max_wait: timedelta) -> Column:
@@ -41,17 +50,23 @@ def _interval(span: timedelta) -> Column:
     return F.make_dt_interval(days=F.lit(span.days), secs=F.lit(span.seconds))
 
 
-def _completed_by(batch: DataFrame, net: NetSales, seen_files: DataFrame | None) -> list[NetSales]:
-    """A batch's lines under all headers seen so far, and lines seen earlier under its headers."""
+def _files_in_reach(files: DataFrame, label: str, max_wait: timedelta) -> list[str]:
+    """The files of earlier batches with rows loaded within ``max_wait`` of this batch's rows."""
+    own, wait = files.where(F.col("batch") == label), _interval(max_wait)
+    near = (F.col("last_load") >= own.select(F.min("first_load") - wait).scalar()) & (
+        F.col("first_load") <= own.select(F.max("last_load") + wait).scalar()
+    )
+    return [row.file for row in files.where(near & (F.col("batch") != label)).collect()]
+
+
+def _completed_by(batch: DataFrame, net: NetSales, old_files: list[str]) -> list[NetSales]:
+    """A batch's lines under its own and the old files' headers, and old lines under its headers."""
     detail, header = net.tables.detail, net.tables.header
     lines = batch.where(F.col("is_line")).select(*detail.columns)
     headers = batch.where(~F.col("is_line")).select(*header.columns)
-    if seen_files is None:
+    if not old_files:
         return [net.using(detail=lines, header=headers)]
-    old_lines, old_headers = (
-        _with_file(table).join(seen_files, "file", "left_semi").drop("file")
-        for table in (detail, header)
-    )
+    old_lines, old_headers = (table.where(_file().isin(old_files)) for table in (detail, header))
     return net.completed_by(lines, headers, old_lines, old_headers)
 
 
@@ -65,17 +80,20 @@ def stream_net_sales_lines(
     """Append a net sales line as soon as both its line and its header are there, at ``ready_at``.
 
     Pairs loaded more than ``max_wait`` apart are left out. Each pair is emitted by the batch that
-    brings its second half. Only the names of the files seen so far are remembered; first halves are
-    looked up in the sales tables themselves, on the days that the batch touches.
+    brings its second half. The span of load times in each file is remembered, so a batch opens only
+    those earlier files that can hold a first half.
     """
     outputs = Outputs(spark, output_dir).pinned_to("streamed_net_lines", kpi.selection, max_wait)
-    files = AppendTable(outputs, "streamed_net_lines_files")
+    files = KeyedTable(outputs, "streamed_net_lines_files", ["file"])
     matched = AppendTable(outputs, "streamed_net_lines")
+    # Listed only once the stream has fixed its backlog, so that no file of it is missing.
+    net = cache(lambda: NetSales.read(spark, sources, kpi))
 
     def take(batch: DataFrame, label: str) -> None:
-        files.append(label, batch.select("file").distinct())
-        net = NetSales.read(spark, sources, kpi)
-        parts = _completed_by(batch, net, files.written_before(label))
+        loads = [F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")]
+        files.upsert(label, batch.groupBy("file").agg(*loads, F.lit(label).alias("batch")))
+        old_files = _files_in_reach(files.read(), label, max_wait) if matched.labels else []
+        parts = _completed_by(batch, net(), old_files)
         lines = union_all(part.lines() for part in parts).where(_in_time(max_wait))
         ready_at = F.greatest("loaded_at", "header_loaded_at").alias("ready_at")
         matched.append(label, lines.select(*NET_LINE_COLUMNS, ready_at))
@@ -84,6 +102,26 @@ def stream_net_sales_lines(
     return matched.read()
 
 
+class Quarantine(AppendTable):
+    """The lines without a header.
+
+    Each write appends the lines that have become 'overdue'. Its other two partitions replace those
+    of the write before: the lines still 'waiting', and the latest header's time as the 'horizon'.
+    """
+
+    def __init__(self, outputs: Outputs, name: str = "unmatched_lines"):
+        super().__init__(outputs, name, _QUARANTINE_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The overdue lines and those that are waiting now."""
+        overdue = super().read().where(F.col("status") == "overdue").drop("status")
+        return overdue.union(self.latest("waiting"))
+
+    def latest(self, status: str) -> DataFrame:
+        """One partition of the latest write."""
+        return self.written_by(self.labels[-1]).where(F.col("status") == status).drop("status")
+
+
 def stream_unmatched_lines(
     spark: SparkSession,
     sources: SourcesOrFolder,
@@ -92,46 +130,33 @@ def stream_unmatched_lines(
 ) -> DataFrame:
     """Quarantine the sales lines that get no header within ``max_wait`` before or after them.
 
-    Only lines without a header wait between batches. Once both streams have caught up, those whose
-    time the headers have passed go to the quarantine. The others are returned too but stay waiting,
-    since a later call may still bring their header.
+    A line is overdue, and stays for good, once the headers have passed its time. Until then it is
+    in the quarantine as waiting, and leaves it if a later batch brings its header. The result is
+    the stored table.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("unmatched_lines", max_wait)
-    headers = AppendTable(outputs, "unmatched_lines_headers")
-    waiting = AppendTable(outputs, "unmatched_lines_waiting")
-    quarantine = AppendTable(outputs, "unmatched_lines")
-
-    def overdue(header_rows: DataFrame) -> Column:
-        horizon = header_rows.select(F.max("loaded_at")).scalar()
-        return (F.col("loaded_at") + _interval(max_wait) < horizon).eqNullSafe(True)
+    quarantine = Quarantine(Outputs(spark, output_dir).pinned_to("unmatched_lines", max_wait))
+    # Listed only once the stream has fixed its backlog, so that no file of it is missing.
+    headers = cache(lambda: read_table(spark, sources, "sales_header"))
 
     def take(batch: DataFrame, label: str) -> None:
-        arrived = batch.where(~F.col("is_line")).select(*RECEIPT_KEY, "loaded_at").distinct()
-        headers.append(label, arrived.withColumn("loaded_on", F.col("loaded_at").cast("date")))
         lines = batch.where("is_line").drop("is_line")
-        if waiting.labels:
-            previous = waiting.labels[-1]
-            carried = waiting.written_by(previous)
-            if previous in quarantine.labels:
-                carried = carried.where(~overdue(headers.written_before(label)))
-            lines = lines.unionByName(carried)
-        waiting.append(label, _without_header(lines, headers, max_wait))
-
-    arrivals = _arrivals(spark, sources).select(*_FLAGGED_COLUMNS, "is_line")
-    drain(arrivals, waiting, take)
-    latest = waiting.labels[-1]
-    unmatched, is_overdue = waiting.written_by(latest), overdue(headers.read())
-    quarantine.append(latest, unmatched.where(is_overdue))
-    return quarantine.read().unionByName(unmatched.where(~is_overdue))
-
-
-def _without_header(lines: DataFrame, headers: AppendTable, max_wait: timedelta) -> DataFrame:
-    candidates = headers.read()
-    if len(headers.labels) > 1:
-        # Parquet skips row groups by a date, but not by a time without a zone.
-        oldest = lines.select((F.min("loaded_at") - _interval(max_wait)).cast("date")).scalar()
-        candidates = candidates.where(F.col("loaded_on") >= oldest)
-    names = {name: f"header_{name}" for name in candidates.columns}
+        times = batch.where(~F.col("is_line")).select("loaded_at")
+        if quarantine.labels:
+            lines = lines.union(quarantine.latest("waiting"))
+            times = times.union(quarantine.latest("horizon").select("loaded_at"))
+        with measured(times.agg(F.max("loaded_at").alias("loaded_at"))) as horizon:
+            is_overdue = F.col("loaded_at") + _interval(max_wait) < horizon.scalar()
+            status = F.when(is_overdue, "overdue").otherwise("waiting")
+            unmatched = _without_header(lines, headers(), max_wait).withColumn("status", status)
+            rows = union_all([unmatched, horizon.withColumn("status", F.lit("horizon"))])
+            quarantine.append(label, rows, partition_by=["status"])
+
+    drain(_arrivals(spark, sources).select(*_FLAGGED_COLUMNS, "is_line"), quarantine, take)
+    return quarantine.read()
+
+
+def _without_header(lines: DataFrame, headers: DataFrame, max_wait: timedelta) -> DataFrame:
+    names = {name: f"header_{name}" for name in (*RECEIPT_KEY, "loaded_at")}
+    candidates = headers.where(on_days_in(lines)).select(*names).distinct().toDF(*names.values())
     same_receipt = [F.col(key) == F.col(names[key]) for key in RECEIPT_KEY]
-    renamed = candidates.withColumnsRenamed(names)
-    return lines.join(renamed, [*same_receipt, _in_time(max_wait)], "left_anti")
+    return lines.join(candidates, [*same_receipt, _in_time(max_wait)], "left_anti")

@@ -11,30 +11,16 @@ from tillsight.functions.columns import named, sums
 from tillsight.functions.geometry import z_names
 from tillsight.operators.ranking import exact_percentiles
 from tillsight.operators.segment_model import CENTRES_TABLE, SegmentModel, read_centres
-from tillsight.plans.inputs import given_model, usable_records
+from tillsight.plans.inputs import fixed_model, usable_records
+from tillsight.relational import cached
 from tillsight.settings import SegmentSettings
-from tillsight.sources.commits import AppendTable, KeyedTable
-from tillsight.sources.folders import is_finished, mark_finished
-from tillsight.sources.kpi_export import export_lines, stream_export_lines
+from tillsight.sources.commits import CUSTOMER_BUCKETS, AppendTable, KeyedTable, customer_bucket
+from tillsight.sources.kpi_export import stream_export_lines
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import SourcesOrFolder
 from tillsight.streaming.batches import drain
 
 
-def _fixed_model(
-    folder: Outputs, sources: SourcesOrFolder, segments: SegmentSettings
-) -> SegmentModel:
-    """The given model as it was when records first came, so later files don't shift the scale."""
-    spark = folder.spark
-    if is_finished(spark, folder.root):
-        return SegmentModel.load(spark, folder.root)
-    model = given_model(spark, sources, segments)
-    if model.scaler.row_count:
-        folder.write_all(model.tables(spark))
-        mark_finished(spark, folder.root)
-    return model
-
-
 def stream_segment_scoring(
     spark: SparkSession,
     sources: SourcesOrFolder,
@@ -46,8 +32,8 @@ def stream_segment_scoring(
     The leading line per customer is streaming state, so a batch need not look up the stored label.
     """
     outputs = Outputs(spark, output_dir)
-    model = _fixed_model(Outputs(spark, outputs.path("streamed_labels_model")), sources, segments)
-    labels = KeyedTable(outputs, "streamed_labels", ["clt_id"])
+    model = fixed_model(outputs, "streamed_labels_model", sources, segments)
+    labels = KeyedTable(outputs, "streamed_labels", ["clt_id"], customer_bucket(CUSTOMER_BUCKETS))
     records = usable_records(stream_export_lines(spark, sources), model.features)
     kept = ("line_id", "cluster_id", "squared_distance")
     latest = {name: F.max_by(name, "line_id") for name in kept}
@@ -64,7 +50,7 @@ def _split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
     for last in dict.fromkeys(found["file_name"]):
         runs.append(lines.where(name <= last))
         lines = lines.where(name > last)
-    return runs
+    return runs or [lines]
 
 
 def _learn(centres: DataFrame, model: SegmentModel, lines: DataFrame) -> DataFrame:
@@ -92,15 +78,14 @@ def stream_centre_update(
 ) -> DataFrame:
     """Let the given centres learn from new export files, seeing each record once.
 
-    This is mini-batch k-means. Centres move only between batches, so the new files are fed to the
-    stream through an inbox in ``steps`` deliveries of whole files, however the export is laid out.
-    The centres are stored after each batch.
+    This is mini-batch k-means. Centres move only between batches, so what the stream brings at once
+    is learned in ``steps`` batches of whole files, and the centres are stored after each. What is
+    new is known from the stream's checkpoint, so a later export may use an earlier one's name.
     """
     if not 1 <= steps <= 100:
         raise ValueError("steps must be between 1 and 100")
-    outputs = Outputs(spark, output_dir)
-    model = _fixed_model(Outputs(spark, outputs.path("learned_centres_start")), sources, segments)
-    inbox = AppendTable(outputs, "learned_centres_inbox")
+    outputs = Outputs(spark, output_dir).pinned_to("learned_centres", steps)
+    model = fixed_model(outputs, "learned_centres_start", sources, segments)
     learned = AppendTable(outputs, "learned_centres")
     start = model.tables(spark)[CENTRES_TABLE].toDF("cluster_id", *z_names(model.features))
 
@@ -110,12 +95,11 @@ def stream_centre_update(
         return start.withColumn("rows_seen", F.lit(0))
 
     def take(batch: DataFrame, label: str) -> None:
-        learned.append(label, _learn(centres(), model, batch))
-
-    lines = export_lines(spark, sources)
-    if inbox.labels:
-        lines = lines.join(inbox.read().select("file_name").distinct(), "file_name", "left_anti")
-    for delivery in _split_by_file(lines, steps):
-        inbox.append(f"delivery-{len(inbox.labels)}", delivery)
-        drain(inbox.stream(), learned, take)
+        with cached(batch):
+            deliveries = _split_by_file(batch, steps)
+            step_labels = [*(f"{label}-{step}" for step in range(1, len(deliveries))), label]
+            for step_label, lines in zip(step_labels, deliveries):
+                learned.append(step_label, _learn(centres(), model, lines))
+
+    drain(stream_export_lines(spark, sources), learned, take)
     return centres()
