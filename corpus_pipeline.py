@@ -7,16 +7,19 @@ of them may be null, other columns pass through, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import drop_contaminated
-from tillsight.llm.frames import settle
+from tillsight.llm.frames import settle, working_tables
 from tillsight.llm.jaccard import drop_near_duplicates
 from tillsight.llm.language import LanguageModel
 from tillsight.llm.mixing import Mixture, document_sizes, repeating_weights
 from tillsight.llm.pii import PiiModel, distant_examples
 from tillsight.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from tillsight.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +64,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with working_tables(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return settle(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    given = parser.parse_args()
+    run(build_session(), given.folder).write.parquet(given.output)
