@@ -13,6 +13,8 @@ from tillsight.sources.folders import materialize, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+MAX_RANGES = 50_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SAMPLES_PER_RANGE = 32
 
@@ -77,7 +79,11 @@ def bounded_sample(rows: DataFrame, hashed: Column, limit: int) -> DataFrame:
 
 
 def sampled_splitters(rows: DataFrame, column: str, n_ranges: int) -> list:
-    """Ascending values of a column without nulls that cut it into about equal ranges."""
+    """Ascending values of a column without nulls that cut it into about equal ranges.
+
+    There are never more than ``MAX_RANGES``, which bounds both the sample and the list.
+    """
+    n_ranges = min(n_ranges, MAX_RANGES)
     sample = bounded_sample(rows.select(column), F.xxhash64(column), _SAMPLES_PER_RANGE * n_ranges)
     values = sorted(value for (value,) in sample.collect())
     return sorted({values[len(values) * cut // n_ranges] for cut in range(1, n_ranges) if values})
