@@ -1,7 +1,13 @@
-"""The definitions behind the customer KPIs."""
+"""The definitions behind the customer KPIs.
+
+Building a column takes many calls into the JVM, and every load and batch needs the same ones, so
+they are built once.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,11 +44,13 @@ def clean_text(name: str, ignore_case: bool = False) -> Column:
     return F.lower(F.rtrim(name)) if ignore_case else F.rtrim(name)
 
 
+@cache
 def is_net(flag: str, ignore_case: bool = False) -> Column:
     """Whether a raw flag column marks its row as net sales."""
     return clean_text(flag, ignore_case) == (NET_SALE.lower() if ignore_case else NET_SALE)
 
 
+@cache
 def price_bucket(ignore_case: bool = False) -> Column:
     """A line's place in ``BUCKETS``, from its cleaned ``discount_type`` and ``price_type``.
 
@@ -75,6 +83,7 @@ def bucket_cents(cents: str = "ttl_cents") -> dict[str, Column]:
     return {"ttl_cents": F.sum(cents), **buckets}
 
 
+@cache
 def store_standing() -> Column:
     """A struct whose minimum over a customer's store and level groups is their main one.
 
@@ -85,17 +94,20 @@ def store_standing() -> Column:
     return F.struct(*named(order), "store_name", "disc_level")
 
 
+@cache
 def customer_type(disc_level: str) -> Column:
     """Level 0 is a loyalty member. Any other level, even a missing one, is staff."""
     kinds = {ANONYMOUS_CUSTOMER: is_anonymous(), LOYALTY_CUSTOMER: F.col(disc_level) == 0}
     return first_match(kinds).otherwise(STAFF_CUSTOMER)
 
 
+@cache
 def spend(amount: str) -> Column:
     """The column ``<amount>_cents`` as floating-point dollars."""
     return F.col(f"{amount}_cents").cast("double") / 100
 
 
+@cache
 def growth_ratios() -> dict[str, Column]:
     """The three growth KPIs, from the cents and visits of the periods."""
     return {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,21 @@ def on_days_in(rows: DataFrame) -> Column:
     return day.isin(ids)
 
 
+@cache
+def _receipt_amounts() -> tuple[dict[str, Column], dict[str, Column]]:
+    """A line's ``cent_halves``, and the sums of a receipt that are made of them."""
+    halves = cent_halves("ttl_cents")
+    high, low = map(bucket_cents, halves)
+    return halves, {name: from_halves(high[name], low[name]) for name in high}
+
+
+@cache
+def _times_copies(amount: str) -> Column:
+    """Nearly every header comes once, and multiplying a wide decimal is costly."""
+    cents, copies = F.col(amount), F.col("copies")
+    return F.when(copies == 1, cents).otherwise(cents * copies)
+
+
 @dataclass(frozen=True, eq=False)
 class NetSales:
     """The net sales of the sales tables, per line or per receipt.
@@ -181,9 +196,7 @@ class NetSales:
         Lines are summed in the scanning tasks, so only receipts are shuffled. However many lines
         one has, its set of items is no larger than the item master.
         """
-        halves = cent_halves("ttl_cents")
-        high, low = map(bucket_cents, halves)
-        amounts = {name: from_halves(high[name], low[name]) for name in high}
+        halves, amounts = _receipt_amounts()
         items = F.collect_set("item_detail_id").alias("items")
         totals = self.goods.withColumns(halves).groupBy(*RECEIPT_KEY).agg(*named(amounts), items)
         return self._weighted(totals.join(self.distinct_headers, RECEIPT_KEY), list(amounts))
@@ -193,8 +206,7 @@ class NetSales:
         return self._with_day_and_store(self.headers)
 
     def _weighted(self, matched: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        copies = F.col("copies")
-        weighted = matched.withColumns({amount: F.col(amount) * copies for amount in amounts})
+        weighted = matched.withColumns({amount: _times_copies(amount) for amount in amounts})
         return self._with_day_and_store(weighted)
 
     def _with_day_and_store(self, matched: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ shared till card, is salted into parts of bounded size, whose items are then cou
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,16 +85,21 @@ def _salted_receipts(sales: Sequence[NetSales]) -> DataFrame:
 
 def rollup_parts(*sales: NetSales) -> DataFrame:
     """The rollup per group and salt, with each of ``COUNTS`` still the array of what it counts."""
-    periods, visit = periods_at(sales[0].settings.run_time), F.col("trx_key")
+    # A part's receipts lie scattered over the tasks, so summing them before the shuffle would only
+    # make the rows larger.
+    parts = _salted_receipts(sales).repartition(*GROUP, "salt").groupBy(*GROUP, "salt")
+    return parts.agg(*_part_measures(sales[0].settings.run_time))
+
+
+@cache
+def _part_measures(run_time: datetime) -> tuple[Column, ...]:
+    periods, visit = periods_at(run_time), F.col("trx_key")
     members = {
         "ttl_visits": F.collect_set(visit),
         **{f"{p}_months_visits": F.collect_set(F.when(periods[p], visit)) for p in VISIT_PERIODS},
         "distinct_items": F.array_distinct(F.flatten(F.collect_list("items"))),
     }
-    # A part's receipts lie scattered over the tasks, so summing them before the shuffle would only
-    # make the rows larger.
-    parts = _salted_receipts(sales).repartition(*GROUP, "salt").groupBy(*GROUP, "salt")
-    return parts.agg(
+    return (
         *visit_span("calendar_date", "calendar_date"),
         *cent_sums(["ttl", *BUCKETS]),
         *period_cents(periods),

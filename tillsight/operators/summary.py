@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import sums
@@ -45,13 +46,16 @@ def summarize(rollup_rows: DataFrame, run_time: datetime) -> DataFrame:
             F.min(store_standing()).alias("main"), *visit_span(), *cent_sums(AMOUNTS), *sums(COUNTS)
         )
     )
-    return totals.withColumns(
-        {
-            **{f"{amount}_spend": spend(amount) for amount in AMOUNTS},
-            **{f"{name}_spend_pct": percent(f"{name}_cents", "ttl_cents") for name in BUCKETS},
-            **behaviour_kpis(F.lit(run_time.date())),
-        }
-    )
+    return totals.withColumns(_figures(run_time.date()))
+
+
+@cache
+def _figures(run_date: date) -> dict[str, Column]:
+    return {
+        **{f"{amount}_spend": spend(amount) for amount in AMOUNTS},
+        **{f"{name}_spend_pct": percent(f"{name}_cents", "ttl_cents") for name in BUCKETS},
+        **behaviour_kpis(F.lit(run_date)),
+    }
 
 
 def kpi_summary(net: NetSales) -> DataFrame:

@@ -55,6 +55,8 @@ class Binding:
 
         A column with a problem fails the jobs that use it, and so does a value that doesn't fit.
         """
+        if rows.schema == self.declared:
+            return rows
         return rows.select(*(self._value(field).alias(field.name) for field in self.declared))
 
     def _value(self, field: StructField) -> Column:
