@@ -15,6 +15,8 @@ pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Halifax",
