@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tillsight.llm import jaccard
 from tillsight.llm.components import connected_components
 from tillsight.llm.incidence import Panel
 from tillsight.llm.jaccard import JaccardSettings, drop_near_duplicates, link_similar
@@ -57,6 +58,21 @@ def test_links_equal_those_of_all_pairs(spark, settings):
     assert figures(linked) == all_pairs(texts, settings.width, settings.percent)
 
 
+def test_texts_on_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng, multiply, shipped = random.Random(3), jaccard._multiply, []
+
+    def count_and_multiply(tiles, percent):
+        shipped.append(tiles.count())
+        return multiply(tiles, percent)
+
+    monkeypatch.setattr(jaccard, "_multiply", count_and_multiply)
+    template = prose(rng, 50)
+    texts = [template, *(f"{template} {prose(rng, 10)}" for _ in range(600))]
+    linked = link_similar(documents(spark, texts), JaccardSettings(panel_rows=10))
+    assert figures(linked) == [(46, 600, 0)] + [(56, 1, 0)] * 600
+    assert shipped[0] < 700
+
+
 def test_exactly_the_threshold_links(spark):
     texts = ["a b c d", "a b c d e", "f g h", "f g h i"]
     linked = link_similar(documents(spark, texts), JaccardSettings(width=1, percent=80))

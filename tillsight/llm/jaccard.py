@@ -5,9 +5,9 @@ transpose holds every overlap. Bounds derived from the sets' sizes rule out most
 
 1. A row of size n that links at similarity t shares at least ceil(t * n) of its columns. One block
    of columns is enough to find too many private ones in most rows, which go no further.
-2. Two linked rows share one of their n - ceil(t * n) + 1 rarest columns. Rows are grouped into
-   panels of bounded size by these columns, and two panels form a tile only if they share one and
-   have rows of similar size.
+2. Two linked rows share one of their n - ceil(t * n) + 1 rarest columns, and the later the first
+   of these comes, the smaller the partner must be. Rows are grouped into panels of bounded size by
+   these columns. The tile of two panels gets only the rows that such a column admits.
 3. A task multiplies a tile, and keeps the pairs whose overlap is t / (1 + t) of their two sizes.
 
 Pairs never leave their task: a tile reports a link count and a local root per row. Equal sets are
@@ -52,6 +52,10 @@ class JaccardSettings:
         """How many shingles a set of this size shares with any set it links to."""
         return F.expr(f"({size} * {self.percent} + 99) div 100")
 
+    def most_sizes(self, overlap: str) -> Column:
+        """The largest sum of two sets' sizes at which this overlap links them."""
+        return F.expr(f"{overlap} * {100 + self.percent} div {self.percent}")
+
 
 def link_similar(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per document, with its place in the graph of links.
@@ -156,42 +160,50 @@ def _full_rows(texts: DataFrame, classes: DataFrame, settings: JaccardSettings)
 
 
 def _rarest_columns(rows: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """The shared columns among each row's rarest, each with the first row that has it."""
+    """The shared columns among each row's rarest, each with the ``first`` row that has it.
+
+    ``admits`` is the largest size that a linked row can have if it shares no rarer column.
+    """
     entries = rows.select("row", "size", F.explode("columns").alias("column"))
     counted = entries.groupBy("column").agg(F.count("*").alias("n"), F.min("row").alias("first"))
     shared = entries.join(store(counted.where(F.col("n") > 1)), "column")
     commonest_first = Window.partitionBy("row").orderBy(F.desc("n"), "column")
-    ranked = shared.withColumn("place", F.row_number().over(commonest_first))
-    return ranked.where(F.col("place") >= settings.least_overlap("size")).drop("n", "place")
+    bounded = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+    admits = (settings.most_sizes("overlap") - F.col("size")).alias("admits")
+    rarest = bounded.where(F.col("overlap") >= settings.least_overlap("size"))
+    return rarest.select("row", "size", "column", "first", admits)
 
 
-def _tiles(rows: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """The rows of both panels of each tile that may hold a link."""
-    rarest = store(_rarest_columns(rows, settings, store))
+def _panels(rarest: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
+    """Each ``row`` with its ``panel``.
 
-    # Any grouping into panels is correct. This one brings near copies together, so tiles are few.
+    Any grouping is correct. This one brings near copies together, so that tiles are few, and cuts a
+    large group by size, so that the bounds can rule out whole tiles.
+    """
     grouped = rarest.groupBy("row", "size").agg(F.min("first").alias("group"))
     load = F.greatest(F.count("*") / settings.panel_rows, F.sum("size") / settings.panel_entries)
-    large = grouped.groupBy("group").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
-    split = grouped.join(store(large), "group", "left")
-    panels = store(split.select("row", F.xxhash64("group", part).alias("panel")))
-
-    reach = (
-        rarest.join(panels, "row")
-        .groupBy("column", "panel")
-        .agg(F.min(settings.least_overlap("size")), F.max("size"))
+    filled = F.sum("load").over(Window.partitionBy("group").orderBy("size"))
+    overflowing = (
+        grouped.groupBy("group", "size")
+        .agg(load.alias("load"))
+        .withColumn("filled", filled)
+        .where(F.col("filled") > 1)
     )
-    left = reach.toDF("column", "left", "left_needs", "left_has")
-    right = reach.toDF("column", "right", "right_needs", "right_has")
-    crossing = left.join(right, "column").where(
-        (F.col("left") < F.col("right"))
-        & (F.col("left_needs") <= F.col("right_has"))
-        & (F.col("right_needs") <= F.col("left_has"))
-    )
-    tiles = crossing.select("left", "right").union(panels.select("panel", "panel")).distinct()
-    sides = tiles.withColumn("panel", F.explode(F.array_distinct(F.array("left", "right"))))
-    return rows.join(panels, "row").join(sides, "panel")
+    part = F.floor(F.col("filled") - F.col("load")) + F.pmod(F.xxhash64("row"), F.ceil("load"))
+    split = grouped.join(store(overflowing), ["group", "size"], "left")
+    return split.select("row", F.xxhash64("group", F.coalesce(part, F.lit(0))).alias("panel"))
+
+
+def _tiles(rows: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
+    """Each row once for every tile, named by two panels, in which it may have a link."""
+    rarest = store(_rarest_columns(rows, settings, store))
+    placed = store(rarest.join(_panels(rarest, settings, store), "row"))
+    extremes = placed.groupBy("column", "panel").agg(F.min("size"), F.max("admits"))
+    partners = store(extremes.toDF("column", "other", "other_size", "other_admits"))
+    fits = (F.col("size") <= F.col("other_admits")) & (F.col("other_size") <= F.col("admits"))
+    sides = [F.least("panel", "other").alias("left"), F.greatest("panel", "other").alias("right")]
+    wanted = placed.join(partners, "column").where(fits).select("row", "panel", *sides)
+    return rows.join(wanted.distinct(), "row")
 
 
 def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
@@ -202,7 +214,7 @@ def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
         ids, sizes, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
         columns, panel = tile["columns"].combine_chunks(), tile["panel"].to_numpy()
         left, right = (np.flatnonzero(panel == tile[side][0].as_py()) for side in ("left", "right"))
-        diagonal = len(left) == len(tile)
+        diagonal = tile["left"][0] == tile["right"][0]
         first = Panel(columns.take(left))
         overlaps = first.overlaps(first if diagonal else Panel(columns.take(right)))
         linked = overlaps * (100 + percent) >= percent * np.add.outer(sizes[left], sizes[right])
