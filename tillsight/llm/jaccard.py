@@ -102,7 +102,8 @@ def drop_near_duplicates(
 
     def having(condition: Column, how: str) -> DataFrame:
         name = spare_name(docs, "listed")
-        listed = linked.where(condition).select(F.col("doc_id").alias(name))
+        # Stored, the ids have a known size, and texts are shuffled only if there are many.
+        listed = settle(linked.where(condition).select(F.col("doc_id").alias(name)))
         return docs.join(listed, F.col("doc_id") == F.col(name), how)
 
     single = having(~leads | repeated, "left_anti")
