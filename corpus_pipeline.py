@@ -25,9 +25,11 @@ from tillsight.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in the languages that ``lang`` labels.
 
-    Texts that are null or have no letter go, and so do all if no row has a label.
+    Texts that are null or have no letter go. If no text has a label, nothing can be judged, and all
+    rows stay.
     """
-    return LanguageModel.fit(docs).keep_identified(docs)
+    model = LanguageModel.fit(docs)
+    return model.keep_identified(docs) if model.languages else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
