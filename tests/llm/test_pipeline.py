@@ -45,6 +45,11 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, folde
     assert {row[name] for row in mixed for name in CLASHING} == {"mine"}
 
 
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, folder):
+    docs = small_table(spark, [(1, "some words", None, "a", 10)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).collect() == docs.collect()
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
