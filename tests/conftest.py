@@ -17,9 +17,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tables this small, the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Without its native library Hadoop starts a process per file, so write no checksum files.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Halifax",
