@@ -63,11 +63,18 @@ def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, part_rows: int
 ) -> DataFrame:
     """An inner join in which a key's rows meet its ``lookup`` rows in parts of ``part_rows``."""
-    busy = busy_keys(rows, keys, part_rows)
+    return join_in_parts(rows, lookup, busy_keys(rows, keys, part_rows), spread_by, "inner")
+
+
+def join_in_parts(
+    rows: DataFrame, lookup: DataFrame, busy: DataFrame, spread_by: str, how: str
+) -> DataFrame:
+    """An inner, left or semi join on the keys of ``busy``, which are split into its ``parts``."""
+    keys = busy.drop("parts").columns
     salts = F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1))
     copies = join_null_safe(lookup, busy, keys, "left").withColumn("salt", salts).drop("parts")
     salted = with_salt(rows, busy, spread_by)
-    return join_null_safe(salted, copies, [*keys, "salt"], "inner").drop("salt")
+    return join_null_safe(salted, copies, [*keys, "salt"], how).drop("salt")
 
 
 def top_per_group(
