@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillsight.functions.columns import ColumnOrName
 from tillsight.llm.blocks import offsets_of
 from tillsight.llm.frames import sampled_splitters, settle, working_tables
+from tillsight.llm.hot_keys import join_hot
 
 RANGE_CAPTURES = 200_000
 
@@ -70,7 +71,8 @@ def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES)
         F.min("position").alias("first"), F.count("*").alias("n_captures")
     )
     repeated = settle(histories.where(F.col("n_captures") > 1))
-    return merged.join(repeated, F.col("capture.url_key") == F.col("url_key"), "left").select(
+    placed = merged.select("*", "capture.url_key")
+    return join_hot(placed, repeated, ["url_key"], "position", "left").select(
         "capture.*",
         "position",
         (F.col("position") - F.coalesce("first", "position") + 1).alias("capture_no"),

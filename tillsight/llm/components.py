@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.frames import Store, settle
+from tillsight.llm.hot_keys import join_hot
 
 
 def connected_components(edges: DataFrame, store: Store = settle) -> DataFrame:
@@ -35,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    handed = edges.join(least, "root", "left")
+    handed = join_hot(edges, least, ["root"], "node", "left")
     return handed.select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
 from tillsight.llm.frames import Store, settle, spare_name, working_tables
+from tillsight.llm.hot_keys import join_hot
 from tillsight.llm.incidence import Panel, least_reachable, shingle_set
 from tillsight.relational import top_per_group
 
@@ -78,7 +79,7 @@ def link_similar(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
         placed = classes.drop("size").join(links, "row", "left").join(roots, "row", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
         return settle(
-            members.join(placed, ["key", "check"], "left").select(
+            join_hot(members, placed, ["key", "check"], "doc_id", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.coalesce("root", "row", "doc_id").alias("component_id"),
@@ -167,7 +168,7 @@ def _rarest_columns(rows: DataFrame, settings: JaccardSettings, store: Store) ->
     """
     entries = rows.select("row", "size", F.explode("columns").alias("column"))
     counted = entries.groupBy("column").agg(F.count("*").alias("n"), F.min("row").alias("first"))
-    shared = entries.join(store(counted.where(F.col("n") > 1)), "column")
+    shared = join_hot(entries, store(counted.where(F.col("n") > 1)), ["column"], "row")
     commonest_first = Window.partitionBy("row").orderBy(F.desc("n"), "column")
     bounded = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
     admits = (settings.most_sizes("overlap") - F.col("size")).alias("admits")
@@ -191,7 +192,7 @@ def _panels(rarest: DataFrame, settings: JaccardSettings, store: Store) -> DataF
         .where(F.col("filled") > 1)
     )
     part = F.floor(F.col("filled") - F.col("load")) + F.pmod(F.xxhash64("row"), F.ceil("load"))
-    split = grouped.join(store(overflowing), ["group", "size"], "left")
+    split = join_hot(grouped, store(overflowing), ["group", "size"], "row", "left")
     return split.select("row", F.xxhash64("group", F.coalesce(part, F.lit(0))).alias("panel"))
 
 
@@ -203,8 +204,8 @@ def _tiles(rows: DataFrame, settings: JaccardSettings, store: Store) -> DataFram
     partners = store(extremes.toDF("column", "other", "other_size", "other_admits"))
     fits = (F.col("size") <= F.col("other_admits")) & (F.col("other_size") <= F.col("admits"))
     sides = [F.least("panel", "other").alias("left"), F.greatest("panel", "other").alias("right")]
-    wanted = placed.join(partners, "column").where(fits).select("row", "panel", *sides)
-    return rows.join(wanted.distinct(), "row")
+    wanted = join_hot(placed, partners, ["column"], "row").where(fits)
+    return rows.join(wanted.select("row", "panel", *sides).distinct(), "row")
 
 
 def _multiply(tiles: DataFrame, percent: int) -> DataFrame:

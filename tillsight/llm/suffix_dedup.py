@@ -39,6 +39,7 @@ from tillsight.llm.blocks import (
     utf8_bytes,
 )
 from tillsight.llm.frames import Store, settle, spare_name, working_tables
+from tillsight.llm.hot_keys import join_hot
 from tillsight.llm.suffix_sort import SortedStrings, padded, unpadded
 from tillsight.relational import union_all
 
@@ -95,7 +96,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         )
         spans = _merged([copied, found, forward, backward, _equal_windows(backward)])
         holders = listed.select("doc_id", "digest").distinct()
-        removed = settle(holders.join(spans, "digest"))
+        removed = settle(join_hot(holders, spans, ["digest"], "doc_id"))
 
     name = spare_name(docs, "repeats")
     own = F.col(name)
@@ -162,7 +163,7 @@ def _shared_leads(distinct: DataFrame, store: Store) -> DataFrame:
     """For each text that has any, the leads that occur more than once among the different texts."""
     leads = distinct.select("doc_id", "digest", F.explode("leads").alias("lead"))
     shared = store(leads.groupBy("lead").count().where(F.col("count") > 1).select("lead"))
-    wanted = leads.join(shared, "lead", "left_semi")
+    wanted = join_hot(leads, shared, ["lead"], "digest", "left_semi")
     return wanted.groupBy("doc_id", "digest").agg(F.collect_list("lead").alias("leads"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.llm.blocks import text_blocks
 from tillsight.llm.frames import settle
+from tillsight.llm.hot_keys import join_hot
 from tillsight.llm.warc_format import decode_record, encode_record, gzip_members
 
 UNKNOWN_TIME = datetime(1970, 1, 1)
@@ -114,7 +115,8 @@ def _revisits(captures: DataFrame) -> DataFrame:
     first = F.min(F.struct("page_id", "captured_at", "url")).alias("original")
     groups = identified.groupBy("digest").agg(first, F.max("page_id").alias("last"))
     repeated = settle(groups.where(F.col("last") > F.col("original.page_id")))
-    later = identified.join(repeated, "digest").where(F.col("page_id") > F.col("original.page_id"))
+    copies = join_hot(identified, repeated, ["digest"], "page_id")
+    later = copies.where(F.col("page_id") > F.col("original.page_id"))
     return settle(later.select("page_id", "digest", "original").distinct())
 
 
