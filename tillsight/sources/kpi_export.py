@@ -151,9 +151,14 @@ def record_cells(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines and unexpected headers, each with its ``reason``."""
+    """Malformed lines and unexpected headers, each with its ``reason``.
+
+    A record without quotes is known by its number of commas, so few lines need to be split.
+    """
     text = F.col("line_text")
-    suspects = lines.where(~_is_blank() & (text != ",".join(SUMMARY_FIELDS)))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    doubtful = text.startswith(_HEADER) | text.contains('"') | (commas != len(SUMMARY_FIELDS) - 1)
+    suspects = lines.where(doubtful & ~_is_blank() & (text != ",".join(SUMMARY_FIELDS)))
     reason = F.when(text.startswith(_HEADER), "unexpected_header").otherwise(F.col("reason"))
     judged = _evaluate(suspects, lambda cells: {}).withColumn("reason", reason)
     return judged.where(F.isnotnull("reason"))
