@@ -58,6 +58,17 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     assert by_id(model.keep_identified(docs, languages=["cc"])) == by_id(docs)[1:2]
 
 
+def test_even_mixtures_of_wanted_languages_are_kept(spark, model):
+    rng = random.Random(3)
+    mixes = [("aa", "cc"), ("aa", "bb", "cc"), ("bb",)]
+    texts = [" ".join(prose(rng, 300, LETTERS[lang]) for lang in mix) for mix in mixes]
+    docs = documents(spark, texts)
+    assert by_id(model.keep_identified(docs)) == by_id(docs)
+    assert by_id(model.keep_identified(docs, languages=["aa", "cc"])) == by_id(docs)[:2]
+    assert by_id(model.keep_identified(docs, 0.9, ["aa", "cc"])) == by_id(docs)[:1]
+    assert by_id(model.keep_identified(docs, languages=[])) == []
+
+
 def test_empty_tables(spark, model):
     nothing = documents(spark, [], lang="aa")
     assert by_id(model.identify(nothing)) == []

@@ -105,13 +105,17 @@ class LanguageModel:
         languages: Sequence[str] | None = None,
         settings: MixtureSettings = MixtureSettings(),
     ) -> DataFrame:
-        """The unchanged rows that score above ``least_score`` for one of ``languages``, or any."""
+        """The unchanged rows that score above ``least_score`` for ``languages``, or for any.
+
+        The wanted languages' shares count together, so a text that mixes them evenly stays.
+        """
         name = spare_name(docs, "inferred")
         inferred = docs.withColumn(name, self._inferred(docs.sparkSession, settings))
-        wanted = F.col(name)["lang_pred"].isin(
-            *(self.languages if languages is None else languages)
-        )
-        return inferred.where(wanted & (F.col(name)["score"] > least_score)).drop(name)
+        found, names = F.col(name)["languages"], self.languages if languages is None else languages
+        wanted = F.filter(found, lambda language: language["lang"].isin(*names))
+        share = F.aggregate(wanted["share"], F.lit(0.0), lambda total, part: total + part)
+        certainty = F.try_divide(F.col(name)["score"], F.array_max(found["share"]))
+        return inferred.where(share * certainty > least_score).drop(name)
 
     def _inferred(self, spark: SparkSession, settings: MixtureSettings) -> Column:
         shipped = spark.sparkContext.broadcast(self.log_probabilities)
