@@ -153,13 +153,11 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _passages(items: pa.Array, settings: MatchSettings) -> pa.Array:
     symbols, bounds, _ = _normalised(items)
     joined = symbols.tobytes().decode("utf-32-le").replace("\0", " ")
-    width, cut = settings.passage_chars, []
+    width, step, cut = settings.passage_chars, -(-settings.passage_chars // 2), []
     for start, end in zip(bounds, bounds[1:]):
         item = joined[start:end].rstrip()
         last = max(len(item) - width, 0)
-        starts = [
-            *range(0, last, -(-width // 2)), last
-        ] if len(item) >= settings.least_chars else []
+        starts = [*range(0, last, step), last] if len(item) >= settings.least_chars else []
         cut.append([item[at : at + width] for at in starts])
     return pa.array(cut, pa.list_(pa.string()))
 
