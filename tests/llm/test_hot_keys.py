@@ -1,12 +1,14 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, prose
-from tillsight.llm import hot_keys
+from tillsight.llm import hot_keys, mixing
 from tillsight.llm.capture_index import capture_histories
 from tillsight.llm.components import connected_components
+from tillsight.llm.fingerprints import answer_span_queries
 from tillsight.llm.hot_keys import join_hot
 from tillsight.llm.jaccard import JaccardSettings, link_similar
 from tillsight.llm.suffix_dedup import remove_repeats
@@ -74,3 +76,28 @@ def test_a_split_payload_and_url_keep_one_response_and_one_history(spark, tiny_p
     assert [row["refers_to"] for row in found] == [None] + [0] * 19 + [None]
     places = [(row["capture_no"], row["n_captures"]) for row in found]
     assert places == [(n + 1, 20) for n in range(20)] + [(1, 1)]
+
+
+def test_quotas_too_large_to_broadcast_give_the_same_mix(spark, tiny_parts, monkeypatch):
+    sources = ["hot", None, "hot", None, "rare", "unplanned"]
+    rows = [(n, sources[n % 6 if n < 12 else n % 4], "mine", "mine", "mine") for n in range(300)]
+    schema = "doc_id long, source string, key string, salt string, `a.b` string"
+    docs = small_table(spark, rows, schema)
+    sizes = docs.where(~F.col("source").eqNullSafe("unplanned")).withColumn("size", F.lit(5))
+    mixture = mixing.Mixture.plan(sizes, mixing.repeating_weights(sizes, (5, 2, 1)))
+    expected = by_id(mixture.assign(docs))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    with patch.object(hot_keys, "join_in_parts", wraps=hot_keys.join_in_parts) as salted:
+        assert by_id(mixture.assign(docs)) == expected
+    assert salted.call_count == 1
+
+
+def test_span_queries_on_one_text_are_answered_in_parts(spark, tiny_parts):
+    texts = [(0, "ab" * 200), (1, "abax"), (None, "ab")]
+    docs = small_table(spark, texts, "doc_id long, text string")
+    rows = [(0, start, [1, None, 7][start % 3], 0, 2) for start in range(300)]
+    schema = "left_id int, left_start long, right_id long, right_start long, length long"
+    with patch.object(hot_keys, "join_in_parts", wraps=hot_keys.join_in_parts) as salted:
+        found = by_id(answer_span_queries(small_table(spark, rows, schema), docs), "left_start")
+    assert [row["common_extension"] for row in found] == [3 * (n % 6 == 0) for n in range(300)]
+    assert salted.call_count == 2

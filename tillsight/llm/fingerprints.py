@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import ColumnOrName
 from tillsight.llm.blocks import block_udf, code_points, struct_of
 from tillsight.llm.frames import spare_name, with_fields
+from tillsight.llm.hot_keys import look_up
 
 PRIMES = (4_294_967_291, 4_294_967_279)
 BASES = (2_654_435_761, 2_246_822_519)
@@ -56,11 +57,11 @@ def answer_span_queries(queries: DataFrame, docs: DataFrame) -> DataFrame:
     in ``docs`` with the same id, the least text counts. Repeated queries are answered each time.
     Columns with the two new names are replaced, and all others stay.
     """
-    texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = docs.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     sides = {side: spare_name(queries, f"{side}_doc") for side in ("left", "right")}
+    spread = F.xxhash64("left_id", "left_start", "right_id", "right_start", "length")
     for side, name in sides.items():
-        named = texts.select(F.struct("*").alias(name))
-        queries = queries.join(named, F.col(f"{side}_id") == F.col(name)["doc_id"], "left")
+        queries = look_up(queries, f"{side}_id", texts, spread, name)
     starts = [F.col(f"{side}_start").cast("long") for side in sides]
     extend = block_udf(_extend_spans, "common_extension long")
     answered = with_fields(queries, extend(*(f"{name}.text" for name in sides.values()), *starts))

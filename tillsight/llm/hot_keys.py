@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.frames import settle
@@ -33,3 +33,15 @@ def join_hot(
     if hot.count() == 0:
         return rows.join(lookup, list(keys), how)
     return join_in_parts(rows, lookup, settle(hot), spread_by, how)
+
+
+def look_up(rows: DataFrame, key: str, lookup: DataFrame, spread: Column, into: str) -> DataFrame:
+    """``rows`` with the struct ``into``: the row of ``lookup`` whose first column is their ``key``.
+
+    This is a left ``join_hot`` for a caller's rows: null matches null, and their other columns may
+    have any names. ``spread`` tells a key's rows apart.
+    """
+    packed = rows.select(F.array(key), spread, F.struct("*")).toDF("key", "spread", "row")
+    found = lookup.select(F.array(lookup[0]), F.struct("*")).toDF("key", "found")
+    joined = join_hot(packed, found, ["key"], "spread", "left")
+    return joined.select("row.*", F.col("found").alias(into))

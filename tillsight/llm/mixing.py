@@ -17,12 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.frames import settle, spare_name
+from tillsight.llm.hot_keys import look_up
 from tillsight.relational import join_null_safe
 
 # Hashes have 63 bits. Each histogram ignores this many low ones: 4,096 buckets, 4,096 within one
 # of them, and then the single hashes in a 16-millionth of the source.
 _IGNORED_BITS = (51, 39, 0)
 
+# Quotas up to this size go to every task. Beyond it, documents meet theirs in a salted join.
+MAX_BROADCAST_BYTES = 2**25
+_QUOTA_FIELDS = ("source", "source_size", "target", "passes", "threshold")
+# What a quota takes beside the name of its source.
+_QUOTA_BYTES = 64
+
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size``: the words of the text, 0 for null."""
@@ -105,8 +112,12 @@ class Mixture:
         return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop(name)
 
     def _with_quota(self, docs: DataFrame, budget: float, name: str) -> DataFrame:
-        quotas = self.quotas.where(F.col("budget") == budget).select(F.struct("*").alias(name))
-        return docs.join(quotas, F.col("source").eqNullSafe(F.col(name)["source"]), "left")
+        quotas = self.quotas.where(F.col("budget") == budget).select(*_QUOTA_FIELDS)
+        row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + _QUOTA_BYTES
+        if (quotas.agg(F.sum(row_bytes)).first()[0] or 0) > MAX_BROADCAST_BYTES:
+            return look_up(docs, "source", quotas, F.col("doc_id"), name)
+        packed = F.broadcast(quotas.select(F.struct("*").alias(name)))
+        return docs.join(packed, F.col("source").eqNullSafe(F.col(name)["source"]), "left")
 
     def _copies(self, quota: Column) -> Column:
         extra = F.when(_hash(self.seed) <= quota["threshold"], 1).otherwise(0)
