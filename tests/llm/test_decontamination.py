@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -52,6 +53,51 @@ def test_the_filter_loses_no_occurrence(spark, monkeypatch, shard_chars, hits_at
             assert least_edits(items[item], row["text"][start:end]) == edits
 
 
+def least_passage_edits(item, text, width):
+    """The least of ``least_edits`` over all passages of the item, a column for each."""
+    passages = np.lib.stride_tricks.sliding_window_view(np.array(list(item)), width)
+    found, steps = np.array(list(text))[:, None], np.arange(len(text) + 1)[:, None]
+    row = np.zeros((len(text) + 1, len(passages)), int)
+    for wanted in passages.T:
+        row = np.vstack((row[0] + 1, np.minimum(row[:-1] + (wanted != found), row[1:] + 1)))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row.min()
+
+
+@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(40, 12, 0.15, 4, 300)])
+def test_edited_parts_of_long_items_are_found_as_by_brute_force(spark, settings):
+    rng, letters, width = random.Random(2), "abcé", settings.passage_chars
+
+    def noise(length):
+        return "".join(rng.choices(letters, k=length))
+
+    def quote(item):
+        at = rng.randint(0, len(item) - width)
+        part = item[at : at + width + rng.randint(-5, 15)]
+        return "".join(edited(rng, part, rng.randint(0, width // 5), letters))
+
+    items = [noise(width + 1), noise(190), noise(260), noise(7) * 25]
+    texts = [noise(rng.randint(0, 25)) + quote(rng.choice(items)) + noise(3) for _ in range(60)]
+    docs = documents(spark, texts)
+    rows = by_id(mark_contamination(docs, benchmark(spark, enumerate(items)), settings))
+    for row in rows:
+        distances = enumerate(least_passage_edits(item, row["text"], width) for item in items)
+        expected = [(n, d) for n, d in distances if d <= settings.edit_budget(width)]
+        assert [(match["item_id"], match["edits"]) for match in row["matches"]] == expected
+        for item, start, end, edits in map(dict.values, row["matches"]):
+            assert least_passage_edits(items[item], row["text"][start:end], width) == edits
+    assert {bool(row["matches"]) for row in rows} == {True, False}
+
+
+def test_a_verbatim_passage_is_found_at_every_offset(spark):
+    item = "".join(random.Random(3).choices("abcdefghijklmnop", k=2300))
+    docs = documents(spark, [item[at : at + 100] for at in range(len(item) - 99)] + [item[:89]])
+    *quotes, too_short = by_id(mark_contamination(docs, benchmark(spark, [(5, item)])))
+    whole = [{"item_id": 5, "start": 0, "end": 100, "edits": 0}]
+    assert [row["doc_id"] for row in quotes if row["matches"] != whole] == []
+    assert too_short["matches"] == []
+
+
 def test_case_and_punctuation_hide_nothing_and_spans_point_into_the_original(spark):
     disguised = re.sub(r"\W+", " -- ", QUESTION[:-1]).upper()
     docs = documents(spark, [f"😀  See: {disguised}!"])

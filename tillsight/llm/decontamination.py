@@ -2,9 +2,10 @@
 
 If a passage of m characters occurs with at most k edits, at least m + 1 - q(k + 1) of its q-grams
 occur unchanged, on at most k + 1 neighbouring diagonals of the alignment matrix. So shared q-grams
-are counted in overlapping bands of diagonals, and only bands that reach this bound are aligned. The
-filter loses no occurrence. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding
-all epsilon-matches over a given length" (2006).
+are counted in a window that slides along overlapping bands of diagonals, and only passages that
+reach this bound are aligned. The filter loses no occurrence, wherever in its item a passage starts.
+See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a
+given length" (2006).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tillsight.llm.blocks import (
     is_first,
     lists_of,
     offsets_of,
+    owners,
     ranges,
     struct_of,
 )
@@ -34,6 +36,7 @@ from tillsight.llm.frames import settle, spare_name
 _MATCHES = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**13
+_PASSAGES_PER_SECTION = 2**10
 _BETWEEN_TEXTS = 1
 
 
@@ -42,7 +45,7 @@ class MatchSettings:
     """What counts as an occurrence of a benchmark item.
 
     Texts are compared in lower case, with one blank for each stretch that is neither letter nor
-    digit. An item is cut into passages of ``passage_chars`` that overlap by half, so that a quoted
+    digit. Any ``passage_chars`` consecutive characters of an item are a passage, so that a quoted
     part is found too; a shorter item is one passage. Items under ``least_chars`` say too little to
     convict a document and match nothing. A passage may differ by ``edit_share`` of its length, but
     by no more edits than leave one q-gram whole.
@@ -115,19 +118,20 @@ def _one_per_item(matches: Column) -> Column:
 def _searches(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
     """For each shard of the benchmark, the matches of its passages in the column ``text``."""
 
-    def cut_passages(texts: pa.Array) -> pa.Array:
-        return _passages(texts, settings)
+    def cut_sections(texts: pa.Array) -> pa.Array:
+        return _sections(texts, settings)
 
-    cut = F.explode(block_udf(cut_passages, "array<string>")("text")).alias("passage")
-    passages = settle(benchmark.select(F.col("item_id").cast("long"), cut).distinct())
-    n_shards = math.ceil(passages.count() * settings.passage_chars / settings.shard_chars)
+    cut = F.explode(block_udf(cut_sections, "array<string>")("text")).alias("section")
+    sections = settle(benchmark.select(F.col("item_id").cast("long"), cut).distinct())
+    n_chars = sections.agg(F.sum(F.length("section"))).first()[0] or 0
+    n_shards = math.ceil(n_chars / settings.shard_chars)
     for shard in range(n_shards):
-        own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), n_shards) == shard)
+        own = sections.where(F.pmod(F.xxhash64("item_id", "section"), n_shards) == shard)
         yield _search(own, settings)
 
 
-def _search(passages: DataFrame, settings: MatchSettings) -> Column:
-    shipped = passages.sparkSession.sparkContext.broadcast(passages.toArrow())
+def _search(sections: DataFrame, settings: MatchSettings) -> Column:
+    shipped = sections.sparkSession.sparkContext.broadcast(sections.toArrow())
     built: list[_PassageIndex] = []
 
     def find_passages(texts: pa.Array) -> pa.Array:
@@ -150,38 +154,48 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols[kept], bounds, kept - np.repeat(offsets[:-1], np.diff(bounds))
 
 
-def _passages(items: pa.Array, settings: MatchSettings) -> pa.Array:
+def _sections(items: pa.Array, settings: MatchSettings) -> pa.Array:
+    """Each item in pieces of bounded size. They overlap so that every passage is whole in one."""
     symbols, bounds, _ = _normalised(items)
     joined = symbols.tobytes().decode("utf-32-le").replace("\0", " ")
-    width, step, cut = settings.passage_chars, -(-settings.passage_chars // 2), []
+    width, step, cut = settings.passage_chars, _PASSAGES_PER_SECTION, []
     for start, end in zip(bounds, bounds[1:]):
         item = joined[start:end].rstrip()
         last = max(len(item) - width, 0)
-        starts = [*range(0, last, step), last] if len(item) >= settings.least_chars else []
-        cut.append([item[at : at + width] for at in starts])
+        starts = range(0, last + 1, step) if len(item) >= settings.least_chars else []
+        cut.append([item[at : at + step + width - 1] for at in starts])
     return pa.array(cut, pa.list_(pa.string()))
 
 
+def _best_of_each(occurrences: np.ndarray) -> np.ndarray:
+    """Of columns of text, passage, edits, start and end, the least for each text and passage."""
+    ordered = occurrences[:, np.lexsort(occurrences[::-1])]
+    return ordered[:, is_first(ordered[0]) | is_first(ordered[1])]
+
+
 class _PassageIndex:
-    """Where each q-gram occurs in the passages. Hash collisions only let more bands through."""
+    """Where each q-gram occurs in the sections. Hash collisions only let more passages through.
 
-    def __init__(self, passages: pa.Table, settings: MatchSettings):
-        codes, offsets = code_points(passages["passage"].combine_chunks())
+    The sections stand end to end in ``symbols``, and a q-gram or passage goes by its place there.
+    """
+
+    def __init__(self, sections: pa.Table, settings: MatchSettings):
+        codes, offsets = code_points(sections["section"].combine_chunks())
         self.symbols = ALPHABET.small_letters_and_digits.take(codes)
-        self.items = passages["item_id"].combine_chunks()
-        self.starts, self.lengths = offsets[:-1], np.diff(offsets)
+        self.items = sections["item_id"].combine_chunks()
+        self.section_at = owners(offsets).astype(np.int32)
         self.q, self.longest = settings.q, settings.passage_chars
+        self.lengths = np.minimum(np.diff(offsets), self.longest)
+        self.first_passage, self.last_passage = offsets[:-1], offsets[1:] - self.lengths
         self.budgets = settings.edit_budget(self.lengths)
         self.least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
         # A band is two neighbouring strips of diagonals, so one of them holds any whole alignment.
         self.strip = int(settings.edit_budget(self.longest)) + 1
         self.slot_bits = min(22, (16 * len(codes) + 1).bit_length())
 
-        n_grams = self.lengths - self.q + 1
-        slots = self._slots(self.symbols)[ranges(self.starts, n_grams)]
-        order = np.argsort(slots, kind="stable")
-        self.gram_passage = np.repeat(np.arange(len(n_grams)), n_grams)[order]
-        self.gram_offset = ranges(0, n_grams)[order].astype(np.int32)
+        places = ranges(offsets[:-1], np.diff(offsets) - self.q + 1)
+        slots = self._slots(self.symbols)[places]
+        self.gram_place = places[np.argsort(slots, kind="stable")]
         sizes = np.bincount(slots, minlength=2**self.slot_bits)
         self.occupied, self.slot_start = sizes > 0, offsets_of(sizes).astype(np.int32)
 
@@ -193,74 +207,136 @@ class _PassageIndex:
         return hashes >> (32 - self.slot_bits)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the best occurrence of each passage that has one within its budget."""
+        """For each text, a match per section, which spans the best occurrences of its passages."""
         symbols, bounds, origins = _normalised(texts)
         # Texts stand further apart than any budget can bridge.
         spaced = np.insert(symbols, np.repeat(bounds, self.strip), _BETWEEN_TEXTS)
         firsts = bounds + self.strip * np.arange(1, len(bounds) + 1)
-        passage, diagonal = self._promising_bands(spaced)
-        edits, start, end = np.zeros((3, len(passage)), np.int64)
-        for at in range(0, len(passage), _BANDS_AT_ONCE):
-            some = slice(at, at + _BANDS_AT_ONCE)
-            edits[some], start[some], end[some] = self._align(spaced, passage[some], diagonal[some])
-        text = np.searchsorted(firsts - self.strip, start, "right") - 1
 
-        best = np.flatnonzero(edits <= self.budgets[passage])
-        best = best[np.lexsort([key[best] for key in (end, start, edits, passage, text)])]
-        best = best[is_first(text[best]) | is_first(passage[best])]
-        text = text[best]
+        def text_at(position: np.ndarray) -> np.ndarray:
+            return np.searchsorted(firsts - self.strip, position, "right") - 1
+
+        found, best = [], np.empty((5, 0), np.int64)
+        for positions, places in self._hits(spaced):
+            # The texts before this batch are finished, and need only their summaries from here on.
+            current = text_at(positions[0])
+            found.append(self._by_section(best[:, best[0] < current]))
+            best = best[:, best[0] >= current]
+            for passage, edits, start, end in self._occurrences(spaced, positions, places):
+                new = np.array([text_at(start), passage, edits, start, end])
+                best = _best_of_each(np.hstack((best, new[:, new[0] >= current])))
+        text, section, edits, start, end = np.hstack((*found, self._by_section(best)))
 
         def origin(position: np.ndarray) -> np.ndarray:
             at = position - firsts[text] + bounds[text]
             return origins[np.clip(at, bounds[text], bounds[text + 1] - 1)]
 
         matches = struct_of(
-            item_id=self.items.take(passage[best]),
-            start=origin(start[best]),
-            end=origin(end[best] - 1) + 1,
-            edits=edits[best].astype(np.int32),
+            item_id=self.items.take(section),
+            start=origin(start),
+            end=origin(end - 1) + 1,
+            edits=edits.astype(np.int32),
         )
         return lists_of(matches, text, len(texts))
 
-    def _promising_bands(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams."""
+    def _by_section(self, best: np.ndarray) -> np.ndarray:
+        """The text, section, fewest edits, first start and last end of ordered occurrences."""
+        text, passage, edits, start, end = best
+        section = self.section_at[passage]
+        edges = np.flatnonzero(is_first(text) | is_first(section))
+        least = (np.minimum.reduceat(values, edges) for values in (edits, start))
+        return np.array([text[edges], section[edges], *least, np.maximum.reduceat(end, edges)])
+
+    def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ascending positions of shared q-grams, and their places in the sections.
+
+        The batches overlap, so that all hits of an occurrence are together in one of them.
+        """
         slots = self._slots(symbols)
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
         firsts = self.slot_start.take(slots)
         n_hits = self.slot_start.take(slots + 1) - firsts
-        margin = self.longest + self.strip
-        bands = [np.empty(0, np.int64)]
         for some in cut_by_weight(n_hits, _HITS_AT_ONCE):
-            some = slice(some.start, some.stop + margin)
+            some = slice(some.start, some.stop + self.longest + self.strip)
             grams = ranges(firsts[some], n_hits[some])
-            diagonals = np.repeat(positions[some] + margin, n_hits[some]) - self.gram_offset[grams]
-            hits = np.sort(self.gram_passage[grams] << 32 | diagonals // self.strip)
-            edges = np.flatnonzero(is_first(hits))
-            strips, counts = hits[edges], np.diff(edges, append=len(hits))
-            # One strip of a promising band holds at least half of the hits it needs.
-            heavy = strips[2 * counts >= self.least_hits[strips >> 32]]
-            lower = np.concatenate((heavy - 1, heavy))
-            in_band = np.searchsorted(hits, lower + 2) - np.searchsorted(hits, lower)
-            bands.append(lower[in_band >= self.least_hits[lower >> 32]])
-        found = np.unique(np.concatenate(bands))
-        return found >> 32, (found & 0xFFFFFFFF) * self.strip - margin
-
-    def _align(self, symbols: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The edits, start and end of the best alignment of a whole passage within each band.
-
-        A cell holds its edits times the band's width, plus the diagonal on which its path began.
+            yield np.repeat(positions[some], n_hits[some]), self.gram_place.take(grams)
+
+    def _promising_runs(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The runs of consecutive passages that each have enough hits in one band.
+
+        A run has a first and a last passage, and its band's lowest diagonal: position less place.
         """
-        width, lengths = 2 * self.strip, self.lengths[passage]
-        lanes, rows = np.arange(width)[:, None], np.arange(lengths.max() + width)[:, None]
-        nearby = symbols.take(diagonal + rows, mode="clip")
-        wanted = self.symbols.take(self.starts[passage] + rows, mode="clip")
-        cells = np.repeat(lanes, len(passage), axis=1)
-        last_row = cells.copy()
-        for row in range(lengths.max()):
-            step = cells + width * (nearby[row : row + width] != wanted[row])
-            np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            cells = np.minimum.accumulate(step - lanes * width) + lanes * width
-            np.copyto(last_row, cells, where=lengths == row + 1)
-        edits, first_lane = np.divmod(last_row.min(0), width)
-        return np.array([edits, diagonal + first_lane, diagonal + last_row.argmin(0) + lengths])
+        shift = len(self.symbols) + self.strip
+        hits = (positions + shift - places) // self.strip << 32 | places
+        hits = np.sort(np.concatenate((hits, hits - 2**32)))
+        hits = hits[is_first(hits)]
+        section = self.section_at.take(hits & 0xFFFFFFFF)
+        # A passage that holds a hit has enough once it also holds this later one.
+        needed = np.arange(len(hits)) + self.least_hits.take(section) - 1
+        reach = np.append(hits, hits[-1] + 2**32).take(needed, mode="clip") - hits + self.q
+        near = np.flatnonzero(reach <= self.longest)
+        band, place, section = hits[near] >> 32, hits[near] & 0xFFFFFFFF, section[near]
+        first = np.maximum(place + reach[near] - self.lengths[section], self.first_passage[section])
+        last = np.minimum(place, self.last_passage[section])
+        band, first, last = np.array([band, first, last])[:, first <= last]
+        opens = is_first(band) | (first > np.roll(last, 1))
+        return np.array([first[opens], last[np.roll(opens, -1)], band[opens] * self.strip - shift])
+
+    def _occurrences(
+        self, symbols: np.ndarray, positions: np.ndarray, places: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Batches of the passage, edits, start and end of alignments within their budget.
+
+        Neighbouring passages share a core, which needs no more edits than any of them. So one
+        alignment rules out a whole group, and only the other groups are aligned one by one.
+        """
+        first, last, diagonal = self._promising_runs(positions, places)
+        most = self.longest // 3 + 1
+        n_groups = (last - first) // most + 1
+        first, last, diagonal = np.repeat([first, last, diagonal], n_groups, axis=1)
+        first += most * ranges(0, n_groups)
+        size, section = np.minimum(last - first + 1, most), self.section_at[first]
+        core_lengths = self.lengths[section] - size + 1
+        core_edits, _, _ = self._align(symbols, first + size - 1, core_lengths, diagonal)
+        hopeful = np.flatnonzero(core_edits <= self.budgets[section])
+        for some in cut_by_weight(size[hopeful], _HITS_AT_ONCE):
+            groups = hopeful[some]
+            passage = ranges(first[groups], size[groups])
+            own, lowest = self.section_at[passage], np.repeat(diagonal[groups], size[groups])
+            aligned = self._align(symbols, passage, self.lengths[own], lowest)
+            yield np.vstack((passage, aligned))[:, aligned[0] <= self.budgets[own]]
+
+    def _align(
+        self, symbols: np.ndarray, place: np.ndarray, lengths: np.ndarray, diagonal: np.ndarray
+    ) -> np.ndarray:
+        """The edits, start and end of the best alignment of each whole piece within its band."""
+        aligned = np.empty((3, len(place)), np.int64)
+        for at in range(0, len(place), _BANDS_AT_ONCE):
+            some = slice(at, at + _BANDS_AT_ONCE)
+            rows = np.arange(lengths[some].max() + 2 * self.strip)[:, None] + place[some]
+            nearby = symbols.take(rows + diagonal[some], mode="clip")
+            wanted = self.symbols.take(rows, mode="clip")
+            aligned[:, some] = _banded(wanted, nearby, lengths[some], 2 * self.strip)
+        aligned[1:] += place + diagonal
+        return aligned
+
+
+def _banded(wanted: np.ndarray, nearby: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """For each column, the edits, start and end in ``nearby`` of the first ``lengths`` wanted.
+
+    A cell holds its edits times the band's width, plus the diagonal on which its path began.
+    """
+    edit = np.min_scalar_type((len(wanted) + 1) * width).type(width)
+    cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(lengths), axis=1)
+    last_row = cells.copy()
+    gaps = [2**power for power in range((width - 1).bit_length())]
+    for row in range(lengths.max()):
+        above, cells = cells, cells + edit * (nearby[row : row + width] != wanted[row])
+        np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
+        for gap in gaps:
+            np.minimum(cells[gap:], cells[:-gap] + gap * edit, out=cells[gap:])
+        ending = np.flatnonzero(lengths == row + 1)
+        last_row[:, ending] = cells[:, ending]
+    edits, first_lane = np.divmod(last_row.min(0).astype(np.int64), width)
+    return np.array([edits, first_lane, last_row.argmin(0) + lengths])
