@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -95,6 +96,33 @@ def test_the_field_adds_what_the_patterns_miss_and_spares_look_alikes(spark, mod
     assert [row["text"] for row in rows] == [*redactions.values(), *clean]
 
 
+def test_secrets_without_a_digit_are_redacted_and_words_are_spared(spark, model):
+    # Secrets made up for the test.
+    rng = random.Random(2)
+    lines = ['token = "{}"', "token = {}", "api_key={}", "Bearer {}", "use {} now", "step 2: {}"]
+    redactions = {
+        line.format("".join(rng.choices(string.ascii_letters, k=size))): line.format("[SECRET]")
+        for line in lines
+        for size in (24, 40)
+    }
+    redactions |= {
+        f"token = {'0a1b2c3d4e' * 4}": "token = [SECRET]",
+        "api_key=qWxRtZpLmKvB": "api_key=[SECRET]",
+        f"secret: {'qwxrtzpl' * 3}": "secret: [SECRET]",
+        "password = 'moonbeam'": "password = '[SECRET]'",
+        f"use ghp_{'qWxRtZpLm' * 4} now": "use [SECRET] now",
+    }
+    clean = [
+        "Die Donaudampfschifffahrtsgesellschaft fährt.",
+        "an AbstractSingletonProxyFactoryBean for internationalization",
+        "the bearer of a token of the secret garden",
+        "my secret: always sort by key=len",
+        "这是一个没有空格也没有任何秘密的很长很长的中文句子",
+    ]
+    rows = by_id(model.redact(documents(spark, [*redactions, *clean])))
+    assert [row["text"] for row in rows] == [*redactions.values(), *clean]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [*ODD_TEXTS, "@", "7" * 300_000, "a" * 300_000 + "@", ODD_TEXTS[-1] + "a@example.com"]
     docs = documents(spark, texts, spans="mine")

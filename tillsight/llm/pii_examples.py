@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from tillsight.llm.pii_patterns import KINDS, Span, luhn_sum
 
 # In a form, 9 is a digit; <o> a number up to 255; <w> a word; <t> a top-level domain; <h:n>, <a:n>
-# and <u:n> are n hexadecimal, alphanumeric and upper-case alphanumeric characters.
+# and <u:n> are n hexadecimal, alphanumeric and upper-case alphanumeric characters; <l:n>, <c:n> and
+# <s:n> are n letters of either case, capitals and small letters.
 FORMS = {
     "email": (
         "<w>@<w>.<t>",
@@ -48,7 +49,8 @@ FORMS = {
     ),
     "ssn": ("999-99-9999",),
     "secret": (
-        "<h:32>", "<h:40>", "<a:24>", "<a:40>", "<u:20>", "<u:40>", "sk-<a:32>", "ghp_<a:36>"
+        "<h:32>", "<h:40>", "<a:24>", "<a:40>", "<u:20>", "<u:40>", "sk-<a:32>", "ghp_<a:36>",
+        "<l:24>", "<l:40>", "<c:20>", "sk-<l:32>", "ghp_<l:36>", "<l:12>", "<s:24>", "<s:9>",
     ),
     None: (
         "9",
@@ -85,6 +87,12 @@ FORMS = {
         "at 99 <w>",
         "<w>9.<w>.<t>",
         "https://<w>.<t>/<w>/9999",
+        "<c:1><s:22>",
+        "<c:1><s:9><c:1><s:12><c:1><s:9>",
+        "token = <w>",
+        "key=<w>",
+        "secret: <w>",
+        "bearer <w>",
     ),
 }
 
@@ -101,8 +109,13 @@ CUES = {
     ),
 }
 
-# Forms that are secrets after a secret's cue, and mere digests elsewhere.
-_DIGESTS = ("<h:32>", "<h:40>")
+# Forms that are secrets after a secret's cue, and mere digests, ids or words elsewhere.
+_AMBIGUOUS = ("<h:32>", "<h:40>", "<l:12>", "<s:24>")
+# A form that looks like any word, and the cues after which it is a secret all the same.
+_PLAIN = "<s:9>"
+_PLAIN_CUES = ('token = "{}"', "password = '{}'", 'password="{}"', "password={}", "password: {}")
+# Secrets have about twice the forms of the other kinds, and each form needs its examples.
+_DRAWN_KINDS = (*KINDS, "secret")
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk")
 _SPARE_WORDS = ("the", "people", "said", "would", "garden", "before", "and", "river", "of", "Maria")
 _ENDINGS = ("", "", "", "", ".", ",", ";", "!", "?", ")", "**", " |")
@@ -110,6 +123,9 @@ _CHARACTERS = {
     "h": "0123456789abcdef",
     "a": string.ascii_letters + string.digits,
     "u": string.ascii_uppercase + string.digits,
+    "l": string.ascii_letters,
+    "c": string.ascii_uppercase,
+    "s": string.ascii_lowercase,
 }
 
 
@@ -118,10 +134,11 @@ def make_example(words: Sequence[str], rng: random.Random) -> tuple[str, list[Sp
     words = [*words, rng.choice(_SPARE_WORDS)]
     line, spans = "", []
     for _ in range(rng.choice((1, 1, 2))):
-        kind = rng.choice(KINDS) if rng.random() < 0.55 else None
-        form = rng.choice(FORMS[kind] + (() if kind else _DIGESTS))
-        cued = rng.random() < 0.3 or (kind == "secret" and form in _DIGESTS)
-        before, after = (rng.choice(CUES[kind]) if cued else "{}").split("{}")
+        kind = rng.choice(_DRAWN_KINDS) if rng.random() < 0.55 else None
+        form = rng.choice(FORMS[kind] + (() if kind else _AMBIGUOUS))
+        cued = rng.random() < 0.3 or (kind == "secret" and form in (*_AMBIGUOUS, _PLAIN))
+        cues = _PLAIN_CUES if form == _PLAIN else CUES[kind]
+        before, after = (rng.choice(cues) if cued else "{}").split("{}")
         value = _fill(form, words, rng)
         if form in FORMS["card"]:
             value = _with_check_digit(value, 0 if kind else rng.randint(1, 9))

@@ -1,7 +1,8 @@
 """The segments of a line that could be personal data, and their whole-span features.
 
-A token is a stretch of letters and digits, or one other visible character. Every kind of entity
-holds a trigger: a digit, an at sign or the word "dot". Segments without one are no candidates, so
+A token is a stretch of letters and digits, or one other visible character. Every known form of
+entity holds a trigger: a digit, an at sign, the word "dot", a very long word, or the word after a
+secret's cue, as in ``token = ...`` or ``Bearer ...``. Segments without one are no candidates, so
 the likeliest labelling of a whole text is found by looking only around its triggers.
 """
 
@@ -29,11 +30,22 @@ from tillsight.llm.pii_patterns import LUHN_DOUBLED
 from tillsight.llm.span_crf import FEATURE_BITS
 
 MAX_ENTITY_TOKENS = 16
-TRIGGER = r"(?i)[\p{Nd}@]|(^|[^a-z])dot([^a-z]|$)"
+
+_LONG_WORD_LETTERS = 20
+_SHORT_SECRET_CHARS = 12
+_SECRET_NAMES = ("token", "key", "secret", "password")
+_SECRET_SCHEME = "bearer"
+# Matches every line in which ``Candidates`` finds a trigger.
+TRIGGER = (
+    r"(?i)[\p{Nd}@]"
+    rf"|(^|[^a-z])(dot|{_SECRET_SCHEME})([^a-z]|$)"
+    rf"|({'|'.join(_SECRET_NAMES)})\PL*[=:]"
+    rf"|[a-z\x{{80}}-\x{{10FFFF}}]{{{_LONG_WORD_LETTERS}}}"
+)
 
 _LENGTH_STEPS = (2, 3, 4, 5, 7, 9, 12, 16, 20, 32)
 # Shapes of tokens that aren't one symbol, numbered beyond the code points.
-_WORD, _NUMBER, _MIXED, _AT, _DOT = range(0x110000, 0x110005)
+_WORD, _NUMBER, _MIXED, _AT, _DOT, _LONG_WORD = range(0x110000, 0x110006)
 
 
 class Candidates:
@@ -69,8 +81,33 @@ class Candidates:
             [codes[starts].astype(np.int64), _AT, _DOT, _NUMBER, _MIXED],
             _WORD,
         )
+        self._announced = self._after_secret_cue()
+        lettered = self._shape_lettered_secrets()
         self._describe_tokens(codes)
-        self.first, self.length = self._segments((n_digits > 0) | dot | (self._shape == ord("@")))
+        triggers = (n_digits > 0) | dot | (self._shape == ord("@")) | lettered
+        self.first, self.length = self._segments(triggers)
+
+    def _shape_lettered_secrets(self) -> np.ndarray:
+        """Which words could be secrets. Those strewn with capitals count as mixed tokens."""
+        size = self._ends - self._starts
+        long = size >= _LONG_WORD_LETTERS
+        lettered = (self._shape == _WORD) & (long | self._announced)
+        inner_capitals = self._capitals_before[self._ends] - self._capitals_before[self._starts + 1]
+        self._shape[lettered & long] = _LONG_WORD
+        self._shape[lettered & (5 * inner_capitals >= size)] = _MIXED
+        return lettered
+
+    def _after_secret_cue(self) -> np.ndarray:
+        """Which tokens are assigned to a secret's name, or stand right after its scheme."""
+        words = np.flatnonzero(self._shape >= _WORD)
+        cue, value = words[:-1], words[1:]
+        signs_before = offsets_of(np.isin(self._shape, [ord("="), ord(":")]))
+        named = np.isin(self._words[cue], [_word_hash(name) for name in _SECRET_NAMES])
+        assigned = named & (signs_before[value] > signs_before[cue])
+        borne = (self._words[cue] == _word_hash(_SECRET_SCHEME)) & (value == cue + 1)
+        follows = np.zeros(len(self._shape), bool)
+        follows[value] = (assigned | borne) & (self._line[cue] == self._line[value])
+        return follows
 
     def _describe_tokens(self, codes: np.ndarray) -> None:
         """Hashers and running counts, from which any segment's description takes constant time."""
@@ -147,6 +184,8 @@ class Candidates:
         cue = self._last_word[first - 1]
         cued = (cue < first) & (first - cue <= 4) & (self._line[cue] == self._line[first])
         lone = np.where(length == 1, self._shape[first], 0)
+        announced = self._announced[first] & (length == 1)
+        plain = announced & (lone == _WORD)
         templates = [
             (np.zeros_like(first),),
             (sized,),
@@ -163,6 +202,8 @@ class Candidates:
             (inside_left, inside_right),
             (np.where(cued, self._words[cue], 0), lone, words),
             (np.where(ats > 0, self._words[stop - 1], 0), self._shape[np.maximum(stop - 2, first)]),
+            (announced, announced & (end - start >= _SHORT_SECRET_CHARS)),
+            (np.where(plain, self._words[cue], 0), np.where(plain, neighbour(first - 1, first), 0)),
         ]
         slots = [
             _combined(*parts, number) >> (64 - FEATURE_BITS)
