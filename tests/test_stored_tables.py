@@ -195,6 +195,24 @@ def test_kpi_runs_survive_a_stop_a_skipped_run_and_a_repeat(spark, messy, out):
         run(last - timedelta(1))
 
 
+def test_kpi_runs_keep_no_row_per_item_and_count_late_items_once(spark, tmp_path, out):
+    shop, late = Shop(), datetime(2025, 4, 20)
+    shop.rows["item_detail"] += [(item, 0) for item in range(100, 700)]
+    for key, clt_id in enumerate(["A", "B", *["TILL"] * 12]):
+        for day, items, loaded_at in [
+            ("2025-03-01", range(100, 500), None),
+            ("2024-12-15", range(300, 700), late),
+        ]:
+            shop.header(key, day, clt_id, loaded_at=loaded_at)
+            for item in items:
+                shop.line(key, day, 1, item, loaded_at=loaded_at)
+    folder = shop.write(tmp_path)
+    runs = plans.customer_kpi_roll_forward(spark, folder, output_dir=out)
+    assert_same_rows(runs, run_sql(incremental_sql.CUSTOMER_KPI_ROLL_FORWARD, folder))
+    stored = spark.read.parquet(*map(str, data_files(f"{out}/kpi_ledger")))
+    assert stored.count() < 200
+
+
 def test_a_history_keeps_its_scale_when_the_export_grows(spark, messy, tmp_path, out):
     grown = messy_shop()
     grown.export(*[export_line(**dict.fromkeys(FEATURES, 500))] * 200)

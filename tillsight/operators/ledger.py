@@ -16,14 +16,18 @@ from tillsight.functions.columns import named, sums
 from tillsight.functions.kpis import BUCKETS
 from tillsight.functions.money import total
 from tillsight.functions.periods import VISIT_PERIODS, periods_within
-from tillsight.operators.rollup import GROUP, period_cents, visit_span
-from tillsight.relational import join_null_safe, measured, union_all
+from tillsight.operators.net_sales import NetSales, tasks_for
+from tillsight.operators.rollup import GROUP, busy_groups, period_cents, salted_receipts, visit_span
+from tillsight.relational import cached, join_null_safe, measured, union_all
 from tillsight.sources.commits import PartitionedTable, customer_bucket
 from tillsight.sources.outputs import Outputs
 
 _AMOUNTS = [f"{amount}_cents" for amount in ("ttl", *BUCKETS)]
-_MEMBER = [*GROUP, "item", "trx_key", "visit_date"]
+_PART = [*GROUP, "salt"]
+_VISIT = [*GROUP, "trx_key"]
 _LEDGER_PART = -1
+# A busy group's items are gathered in this many arrays.
+_ITEM_LANES = 64
 
 
 def daily_ledger(receipts: DataFrame) -> DataFrame:
@@ -48,9 +52,13 @@ class StoredLedger:
     """A ledger that grows load by load, and is never rewritten.
 
     A late receipt that falls between two days of a ``trx_key`` books a correction. The visits and
-    items seen so far lie in customer buckets of the same table, so one commit covers a load.
+    items seen so far lie in customer buckets of the same table, so one commit covers a load. Items
+    are nearly as many as sales lines, so they are moved and stored as arrays, not as a row each.
     """
 
+    # Rises when the stored columns change, so that a folder of another layout is refused.
+    LAYOUT = 2
+
     def __init__(self, outputs: Outputs, name: str, buckets: int):
         part = F.when(F.isnull("calendar_date"), customer_bucket(buckets)).otherwise(_LEDGER_PART)
         self._table = PartitionedTable(outputs, name, part)
@@ -64,28 +72,67 @@ class StoredLedger:
         """The ledger rows of all loads."""
         return self._table.read([_LEDGER_PART])
 
-    def add(self, label: str, receipts: DataFrame) -> None:
-        """Book what a load's receipts bring."""
-        with measured(_facts(receipts, "trx_key")) as facts, measured(self._known(facts)) as known:
-            unseen = join_null_safe(facts, known, _MEMBER, "left_anti")
-            members = unseen.select(*_MEMBER)
-            items = unseen.where(F.isnotnull("item")).withColumn("new_items", F.lit(1))
-            bookings = [
-                facts.drop("visits"),
-                items.drop("visits", *_AMOUNTS),
-                _visit_bookings(known.union(members), 1),
-                _visit_bookings(known, -1),
-            ]
-            self._table.add(label, union_all([_by_day(union_all(bookings)), members]))
-
-    def _known(self, facts: DataFrame) -> DataFrame:
-        """The stored members with an item or ``trx_key`` that the facts bring again."""
-        members = facts.select(*_MEMBER)
+    def add(self, label: str, sales: Sequence[NetSales]) -> None:
+        """Book what a load's sales bring."""
+        tasks = max(net.tasks for net in sales)
+        # Knowing the list to be short, Spark doesn't shuffle the receipts to look up their groups.
+        with (
+            measured(busy_groups(sales).repartition(tasks)) as busy,
+            cached(salted_receipts(sales, busy).repartition(tasks, *_PART)) as receipts,
+        ):
+            writers = tasks_for(receipts.count())
+            members = self._members(receipts)
+            items = _unseen_items(receipts, members)
+            with measured(_known_visits(receipts, members).repartition(tasks, *_PART)) as known:
+                visits = _visits(receipts).distinct()
+                unseen = join_null_safe(visits, known, [*_VISIT, "visit_date"], "left_anti")
+                bookings = [
+                    receipts.select(*GROUP, "calendar_date", *_AMOUNTS),
+                    _item_bookings(items),
+                    _visit_bookings(known.unionByName(unseen).repartition(tasks, *_VISIT), 1),
+                    _visit_bookings(known, -1),
+                ]
+                rows = union_all([_by_day(union_all(bookings)), unseen.drop("salt"), items])
+                # With a group's days in one file, a summary adds them up before its shuffle.
+                order = ["part", *_VISIT, "calendar_date"]
+                self._table.add(label, rows, spread=lambda r: r.repartitionByRange(writers, *order))
+
+    def _members(self, receipts: DataFrame) -> DataFrame:
+        """The stored visits and ``items`` in the customer buckets that the receipts touch."""
+        undated = receipts.withColumnRenamed("calendar_date", "visit_date")
         if not self.labels:
-            return members.limit(0)
-        parts = self._table.parts_of(members.withColumn("calendar_date", F.lit(None)))
-        stored = self._table.read(parts).select(*_MEMBER)
-        return join_null_safe(stored, members.drop("visit_date"), _MEMBER[:-1], "left_semi")
+            return undated.limit(0)
+        parts = self._table.parts_of(undated.withColumn("calendar_date", F.lit(None)))
+        return self._table.read(parts)
+
+
+def _visits(receipts: DataFrame) -> DataFrame:
+    return receipts.select(*_VISIT, "salt", F.col("calendar_date").alias("visit_date"))
+
+
+def _known_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored visits whose ``trx_key`` the receipts bring again, with its ``salt`` there."""
+    stored = members.where(F.isnull("items")).select(*_VISIT, "visit_date")
+    return join_null_safe(stored, receipts.select(*_VISIT, "salt").distinct(), _VISIT, "inner")
+
+
+def _unseen_items(receipts: DataFrame, members: DataFrame) -> DataFrame:
+    """Arrays of the ``items`` that are new to their group, each dated by its earliest purchase."""
+    item = F.explode("items").alias("item")
+    stored = members.where(F.isnotnull("items"))
+    touched = join_null_safe(stored, receipts.select(*GROUP).distinct(), GROUP, "left_semi")
+    bought = receipts.select(*_PART, "calendar_date", item)
+    # Spark takes exploded arrays for as small as the stored ones, and would broadcast too much.
+    known = touched.select(*GROUP, item).hint("merge")
+    unseen = join_null_safe(bought, known, [*GROUP, "item"], "left_anti")
+    lane = F.when(F.isnotnull("salt"), F.pmod(F.xxhash64("item"), _ITEM_LANES)).alias("lane")
+    gathered = {"items": F.collect_set("item"), "visit_date": F.min("calendar_date")}
+    return unseen.groupBy(*GROUP, lane).agg(*named(gathered)).drop("lane")
+
+
+def _item_bookings(items: DataFrame) -> DataFrame:
+    booked = {"calendar_date": F.col("visit_date"), "new_items": F.size("items")}
+    return items.select(*GROUP, *named(booked))
 
 
 def _with_previous_date(visits: DataFrame) -> DataFrame:
@@ -109,9 +156,9 @@ def _facts(receipts: DataFrame, detail: str) -> DataFrame:
     )
 
 
-def _visit_bookings(members: DataFrame, sign: int) -> DataFrame:
-    visits = members.where(F.isnull("item")).withColumnRenamed("visit_date", "calendar_date")
-    return _with_previous_date(visits).withColumn("visits", F.lit(sign))
+def _visit_bookings(visits: DataFrame, sign: int) -> DataFrame:
+    dated = visits.withColumnRenamed("visit_date", "calendar_date")
+    return _with_previous_date(dated).withColumn("visits", F.lit(sign))
 
 
 def _by_day(bookings: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ MAX_LISTED_DAYS = 1000
 # A card or group with more headers than this is split into parts of about this many.
 MAX_PART_RECEIPTS = 50_000
 
+# A task that keeps an entry for each item or department of its receipts gets about this many.
+TASK_RECEIPTS = 50_000
+
+
+def tasks_for(receipts: int) -> int:
+    """How many tasks share this many receipts, so that more sales make more tasks, not larger."""
+    return receipts // TASK_RECEIPTS + 1
+
 
 def in_date_range(settings: KpiSettings) -> Column:
     """The condition that ``calendar_date`` lies in the settings' date range."""
@@ -174,6 +182,12 @@ class NetSales:
         # The filter keeps the count in plans that don't use it, so that all share one shuffle.
         return same.agg(F.count("*").alias("copies")).where(F.col("copies") > 0)
 
+    @cached_property
+    def tasks(self) -> int:
+        """``tasks_for`` these sales, or one per core if that is more. Counts the headers."""
+        cores = self.headers.sparkSession.sparkContext.defaultParallelism
+        return max(tasks_for(self.headers.count()), cores)
+
     def lines(self) -> DataFrame:
         """One row per net line. Adaptive execution splits the join if a receipt is oversized."""
         return self._with_day_and_store(self.goods.join(self.headers, RECEIPT_KEY))

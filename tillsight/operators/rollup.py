@@ -73,13 +73,17 @@ def period_cents(periods: Mapping[str, Column]) -> list[Column]:
     return named({f"{name}_months_cents": cents_where(inside) for name, inside in periods.items()})
 
 
-def _salted_receipts(sales: Sequence[NetSales]) -> DataFrame:
-    """The receipts with a ``salt``, which is null unless their group is busy.
+def busy_groups(sales: Sequence[NetSales]) -> DataFrame:
+    """The groups that have to be split into ``parts``. They are sized from the headers alone."""
+    return busy_keys(union_all(net.receipt_headers() for net in sales), GROUP, MAX_PART_RECEIPTS)
 
-    Groups are sized from the headers alone. The salt comes from ``trx_key``, so no visit is in two
-    parts.
+
+def salted_receipts(sales: Sequence[NetSales], busy: DataFrame | None = None) -> DataFrame:
+    """The receipts with a ``salt``, which is null unless their group is among the ``busy_groups``.
+
+    The salt comes from ``trx_key``, so no visit is in two parts.
     """
-    busy = busy_keys(union_all(net.receipt_headers() for net in sales), GROUP, MAX_PART_RECEIPTS)
+    busy = busy_groups(sales) if busy is None else busy
     return with_salt(union_all(net.receipts() for net in sales), busy, "trx_key")
 
 
@@ -87,7 +91,7 @@ def rollup_parts(*sales: NetSales) -> DataFrame:
     """The rollup per group and salt, with each of ``COUNTS`` still the array of what it counts."""
     # A part's receipts lie scattered over the tasks, so summing them before the shuffle would only
     # make the rows larger.
-    parts = _salted_receipts(sales).repartition(*GROUP, "salt").groupBy(*GROUP, "salt")
+    parts = salted_receipts(sales).repartition(*GROUP, "salt").groupBy(*GROUP, "salt")
     return parts.agg(*_part_measures(sales[0].settings.run_time))
 
 

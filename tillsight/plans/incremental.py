@@ -137,7 +137,8 @@ def customer_kpi_roll_forward(
     ledger by customer and day, which serves any run time, and stores the summary of that. Runs that
     were made before are only read. A new run cannot lie before the latest.
     """
-    outputs = Outputs(spark, output_dir).pinned_to("kpi_runs", kpi.selection, buckets)
+    settings = kpi.selection, buckets, StoredLedger.LAYOUT
+    outputs = Outputs(spark, output_dir).pinned_to("kpi_runs", *settings)
     ledger = StoredLedger(outputs, "kpi_ledger", buckets)
     runs = AppendTable(outputs, "kpi_runs", f"{SUMMARY_SCHEMA}, run_date date")
     net = NetSales.read(spark, sources, kpi)
@@ -159,4 +160,4 @@ def _catch_up(ledger: StoredLedger, net: NetSales, run_time: datetime) -> None:
         raise ValueError(f"the totals already hold the rows loaded until {latest}")
     if run_time != latest:
         added = net.added_by(Load(len(ledger.labels) + 1, latest, run_time))
-        ledger.add(run_time.isoformat(), union_all(part.receipts() for part in added))
+        ledger.add(run_time.isoformat(), added)

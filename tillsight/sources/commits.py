@@ -25,6 +25,10 @@ def customer_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("clt_id"), F.lit(buckets))
 
 
+def _by_part(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", F.col("part"))
+
+
 class AppendTable:
     """A table that only gains rows. Give ``schema`` if partitioned writes may all be empty."""
 
@@ -85,10 +89,19 @@ class PartitionedTable(AppendTable):
         """The parts to which the rows belong."""
         return [part for (part,) in rows.select(self._partition).distinct().collect()]
 
-    def add(self, label: str, rows: DataFrame, whole: Collection[int] = ()) -> None:
-        """Add ``rows``, unless ``label`` has been written before."""
+    def add(
+        self,
+        label: str,
+        rows: DataFrame,
+        whole: Collection[int] = (),
+        spread: Callable[[DataFrame], DataFrame] = _by_part,
+    ) -> None:
+        """Add ``rows``, unless ``label`` has been written before.
+
+        ``spread`` gets them with their ``part``, and deals them to the writing tasks.
+        """
         if label not in self.labels:
-            placed = rows.withColumn("part", self._partition).hint("rebalance", F.col("part"))
+            placed = spread(rows.withColumn("part", self._partition))
             marked = placed.withColumn("whole", F.col("part").isin(*whole))
             self.append(label, marked, ["whole", "part"])
             self._list_pieces(label)
