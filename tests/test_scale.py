@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import Shop
 from tillsight import KpiSettings, plans
-from tillsight.operators import rollup
+from tillsight.operators import net_sales, rollup
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
 from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY
+from tillsight.plans.stores_sql import STORE_DEPARTMENT_GROWTH
 from tillsight.relational import busy_keys, join_salted, top_per_group, with_salt
 from tillsight.sources.folders import materialize, shared_folder
 from tillsight.sources.tables import small_table
@@ -129,6 +130,22 @@ def test_a_busy_group_is_split_into_small_parts_and_still_counted_exactly(spark,
     assert (group.ttl_visits, group.ttl_cents, group.distinct_items) == (600, 60_000, 9)
 
 
+@pytest.mark.parametrize("receipts", [100, 300])
+def test_more_visits_are_counted_by_more_tasks_not_larger_ones(spark, tmp_path, receipts):
+    shop = Shop()
+    for n in range(receipts):
+        key, day = n // 4, ["2024-06-01", "2024-12-01", "2025-02-01", "2025-03-01"][n % 4]
+        shop.header(key, day, "", store=1 + n % 3)
+        for item in range(1 + n % 9, 12):
+            shop.line(key, day, n % 7 or None, item)
+    folder = shop.write(tmp_path)
+    with patch.object(net_sales, "TASK_RECEIPTS", 10):
+        growth = plans.store_department_growth(spark, folder)
+    tasks = re.findall(r"hashpartitioning\(.*trx_key.*, (\d+)\), REPARTITION_BY", plan_of(growth))
+    assert tasks and all(receipts / int(count) <= 10 for count in tasks)
+    assert_same_rows(growth, run_sql(STORE_DEPARTMENT_GROWTH, folder))
+
+
 def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     values = sorted(0 if n % 3 == 0 else n * n % 1009 - 500 for n in range(3000))
     rows = cluster.createDataFrame(list(zip(values)), "x bigint")

@@ -192,17 +192,27 @@ class NetSales:
         """One row per net line. Adaptive execution splits the join if a receipt is oversized."""
         return self._with_day_and_store(self.goods.join(self.headers, RECEIPT_KEY))
 
-    def weighted_lines(self, customers: DataFrame | None = None) -> DataFrame:
+    def weighted_lines(
+        self, customers: DataFrame | None = None, summed_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Net lines for adding up: a repeated header multiplies ``ttl_cents``, not the rows.
 
         ``customers`` keeps only their lines and lends them its columns. It is joined to the
         headers, which are far fewer than the lines, with a shared card's headers split.
+
+        With ``summed_by``, a receipt's lines that agree in those columns come as one, without their
+        other columns. No receipt is oversized then, and the join is dealt out over ``tasks``.
         """
-        headers = self.distinct_headers
+        lines, headers = self.goods, self.distinct_headers
         if customers is not None:
             cards = headers.where(is_identified())
             headers = join_salted(cards, customers, ["clt_id"], "trx_key", MAX_PART_RECEIPTS)
-        return self._weighted(self.goods.join(headers, RECEIPT_KEY), ["ttl_cents"])
+        if summed_by:
+            halves, amounts = _receipt_amounts()
+            alike = lines.withColumns(halves).groupBy(*RECEIPT_KEY, *summed_by)
+            sides = alike.agg(amounts["ttl_cents"].alias("ttl_cents")), headers
+            lines, headers = (side.repartition(self.tasks, *RECEIPT_KEY) for side in sides)
+        return self._weighted(lines.join(headers, RECEIPT_KEY), ["ttl_cents"])
 
     def receipts(self) -> DataFrame:
         """One row per distinct net header with net lines: its cents by bucket, and its ``items``.

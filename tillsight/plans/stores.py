@@ -118,9 +118,11 @@ def store_department_growth(
     shelf, periods = ["store_name", "department_id"], periods_at(kpi.run_time)
     seen = {f"{p}_months_visits": F.max(periods[p].cast("int")) for p in VISIT_PERIODS}
     spends, ratios = exact_spends(PERIOD_AMOUNTS), growth_ratios()
+    net = NetSales.read(spark, sources, kpi)
     return (
-        NetSales.read(spark, sources, kpi)
-        .weighted_lines()
+        net.weighted_lines(summed_by=["department_id"])
+        # These rows compress so well that tasks sized by shuffled bytes would hold millions.
+        .repartition(net.tasks, "store_name", "trx_key")
         .groupBy(*shelf, "trx_key")
         .agg(*period_cents(periods), *named(seen))
         .groupBy(*shelf)
