@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.shop import Shop
 from tillsight import KpiSettings, plans
 from tillsight.operators import net_sales, rollup
+from tillsight.operators.month_ends import customer_ledger
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
@@ -146,6 +147,24 @@ def test_more_visits_are_counted_by_more_tasks_not_larger_ones(spark, tmp_path,
     assert_same_rows(growth, run_sql(STORE_DEPARTMENT_GROWTH, folder))
 
 
+def test_the_daily_ledger_shuffles_single_items_only_for_busy_cards(spark, tmp_path):
+    shop = Shop()
+    shop.rows["item_detail"] += [(item, 0) for item in range(100, 700)]
+    for key, day, items in [(1, "2025-02-01", range(100, 500)), (2, "2025-03-01", range(300, 700))]:
+        shop.header(key, day, "A")
+        for item in items:
+            shop.line(key, day, 1, item)
+    for n in range(18):
+        shop.sale("TILL", 1, "2025-02-01" if n < 4 else "2025-03-01", item=1 + n % 9)
+    ledger = customer_ledger(NetSales.read(spark, shop.write(tmp_path), KpiSettings()))
+    rows = ledger.collect()
+    days = sorted((row.clt_id, row.calendar_date.month, row.visits, row.new_items) for row in rows)
+    assert days == [("A", 2, 1, 400), ("A", 3, 1, 200), ("TILL", 2, 4, 4), ("TILL", 3, 14, 5)]
+    # The busy card's lookup lanes are the most rows that any shuffle needs.
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(ledger))
+    assert max(map(float, shuffled)) < 300
+
+
 def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     values = sorted(0 if n % 3 == 0 else n * n % 1009 - 500 for n in range(3000))
     rows = cluster.createDataFrame(list(zip(values)), "x bigint")

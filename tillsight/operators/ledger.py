@@ -30,10 +30,26 @@ _LEDGER_PART = -1
 _ITEM_LANES = 64
 
 
-def daily_ledger(receipts: DataFrame) -> DataFrame:
-    """The ledger of some receipts, in one pass over them."""
-    facts = _facts(_with_previous_date(receipts), "previous_date")
-    return _by_day(facts.withColumn("new_items", F.isnotnull("item").cast("int")))
+def daily_ledger(receipts: DataFrame, tasks: int) -> DataFrame:
+    """The ledger of some ``salted_receipts``, in one pass over them by that many ``tasks``.
+
+    A group's items are counted in the task that has its receipts. Only those of a busy group, whose
+    parts may share them, are shuffled one by one.
+    """
+    facts = _facts(_with_previous_date(receipts.repartition(tasks, *_PART)))
+    salted, item = F.isnotnull("salt"), F.col("item")
+    parts = facts.groupBy(
+        *_PART, F.when(salted, item).alias("shared_item"), "calendar_date", "previous_date"
+    ).agg(F.count(F.when(~salted, item)).alias("new_items"), *sums(["visits", *_AMOUNTS]))
+    shared = F.isnotnull("shared_item")
+    same = [*GROUP, "shared_item", "day", "previous_date"]
+    merged = (
+        parts.withColumn("day", F.when(~shared, F.col("calendar_date")))
+        .repartition(tasks, *same)
+        .groupBy(*same)
+        .agg(_first_day(), *sums(["visits", "new_items", *_AMOUNTS]))
+    )
+    return _by_day(merged.withColumn("new_items", F.col("new_items") + shared.cast("int")))
 
 
 def rollup_measures(boundaries: Mapping[str, Column]) -> list[Column]:
@@ -137,22 +153,26 @@ def _item_bookings(items: DataFrame) -> DataFrame:
 
 def _with_previous_date(visits: DataFrame) -> DataFrame:
     # Repeated headers are merged by now, so a visit has at most a row per day and store.
-    same_visit = Window.partitionBy(*GROUP, "trx_key").orderBy("calendar_date")
+    same_visit = Window.partitionBy(*_PART, "trx_key").orderBy("calendar_date")
     return visits.withColumn("previous_date", F.lag("calendar_date").over(same_visit))
 
 
-def _facts(receipts: DataFrame, detail: str) -> DataFrame:
-    """Per group, a row for each ``item`` and one for each ``visit_date`` and ``detail``.
+def _first_day() -> Column:
+    return F.min("calendar_date").alias("calendar_date")
+
+
+def _facts(receipts: DataFrame) -> DataFrame:
+    """Per part, a row for each ``item`` and one for each ``visit_date`` and ``previous_date``.
 
     Items have the day of their first purchase; the others have the amounts and the ``visits``.
     """
     rows = receipts.withColumn("item", F.explode(F.array_prepend("items", None)))
-    of_visit = {name: F.col(name) for name in (detail, *_AMOUNTS)}
+    of_visit = {name: F.col(name) for name in ("previous_date", *_AMOUNTS)}
     of_visit |= {"visit_date": F.col("calendar_date"), "visits": F.lit(1)}
     return (
         rows.withColumns({name: F.when(F.isnull("item"), own) for name, own in of_visit.items()})
-        .groupBy(*GROUP, "item", detail, "visit_date")
-        .agg(F.min("calendar_date").alias("calendar_date"), *sums(["visits", *_AMOUNTS]))
+        .groupBy(*_PART, "item", "previous_date", "visit_date")
+        .agg(_first_day(), *sums(["visits", *_AMOUNTS]))
     )
 
 

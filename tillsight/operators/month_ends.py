@@ -13,7 +13,14 @@ from tillsight.functions.kpis import behaviour_kpis, is_identified, store_standi
 from tillsight.functions.periods import period_boundaries
 from tillsight.operators.ledger import daily_ledger, rollup_measures
 from tillsight.operators.net_sales import NetSales
-from tillsight.operators.rollup import COUNTS, GROUP, PERIOD_AMOUNTS, cent_sums, visit_span
+from tillsight.operators.rollup import (
+    COUNTS,
+    GROUP,
+    PERIOD_AMOUNTS,
+    cent_sums,
+    salted_receipts,
+    visit_span,
+)
 from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 
 SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]
@@ -24,7 +31,7 @@ _NOON = time(12)
 
 def customer_ledger(net: NetSales) -> DataFrame:
     """The daily ledger of the identified customers."""
-    return daily_ledger(net.receipts().where(is_identified()))
+    return daily_ledger(salted_receipts([net]).where(is_identified()), net.tasks)
 
 
 def features_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
