@@ -45,6 +45,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, folde
     assert {row[name] for row in mixed for name in CLASHING} == {"mine"}
 
 
+def test_redaction_needs_only_one_python_worker_per_task(spark, folder, capsys):
+    docs = small_table(spark, [(1, "mail abe@example.com back", "aa", "a", 25)], DOCUMENTS)
+    redacted = corpus_pipeline.redact_personal_data(spark, settle(docs), folder)
+    redacted.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert redacted.first().text == "mail [EMAIL] back"
+
+
 def test_a_corpus_without_language_labels_is_not_thrown_away(spark, folder):
     docs = small_table(spark, [(1, "some words", None, "a", 10)], DOCUMENTS)
     assert corpus_pipeline.keep_known_languages(spark, docs, folder).collect() == docs.collect()

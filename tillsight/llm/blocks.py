@@ -38,6 +38,11 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return cut_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 16, block_bytes)
 
 
+def release_memory() -> None:
+    """Give Arrow's freed buffers back to the system. An idle worker would keep them for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def block_udf(
     function: Callable[..., pa.Array], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
@@ -45,7 +50,9 @@ def block_udf(
 
     def by_block(*columns: pa.Array) -> pa.Array:
         blocks = text_blocks(columns[0], block_bytes)
-        return pa.concat_arrays([function(*(c[block] for c in columns)) for block in blocks])
+        result = pa.concat_arrays([function(*(c[block] for c in columns)) for block in blocks])
+        release_memory()
+        return result
 
     by_block.__name__ = function.__name__.lstrip("_")
     return F.arrow_udf(by_block, schema)

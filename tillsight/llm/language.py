@@ -26,6 +26,7 @@ from tillsight.llm.blocks import (
     offsets_of,
     owners,
     ranges,
+    release_memory,
     struct_of,
     text_blocks,
 )
@@ -168,6 +169,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 counts[lang] = counts.get(lang, 0) + np.bincount(
                     words.gram_slot, uses, 2**SLOT_BITS
                 )
+        release_memory()
     for lang, row in counts.items():
         slots = np.flatnonzero(row).astype(np.int32)
         columns = [pa.repeat(lang, len(slots)), slots, row[slots].astype(np.int64)]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.blocks import block_udf, decoded, offsets_of, text_blocks
-from tillsight.llm.frames import bounded_sample, settle, spare_name
+from tillsight.llm.frames import bounded_sample, settle
 from tillsight.llm.pii_examples import make_example
 from tillsight.llm.pii_features import TRIGGER, Candidates
 from tillsight.llm.pii_patterns import KINDS, Span, pattern_spans
@@ -34,6 +34,7 @@ _FOUND = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}
 )
 _EXAMPLES_PER_BATCH = 50
+_TEXT_BLOCK_BYTES = 2**22
 _LINE_BLOCK_BYTES = 2**16
 _CANDIDATES_AT_ONCE = 2**16
 _PLAIN_WORD = re.compile(r"(?<!\S)[^\W\d_]{1,20}[.,]?(?!\S)")
@@ -103,17 +104,22 @@ class PiiModel:
             return _find(texts, shipped.value)
 
         schema = f"array<struct<{_SPAN}, learned: boolean>>"
-        return docs.withColumn(into, block_udf(find_spans, schema, 2**22)("text"))
+        return docs.withColumn(into, block_udf(find_spans, schema, _TEXT_BLOCK_BYTES)("text"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with each span in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
         Overlapping spans are replaced together, under the kind of the first. Null stays null.
         """
-        name = spare_name(docs, "spans")
-        affected = F.when(F.size(name) > 0, F.col("text"))
-        redacted = F.coalesce(block_udf(_redact_texts, "string")(affected, name), "text")
-        return self.find(docs, name).withColumn("text", redacted).drop(name)
+        shipped = docs.sparkSession.sparkContext.broadcast(self.weights)
+
+        # Finding and replacing in two functions would start two Python workers for each core, and
+        # an executor keeps them all, with their memory, through every later job.
+        def redact_spans(texts: pa.Array) -> pa.Array:
+            return _redact_texts(texts, _find(texts, shipped.value))
+
+        redacted = block_udf(redact_spans, "string", _TEXT_BLOCK_BYTES)("text")
+        return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def _labelled(rows: tuple) -> Batch | None:
