@@ -2,8 +2,10 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -11,6 +13,7 @@ from tests.shop import Shop, export_line, messy_shop
 from tests.stops import stopped_after_writing, stopped_before_finishing, unreadable
 from tillsight import KpiSettings, plans
 from tillsight.functions.columns import sums
+from tillsight.operators import net_sales
 from tillsight.operators.history import SegmentHistory
 from tillsight.operators.running import RunningTotals
 from tillsight.plans import incremental_sql
@@ -213,6 +216,31 @@ def test_kpi_runs_keep_no_row_per_item_and_count_late_items_once(spark, tmp_path
     assert stored.count() < 200
 
 
+def test_kpi_runs_search_the_sales_once_and_stored_members_once_a_run(spark, tmp_path, out):
+    shop, loaded = Shop(), [None, *RUN_TIMES]
+    for key, clt_id in enumerate(["A", "", None]):
+        for n, day in enumerate(["2025-03-01", "2024-11-01", "2025-01-15", "2025-02-01"]):
+            shop.header(key, day, clt_id, level=None, loaded_at=loaded[n])
+            shop.header(key, "2025-03-01", clt_id, level=None, loaded_at=loaded[n])
+            shop.line(key, day, n or None, item=1 + n, loaded_at=loaded[n])
+            shop.line(key, day, 5, item=10, loaded_at=loaded[n - 1])
+    folder = shop.write(tmp_path)
+    write = DataFrameWriter.parquet
+    with (
+        patch.object(net_sales, "on_days_in", wraps=net_sales.on_days_in) as searches,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes,
+    ):
+        runs = plans.customer_kpi_roll_forward(spark, folder, output_dir=out, buckets=1)
+    assert_same_rows(runs, run_sql(incremental_sql.CUSTOMER_KPI_ROLL_FORWARD, folder))
+    frames = [call.args[0] for call in searches.call_args_list]
+    frames += [call.args[0]._df for call in writes.call_args_list]
+    inputs = [frame.select("*").inputFiles() for frame in frames]
+    for table in ("sales_detail", "sales_header"):
+        assert sum(len(files) == 1 and table in files[0] for files in inputs) == 1
+    members = "kpi_ledger/commit=1/whole=false/part=0"
+    assert sum(members in "".join(files) for files in inputs) == len(RUN_TIMES) - 1
+
+
 def test_a_history_keeps_its_scale_when_the_export_grows(spark, messy, tmp_path, out):
     grown = messy_shop()
     grown.export(*[export_line(**dict.fromkeys(FEATURES, 500))] * 200)

@@ -20,11 +20,13 @@ from tillsight.operators.net_sales import NetSales, tasks_for
 from tillsight.operators.rollup import GROUP, busy_groups, period_cents, salted_receipts, visit_span
 from tillsight.relational import cached, join_null_safe, measured, union_all
 from tillsight.sources.commits import PartitionedTable, customer_bucket
+from tillsight.sources.folders import materialize
 from tillsight.sources.outputs import Outputs
 
 _AMOUNTS = [f"{amount}_cents" for amount in ("ttl", *BUCKETS)]
 _PART = [*GROUP, "salt"]
 _VISIT = [*GROUP, "trx_key"]
+_RECEIPT = [*_PART, "trx_key", "calendar_date", "items", *_AMOUNTS]
 _LEDGER_PART = -1
 # A busy group's items are gathered in this many arrays.
 _ITEM_LANES = 64
@@ -94,12 +96,13 @@ class StoredLedger:
         # Knowing the list to be short, Spark doesn't shuffle the receipts to look up their groups.
         with (
             measured(busy_groups(sales).repartition(tasks)) as busy,
-            cached(salted_receipts(sales, busy).repartition(tasks, *_PART)) as receipts,
+            cached(self._receipts(sales, busy).repartition(tasks, *_PART)) as receipts,
         ):
             writers = tasks_for(receipts.count())
             members = self._members(receipts)
-            items = _unseen_items(receipts, members)
-            with measured(_known_visits(receipts, members).repartition(tasks, *_PART)) as known:
+            # The items are both booked and stored, and Spark shares no shuffle that reads a cache.
+            items = materialize(_unseen_items(receipts, members))
+            with measured(_known_visits(members).repartition(tasks, *_PART)) as known:
                 visits = _visits(receipts).distinct()
                 unseen = join_null_safe(visits, known, [*_VISIT, "visit_date"], "left_anti")
                 bookings = [
@@ -113,33 +116,44 @@ class StoredLedger:
                 order = ["part", *_VISIT, "calendar_date"]
                 self._table.add(label, rows, spread=lambda r: r.repartitionByRange(writers, *order))
 
+    def _receipts(self, sales: Sequence[NetSales], busy: DataFrame) -> DataFrame:
+        """The load's ``salted_receipts``.
+
+        Those of a later load come from many joins. They are stored, or the plan of every step that
+        uses them would repeat all of these.
+        """
+        receipts = salted_receipts(sales, busy).select(*_RECEIPT)
+        return materialize(receipts) if self.labels else receipts
+
     def _members(self, receipts: DataFrame) -> DataFrame:
-        """The stored visits and ``items`` in the customer buckets that the receipts touch."""
+        """The stored ``items`` of the receipts' groups, and the stored visits of their ``trx_key``.
+
+        One scan of the touched customer buckets finds both, as items have a null ``trx_key``.
+        """
         undated = receipts.withColumnRenamed("calendar_date", "visit_date")
         if not self.labels:
             return undated.limit(0)
         parts = self._table.parts_of(undated.withColumn("calendar_date", F.lit(None)))
-        return self._table.read(parts)
+        stored = self._table.read(parts).select(*_VISIT, "visit_date", "items")
+        wanted = union_all(receipts.select(*key).distinct() for key in ([*_VISIT, "salt"], GROUP))
+        return materialize(join_null_safe(stored, wanted, _VISIT, "inner"))
 
 
 def _visits(receipts: DataFrame) -> DataFrame:
     return receipts.select(*_VISIT, "salt", F.col("calendar_date").alias("visit_date"))
 
 
-def _known_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
+def _known_visits(members: DataFrame) -> DataFrame:
     """The stored visits whose ``trx_key`` the receipts bring again, with its ``salt`` there."""
-    stored = members.where(F.isnull("items")).select(*_VISIT, "visit_date")
-    return join_null_safe(stored, receipts.select(*_VISIT, "salt").distinct(), _VISIT, "inner")
+    return members.where(F.isnotnull("trx_key")).select(*_VISIT, "salt", "visit_date")
 
 
 def _unseen_items(receipts: DataFrame, members: DataFrame) -> DataFrame:
     """Arrays of the ``items`` that are new to their group, each dated by its earliest purchase."""
     item = F.explode("items").alias("item")
-    stored = members.where(F.isnotnull("items"))
-    touched = join_null_safe(stored, receipts.select(*GROUP).distinct(), GROUP, "left_semi")
     bought = receipts.select(*_PART, "calendar_date", item)
     # Spark takes exploded arrays for as small as the stored ones, and would broadcast too much.
-    known = touched.select(*GROUP, item).hint("merge")
+    known = members.select(*GROUP, item).hint("merge")
     unseen = join_null_safe(bought, known, [*GROUP, "item"], "left_anti")
     lane = F.when(F.isnotnull("salt"), F.pmod(F.xxhash64("item"), _ITEM_LANES)).alias("lane")
     gathered = {"items": F.collect_set("item"), "visit_date": F.min("calendar_date")}

@@ -14,6 +14,7 @@ from tillsight.functions.kpis import bucket_cents, clean_text, is_identified, is
 from tillsight.functions.money import cent_halves, from_halves, to_cents
 from tillsight.relational import join_salted
 from tillsight.settings import KpiSettings
+from tillsight.sources.folders import materialize
 from tillsight.sources.loads import Load
 from tillsight.sources.schemas import RECEIPT_KEY
 from tillsight.sources.tables import SalesTables, SourcesOrFolder
@@ -133,10 +134,24 @@ class NetSales:
             self.using(detail=old_lines, header=headers).on_days_of(headers),
         ]
 
-    def added_by(self, load: Load) -> list[NetSales]:
-        """The net sales that a load adds to those of the loads before it."""
-        detail, header = self.tables.detail, self.tables.header
-        lines, headers = load.rows(detail), load.rows(header)
+    def staged(self, load: Load) -> SalesTables:
+        """The tables with only a load's lines and headers of the date range, in scratch tables.
+
+        Parquet scans skip nothing by ``loaded_at``, so every search for a load reads all history.
+        """
+        detail, header = (
+            materialize(load.rows(table).where(self.on_days))
+            for table in (self.tables.detail, self.tables.header)
+        )
+        return replace(self.tables, detail=detail, header=header)
+
+    def added_by(self, load: Load, staged: SalesTables | None = None) -> list[NetSales]:
+        """The net sales that a load adds to those of the loads before it.
+
+        The load's own rows are taken from ``staged``, if given, which must hold them all.
+        """
+        detail, header, new = self.tables.detail, self.tables.header, staged or self.tables
+        lines, headers = load.rows(new.detail), load.rows(new.header)
         if load.start is None:
             return [self.using(detail=lines, header=headers)]
         old_lines, old_headers = load.earlier_rows(detail), load.earlier_rows(header)

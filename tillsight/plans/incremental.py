@@ -7,6 +7,7 @@ continues with the first unfinished load, and a stopped load leaves the previous
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tillsight.sources.commits import CUSTOMER_BUCKETS, AppendTable, KeyedTable,
 from tillsight.sources.loads import Load, loads_cut_at, unfinished
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.schemas import RECEIPT_KEY, SUMMARY_FIELDS, SUMMARY_SCHEMA
-from tillsight.sources.tables import SourcesOrFolder, read_table
+from tillsight.sources.tables import SalesTables, SourcesOrFolder, read_table
 
 # The default loads. Each list ends with a load that takes all later rows.
 QUARTERLY_LOADS = loads_cut_at(datetime(2025, 1, 1), datetime(2025, 4, 1))
@@ -143,9 +144,10 @@ def customer_kpi_roll_forward(
     runs = AppendTable(outputs, "kpi_runs", f"{SUMMARY_SCHEMA}, run_date date")
     net = NetSales.read(spark, sources, kpi)
     labels = {run_time: run_time.isoformat() for run_time in sorted(run_times)}
+    waiting = None
     for run_time, label in labels.items():
         if label not in runs.labels:
-            _catch_up(ledger, net, run_time)
+            waiting = _catch_up(ledger, net, run_time, waiting, is_last=run_time == max(labels))
             measures = rollup_measures(period_boundaries(run_time))
             groups = ledger.read().groupBy(*GROUP).agg(*measures)
             summary = summarize(groups, run_time).withColumn("run_date", F.lit(run_time.date()))
@@ -153,11 +155,24 @@ def customer_kpi_roll_forward(
     return runs.written_by(*labels.values()).select("run_date", *SUMMARY_FIELDS)
 
 
-def _catch_up(ledger: StoredLedger, net: NetSales, run_time: datetime) -> None:
-    """Book the rows that were loaded between the ledger's latest load and the run time."""
+def _catch_up(
+    ledger: StoredLedger,
+    net: NetSales,
+    run_time: datetime,
+    waiting: SalesTables | None,
+    is_last: bool,
+) -> SalesTables | None:
+    """Book the rows that were loaded between the ledger's latest load and the run time.
+
+    One search of the sales finds the rows that are ``waiting`` to be booked. They are returned for
+    the next run, whatever its time. The first load is all history, and is read where it lies.
+    """
     latest = datetime.fromisoformat(ledger.labels[-1]) if ledger.labels else None
     if latest and run_time < latest:
         raise ValueError(f"the totals already hold the rows loaded until {latest}")
     if run_time != latest:
-        added = net.added_by(Load(len(ledger.labels) + 1, latest, run_time))
-        ledger.add(run_time.isoformat(), added)
+        load = Load(len(ledger.labels) + 1, latest, run_time)
+        if latest and waiting is None:
+            waiting = net.staged(load if is_last else replace(load, end=None))
+        ledger.add(run_time.isoformat(), net.added_by(load, waiting))
+    return waiting
