@@ -19,7 +19,7 @@ from tillsight.operators.month_ends import customer_ledger
 from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
-from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY
+from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY, MONTH_END_KPI_BACKFILL
 from tillsight.plans.stores_sql import STORE_DEPARTMENT_GROWTH
 from tillsight.relational import busy_keys, join_salted, top_per_group, with_salt
 from tillsight.sources.folders import materialize, shared_folder
@@ -42,6 +42,18 @@ def plan_of(frame) -> str:
     return text.getvalue()
 
 
+def with_written_plans(job, *arguments):
+    """A job's result, and the plan of each table that it wrote on the way."""
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        written.append(plan_of(writer._df))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        return job(*arguments), written
+
+
 def test_the_summary_forces_no_broadcast_and_copies_no_lines(cluster, messy):
     summary = kpi_summary(NetSales.read(cluster, messy, KpiSettings()))
     unwanted = "Broadcast|Cartesian|Expand|Window|Python|SinglePartition"
@@ -165,6 +177,17 @@ def test_the_daily_ledger_shuffles_single_items_only_for_busy_cards(spark, tmp_p
     assert max(map(float, shuffled)) < 300
 
 
+def test_a_backfill_moves_no_price_buckets_and_its_passes_shuffle_nothing(cluster, messy):
+    rows, (_, ledger, *passes) = with_written_plans(plans.month_end_kpi_backfill, cluster, messy)
+    assert_same_rows(rows, run_sql(MONTH_END_KPI_BACKFILL, messy))
+    assert not re.search("discount_type|price_type", ledger)
+    assert "Exchange" not in ledger.partition("Window")[0]
+    assert len(passes) == 4
+    for plan in passes:
+        assert "Exchange" not in plan.partition("InMemoryRelation")[0]
+        assert "StorageLevel(disk, 1 replicas)" in plan
+
+
 def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     values = sorted(0 if n % 3 == 0 else n * n % 1009 - 500 for n in range(3000))
     rows = cluster.createDataFrame(list(zip(values)), "x bigint")

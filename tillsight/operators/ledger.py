Shuffle a narrow ledger once in month_end_kpi_backfill

Symptom: month_end_kpi_backfill shuffled 322 MB for 0.06 GB of input.
Evidence: Receipts carried five price buckets that no feature uses, every customer's days went through two shuffles that only busy cards need (80 MB), and each of four passes shuffled the ledger again (86 MB).
Fix: The ledger holds total spend only, merges only busy cards' parts, whose list is sized first, and is dealt out by customer once and kept on disk for the passes. segment_migration, segment_backtest, segment_history_merge and customer_lapse_risk share the ledger; their results are unchanged and their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1712 -> 1226 s, shuffle 3.39 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.11 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 409 -> 275 MB; at 6 GB of input CPU 7485 -> 5019 s, shuffle 25.67 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 6.73 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 973 -> 436 MB; with hot keys, at 1 GB of input CPU 1421 -> 1044 s, shuffle 2.59 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 302 -> 258 MB.

@@ -32,29 +32,35 @@ _LEDGER_PART = -1
 _ITEM_LANES = 64
 
 
-def daily_ledger(receipts: DataFrame, tasks: int) -> DataFrame:
+def daily_ledger(receipts: DataFrame, tasks: int, amounts: Sequence[str] = _AMOUNTS) -> DataFrame:
     """The ledger of some ``salted_receipts``, in one pass over them by that many ``tasks``.
 
-    A group's items are counted in the task that has its receipts. Only those of a busy group, whose
-    parts may share them, are shuffled one by one.
+    A group's days are finished in the task that has its receipts, and stored from there with the
+    given ``amounts``. Only a busy group, whose parts may share items and days, is shuffled again.
     """
-    facts = _facts(_with_previous_date(receipts.repartition(tasks, *_PART)))
+    facts = _facts(_with_previous_date(receipts.repartition(tasks, *_PART)), amounts)
     salted, item = F.isnotnull("salt"), F.col("item")
-    parts = facts.groupBy(
-        *_PART, F.when(salted, item).alias("shared_item"), "calendar_date", "previous_date"
-    ).agg(F.count(F.when(~salted, item)).alias("new_items"), *sums(["visits", *_AMOUNTS]))
+    parts = materialize(
+        facts.groupBy(
+            *_PART, F.when(salted, item).alias("shared_item"), "calendar_date", "previous_date"
+        ).agg(F.count(F.when(~salted, item)).alias("new_items"), *sums(["visits", *amounts]))
+    )
     shared = F.isnotnull("shared_item")
     same = [*GROUP, "shared_item", "day", "previous_date"]
     merged = (
-        parts.withColumn("day", F.when(~shared, F.col("calendar_date")))
+        parts.where(salted)
+        .withColumn("day", F.when(~shared, F.col("calendar_date")))
         .repartition(tasks, *same)
         .groupBy(*same)
-        .agg(_first_day(), *sums(["visits", "new_items", *_AMOUNTS]))
+        .agg(_first_day(), *sums(["visits", "new_items", *amounts]))
     )
-    return _by_day(merged.withColumn("new_items", F.col("new_items") + shared.cast("int")))
+    busy = _by_day(merged.withColumn("new_items", F.col("new_items") + shared.cast("int")), amounts)
+    return parts.where(~salted).select(*busy.columns).unionByName(busy)
 
 
-def rollup_measures(boundaries: Mapping[str, Column]) -> list[Column]:
+def rollup_measures(
+    boundaries: Mapping[str, Column], amounts: Sequence[str] = _AMOUNTS
+) -> list[Column]:
     """The aggregates that turn a group's ledger rows into its rollup row, for one run time."""
     periods, counted = periods_within(boundaries), periods_within(boundaries, "previous_date")
     first_time = F.isnull("previous_date")
@@ -63,7 +69,7 @@ def rollup_measures(boundaries: Mapping[str, Column]) -> list[Column]:
         for p in VISIT_PERIODS
     }
     span = visit_span("calendar_date", "calendar_date")
-    return [*span, *sums(_AMOUNTS), *period_cents(periods), *named(counts)]
+    return [*span, *sums(amounts), *period_cents(periods), *named(counts)]
 
 
 class StoredLedger:
@@ -175,18 +181,18 @@ def _first_day() -> Column:
     return F.min("calendar_date").alias("calendar_date")
 
 
-def _facts(receipts: DataFrame) -> DataFrame:
+def _facts(receipts: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Per part, a row for each ``item`` and one for each ``visit_date`` and ``previous_date``.
 
     Items have the day of their first purchase; the others have the amounts and the ``visits``.
     """
     rows = receipts.withColumn("item", F.explode(F.array_prepend("items", None)))
-    of_visit = {name: F.col(name) for name in ("previous_date", *_AMOUNTS)}
+    of_visit = {name: F.col(name) for name in ("previous_date", *amounts)}
     of_visit |= {"visit_date": F.col("calendar_date"), "visits": F.lit(1)}
     return (
         rows.withColumns({name: F.when(F.isnull("item"), own) for name, own in of_visit.items()})
         .groupBy(*_PART, "item", "previous_date", "visit_date")
-        .agg(_first_day(), *sums(["visits", *_AMOUNTS]))
+        .agg(_first_day(), *sums(["visits", *amounts]))
     )
 
 
@@ -195,6 +201,6 @@ def _visit_bookings(visits: DataFrame, sign: int) -> DataFrame:
     return _with_previous_date(dated).withColumn("visits", F.lit(sign))
 
 
-def _by_day(bookings: DataFrame) -> DataFrame:
+def _by_day(bookings: DataFrame, amounts: Sequence[str] = _AMOUNTS) -> DataFrame:
     days = bookings.groupBy(*GROUP, "calendar_date", "previous_date")
-    return days.agg(*sums(["visits", "new_items", *_AMOUNTS]))
+    return days.agg(*sums(["visits", "new_items", *amounts]))

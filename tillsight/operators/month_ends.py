@@ -17,40 +17,47 @@ from tillsight.operators.rollup import (
     COUNTS,
     GROUP,
     PERIOD_AMOUNTS,
+    busy_groups,
     cent_sums,
     salted_receipts,
     visit_span,
 )
+from tillsight.sources.folders import materialize
 from tillsight.sources.schemas import FEATURES, SUMMARY_TYPES
 
 SNAPSHOT_FIELDS = ["clt_id", "main_store", "clt_type", *FEATURES]
 SNAPSHOT_SCHEMA = ", ".join(f"{name} {SUMMARY_TYPES[name]}" for name in SNAPSHOT_FIELDS)
 
 _NOON = time(12)
+# No feature depends on the price buckets.
+_AMOUNTS = ["ttl_cents"]
 
 
 def customer_ledger(net: NetSales) -> DataFrame:
-    """The daily ledger of the identified customers."""
-    return daily_ledger(salted_receipts([net]).where(is_identified()), net.tasks)
+    """The daily ledger of the identified customers, with each one's rows in one partition.
+
+    A customer's rows are bounded by days and stores.
+    """
+    # Knowing the list to be short, Spark doesn't shuffle the receipts to look up their groups.
+    busy = materialize(busy_groups([net]).where(is_identified()))
+    ledger = daily_ledger(salted_receipts([net], busy).where(is_identified()), net.tasks, _AMOUNTS)
+    return ledger.repartition(net.tasks, "clt_id")
 
 
 def features_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Main store, type and the nine features per customer, as of noon on each run date.
 
-    More dates cost no further scan or shuffle of the ledger.
+    The copies that each date makes of a ``customer_ledger`` are folded again without a shuffle.
     """
     runs = [
         {"run_date": F.lit(day), **period_boundaries(datetime.combine(day, _NOON))}
         for day in sorted(set(run_dates))
     ]
     groups = (
-        # A customer's rows are bounded by days and stores. With them in one place, the copies made
-        # for each run date are folded again without ever being shuffled.
-        ledger.repartition("clt_id")
-        .select("*", as_rows(runs))
+        ledger.select("*", as_rows(runs))
         .where(F.col("calendar_date") <= F.col("run_date"))
         .groupBy("run_date", *GROUP)
-        .agg(*rollup_measures({name: F.col(name) for name in runs[0]}))
+        .agg(*rollup_measures({name: F.col(name) for name in runs[0]}, _AMOUNTS))
     )
     customers = groups.groupBy("run_date", "clt_id").agg(
         F.min(store_standing()).alias("main"),

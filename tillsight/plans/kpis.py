@@ -16,9 +16,9 @@ from tillsight.operators.month_ends import SNAPSHOT_SCHEMA, customer_ledger, fea
 from tillsight.operators.net_sales import NET_LINE_COLUMNS, NetSales
 from tillsight.operators.rollup import group_spend, in_dollars, main_stores, rollup
 from tillsight.operators.summary import by_falling_spend, customer_kpis, kpi_summary
+from tillsight.relational import kept_on_disk
 from tillsight.settings import KpiSettings
 from tillsight.sources.csv_files import read_summary_csv, replace_csv
-from tillsight.sources.folders import materialize
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.snapshots import SnapshotTable
 from tillsight.sources.tables import SourcesOrFolder
@@ -138,7 +138,7 @@ def month_end_kpi_backfill(
     if unknown := sorted(set(redo) - set(run_dates)):
         raise ValueError(f"{unknown[0]} is not among the latest {months} month ends")
     if pending := [day for day in run_dates if day in redo or not table.has(day)]:
-        ledger = materialize(customer_ledger(NetSales.read(spark, sources, kpi)))
-        for days in batched(pending, months_per_pass):
-            table.replace(days, features_on(ledger, days))
+        with kept_on_disk(customer_ledger(NetSales.read(spark, sources, kpi))) as ledger:
+            for days in batched(pending, months_per_pass):
+                table.replace(days, features_on(ledger, days))
     return table.read(run_dates)
