@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import Shop
+from tests.shop import Shop, messy_shop
 from tillsight import KpiSettings, plans
 from tillsight.operators import net_sales, rollup
 from tillsight.operators.month_ends import customer_ledger
@@ -20,6 +20,7 @@ from tillsight.operators.net_sales import NetSales
 from tillsight.operators.ranking import distribution, exact_percentiles
 from tillsight.operators.summary import kpi_summary
 from tillsight.plans.kpis_sql import CUSTOMER_KPI_SUMMARY, MONTH_END_KPI_BACKFILL
+from tillsight.plans.sales_scoring_sql import SEGMENT_TOP_ITEMS
 from tillsight.plans.stores_sql import STORE_DEPARTMENT_GROWTH
 from tillsight.relational import busy_keys, join_salted, top_per_group, with_salt
 from tillsight.sources.folders import materialize, shared_folder
@@ -188,6 +189,24 @@ def test_a_backfill_moves_no_price_buckets_and_its_passes_shuffle_nothing(cluste
         assert "StorageLevel(disk, 1 replicas)" in plan
 
 
+def test_top_items_count_buyers_only_among_the_lines_of_ranked_items(spark, tmp_path):
+    shop = messy_shop()
+    shop.rows["item_detail"] += [(item, 0) for item in range(100, 1100)]
+    for key in range(2000, 2040):
+        day = ["2024-11-01", "2025-03-01"][key % 2]
+        shop.header(key, day, f"B{key // 2}")
+        for item in range(100, 1100):
+            shop.line(key, day, item % 7 or None, item)
+    folder = shop.write(tmp_path)
+    best, written = with_written_plans(plans.segment_top_items, spark, folder)
+    assert_same_rows(best, run_sql(SEGMENT_TOP_ITEMS, folder))
+    unwanted = r"discount_type|price_type|hashpartitioning\(.*item_detail_id.*clt_id"
+    assert not re.search(unwanted, "".join(written))
+    best.collect()
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(best))
+    assert max(map(float, shuffled)) < len(shop.rows["sales_detail"]) / 10
+
+
 def test_ranks_are_exact_across_many_ranges_and_a_dominant_value(cluster):
     values = sorted(0 if n % 3 == 0 else n * n % 1009 - 500 for n in range(3000))
     rows = cluster.createDataFrame(list(zip(values)), "x bigint")

@@ -213,21 +213,28 @@ class NetSales:
         """Net lines for adding up: a repeated header multiplies ``ttl_cents``, not the rows.
 
         ``customers`` keeps only their lines and lends them its columns. It is joined to the
-        headers, which are far fewer than the lines, with a shared card's headers split.
+        headers, which are far fewer than the lines, with a shared card's headers split. That join
+        is stored, so a further pass over the lines doesn't repeat it.
 
         With ``summed_by``, a receipt's lines that agree in those columns come as one, without their
         other columns. No receipt is oversized then, and the join is dealt out over ``tasks``.
         """
         lines, headers = self.goods, self.distinct_headers
         if customers is not None:
-            cards = headers.where(is_identified())
-            headers = join_salted(cards, customers, ["clt_id"], "trx_key", MAX_PART_RECEIPTS)
+            cards, sent = headers.where(is_identified()), self.headers.where(is_identified())
+            headers = materialize(
+                join_salted(cards, customers, ["clt_id"], "trx_key", MAX_PART_RECEIPTS, sent)
+            )
         if summed_by:
             halves, amounts = _receipt_amounts()
             alike = lines.withColumns(halves).groupBy(*RECEIPT_KEY, *summed_by)
             sides = alike.agg(amounts["ttl_cents"].alias("ttl_cents")), headers
             lines, headers = (side.repartition(self.tasks, *RECEIPT_KEY) for side in sides)
-        return self._weighted(lines.join(headers, RECEIPT_KEY), ["ttl_cents"])
+        matched = lines.join(headers, RECEIPT_KEY)
+        if not summed_by:
+            # Single lines are shuffled with their dollars, a third as wide as the decimal cents.
+            matched = matched.withColumn("ttl_cents", to_cents("ttl_dollars"))
+        return self._weighted(matched, ["ttl_cents"])
 
     def receipts(self) -> DataFrame:
         """One row per distinct net header with net lines: its cents by bucket, and its ``items``.

@@ -121,18 +121,18 @@ def merge_parts(parts: DataFrame) -> DataFrame:
     So a salted part becomes one row per item, of which only the first keeps the other figures.
     """
     salted, items = F.isnotnull("salt"), F.col("distinct_items")
-    figures = F.struct(*parts.drop(*GROUP, "salt", "distinct_items").columns)
+    # As separate columns, the figures that a job doesn't use are pruned all the way to the scan.
+    figures = parts.drop(*GROUP, "salt", "distinct_items").columns
     rows = _count_visits(parts).select(
         *GROUP,
-        figures.alias("figures"),
+        *figures,
         F.when(~salted, F.size(items)).alias("own_items"),
         F.posexplode_outer(F.when(salted, items)).alias("place", "shared_item"),
     )
     is_first = F.coalesce("place", F.lit(0)) == 0
     item_count = (total("own_items") + F.count_distinct("shared_item")).alias("distinct_items")
     return (
-        rows.withColumn("figures", F.when(is_first, F.col("figures")))
-        .select(*GROUP, "own_items", "shared_item", "figures.*")
+        rows.withColumns({name: F.when(is_first, F.col(name)) for name in figures})
         .groupBy(*GROUP)
         .agg(*visit_span(), *cent_sums(AMOUNTS), *sums(VISIT_COUNTS), item_count)
     )

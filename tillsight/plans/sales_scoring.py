@@ -137,22 +137,31 @@ def segment_top_items(
     segments: SegmentSettings = SegmentSettings(),
     top: int = 20,
 ) -> DataFrame:
-    """Each segment's best-selling items. ``lift`` is their share over that in all segments."""
+    """Each segment's best-selling items. ``lift`` is their share over that in all segments.
+
+    Counting buyers shuffles a row per customer and item, so it is done only for the ranked items.
+    """
     net = NetSales.read(spark, sources, kpi)
-    items = materialize(
-        net.weighted_lines(sales_labels(net, sources, segments))
-        .groupBy("cluster_id", "item_detail_id")
-        .agg(total("ttl_cents").alias("cents"), F.count_distinct("clt_id").alias("buyers"))
-    )
+    lines = net.weighted_lines(sales_labels(net, sources, segments))
+    item = ["cluster_id", "item_detail_id"]
+    items = materialize(lines.groupBy(*item).agg(total("ttl_cents").alias("cents")))
     cents = F.sum("cents")
     overall_share = ratio(
         cents.over(Window.partitionBy("item_detail_id")), items.select(cents).scalar()
     )
     shares = items.withColumn("overall_share", overall_share)
     order = [F.desc("cents"), "item_detail_id"]
-    best = top_per_group(shares, ["cluster_id"], order, top, "item_rank")
+    best = materialize(top_per_group(shares, ["cluster_id"], order, top, "item_rank"))
+    buyers = (
+        # The match on the item alone reaches the scan, ahead of the shuffle that finds the segment.
+        lines.join(best, "item_detail_id", "left_semi")
+        .join(best, item, "left_semi")
+        .groupBy(*item)
+        .agg(F.count_distinct("clt_id").alias("buyers"))
+    )
     clusters = items.groupBy("cluster_id").agg(cents.alias("cluster_cents"))
-    return best.join(clusters, "cluster_id").select(
+    report = best.join(buyers, item).join(clusters, "cluster_id")
+    return report.select(
         "cluster_id",
         "item_rank",
         "item_detail_id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import ColumnOrName
+from tillsight.sources.folders import materialize
 
 # Up to this rank, Spark cuts each group down inside the map tasks, before the shuffle.
 _MAP_SIDE_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -61,10 +62,20 @@ def with_salt(rows: DataFrame, busy: DataFrame, spread_by: str) -> DataFrame:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, part_rows: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    part_rows: int,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner join in which a key's rows meet its ``lookup`` rows in parts of ``part_rows``."""
-    return join_in_parts(rows, lookup, busy_keys(rows, keys, part_rows), spread_by, "inner")
+    """An inner join in which a key's rows meet its ``lookup`` rows in parts of ``part_rows``.
+
+    ``sized_by`` is counted in place of ``rows``, for when it is cheaper and has no fewer per key.
+    """
+    # Knowing the list to be short, Spark doesn't shuffle both sides to look up their keys.
+    busy = materialize(busy_keys(rows if sized_by is None else sized_by, keys, part_rows))
+    return join_in_parts(rows, lookup, busy, spread_by, "inner")
 
 
 def join_in_parts(
